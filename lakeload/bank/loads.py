@@ -21,6 +21,7 @@ from lakeload.bank.tables import (
     open_tables,
     plan_of,
 )
+from lakeload.functions.clock import HOUR
 from lakeload.jobs.adoption import adopt_table, listed_schema
 from lakeload.jobs.manifest_load import ManifestLoad
 from lakeload.jobs.table_load import TableLoad
@@ -97,26 +98,23 @@ def text_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     load = _new_load(spark, data_dir, DEVICES, LoadOptions(check_counts=True))
     load.whole_table(MONTH_END_LOAD)
-    planned = [column.name for column in load.writer.plan.columns]
-    return load.writer.stored_rows([MONTH_END_LOAD]).select(*planned, BAD_COLUMNS)
+    return load.writer.stored_rows([MONTH_END_LOAD]).select(*load.writer.plan.names, BAD_COLUMNS)
 
 
-TYPED_DEVICES_SQL = rf"""
-WITH cleaned AS (
-    SELECT id, user_id, created_date,
-           {sql.cleaned("device_ref", "model_name", "os_level", "storage_gb", "is_rooted", "installed_on", "last_seen")}
-    FROM {sql.DEVICES}),
-typed AS (
+def _typed_devices_sql(export: str) -> str:
+    texts = ("device_ref", "model_name", "os_level", "storage_gb", "is_rooted", "installed_on", "last_seen")
+    return rf"""
+WITH typed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(os_level, '[+-]?\d+(\.\d+)?')
+        CASE WHEN os_level SIMILAR TO '[+-]?\d+(\.\d+)?'
              THEN try_cast(try_cast(os_level AS DECIMAL(38, 0)) AS BIGINT) END AS level,
-        CASE WHEN regexp_full_match(storage_gb, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        CASE WHEN storage_gb SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
              AND isfinite(try_cast(storage_gb AS DOUBLE)) THEN try_cast(storage_gb AS DOUBLE) END AS gigabytes,
         CASE lower(is_rooted) WHEN 'true' THEN true WHEN 'false' THEN false END AS rooted,
-        CASE WHEN regexp_full_match(installed_on, '\d\d\d\d-\d\d-\d\d') THEN try_cast(installed_on AS DATE) END AS since,
-        CASE WHEN regexp_full_match(last_seen, '\d\d\d\d-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{{1,6}})?')
+        CASE WHEN installed_on SIMILAR TO '\d\d\d\d-\d\d-\d\d' THEN try_cast(installed_on AS DATE) END AS since,
+        CASE WHEN last_seen SIMILAR TO '\d\d\d\d-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{{1,6}})?'
              THEN try_cast(last_seen AS TIMESTAMP) END AS seen
-    FROM cleaned)
+    FROM (SELECT id, user_id, created_date, {sql.cleaned(*texts)} FROM {export}))
 SELECT id, user_id, device_ref, model_name, level AS os_level, gigabytes AS storage_gb, rooted AS is_rooted,
        since AS installed_on, seen AS last_seen, created_date,
        nullif(concat_ws(',',
@@ -128,6 +126,33 @@ SELECT id, user_id, device_ref, model_name, level AS os_level, gigabytes AS stor
 FROM typed"""
 
 
+TYPED_DEVICES_SQL = _typed_devices_sql(sql.DEVICES)
+
+
+def quarantine_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the device export, then rescue the quarantined rows whose flaws are only a matter of spelling.
+
+    Returns lake and quarantine together, as they are after the retry.
+    """
+    fixes = {
+        "os_level": F.trim,
+        "storage_gb": lambda text: F.translate(F.replace(text, F.lit(" GB")), ",", "."),
+        "is_rooted": lambda text: F.when(text == "yes", "true").when(text == "0", "false").otherwise(text),
+    }
+    load, retried_at = _new_load(spark, data_dir, DEVICES), MONTH_END_LOAD + HOUR
+    load.whole_table(MONTH_END_LOAD)
+    load.retry_quarantine(fixes, retried_at)
+    return load.writer.stored_rows([MONTH_END_LOAD, retried_at]).select(*load.writer.plan.names, BAD_COLUMNS)
+
+
+RESPELLED_DEVICES_SQL = _typed_devices_sql(
+    f"""(
+    SELECT * REPLACE (trim(os_level, ' ') AS os_level, replace(replace(storage_gb, ' GB', ''), ',', '.') AS storage_gb,
+                      CASE is_rooted WHEN 'yes' THEN 'true' WHEN '0' THEN 'false' ELSE is_rooted END AS is_rooted)
+    FROM {sql.DEVICES})"""
+)
+
+
 def catch_up_load(
     spark: SparkSession, data_dir: str, first_run: date = date(2024, 1, 8), last_run: date = RUN_DATE
 ) -> DataFrame:
@@ -145,6 +170,23 @@ FROM {sql.REQUESTS} JOIN {sql.days("2024-01-08", "2024-01-15", "run_date")}
   ON {sql.in_window("request_date", "run_date")}"""
 
 
+def encrypted_catch_up(
+    spark: SparkSession, data_dir: str, first_run: date = date(2024, 1, 8), last_run: date = RUN_DATE
+) -> DataFrame:
+    """Make up for missed runs of the login records, each run under keys of its own, and read them back."""
+    load = _new_load(spark, data_dir, LOGINS)
+    load.catch_up(first_run, last_run)
+    clear = decrypt_columns(load.writer.history(), load.table.keys.read(), load.writer.plan.sealing)
+    return clear.select(DAILY.run_date_of(F.col(LOADED_AT)).alias("run_date"), KEY_ID, *load.writer.plan.names)
+
+
+CAUGHT_UP_LOGINS_SQL = f"""
+SELECT run_date, user_id || '#' || epoch_us(run_date + INTERVAL '1 day 3 hours 5 minutes') AS key_id, id, user_id,
+       {sql.cleaned("email", "phone", "full_name")}, birth_date, {sql.cleaned("status")}, update_date
+FROM {sql.LOGINS} JOIN {sql.days("2024-01-08", "2024-01-15", "run_date")} ON {sql.in_window("update_date", "run_date")}
+WHERE user_id IS NOT NULL"""
+
+
 def _load_core_manifests(spark: SparkSession, data_dir: str, live: bool, run_date: date) -> DataFrame:
     tables = open_tables(spark, data_dir)
     manifests = tables["table_manifest"].where((F.col("db_name") == "core") & (F.col("sheet_id").isNotNull() == live))

@@ -14,6 +14,7 @@ from lakeload.storage.batches import BatchTable
 from lakeload.storage.current import CurrentTable
 from lakeload.storage.tables import Table
 from lakeload.streaming import followers
+from lakeload.streaming.decryption import decrypt_stream
 from lakeload.streaming.loads import monitor_conversions
 from lakeload.streaming.runner import StreamRun
 
@@ -53,11 +54,12 @@ def follow_window_sizes(requests: DataFrame, table: CurrentTable, run: StreamRun
     return followers.aggregate_run_windows(requests, "request_date", aggregates, table, run)
 
 
-def follow_account_numbers(history: DataFrame, keys: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+def follow_account_numbers(
+    history: DataFrame, keys: DataFrame, delivered: Table, waiting: Table, run: StreamRun
+) -> StreamingQuery:
     """Hand a live consumer each loaded account's number as soon as both the row and its key have come."""
     rows = history.select("account_ref", LOADED_AT, "account_number", "updated_date")
-    (number,) = ACCOUNT_SEALING.only("account_number").columns
-    return followers.decrypt_stream(rows, keys, ACCOUNT_SEALING.key_column, number, table, run)
+    return decrypt_stream(rows, keys, ACCOUNT_SEALING.only("account_number"), delivered, waiting, run)
 
 
 def watch_device_export(devices: DataFrame, counts: CurrentTable, quarantine: BatchTable, run: StreamRun) -> StreamingQuery:

@@ -1,0 +1,195 @@
+"""The command line, for a scheduler to call. The exit status is 1 if a table failed or a check found faults."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import os
+from collections.abc import Sequence
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeload.jobs import key_upkeep, retention
+from lakeload.jobs.manifest_load import ManifestLoad
+from lakeload.jobs.table_load import TableLoad
+from lakeload.jobs.writer import LoadOptions, Outcome
+from lakeload.operators.versions import Versioning
+from lakeload.plans.manifests import TableSpec, manifest_tasks
+from lakeload.plans.schedule import DAILY, Schedule, parse_label
+from lakeload.plans.table_plan import plan_table
+from lakeload.plans.validation import sheet_problems
+from lakeload.quality.encrypted import ciphertext_integrity
+from lakeload.session import build_session
+from lakeload.sources.base import Source
+from lakeload.sources.database import Database
+from lakeload.sources.folder import TableFolder
+from lakeload.sources.manifest_files import read_manifests
+from lakeload.sources.sheets import read_sheets
+from lakeload.storage.lake import Lake, LakeTable
+
+PASSWORD_VARIABLE = "LAKELOAD_DB_PASSWORD"
+
+
+def _run_date(text: str) -> date:
+    return parse_label(text).date() if "/" in text else date.fromisoformat(text)
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, args.dataset, args.restricted)
+
+
+def _stored_table(spark: SparkSession, args: argparse.Namespace) -> LakeTable:
+    return _lake(spark, args).table(args.lake_table)
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> tuple[Source, DataFrame | None]:
+    """Where the tables come from, and their catalog if there is one."""
+    exported_catalog = spark.read.parquet(args.catalog) if args.catalog else None
+    if args.folder:
+        return TableFolder(spark, args.folder), exported_catalog
+    password = os.environ.get(PASSWORD_VARIABLE)
+    database = Database(spark, args.jdbc_url, args.user, password, args.connections, clock_zone=args.source_zone)
+    return database, database.catalog() if exported_catalog is None else exported_catalog
+
+
+def _schedule(args: argparse.Namespace) -> Schedule:
+    return Schedule(lookback_days=args.lookback_days, source_zone=args.source_zone)
+
+
+def _print(report: DataFrame) -> list:
+    """Print a report that has one row per table, sheet row or load, and return its rows."""
+    rows = report.collect()
+    for row in (report.columns, *rows):
+        print(*row, sep="\t")
+    return rows
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
+    spec = TableSpec(args.database, args.schema, args.table, args.date_column, args.encrypted)
+    source, catalog = _source(spark, args)
+    plan = plan_table(read_sheets(spark, args.sheets), catalog, spec)
+    load = TableLoad(_lake(spark, args), source, spec, plan, _schedule(args), LoadOptions(args.add_columns))
+    if args.since:
+        print(spec.lake_table, load.catch_up(args.since, args.run_date))
+    else:
+        print(spec.lake_table, load.run_date(args.run_date, args.loaded_at))
+    return True
+
+
+def _load_manifests(spark: SparkSession, args: argparse.Namespace) -> bool:
+    manifests, sheets = read_manifests(spark, args.manifests), read_sheets(spark, args.sheets)
+    source, catalog = _source(spark, args)
+    job = ManifestLoad(_lake(spark, args), source, sheets, catalog, _schedule(args), options=LoadOptions(args.add_columns))
+    report = job.run(manifests.where(manifests.db_name == args.database), args.run_date, args.loaded_at)
+    return all(row.outcome != Outcome.FAILED for row in _print(report))
+
+
+def _validate(spark: SparkSession, args: argparse.Namespace) -> bool:
+    tasks = manifest_tasks(read_manifests(spark, args.manifests)).where("enabled")
+    return not _print(sheet_problems(tasks, read_sheets(spark, args.sheets)))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> bool:
+    table = _stored_table(spark, args)
+    report = ciphertext_integrity(table.history.read(), table.keys.read(), table.required_sealing())
+    return not any(row.failed for row in _print(report))
+
+
+def _rotate_keys(spark: SparkSession, args: argparse.Namespace) -> bool:
+    table = _stored_table(spark, args)
+    print(table.keys.created(key_upkeep.rotate_keys(table)).count(), "keys rotated")
+    return True
+
+
+def _clean_keys(spark: SparkSession, args: argparse.Namespace) -> bool:
+    table = _stored_table(spark, args)
+    receipts = key_upkeep.remove_unused_keys(table.keys, table.history.read(), table.required_sealing())
+    print(receipts.count(), "keys destroyed")
+    return True
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+    print(retention.compact_overlaps(_stored_table(spark, args)).count(), "rows kept")
+    return True
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> bool:
+    versioning = Versioning(args.primary_key, args.date_column)
+    _print(retention.purge_expired(_stored_table(spark, args), versioning, args.keep_from))
+    return True
+
+
+def _lake_arguments() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--lake", required=True, help="root folder of the lake, as an absolute path or URL")
+    parser.add_argument("--restricted", help="root folder for keys and staging (default: the lake's)")
+    parser.add_argument("--dataset", default="lake")
+    return parser
+
+
+def _source_arguments() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--jdbc-url", help=f"source database; its password is read from ${PASSWORD_VARIABLE}")
+    origin.add_argument("--folder", help="folder of exported <table>.parquet")
+    parser.add_argument("--user")
+    parser.add_argument("--connections", type=int, default=8, help="parallel connections per table")
+    parser.add_argument("--catalog", help="exported source catalog, as Parquet")
+    parser.add_argument("--sheets", required=True, help="folder of dictionary sheets")
+    parser.add_argument("--database", required=True)
+    parser.add_argument("--run-date", required=True, type=_run_date, help="2024-01-15, or a label: 2024-01-15/10:00")
+    parser.add_argument("--loaded-at", type=datetime.fromisoformat, help="load time with zone (default: as scheduled)")
+    parser.add_argument("--lookback-days", type=int, default=DAILY.lookback_days)
+    parser.add_argument("--source-zone", type=ZoneInfo, default=DAILY.source_zone)
+    parser.add_argument("--add-columns", action="store_true", help="widen existing tables by new sheet columns")
+    return parser
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lakeload", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    loading = [_lake_arguments(), _source_arguments()]
+
+    def command(name: str, run, summary: str, parents: Sequence = ()) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    def upkeep(name: str, run, summary: str) -> argparse.ArgumentParser:
+        subparser = command(name, run, summary, [_lake_arguments()])
+        subparser.add_argument("lake_table")
+        return subparser
+
+    load = command("load", _load, "load one table for a run date", loading)
+    for name in ("--schema", "--table", "--date-column"):
+        load.add_argument(name, required=True)
+    load.add_argument("--encrypted", action=argparse.BooleanOptionalAction, help="fail unless the sheet agrees")
+    load.add_argument("--since", type=_run_date, help="also catch up the missed run dates from this one on")
+
+    manifests = command("load-manifests", _load_manifests, "load all tables of a database's manifests", loading)
+    manifests.add_argument("--manifests", required=True, help="folder of YAML manifests")
+
+    validate = command("validate", _validate, "list the faults in manifests and sheets")
+    for name in ("--manifests", "--sheets"):
+        validate.add_argument(name, required=True)
+
+    upkeep("audit", _audit, "authenticate every encrypted value")
+    upkeep("rotate-keys", _rotate_keys, "re-encrypt a table under new keys")
+    upkeep("clean-keys", _clean_keys, "destroy keys that no row uses")
+    upkeep("compact", _compact, "remove the copies that overlapping loads added")
+    purge = upkeep("purge", _purge, "expire old versions and their keys")
+    for name in ("--primary-key", "--date-column"):
+        purge.add_argument(name, required=True)
+    purge.add_argument("--keep-from", required=True, type=date.fromisoformat, help="first load day to keep whole")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command. Its own session uses the Hive metastore, so that the lake's tables outlive it."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lakeload").setLevel(logging.INFO)
+    spark = spark or build_session(settings={"spark.sql.catalogImplementation": "hive"})
+    return 0 if args.run(spark, args) else 1

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KEY_BYTES = 32
+NONCE_BYTES = 12
 
 _SHA256_BLOCK_BYTES = 64
 # The two padding bytes of HMAC, from RFC 2104.
@@ -39,9 +40,9 @@ def digest(value: Column) -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
-def encrypt(text: Column, key: Column, associated: Column) -> Column:
-    """Seal text as fresh 12-byte nonce, body and 16-byte tag. Null associated data counts as ''."""
-    return F.aes_encrypt(text, key, F.lit("GCM"), aad=F.coalesce(associated, F.lit("")))
+def encrypt(text: Column, key: Column, associated: Column, nonce: Column | None = None) -> Column:
+    """Seal text as nonce, by default a fresh random one, body and 16-byte tag. Null associated data counts as ''."""
+    return F.aes_encrypt(text, key, F.lit("GCM"), iv=nonce, aad=F.coalesce(associated, F.lit("")))
 
 
 def try_decrypt(sealed: Column, key: Column, associated: Column) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Every Unicode line boundary: CRLF, LF, VT, FF, CR, the three separators, NEL, LS and PS.
-_BREAK_CHARACTER = r"[\n\x0B\f\r\x1C-\x1E\x{85}\x{2028}\x{2029}]"
-LINE_BREAK = rf"(?:\r\n|{_BREAK_CHARACTER})"
+# Every Unicode line boundary: LF, VT, FF, CR, the three separators, NEL, LS and PS. CRLF counts as one.
+_BREAK_CHARACTERS = r"\n\x0B\f\r\x1C\x1D\x1E\x85 - "
+LINE_BREAK = rf"[{_BREAK_CHARACTERS}](?:(?<=\r)\n)?"
+_SINGLE_LINE = f"[ -~]*+[^{_BREAK_CHARACTERS}]*+"
 
 # What exporting tools print for a missing value.
 NULL_WORDS = ("", "None", "NaT", "nan")
@@ -31,9 +32,8 @@ def blank_null_words(text: Column) -> Column:
 
 def clean_text(text: Column) -> Column:
     """Flatten lines, then blank null words. The usual cell, with no break in it, is scanned only once."""
-    return F.when(text.rlike(_BREAK_CHARACTER), blank_null_words(flatten_lines(text))).otherwise(
-        blank_null_words(text)
-    )
+    is_single_line = matches_whole(text, _SINGLE_LINE)
+    return F.when(is_single_line, blank_null_words(text)).otherwise(blank_null_words(flatten_lines(text)))
 
 
 def string_columns(rows: DataFrame) -> list[str]:

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.clock import instant
 from lakeload.jobs.writer import BatchWriter, LoadOptions, Outcome
-from lakeload.names import LOADED_AT
+from lakeload.names import LOADED_AT, RAW_VALUES
 from lakeload.operators.conform import stored_value
 from lakeload.operators.extract import backfill_windows, exclude_ids, span_filter, stamp_load
 from lakeload.plans.manifests import TableSpec
 from lakeload.plans.schedule import DAILY, Schedule, Span, date_range
-from lakeload.plans.table_plan import TablePlan
+from lakeload.plans.table_plan import PlanError, TablePlan
 from lakeload.sources.base import Source
+from lakeload.storage.batches import batch_partition
 from lakeload.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -82,6 +83,25 @@ class TableLoad:
         )
         return self._load_batch(missed.select("_row.*"), loaded_at)
 
+    def retry_quarantine(self, fixes: Mapping[str, Callable[[Column], Column]], loaded_at: datetime) -> Outcome:
+        """Load the quarantined rows again as a new batch, with ``fixes`` applied to the raw text of some columns.
+
+        Rows that still fail move to that batch's quarantine. As the quarantine holds no personal data, an
+        encrypted table's rows have to be put right at the source instead.
+        """
+        plan, quarantine = self.writer.plan, self.table.quarantine
+        if plan.sealing:
+            raise PlanError(f"The quarantine of {self.spec.table} lacks the personal columns.")
+        earlier = quarantine.partitions() - {batch_partition(loaded_at)}
+        if not earlier:
+            return Outcome.EMPTY
+        raw = quarantine.read_partitions(earlier).select(*[F.col(RAW_VALUES)[name].alias(name) for name in plan.names])
+        outcome = self._load_batch(raw.withColumns({name: fix(F.col(name)) for name, fix in fixes.items()}), loaded_at)
+        if self.writer.stored_rows([loaded_at]).count() != raw.count():
+            raise RuntimeError(f"Another load of {self.spec.table} is stamped {loaded_at}; choose a new time.")
+        quarantine.drop_partitions(earlier)
+        return outcome
+
     def _load_batch(self, rows: DataFrame, loaded_at: datetime) -> Outcome:
         stamped = stamp_load(rows, loaded_at)
         return self.writer.load(lambda _: stamped, [loaded_at])

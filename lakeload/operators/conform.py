@@ -31,19 +31,18 @@ def conform(rows: DataFrame, plan: TablePlan) -> DataFrame:
     ('invalid_value' or 'null_key'), ``bad_columns`` (the unconvertible ones, whose values become null) and
     ``raw_values`` (the source's text of every column that is not personal).
     """
-    absent = [column.name for column in plan.columns if column.name not in rows.columns]
+    absent = [name for name in plan.names if name not in rows.columns]
     if absent:
         raise PlanError(f"The source lacks columns that its sheet lists: {', '.join(absent)}.")
     source_types = {field.name: field.dataType for field in rows.schema}
-    names = [column.name for column in plan.columns]
     stamp = [LOADED_AT] if LOADED_AT in rows.columns else []
     converted = {c.name: convert(F.col(c.name), source_types[c.name], c.plain_type) for c in plan.columns}
     fallible = fallible_columns(rows, plan)
     if not fallible and not plan.key_column:
-        return clean_strings(rows.select(*stamp, *names)).withColumns(converted)
+        return clean_strings(rows.select(*stamp, *plan.names)).withColumns(converted)
 
     shareable = [column.name for column in plan.columns if not column.is_personal]
-    cleaned = clean_strings(rows.select(*stamp, *names, F.struct(*shareable).alias("_source")))
+    cleaned = clean_strings(rows.select(*stamp, *plan.names, F.struct(*shareable).alias("_source")))
     typed = cleaned.withColumns({**converted, **{f"_had_{name}": F.col(name).isNotNull() for name in fallible}})
 
     lost = [F.when(F.col(f"_had_{name}") & F.col(name).isNull(), name) for name in fallible]
@@ -53,7 +52,7 @@ def conform(rows: DataFrame, plan: TablePlan) -> DataFrame:
     raw_texts = F.array(*[to_text(F.col("_source")[name], source_types[name]) for name in shareable])
     raw_values = F.when(reason.isNotNull(), F.map_from_arrays(F.lit(shareable), raw_texts))
     return typed.withColumn(BAD_COLUMNS, F.nullif(F.concat_ws(",", *lost), F.lit(""))).select(
-        *stamp, *names, reason.alias(REJECT_REASON), BAD_COLUMNS, raw_values.alias(RAW_VALUES)
+        *stamp, *plan.names, reason.alias(REJECT_REASON), BAD_COLUMNS, raw_values.alias(RAW_VALUES)
     )
 
 

@@ -17,9 +17,12 @@ from lakeload.session import pin
 
 HAS_KEY = "_has_key"
 CLEAR = "_clear"
+_RING = "_ring"
 
 # The most keys of one id that are carried along with its rows without testing them first.
 UNTESTED_KEY_LIMIT = 8
+# About how many keys of one id a task tests.
+KEYS_PER_TRIAL = 1000
 
 
 @dataclass(frozen=True)
@@ -67,9 +70,13 @@ def with_key_id(rows: DataFrame, key_column: str) -> DataFrame:
     return rows.withColumn(KEY_ID, crypto.key_id(_text(rows, key_column), F.col(LOADED_AT)))
 
 
-def seal(rows: DataFrame, column: SealedColumn, text: Column, key: Column) -> Column:
-    """``text`` encrypted for its place in ``column`` of the current row."""
-    return crypto.encrypt(text, key, _text(rows, column.associated_column))
+def reseal(rows: DataFrame, column: SealedColumn, new_key: Column) -> Column:
+    """In the result of ``open_columns``, the value of ``column`` encrypted under ``new_key``.
+
+    The nonce is a hash of the old ciphertext. So it differs between values, while exact repeats stay exact.
+    """
+    nonce = F.substring(crypto.digest(F.col(column.name)), 1, crypto.NONCE_BYTES)
+    return crypto.encrypt(F.col(CLEAR)[column.name], new_key, _text(rows, column.associated_column), nonce)
 
 
 def unseal(rows: DataFrame, column: SealedColumn, key: Column) -> Column:
@@ -84,23 +91,13 @@ def encrypt_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataF
     """
     usable = keys.where(F.length(KEYSET) == crypto.KEY_BYTES).groupBy(KEY_ID).agg(F.min(KEYSET).alias(KEYSET))
     key = F.coalesce(KEYSET, F.raise_error("A row has no stored key; keys must be written before data."))
-    sealed = {
-        column.name: F.when(F.col(column.name).isNotNull(), seal(rows, column, _text(rows, column.name), key))
-        for column in sealing.columns
-    }
-    return lookup(with_key_id(rows, sealing.key_column), usable, KEY_ID).withColumns(sealed).select(*rows.columns)
 
+    def seal(column: SealedColumn) -> Column:
+        ciphertext = crypto.encrypt(_text(rows, column.name), key, _text(rows, column.associated_column))
+        return F.when(F.col(column.name).isNotNull(), ciphertext)
 
-def working_keys(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFrame:
-    """``key_id`` and ``fingerprint`` of those ``keys`` that open some value of their rows.
-
-    Repeated rows are tried once. Both sides of the join are plain shuffles, so adaptive execution can split
-    an id that has very many keys.
-    """
-    needed = dict.fromkeys([KEY_ID, *sealing.names, *(column.associated_column for column in sealing.columns)])
-    values = with_key_id(rows, sealing.key_column).select(*needed).distinct()
-    opens = F.coalesce(*[unseal(rows, column, F.col(KEYSET)) for column in sealing.columns]).isNotNull()
-    return values.join(keys.select(KEY_ID, KEYSET), KEY_ID).where(opens).select(KEY_ID, fingerprint()).distinct()
+    sealed = {column.name: seal(column) for column in sealing.columns}
+    return lookup(with_key_id(rows, sealing.key_column), usable, KEY_ID).withColumns(sealed).select(*rows.columns)
 
 
 def fingerprint() -> Column:
@@ -108,21 +105,68 @@ def fingerprint() -> Column:
     return crypto.digest(F.col(KEYSET)).alias("fingerprint")
 
 
+def _sealed_values(rows: DataFrame, sealing: Sealing) -> DataFrame:
+    """Just what it takes to decrypt: key id, ciphertexts and associated data."""
+    needed = [KEY_ID, *sealing.names, *(column.associated_column for column in sealing.columns)]
+    return with_key_id(rows, sealing.key_column).select(*dict.fromkeys(needed))
+
+
+def _opens_any(rows: DataFrame, sealing: Sealing, key: Column) -> Column:
+    return F.coalesce(*[unseal(rows, column, key) for column in sealing.columns]).isNotNull()
+
+
+def _open_with_ring(rows: DataFrame, sealing: Sealing) -> Column:
+    def first_opening(column: SealedColumn) -> Column:
+        unopened = F.lit(None).cast("string")
+        return F.aggregate(_RING, unopened, lambda text, key: F.coalesce(text, unseal(rows, column, key)))
+
+    return F.struct(*[first_opening(column).alias(column.name) for column in sealing.columns]).alias(CLEAR)
+
+
+def _as_rings(keys: DataFrame) -> DataFrame:
+    return keys.groupBy(KEY_ID).agg(F.collect_list(KEYSET).alias(_RING))
+
+
+def _proven_keys(values: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFrame:
+    """Of the many ``keys`` of crowded ids, those that open one of the distinct ``values``.
+
+    Trying every key on every value would be quadratic. But the rows of an id nearly always share one real key,
+    so all keys are tried on a single row first, and after that only on the rows that its keys leave unopened.
+    Both inputs have each id's key ``count``, by which its trials are spread over tasks.
+    """
+    parts = F.ceil(F.col("count") / KEYS_PER_TRIAL)
+    spread_keys = keys.select(KEY_ID, KEYSET, F.pmod(F.xxhash64(KEYSET), parts).alias("_part"))
+
+    def try_all_keys(tried: DataFrame) -> DataFrame:
+        copies = tried.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        opening = copies.join(spread_keys, [KEY_ID, "_part"]).where(_opens_any(tried, sealing, F.col(KEYSET)))
+        return opening.select(KEY_ID, fingerprint())
+
+    def keys_with(fingerprints: DataFrame) -> DataFrame:
+        return keys.select(KEY_ID, KEYSET, fingerprint()).join(fingerprints, [KEY_ID, "fingerprint"], "left_semi")
+
+    found_first = pin(try_all_keys(values.dropDuplicates([KEY_ID])))
+    opened = lookup(values, _as_rings(keys_with(found_first)), KEY_ID).select("*", _open_with_ring(values, sealing))
+    found_later = pin(try_all_keys(opened.where(sealing.unreadable_count() > 0).select(*values.columns)))
+    return keys_with(found_first.unionByName(found_later))
+
+
 def _key_rings(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFrame:
     """One row per key id with a short ring of keys to try.
 
-    Doubled loads leave several keys under one id. Where there are more than a few, they are tested first and
-    only those that open something go on the ring, so a flood of useless keys never ends up in one array.
+    Doubled loads leave several keys under one id. Where there are more than a few, only those proven to open
+    something go on the ring, so a flood of useless keys never ends up in one array.
     """
     keys = keys.select(KEY_ID, KEYSET)
     crowded = keys.groupBy(KEY_ID).count().where(F.col("count") > UNTESTED_KEY_LIMIT)
-    if not crowded.isEmpty():
-        counted = lookup(keys, pin(crowded), KEY_ID)
-        few, many = counted.where(F.col("count").isNull()), counted.where(F.col("count").isNotNull())
-        proven = pin(working_keys(rows, many, sealing)).withColumn("works", F.lit(True))
-        tested = many.select("*", fingerprint()).join(proven, [KEY_ID, "fingerprint"], "left")
-        keys = union_all([few, tested.select(KEY_ID, F.when(F.col("works"), F.col(KEYSET)).alias(KEYSET))])
-    return keys.groupBy(KEY_ID).agg(F.collect_list(KEYSET).alias("_ring"))
+    if crowded.isEmpty():
+        return _as_rings(keys)
+    crowded = pin(crowded)
+    filled = _sealed_values(rows, sealing).dropna("all", subset=sealing.names)
+    values = pin(lookup(filled, crowded, KEY_ID, "inner").distinct())
+    counted = lookup(keys, crowded, KEY_ID)
+    proven = _proven_keys(values, counted.where(F.col("count").isNotNull()), sealing)
+    return _as_rings(union_all([counted.where(F.col("count").isNull()), proven, crowded]))
 
 
 def open_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing, hot: Sequence | None = None) -> DataFrame:
@@ -132,16 +176,15 @@ def open_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing, hot: Sequen
     ``hot`` if the hot key ids are known, for instance that there are none; that saves sampling the rows.
     """
     identified = with_key_id(rows, sealing.key_column)
+    ringed = lookup(identified, _key_rings(rows, keys, sealing), KEY_ID, hot=hot)
+    return ringed.select(*identified.columns, F.col(_RING).isNotNull().alias(HAS_KEY), _open_with_ring(rows, sealing))
 
-    def first_opening(column: SealedColumn) -> Column:
-        unopened = F.lit(None).cast("string")
-        return F.aggregate("_ring", unopened, lambda text, key: F.coalesce(text, unseal(rows, column, key)))
 
-    return lookup(identified, _key_rings(rows, keys, sealing), KEY_ID, hot=hot).select(
-        *identified.columns,
-        F.col("_ring").isNotNull().alias(HAS_KEY),
-        F.struct(*[first_opening(column).alias(column.name) for column in sealing.columns]).alias(CLEAR),
-    )
+def working_keys(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFrame:
+    """``key_id`` and ``fingerprint`` of those ``keys`` that open some value of their rows."""
+    ringed = lookup(_sealed_values(rows, sealing), _key_rings(rows, keys, sealing), KEY_ID, "inner")
+    opening = F.filter(_RING, lambda key: _opens_any(rows, sealing, key))
+    return ringed.select(KEY_ID, F.explode(opening).alias(KEYSET)).select(KEY_ID, fingerprint()).distinct()
 
 
 def clear_values(sealing: Sealing) -> dict[str, Column]:

@@ -21,6 +21,9 @@ from lakeload.session import small_frame
 
 log = logging.getLogger(__name__)
 
+# The most rows that ``cap_rows`` ranks in one task; a larger slice is cut again.
+RANKED_AT_ONCE = 500_000
+
 
 def _is_zoneless(rows: DataFrame, date_column: str) -> bool:
     """Dates and zoneless timestamps are on the source's own clock already."""
@@ -142,14 +145,19 @@ def cap_rows(rows: DataFrame, limit: int, order_by: Sequence[str]) -> DataFrame:
     null_flags = {f"_no_{name}": F.col(name).isNull() for name in order_by}
     order = [name for pair in zip(null_flags, order_by, strict=True) for name in pair]
     ordered = rows.withColumns({"_all": F.lit(0), **null_flags})
-    slicing = Slicing.fit(ordered, "_all", order, total)
-    sliced = ordered.withColumn("_slice", slicing.slice_number())
-
-    room = limit
-    for boundary, size in sorted(sliced.groupBy("_slice").count().collect()):
-        if size > room:
-            break
-        room -= size
-    whole_slices = sliced.where(F.col("_slice") < boundary)
-    remainder = sliced.where(F.col("_slice") == boundary).orderBy(*order).limit(room)
-    return whole_slices.unionByName(remainder).select(*rows.columns, rows_left)
+    return _first_rows(ordered, total, limit, order).select(*rows.columns, rows_left)
+
+
+def _first_rows(rows: DataFrame, total: int, limit: int, order: Sequence[str]) -> DataFrame:
+    slicing = Slicing.fit(rows, "_all", order, total)
+    sizes = dict(slicing.numbered(rows, "_slice").groupBy("_slice").count().collect())
+    boundary = 0
+    while sizes.get(boundary, 0) <= limit and boundary < len(slicing.cuts):
+        limit -= sizes.get(boundary, 0)
+        boundary += 1
+    undecided = rows.where(~slicing.before_slice(boundary) & slicing.before_slice(boundary + 1))
+    if RANKED_AT_ONCE < sizes.get(boundary, 0) < total:
+        remainder = _first_rows(undecided, sizes[boundary], limit, order)
+    else:
+        remainder = undecided.orderBy(*order).limit(limit)
+    return rows.where(slicing.before_slice(boundary)).unionByName(remainder)

@@ -41,3 +41,8 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a column that later filters read, where the optimizer would have them compute it again."""
+    return F.explode(F.array(value))

@@ -94,12 +94,20 @@ class Slicing:
         """The cuts in ascending order, as a constant. Cut number n, counted from 1, opens slice n."""
         return F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(self.schema)))
 
-    def slice_number(self) -> Column:
-        """A row's slice, found by binary search. It never decreases along a key's order."""
-        cuts, position = self.cut_array(), F.struct(*self.schema.names)
-        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]).cast("array<int>")
+    def before_slice(self, number: int) -> Column:
+        """Whether a row comes before the slice with this number."""
+        if not 0 < number <= len(self.cuts):
+            return F.lit(number > 0)
+        return F.struct(*self.schema.names) < F.element_at(self.cut_array(), number)
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice number, which never decreases along a key's order; 0 for keys without cuts.
 
-        return F.when(self.is_sliced(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        The binary search is unrolled into one projection per step, so that it is compiled with its stage.
+        """
+        cuts, position = self.cut_array(), F.struct(*self.schema.names)
+        rows = rows.withColumn(name, F.when(self.is_sliced(), 0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = F.col(name) + (1 << bit)
+            rows = rows.withColumn(name, F.when(F.try_element_at(cuts, further) <= position, further).otherwise(F.col(name)))
+        return rows.withColumn(name, F.zeroifnull(name))

@@ -88,8 +88,7 @@ class Timeline:
     ) -> Timeline:
         """Order ``rows``. If they are costly to compute, name a cheaper likeness in ``sample_from``."""
         slicing = Slicing.fit(rows if sample_from is None else sample_from, key, order)
-        sliced = rows.withColumn(_SLICE, slicing.slice_number()) if slicing.cuts else rows
-        return cls(sliced, key, order, slicing)
+        return cls(slicing.numbered(rows, _SLICE) if slicing.cuts else rows, key, order, slicing)
 
     @property
     def rows(self) -> DataFrame:

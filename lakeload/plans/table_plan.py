@@ -53,6 +53,11 @@ class TablePlan:
     columns: tuple[ColumnPlan, ...]
     key_column: str | None = None
 
+    @property
+    def names(self) -> list[str]:
+        """Names of the planned columns."""
+        return [column.name for column in self.columns]
+
     @property
     def sealing(self) -> Sealing | None:
         """How the table is encrypted, or None if it holds no personal data."""

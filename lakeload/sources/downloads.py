@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions.text import matches_whole
+from lakeload.operators.relational import evaluated_once
 
 HTTP_OK = 200
 
@@ -92,8 +93,7 @@ def _json_payloads(downloads: DataFrame, record: T.StructType) -> DataFrame:
     return (
         _bodies(downloads)
         .withColumn("end_mark", F.xxhash64("body").cast("string"))
-        # Exploding an array of one keeps the optimizer from repeating the parse for each use of its result.
-        .withColumn("parsed", F.explode(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON))))
+        .withColumn("parsed", evaluated_once(F.from_json(wrapped, wrapper, _STRICT_JSON)))
         .select("fetch_id", "body", F.when(is_sound, records).alias("records"))
     )
 

@@ -99,21 +99,27 @@ class Lake:
 
     def table(self, name: str) -> LakeTable:
         """A loaded table, whether or not it exists yet."""
-        restricted = self.restricted_root or self.root
         return LakeTable(
             history=BatchTable(self.data, name),
-            keys=KeyTable(self._area("_keys", restricted), name + KEY_TABLE_SUFFIX),
+            keys=KeyTable(self._restricted_area("_keys"), name + KEY_TABLE_SUFFIX),
             quarantine=BatchTable(self.data, f"{name}__quarantine"),
-            staging=BatchTable(self._area("_staging", restricted), f"{name}__temp"),
+            staging=BatchTable(self._restricted_area("_staging"), f"{name}__temp"),
         )
 
     def derived(self, name: str, *partition_by: str) -> Table:
         """A table for a model, a summary or a report."""
         return Table(self.data, name, partition_by)
 
+    def restricted(self, name: str, *partition_by: str) -> Table:
+        """A table that holds keys or decrypted values, and so lives next to the key tables."""
+        return Table(self._restricted_area("_keys"), name, partition_by)
+
     def current(self, name: str, key: str, buckets: int | None = None) -> CurrentTable:
         """A table of one row per ``key``. Keep ``buckets`` fixed, at about one per gigabyte; default: one per core."""
         return CurrentTable(self.data, name, key, buckets or self.spark.sparkContext.defaultParallelism)
 
+    def _restricted_area(self, suffix: str) -> Area:
+        return self._area(suffix, self.restricted_root or self.root)
+
     def _area(self, suffix: str, root: str) -> Area:
         return Area(self.spark, f"{self.prefix}{self.dataset}{suffix}", f"{root}/{self.dataset}{suffix}")

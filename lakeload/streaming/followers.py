@@ -6,28 +6,20 @@ state lives on disk and is kept for as long as its checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeload.functions.casts import from_text
 from lakeload.jobs.merges import newer_row
-from lakeload.names import KEY_ID, KEYSET
-from lakeload.operators.encryption import SealedColumn, unseal, with_key_id
 from lakeload.operators.extract import source_day
 from lakeload.operators.versions import Versioning, latest_state
 from lakeload.plans.schedule import DAILY, Schedule
 from lakeload.storage.current import CurrentTable
 from lakeload.storage.tables import Table
-from lakeload.streaming.runner import StreamRun
-
-
-def _append_once(table: Table) -> Callable[[DataFrame, int], None]:
-    """A sink into a table partitioned by batch number, in which a replayed batch replaces itself."""
-    (batch_column,) = table.partition_by
-    return lambda batch, number: table.overwrite(batch.withColumn(batch_column, F.lit(number).cast("long")))
+from lakeload.streaming.runner import StreamRun, write_batch
 
 
 def upsert_stream(stream: DataFrame, versioning: Versioning, table: CurrentTable, run: StreamRun) -> StreamingQuery:
@@ -44,7 +36,7 @@ def upsert_stream(stream: DataFrame, versioning: Versioning, table: CurrentTable
 
 
 def pass_on_once(stream: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Append each distinct row of ``stream`` to ``table``, partitioned by batch number, when it is first seen.
+    """Append each distinct row of ``stream`` to ``table``, partitioned by ``BATCH_NO``, when it is first seen.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate folds them before the shuffle:
     a row is new if the earliest batch that had it is the current one.
@@ -52,7 +44,7 @@ def pass_on_once(stream: DataFrame, table: Table, run: StreamRun) -> StreamingQu
     sightings = stream.withColumn("_seen_at", F.current_timestamp())
     seen = sightings.groupBy(*stream.columns).agg(F.min("_seen_at").alias("_first"), F.max("_seen_at").alias("_last"))
     new_rows = seen.where(F.col("_first") == F.col("_last")).select(*stream.columns)
-    return run.start(new_rows, _append_once(table), mode="update")
+    return run.start(new_rows, partial(write_batch, table), mode="update")
 
 
 def aggregate_run_windows(
@@ -67,19 +59,3 @@ def aggregate_run_windows(
     takers = schedule.run_dates_taking(source_day(stream, date_column, schedule))
     by_run = stream.where(F.col(date_column).isNotNull()).withColumn("run_date", F.explode(takers))
     return run.start(by_run.groupBy("run_date").agg(*aggregates), lambda totals, _: table.publish(totals), "complete")
-
-
-def decrypt_stream(
-    rows: DataFrame, keys: DataFrame, key_column: str, column: SealedColumn, table: Table, run: StreamRun
-) -> StreamingQuery:
-    """Append each distinct row to ``table``, with ``column`` in the clear, as soon as a key opens it.
-
-    Rows wait for their keys and keys for their rows. Copies are dropped before the join, so that they are never
-    paired. The checkpoint holds keys and ``table`` plaintext: keep both in a restricted place.
-    """
-    distinct_rows = with_key_id(rows.where(F.col(column.name).isNotNull()).dropDuplicates(), key_column)
-    paired = distinct_rows.join(keys.select(KEY_ID, KEYSET).dropDuplicates(), KEY_ID)
-    # Exploding drops the pairs that do not open; a filter would decrypt each value a second time.
-    opened = paired.withColumn("_text", F.explode(F.array_compact(F.array(unseal(rows, column, F.col(KEYSET))))))
-    clear = opened.withColumn(column.name, from_text(F.col("_text"), column.plain_type)).select(*rows.columns)
-    return run.start(clear, _append_once(table))

@@ -36,8 +36,7 @@ def _start_conformed(
         if stamp:
             handle(conform(batch, plan), number, EPOCH + timedelta(microseconds=stamp[0]))
 
-    planned = [column.name for column in plan.columns]
-    return run.start(stream.select(F.current_timestamp().alias(LOADED_AT), *planned), handle_stamped)
+    return run.start(stream.select(F.current_timestamp().alias(LOADED_AT), *plan.names), handle_stamped)
 
 
 def load_stream(stream: DataFrame, writer: BatchWriter, run: StreamRun) -> StreamingQuery:

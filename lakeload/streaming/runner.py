@@ -6,10 +6,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakeload.session import session_settings
+from lakeload.storage.tables import Table
+
+# The partition column of tables that a stream appends to.
+BATCH_NO = "batch_no"
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,6 +32,11 @@ def arriving_files(
     return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
 
 
+def write_batch(table: Table, rows: DataFrame, number: int) -> None:
+    """Append a batch's rows to a table partitioned by ``BATCH_NO``. A replayed batch replaces itself."""
+    table.overwrite(rows.withColumn(BATCH_NO, F.lit(number).cast("long")))
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """How a stream runs. Starting it again with the same ``checkpoint`` resumes it.
