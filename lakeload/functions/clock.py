@@ -74,11 +74,14 @@ def from_utc_clock(clock: Column) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_clock(), clock))
 
 
+def local_clock(moment: Column, zone: tzinfo) -> Column:
+    """What a wall clock shows at ``moment`` in ``zone``, a fixed offset or a named zone."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(str(zone)), to_utc_clock(moment))
+
+
 def local_day(moment: Column, zone: tzinfo) -> Column:
-    """The date of a timestamp in ``zone``, a fixed offset or a named zone."""
-    if zone == UTC:
-        return utc_day(moment)
-    return F.convert_timezone(F.lit("UTC"), F.lit(str(zone)), to_utc_clock(moment)).cast("date")
+    """The date of a timestamp in ``zone``."""
+    return utc_day(moment) if zone == UTC else local_clock(moment, zone).cast("date")
 
 
 def _epoch_clock() -> Column:

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime, timedelta, tzinfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeload.functions.clock import DAY, local_day, midnight, shifted, to_utc_clock, utc_midnight
+from lakeload.functions.clock import DAY, local_day, midnight, shifted, to_utc_clock, utc_day, utc_midnight
 
 # Tables that have a change date are loaded at 03:05 UTC every day.
 DAILY_CRON = "5 3 * * *"
@@ -49,7 +49,7 @@ class Schedule:
 
     def run_date_of(self, load_time: Column) -> Column:
         """The run date that was due at ``load_time``."""
-        return local_day(shifted(load_time, -self.run_delay), UTC)
+        return utc_day(shifted(load_time, -self.run_delay))
 
     def source_day(self, changed_at: Column) -> Column:
         """The day that the source counts a change in."""
