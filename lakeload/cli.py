@@ -121,6 +121,12 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _leftovers(spark: SparkSession, args: argparse.Namespace) -> bool:
+    for folder in _lake(spark, args).leftovers():
+        print(folder)
+    return True
+
+
 def _lake_arguments() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--lake", required=True, help="root folder of the lake, as an absolute path or URL")
@@ -175,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("--manifests", "--sheets"):
         validate.add_argument(name, required=True)
 
+    command("leftovers", _leftovers, "list the folders that no table reads any more", [_lake_arguments()])
     upkeep("audit", _audit, "authenticate every encrypted value")
     upkeep("rotate-keys", _rotate_keys, "re-encrypt a table under new keys")
     upkeep("clean-keys", _clean_keys, "destroy keys that no row uses")

@@ -1,7 +1,8 @@
 """Rotate, tidy and destroy row keys, and encrypt columns after the fact.
 
 Every job here adds keys before the data that needs them and removes keys only after the data that needed
-them, so a stop at any point loses no readable value.
+them, so a stop at any point loses no readable value. Files that earlier runs wrote are not removed: old keys and
+plaintext are out of storage once the operator has deleted the folders in ``Lake.leftovers``.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def rotate_keys(table: LakeTable) -> datetime:
 
 
 def erase_rows(keys: KeyTable, rows: DataFrame, key_column: str) -> DataFrame:
-    """Make the personal values of some lake ``rows`` unreadable for good, without touching the lake.
+    """Make the personal values of some lake ``rows`` unreadable by destroying their keys, without touching the lake.
 
     Returns the receipts of the destroyed keys.
     """
@@ -97,7 +98,7 @@ def encrypt_stored_column(table: LakeTable, key_column: str, column: SealedColum
     """Encrypt a column that was stored in the clear; return the creation stamp of the keys this added.
 
     Rows use their existing key, and get one first if they have none. The history is rewritten beside the
-    old one, which is dropped, plaintext and all, only once the new one is complete.
+    old one, and takes its place only once it is complete.
     """
     history, addition = table.history, Sealing(key_column, (column,))
     recorded = table.sealing()

@@ -85,8 +85,11 @@ class ManifestLoad:
         spec = TableSpec(task.db_name, task.table_schema, task.table_name, date_column, task.encrypted)
         lake = self.lake.in_dataset(task.dataset)
         load = TableLoad(lake, self.source, spec, book.plan(spec), self.schedule, self.options)
-        outcome = load.run_date(run_date, loaded_at) if task.is_live else load.whole_table(loaded_at)
-        return _TaskResult(outcome, _stored_items(load, loaded_at) if outcome == Outcome.LOADED else None)
+        if not task.is_live:
+            load.whole_table(loaded_at)
+        elif load.run_date(run_date, loaded_at) == Outcome.EMPTY:
+            return _TaskResult(Outcome.EMPTY)
+        return _TaskResult(Outcome.LOADED, _stored_items(load, loaded_at))
 
     def _report(self, tasks: list[Row], results: list[_TaskResult]) -> DataFrame:
         outcomes, items = [], [small_frame(self.lake.spark, [], _MEASURE_SCHEMA)]
@@ -106,7 +109,7 @@ class ManifestLoad:
                 F.max("changed_at").alias("last_change"),
             )
         )
-        nothing = F.when(F.col("outcome") == Outcome.EMPTY.value, 0)
+        nothing = F.when(F.col("outcome").isin(Outcome.EMPTY.value, Outcome.LOADED.value), 0)
         return (
             small_frame(self.lake.spark, outcomes, _OUTCOME_SCHEMA)
             .join(measures, "task_no", "left")

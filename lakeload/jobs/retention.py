@@ -50,7 +50,7 @@ def purge_expired(table: LakeTable, versioning: Versioning, keep_from: date) ->
     latest = rows.groupBy(versioning.key).agg(F.max(versioning.recency()).alias("_latest"))
     candidates = lookup(history.read_partitions(expired), latest, versioning.key)
     is_superseded = versioning.recency() < F.col("_latest")
-    survivors = pin(candidates.where(~is_superseded.eqNullSafe(True)).select(*rows.columns))
+    survivors = candidates.where(~is_superseded.eqNullSafe(True)).select(*rows.columns)
     receipts = _keep_only(table, expired, survivors, "expired")
 
     tallies = [sizes.withColumn("key", F.lit(0)), history.read().select(LOAD_DATE, F.lit(1).alias("kept"))]
@@ -74,11 +74,11 @@ def _keep_only(table: LakeTable, partitions: set[Partition], survivors: DataFram
         table.history.rewrite(partitions, survivors)
         return None
 
-    def key_ids(rows: DataFrame, still_used: bool) -> DataFrame:
-        return with_key_id(rows, sealing.key_column).select(KEY_ID, F.lit(still_used).alias("used"))
+    def key_ids_in_use() -> DataFrame:
+        return with_key_id(table.history.read_partitions(partitions), sealing.key_column).select(KEY_ID).distinct()
 
-    uses = union_all([key_ids(table.history.read_partitions(partitions), False), key_ids(survivors, True)])
-    retired = pin(uses.groupBy(KEY_ID).agg(F.bool_or("used").alias("used")).where(~F.col("used")).select(KEY_ID))
+    used_before = pin(key_ids_in_use())
     table.history.rewrite(partitions, survivors)
-    doomed = table.keys.read_partitions(partitions).join(retired, KEY_ID, "left_semi")
+    retired = used_before.join(key_ids_in_use(), KEY_ID, "left_anti")
+    doomed = lookup(table.keys.read_partitions(partitions), retired, KEY_ID, "left_semi")
     return table.keys.destroy(doomed.withColumn("reason", F.lit(reason)))

@@ -17,7 +17,7 @@ from lakeload.operators.encryption import encrypt_columns
 from lakeload.operators.relational import union_all
 from lakeload.plans.drift import Drift, check_drift, merged_sealing
 from lakeload.plans.table_plan import TablePlan
-from lakeload.storage.batches import batch_partition, in_batch, with_batch_columns
+from lakeload.storage.batches import in_batch, with_batch_columns
 from lakeload.storage.lake import LakeTable
 
 log = logging.getLogger(__name__)
@@ -87,12 +87,7 @@ class BatchWriter:
                 self._check_counts(extract(pending), pending)
         elif len(pending) == len(load_times):
             return Outcome.EMPTY
-
-        finished = {batch_partition(loaded_at) for loaded_at in load_times}
-        if staging.partitions() - finished:
-            staging.drop_partitions(finished)
-        else:
-            staging.drop()
+        staging.clear(load_times)
         return Outcome.LOADED
 
     def store(self, conformed: DataFrame, load_times: Sequence[datetime]) -> None:

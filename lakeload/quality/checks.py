@@ -32,9 +32,8 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 def dangling_values(rows: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
     """The relationship test: each non-null value that ``parents`` lacks, as text, with its ``row_count``."""
     known = parents.select(F.col(parent_column).alias("value")).distinct()
-    # An anti join would be moved below the count, and so shuffle every row instead of every value.
-    matched = _value_counts(rows, column).join(known.withColumn("known", F.lit(True)), "value", "left")
-    return matched.where(F.col("known").isNull()).select(
+    dangling = _value_counts(rows, column).join(known, "value", "left_anti")
+    return dangling.select(
         F.lit(column).alias("column_name"),
         F.col("value").cast("string").alias("missing_value"),
         F.col("count").alias("row_count"),

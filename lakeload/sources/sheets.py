@@ -44,7 +44,7 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     # Multi-line files are never split, so within a file the ids rise in row order.
     numbered = cells.withColumn("_row", F.monotonically_increasing_id())
     return numbered.select(
-        *SHEET,
+        *[F.coalesce(name, F.lit("")).alias(name) for name in SHEET],
         F.row_number().over(Window.partitionBy(*SHEET).orderBy("_row")).alias("ordinal"),
         *[F.coalesce(header, F.lit("")).alias(name) for name, header in HEADERS.items()],
     )

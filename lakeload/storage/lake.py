@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lakeload.operators.encryption import SealedColumn, Sealing, decrypt_columns
 from lakeload.plans.manifests import KEY_TABLE_SUFFIX
 from lakeload.session import working_folder
-from lakeload.storage.batches import BatchTable, partitioned_schema
+from lakeload.storage.batches import BatchTable, StagingTable, partitioned_schema
 from lakeload.storage.current import CurrentTable
 from lakeload.storage.keys import KeyTable
 from lakeload.storage.tables import Area, Table
@@ -30,7 +30,7 @@ class LakeTable:
     history: BatchTable
     keys: KeyTable
     quarantine: BatchTable
-    staging: BatchTable
+    staging: StagingTable
 
     def create(self, schema: StructType, sealing: Sealing | None) -> None:
         """Create the history unless it exists."""
@@ -103,7 +103,7 @@ class Lake:
             history=BatchTable(self.data, name),
             keys=KeyTable(self._restricted_area("_keys"), name + KEY_TABLE_SUFFIX),
             quarantine=BatchTable(self.data, f"{name}__quarantine"),
-            staging=BatchTable(self._restricted_area("_staging"), f"{name}__temp"),
+            staging=StagingTable(self._restricted_area("_staging"), f"{name}__temp"),
         )
 
     def derived(self, name: str, *partition_by: str) -> Table:
@@ -118,6 +118,11 @@ class Lake:
         """A table of one row per ``key``. Keep ``buckets`` fixed, at about one per gigabyte; default: one per core."""
         return CurrentTable(self.data, name, key, buckets or self.spark.sparkContext.defaultParallelism)
 
+    def leftovers(self) -> list[str]:
+        """The dataset's folders that no table reads any more. Destroyed keys are gone for good once these are."""
+        areas = (self.data, self._restricted_area("_keys"), self._restricted_area("_staging"))
+        return [folder for area in areas for folder in area.leftovers()]
+
     def _restricted_area(self, suffix: str) -> Area:
         return self._area(suffix, self.restricted_root or self.root)
 

@@ -1,19 +1,23 @@
-"""Parquet tables in Spark's catalog, changed only through table statements.
+"""External Parquet tables in Spark's catalog. Each has one writer at a time.
 
-The catalog lists a partition only once its files are committed. So readers never see half a batch, and
-"is this partition listed?" tells a restarted job what is already done. Each table has one writer at a time.
+No file is overwritten. New content goes to a fresh folder, and the catalog is pointed there once it is complete.
+So readers never see half a partition, a failed job damages nothing, and "is this partition listed?" tells a
+restarted job what is done. A folder that falls out of use is removed if this run wrote it; otherwise it is left
+for the operator, who finds it in ``Area.leftovers``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeload.storage import folders
+
 # A partition is named by its values as text. This is the text that the catalog shows for null.
 Partition = tuple[str, ...]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -31,6 +35,10 @@ def _assignments(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_string(name)} = {_string(value)}" for name, value in properties.items())
 
 
+def _partition(path_parts: Sequence[str]) -> Partition:
+    return tuple(unquote(part.partition("=")[2]) for part in path_parts)
+
+
 @dataclass(frozen=True)
 class Area:
     """A catalog database and the folder that its tables are kept in."""
@@ -41,16 +49,26 @@ class Area:
 
     def create(self) -> None:
         """Create the database unless it exists."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {_string(self.location)}")
+        location = _string(folders.qualified(self.spark, self.location))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {location}")
 
     def qualify(self, name: str) -> str:
         """The full, quoted name of a table or view in this database."""
         return f"{_identifier(self.name)}.{_identifier(name)}"
 
+    def leftovers(self) -> list[str]:
+        """The folders here that no table reads: superseded content and failed writes. Ask between jobs."""
+        catalog = self.spark.catalog
+        if not catalog.databaseExists(_identifier(self.name)):
+            return []
+        tables = [table.name for table in catalog.listTables(self.name) if table.tableType in ("EXTERNAL", "MANAGED")]
+        in_use = {urlsplit(uri).path for name in tables for uri in folders.read_by(self.spark.table(self.qualify(name)))}
+        return sorted(uri for uri in folders.written_under(self.spark, self.location) if urlsplit(uri).path not in in_use)
+
 
 @dataclass(frozen=True)
 class Table:
-    """A managed table. It is created by the first write, and later writes are matched to it by column name."""
+    """A table. It is created by the first write, and later writes are matched to it by column name."""
 
     area: Area
     name: str
@@ -82,17 +100,8 @@ class Table:
 
     def create(self, schema: StructType, properties: Mapping[str, str] | None = None) -> None:
         """Create the table unless it exists. ``schema`` includes the partition columns."""
-        if self.exists():
-            return
-        clauses = ["USING parquet", "OPTIONS (partitionOverwriteMode 'dynamic')"]
-        if self.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, self.partition_by))})")
-        if self.bucket_by:
-            clauses.append(f"CLUSTERED BY ({_identifier(self.bucket_by)}) INTO {self.buckets} BUCKETS")
-        if properties:
-            clauses.append(f"TBLPROPERTIES ({_assignments(properties)})")
-        self.area.create()
-        self.spark.sql(f"CREATE TABLE {self.full_name} ({schema.toNullable().toDDL()}) {' '.join(clauses)}")
+        if not self.exists():
+            self._register(schema, self._fresh_folder(), properties)
 
     def properties(self) -> dict[str, str]:
         """The table's properties in the catalog."""
@@ -111,34 +120,33 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._insert(rows, overwrite=False)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, and no others.
+        self._aligned(rows).write.insertInto(self.full_name)
+        # A streaming batch is written by a session of its own, which this one's file cache knows nothing of.
+        self.spark.catalog.refreshTable(self.full_name)
 
-        The old files give way only after all new ones are written, so ``rows`` may come from this table.
-        """
-        self._insert(rows, overwrite=True)
+    def overwrite(self, rows: DataFrame) -> set[Partition]:
+        """Replace the partitions that ``rows`` fall in, and return these. The rows may come from this table."""
+        folder = self._fresh_folder()
+        self._write(self._aligned(rows), folder)
+        return self._attach(folder)
 
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, and drop those of them that are left empty."""
-        emptied = set(partitions) - self.partitions_of(rows)
-        self.overwrite(self.clustered(rows))
-        self.drop_partitions(emptied)
+        self.drop_partitions(set(partitions) - self.overwrite(self.clustered(rows)))
 
     def rebuild(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
-        """Replace the table, schema included. The earlier one is dropped only once the new one has its name."""
-        if not self.exists():
-            self.create(rows.schema, properties)
-            self.overwrite(rows)
-            return
-        draft, retired = replace(self, name=f"{self.name}__draft"), replace(self, name=f"{self.name}__retired")
-        draft.drop()
-        retired.drop()
-        draft.rebuild(rows, properties)
-        self.spark.sql(f"ALTER TABLE {self.full_name} RENAME TO {retired.full_name}")
-        self.spark.sql(f"ALTER TABLE {draft.full_name} RENAME TO {self.full_name}")
-        retired.drop()
+        """Replace the whole table, schema included. The earlier one stays readable until the new one is complete."""
+        folder = self._fresh_folder()
+        self._write(rows, folder)
+        successor = self._draft() if self.exists() else self
+        successor._register(rows.schema, folder, properties)
+        if self.partition_by:
+            successor._attach(folder)
+        if successor is not self:
+            superseded = folders.read_by(self.read())
+            self._unregister()
+            self.spark.sql(f"ALTER TABLE {successor.full_name} RENAME TO {self.full_name}")
+            self._release(superseded)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, splitting large ones, to write few and evenly sized files."""
@@ -149,7 +157,7 @@ class Table:
         if not self.exists():
             return set()
         paths = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()]
-        return {tuple(unquote(part.partition("=")[2]) for part in path.split("/")) for path in paths}
+        return {_partition(path.split("/")) for path in paths}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall in."""
@@ -161,26 +169,79 @@ class Table:
         return self.read().where(F.concat_ws("/", *self._partition_texts()).isin(paths))
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        """Remove partitions and their rows for good."""
+        """Take partitions out of the table."""
+        if partitions:
+            superseded = self._folders_of(partitions)
+            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {', '.join(map(self._clause, partitions))}")
+            self._release(superseded)
 
-        def clause(partition: Partition) -> str:
-            values = ["NULL" if value == _NULL_PARTITION else _string(value) for value in partition]
-            pairs = zip(map(_identifier, self.partition_by), values, strict=True)
-            return f"PARTITION ({', '.join(f'{name} = {value}' for name, value in pairs)})"
+    def _fresh_folder(self) -> str:
+        return folders.fresh(folders.qualified(self.spark, f"{self.area.location}/{self.name}"))
 
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {', '.join(map(clause, partitions))} PURGE")
+    def _release(self, superseded: Collection[str]) -> None:
+        folders.release(self.spark, superseded)
 
-    def drop(self) -> None:
-        """Remove the table and its rows for good, if it exists."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name} PURGE")
+    def _draft(self) -> Table:
+        """A free name in the catalog for a table of the same layout."""
+        draft = replace(self, name=f"{self.name}__draft")
+        draft._unregister()
+        return draft
 
-    def _partition_texts(self) -> list:
-        return [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by]
+    def _register(self, schema: StructType, folder: str, properties: Mapping[str, str] | None) -> None:
+        clauses = ["USING parquet", f"LOCATION {_string(folder)}"]
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, self.partition_by))})")
+        if self.bucket_by:
+            clauses.append(f"CLUSTERED BY ({_identifier(self.bucket_by)}) INTO {self.buckets} BUCKETS")
+        if properties:
+            clauses.append(f"TBLPROPERTIES ({_assignments(properties)})")
+        self.area.create()
+        self.spark.sql(f"CREATE TABLE {self.full_name} ({schema.toNullable().toDDL()}) {' '.join(clauses)}")
+
+    def _unregister(self) -> None:
+        """Forget the table. As it is external, its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _aligned(self, rows: DataFrame) -> DataFrame:
         self.create(rows.schema)
-        rows.to(self.read().schema).write.insertInto(self.full_name, overwrite=overwrite)
-        if rows.sparkSession is not self.spark:
-            # A streaming batch is written by a session of its own, which this one's file cache knows nothing of.
-            self.spark.catalog.refreshTable(self.full_name)
+        return rows.to(self.read().schema)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.format("parquet").partitionBy(*self.partition_by).option("path", folder)
+        if self.bucket_by:
+            # Spark writes buckets only for a table, so the folder is one for the duration of the write.
+            draft = self._draft()
+            writer.bucketBy(self.buckets, self.bucket_by).saveAsTable(draft.full_name)
+            draft._unregister()
+        else:
+            writer.save()
+
+    def _attach(self, folder: str) -> set[Partition]:
+        """Point the catalog at each partition written under ``folder``."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        paths = map(self._path_parts, folders.read_by(files))
+        locations = {_partition(parts): _string("/".join([folder, *parts])) for parts in paths}
+        replaced = locations.keys() & self.partitions()
+        if added := [f"{self._clause(new)} LOCATION {locations[new]}" for new in locations.keys() - replaced]:
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD {' '.join(added)}")
+        if replaced:
+            superseded = self._folders_of(replaced)
+            for old in replaced:
+                self.spark.sql(f"ALTER TABLE {self.full_name} {self._clause(old)} SET LOCATION {locations[old]}")
+            self._release(superseded)
+        return set(locations)
+
+    def _path_parts(self, uri: str) -> list[str]:
+        return unquote(uri).split("/")[-len(self.partition_by) :]
+
+    def _folders_of(self, partitions: Collection[Partition]) -> set[str]:
+        scanned = folders.read_by(self.read_partitions(partitions))
+        return {uri for uri in scanned if _partition(self._path_parts(uri)) in partitions}
+
+    def _clause(self, partition: Partition) -> str:
+        values = ["NULL" if value == _NULL_PARTITION else _string(value) for value in partition]
+        pairs = zip(map(_identifier, self.partition_by), values, strict=True)
+        return f"PARTITION ({', '.join(f'{name} = {value}' for name, value in pairs)})"
+
+    def _partition_texts(self) -> list[Column]:
+        return [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by]

@@ -1,6 +1,7 @@
 from datetime import date
-from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,7 +87,8 @@ def test_a_stored_column_can_be_encrypted_once(lake, table):
     key_upkeep.encrypt_stored_column(table, "id", level)
     assert dict(table.history.read().dtypes)["level"] == "binary"
     assert_rows(table.read_clear().select("name", "level"), [("Ann Ash", 3), ("Bo Birch", 4), ("Bo Beech", 5)] * 2)
-    assert {folder.name for folder in Path(lake.data.location).iterdir()} == {table.history.name, table.quarantine.name}
+    assert {pq.read_schema(path).field("level").type for path in files_of(table.history)} == {pa.binary()}
+    assert lake.leftovers() == []
     with pytest.raises(PlanError, match="encrypted already"):
         key_upkeep.encrypt_stored_column(table, "id", level)
 
