@@ -97,4 +97,5 @@ def feed_preview(spark: SparkSession, data_dir: str, records: int = 10) -> DataF
     return downloads.json_records(_feed(spark, data_dir, "json"), previewed, first=records)
 
 
-FIRST_RECORDS_SQL = f"SELECT fetch_id, record_no, rank, stadium, total_records FROM {_JSON_ELEMENTS} WHERE record_no <= 10"
+FIRST_RECORDS_SQL = f"""
+SELECT fetch_id, record_no, rank, stadium, total_records FROM {_JSON_ELEMENTS} WHERE record_no <= 10"""

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.bank import sql
-from lakeload.bank.tables import ACCOUNT_VERSIONS, ACCOUNTS, LAST_DAY, LOGINS, USER_VERSIONS, adopt_accounts, open_tables
+from lakeload.bank.tables import (
+    ACCOUNT_VERSIONS,
+    ACCOUNTS,
+    LAST_DAY,
+    LOGINS,
+    USER_VERSIONS,
+    adopt_accounts,
+    open_tables,
+)
 from lakeload.functions.clock import instant
 from lakeload.functions.text import clean_strings, clean_text
 from lakeload.jobs import merges, retention
@@ -38,7 +46,8 @@ def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_STATE_SQL = f"""
 SELECT account_ref, user_id, status, product_code, balance, branch_code, updated_date, row_loaded_ts, loads
 FROM {sql.LATEST_ACCOUNTS}
-JOIN (SELECT account_ref, count(DISTINCT row_loaded_ts) AS loads FROM lake_account_info GROUP BY 1) USING (account_ref)"""
+JOIN (SELECT account_ref, count(DISTINCT row_loaded_ts) AS loads FROM lake_account_info GROUP BY 1)
+    USING (account_ref)"""
 
 
 def state_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = REPORTING_MOMENTS) -> DataFrame:
@@ -91,7 +100,8 @@ paired AS (
     SELECT *, {sql.clean("cell")} AS new, lag({sql.clean("cell")}) OVER w AS old, lag(id) OVER w AS previous_id
     FROM cells WINDOW w AS (PARTITION BY user_id, column_name ORDER BY update_date NULLS FIRST, id))
 SELECT id, column_name, user_id, previous_id, update_date AS changed_at,
-       CASE column_name WHEN 'status' THEN old END AS old_value, CASE column_name WHEN 'status' THEN new END AS new_value
+       CASE column_name WHEN 'status' THEN old END AS old_value,
+       CASE column_name WHEN 'status' THEN new END AS new_value
 FROM paired WHERE previous_id IS NOT NULL AND old IS DISTINCT FROM new"""
 
 

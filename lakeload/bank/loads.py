@@ -17,6 +17,7 @@ from lakeload.bank.tables import (
     PAYMENTS,
     REQUESTS,
     RUN_DATE,
+    SOURCES,
     adopt_accounts,
     open_tables,
     plan_of,
@@ -205,9 +206,9 @@ def older_manifest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("table_schema", "table_name", "route", "outcome", "rows_stored", "keys_stored")
 
 
-_CORE_ENTRIES = """(
+_CORE_ENTRIES = f"""(
     SELECT *, CASE WHEN e.encryption THEN 'encrypted' ELSE 'plain' END AS route,
-           e.name IN ('activity_request', 'user_login_history', 'device_info', 'account_info', 'donation_payment') AS found
+           e.name IN {tuple(spec.table for spec in SOURCES)} AS found
     FROM (SELECT *, unnest(entries) AS e FROM table_manifest WHERE db_name = 'core'))"""
 
 _KEY_VALUES = f"""(
@@ -218,7 +219,8 @@ NIGHTLY_OUTCOMES_SQL = f"""
 WITH sizes AS (
     SELECT table_name, count(*) AS size, min(changed_at) AS first_change, max(changed_at) AS last_change
     FROM {sql.CHANGES} WHERE {sql.in_window("changed_at")} GROUP BY 1),
-keys AS (SELECT table_name, count(DISTINCT key) AS size FROM {_KEY_VALUES} WHERE {sql.in_window("changed_at")} GROUP BY 1)
+keys AS (
+    SELECT table_name, count(DISTINCT key) AS size FROM {_KEY_VALUES} WHERE {sql.in_window("changed_at")} GROUP BY 1)
 SELECT 'dl__' || db_name || '__' || db_schema || '__' || e.name || '__dev' AS lake_table, e.name AS table_name, route,
        CASE WHEN NOT found THEN 'failed' WHEN sizes.size IS NULL THEN 'empty' ELSE 'loaded' END AS outcome,
        CASE WHEN found THEN coalesce(sizes.size, 0) END AS rows_stored,

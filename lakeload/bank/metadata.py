@@ -63,7 +63,8 @@ COLUMN_PLAN_SQL = f"""
 SELECT table_schema, table_name, ordinal, column_name, coalesce(nullif(c.data_type, ''), d.data_type) AS plain_type,
        CASE WHEN c.data_type <> '' THEN 'catalog' ELSE 'sheet' END AS type_origin,
        CASE WHEN pii = 'TRUE' THEN 'BYTES' ELSE plain_type END AS stored_type,
-       CASE WHEN pii = 'TRUE' THEN first(encrypted_key) OVER (PARTITION BY table_schema, table_name, pii ORDER BY ordinal)
+       CASE WHEN pii = 'TRUE'
+           THEN first(encrypted_key) OVER (PARTITION BY table_schema, table_name, pii ORDER BY ordinal)
            END AS key_column,
        CASE WHEN pii = 'TRUE' THEN supported_key END AS associated_column
 FROM data_dictionary d LEFT JOIN ({MAPPED_CATALOG_SQL}) c USING (table_schema, table_name, column_name)"""

@@ -57,6 +57,7 @@ def payment_failure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     is_past = F.col("updated_date") < instant(LEARN_UNTIL)
 
     folder = working_folder(spark, "payment-failure-model")
-    classifier.train(payments.where(is_past), _payment_features(), F.col("failed"), penalty=1e-3, iterations=20).save(folder)
+    model = classifier.train(payments.where(is_past), _payment_features(), F.col("failed"), penalty=1e-3, iterations=20)
+    model.save(folder)
     scored = classifier.score(PipelineModel.load(folder), payments.where(~is_past), _payment_features())
     return scored.select("id", "failed", "score")

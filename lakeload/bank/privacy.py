@@ -77,7 +77,8 @@ def row_key_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = open_tables(spark, data_dir)[REQUESTS.table]
     keys, loaded_at = Lake.scratch(spark).table(REQUESTS.lake_table).keys, DAILY.load_time(RUN_DATE)
     batch = requests.withColumn(LOADED_AT, instant(loaded_at))
-    first_attempt = keys.issue(batch.where(F.col("request_date") < instant(midnight(RUN_DATE + DAY))), "id", [loaded_at])
+    early_part = batch.where(F.col("request_date") < instant(midnight(RUN_DATE + DAY)))
+    first_attempt = keys.issue(early_part, "id", [loaded_at])
     keys.issue(batch, "id", [loaded_at])
     described = keys.read().withColumns({"key_bytes": F.length(KEYSET), "fingerprint": fingerprint()})
     return described.select(

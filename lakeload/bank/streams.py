@@ -40,8 +40,8 @@ def follow_users(logins: DataFrame, table: CurrentTable, run: StreamRun) -> Stre
 
 def follow_account_versions(history: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Pass each version of an account downstream once, however many loads repeat it."""
-    versions = history.select("account_ref", "updated_date", "user_id", "status", "product_code", "balance", "branch_code")
-    return followers.pass_on_once(versions, table, run)
+    values = ("user_id", "status", "product_code", "balance", "branch_code")
+    return followers.pass_on_once(history.select("account_ref", "updated_date", *values), table, run)
 
 
 def follow_window_sizes(requests: DataFrame, table: CurrentTable, run: StreamRun) -> StreamingQuery:
@@ -62,7 +62,9 @@ def follow_account_numbers(
     return decrypt_stream(rows, keys, ACCOUNT_SEALING.only("account_number"), delivered, waiting, run)
 
 
-def watch_device_export(devices: DataFrame, counts: CurrentTable, quarantine: BatchTable, run: StreamRun) -> StreamingQuery:
+def watch_device_export(
+    devices: DataFrame, counts: CurrentTable, quarantine: BatchTable, run: StreamRun
+) -> StreamingQuery:
     """Count, column by column, the export's cells that are not what they should be, and set their rows aside."""
     plan = TablePlan(tuple(ColumnPlan(name, lake_type) for name, lake_type in DEVICE_EXPORT_TYPES.items()))
     return monitor_conversions(devices, plan, counts, quarantine, run)

@@ -81,7 +81,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _load_manifests(spark: SparkSession, args: argparse.Namespace) -> bool:
     manifests, sheets = read_manifests(spark, args.manifests), read_sheets(spark, args.sheets)
     source, catalog = _source(spark, args)
-    job = ManifestLoad(_lake(spark, args), source, sheets, catalog, _schedule(args), options=LoadOptions(args.add_columns))
+    options = LoadOptions(args.add_columns)
+    job = ManifestLoad(_lake(spark, args), source, sheets, catalog, _schedule(args), options=options)
     report = job.run(manifests.where(manifests.db_name == args.database), args.run_date, args.loaded_at)
     return all(row.outcome != Outcome.FAILED for row in _print(report))
 

@@ -19,7 +19,9 @@ from lakeload.storage.keys import KeyTable
 from lakeload.storage.lake import LakeTable
 
 
-def adopt_table(table: LakeTable, rows: DataFrame, sealing: Sealing | None = None, keys: DataFrame | None = None) -> None:
+def adopt_table(
+    table: LakeTable, rows: DataFrame, sealing: Sealing | None = None, keys: DataFrame | None = None
+) -> None:
     """Copy stamped rows and their keys, unchanged, into day partitions. Adopting them again replaces the copy."""
     table.create(rows.schema, sealing)
     copies = [partial(_copy, table.history, rows, F.col(LOADED_AT))]

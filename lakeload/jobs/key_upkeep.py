@@ -55,7 +55,9 @@ def rotate_keys(table: LakeTable) -> datetime:
     old_keys = keys.read().where(~F.col(KEY_CREATED_AT).eqNullSafe(instant(rotated_at)))
     new_keys = keys.created(rotated_at).select(KEY_ID, F.col(KEYSET).alias("new_key"))
     rekeyed = lookup(with_key_id(rows, sealing.key_column), new_keys, KEY_ID, hot=hot)
-    resealed = {column.name: F.coalesce(reseal(rows, column, F.col("new_key")), column.name) for column in sealing.columns}
+    resealed = {
+        column.name: F.coalesce(reseal(rows, column, F.col("new_key")), column.name) for column in sealing.columns
+    }
     rewritten = open_columns(rekeyed, old_keys, sealing, hot).withColumns(resealed).select(*rows.columns)
     history.overwrite(history.clustered(rewritten))
 

@@ -24,7 +24,8 @@ def forecast_hours(counts: DataFrame, learn_until: datetime) -> DataFrame:
     is_past = hour_start < instant(learn_until)
 
     share_of_day = F.try_divide("row_count", F.sum("row_count").over(Window.partitionBy("day")))
-    shares = hours.where(is_past).withColumn("share", share_of_day).groupBy("hour").agg(F.median("share").alias("share"))
+    past_shares = hours.where(is_past).withColumn("share", share_of_day)
+    shares = past_shares.groupBy("hour").agg(F.median("share").alias("share"))
 
     days = hours.where(is_past).groupBy("weekday", "day").agg(F.sum("row_count").alias("total"))
     week_on_week = (F.col("total") - F.lag("total").over(Window.partitionBy("weekday").orderBy("day"))) / 7

@@ -105,7 +105,9 @@ def build_models(
     return built
 
 
-def run_tests(relations: Mapping[str, DataFrame], tests: Sequence[ColumnTests], exclude: Collection[str] = ()) -> DataFrame:
+def run_tests(
+    relations: Mapping[str, DataFrame], tests: Sequence[ColumnTests], exclude: Collection[str] = ()
+) -> DataFrame:
     """One row per test, with the model's size, the number of failures and 'pass' or 'fail'.
 
     The tests of a column share one scan. Those of models in ``exclude`` are listed as 'skipped'.

@@ -109,5 +109,6 @@ class Slicing:
         rows = rows.withColumn(name, F.when(self.is_sliced(), 0))
         for bit in reversed(range(len(self.cuts).bit_length())):
             further = F.col(name) + (1 << bit)
-            rows = rows.withColumn(name, F.when(F.try_element_at(cuts, further) <= position, further).otherwise(F.col(name)))
+            is_passed = F.try_element_at(cuts, further) <= position
+            rows = rows.withColumn(name, F.when(is_passed, further).otherwise(F.col(name)))
         return rows.withColumn(name, F.zeroifnull(name))

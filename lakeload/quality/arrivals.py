@@ -60,7 +60,7 @@ def arrival_lag_quantiles(rows: DataFrame, date_column: str, arrival_column: str
     return (
         rows.where(F.col(date_column).isNotNull() & F.col(arrival_column).isNotNull())
         .groupBy(utc_day(F.col(date_column)).alias("day"))
-        .agg(F.count("*").alias("row_count"), *[lags[at].alias(f"p{percent}_us") for at, percent in enumerate(percents)])
+        .agg(F.count("*").alias("row_count"), *[lags[at].alias(f"p{rank}_us") for at, rank in enumerate(percents)])
     )
 
 

@@ -26,6 +26,8 @@ def leaked_contacts(texts: DataFrame, id_column: str, text_column: str, people:
 
     Both sides reach the join through plain shuffles, so adaptive execution can split a much-quoted contact.
     """
-    known = union_all(_tokens(people, kind, shape, F.lit(kind).alias("kind")) for kind, shape in _CONTACT_SHAPES.items())
+    known = union_all(
+        _tokens(people, kind, shape, F.lit(kind).alias("kind")) for kind, shape in _CONTACT_SHAPES.items()
+    )
     quoted = _tokens(texts, text_column, "|".join(_CONTACT_SHAPES.values()), id_column)
     return quoted.join(known, "token").groupBy(id_column, "kind").agg(F.count("*").alias("hits"))

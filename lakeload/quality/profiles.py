@@ -116,4 +116,5 @@ def cleaning_effects(rows: DataFrame) -> DataFrame:
             "unchanged": F.count_if(is_same),
         }
 
-    return aggregate_per_column(compared, {name: effects(F.col(f"{name}_null"), F.col(f"{name}_same")) for name in texts})
+    counts = {name: effects(F.col(f"{name}_null"), F.col(f"{name}_same")) for name in texts}
+    return aggregate_per_column(compared, counts)

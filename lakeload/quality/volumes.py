@@ -18,13 +18,16 @@ BASELINE_DAYS = 7
 
 def hourly_counts(rows: DataFrame, date_column: str, span: Span) -> DataFrame:
     """``row_count`` for every ``hour_start`` of a span of whole UTC hours, empty hours included."""
-    counted = span_filter(rows, date_column, span).groupBy(utc_hour_start(F.col(date_column)).alias("hour_start")).count()
+    hour_start = utc_hour_start(F.col(date_column)).alias("hour_start")
+    counted = span_filter(rows, date_column, span).groupBy(hour_start).count()
     starts = rows.sparkSession.range(micros(span.start - EPOCH), micros(span.end - EPOCH), micros(HOUR), 1)
     every_hour = starts.select(F.timestamp_micros("id").alias("hour_start"))
     return union_all([counted, every_hour]).groupBy("hour_start").agg(sum_or_zero("count").alias("row_count"))
 
 
-def volume_anomalies(rows: DataFrame, date_column: str, span: Span, factor: float = 2, least_usual: int = 10) -> DataFrame:
+def volume_anomalies(
+    rows: DataFrame, date_column: str, span: Span, factor: float = 2, least_usual: int = 10
+) -> DataFrame:
     """Judge each hour of ``span`` against the ``usual`` count: the median of that hour over the week before.
 
     The ``verdict`` is 'low' or 'high' if the count is off by more than ``factor``, else 'normal'; where the

@@ -62,8 +62,10 @@ class Area:
         if not catalog.databaseExists(_identifier(self.name)):
             return []
         tables = [table.name for table in catalog.listTables(self.name) if table.tableType in ("EXTERNAL", "MANAGED")]
-        in_use = {urlsplit(uri).path for name in tables for uri in folders.read_by(self.spark.table(self.qualify(name)))}
-        return sorted(uri for uri in folders.written_under(self.spark, self.location) if urlsplit(uri).path not in in_use)
+        scans = [self.spark.table(self.qualify(name)) for name in tables]
+        in_use = {urlsplit(uri).path for scan in scans for uri in folders.read_by(scan)}
+        written = folders.written_under(self.spark, self.location)
+        return sorted(uri for uri in written if urlsplit(uri).path not in in_use)
 
 
 @dataclass(frozen=True)

@@ -48,9 +48,10 @@ def decrypt_stream(
 
 
 def _delivered_ids(delivered: Table, sealing: Sealing, batch: DataFrame, since: int, number: int) -> DataFrame:
-    """The key ids delivered before batch ``number`` that matter to it: the latest, and those of the loads it touches."""
+    """Of the key ids delivered before batch ``number``, the latest ones and those of the loads that it touches."""
     load_time = F.unix_micros(key_load_time(F.col(KEY_ID)))
-    bounds = [F.timestamp_micros(F.lit(bound).cast("long")) for bound in batch.agg(F.min(load_time), F.max(load_time)).first()]
+    extremes = batch.agg(F.min(load_time), F.max(load_time)).first()
+    bounds = [F.timestamp_micros(F.lit(extreme).cast("long")) for extreme in extremes]
     relevant = (F.col(BATCH_NO) < number) & ((F.col(BATCH_NO) >= since) | F.col(LOADED_AT).between(*bounds))
     return with_key_id(delivered.read().where(relevant), sealing.key_column).select(KEY_ID)
 
@@ -59,6 +60,7 @@ def _newly_readable(held: DataFrame, columns: list[str], sealing: Sealing) -> Da
     """Decrypt the held rows that are new or have a new key, and keep those that open."""
     is_key = F.col(KEYSET).isNotNull()
     candidates = held.where(~is_key).join(held.where("is_new").select(KEY_ID).distinct(), KEY_ID, "left_semi")
-    opened = open_columns(candidates.select(KEY_ID, *columns).dropDuplicates([KEY_ID]), held.where(is_key), sealing, hot=())
+    one_each = candidates.select(KEY_ID, *columns).dropDuplicates([KEY_ID])
+    opened = open_columns(one_each, held.where(is_key), sealing, hot=())
     readable = opened.withColumn(CLEAR, evaluated_once(F.col(CLEAR))).where(sealing.readable_count() > 0)
     return readable.withColumns(clear_values(sealing)).select(*columns)

@@ -50,7 +50,9 @@ class StreamRun:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``handle`` with each batch and its number. After a crash it gets the last batch again."""
         spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

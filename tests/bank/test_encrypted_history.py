@@ -92,7 +92,8 @@ def test_masked_current_accounts(spark, data_dir, current):
     def published(number):
         if number is None:
             return None, None
-        return number[-4:].rjust(len(number), "*"), hmac.new(b"analyst-view", number.encode(), hashlib.sha256).hexdigest()
+        token = hmac.new(b"analyst-view", number.encode(), hashlib.sha256).hexdigest()
+        return number[-4:].rjust(len(number), "*"), token
 
     expected = [(row.account_ref, *published(row.account_number), row.status, row.updated_date) for row in current]
     assert_rows(privacy.masked_current_accounts(spark, data_dir), expected)

@@ -19,7 +19,7 @@ def is_close(estimate, truth):
 
 
 def test_distinct_estimates(spark, data_dir):
-    estimates = {(row.table_name, row.column_name): row for row in checks.approx_distinct_profile(spark, data_dir).collect()}
+    estimates = {row[:2]: row for row in checks.approx_distinct_profile(spark, data_dir).collect()}
     for spec in SOURCES:
         rows = table_records(data_dir, spec.table)
         for name in rows[0].keys() - {"tags"}:
@@ -30,7 +30,8 @@ def test_distinct_estimates(spark, data_dir):
 
 
 def test_hot_keys(spark, data_dir):
-    counts = Counter(row["user_id"] for row in table_records(data_dir, "activity_request") if row["user_id"] is not None)
+    counts = Counter(row["user_id"] for row in table_records(data_dir, "activity_request"))
+    del counts[None]
     total, reported = counts.total(), checks.approx_hot_keys(spark, data_dir).collect()
     assert {user for user, count in counts.items() if count >= total / 100} <= {row.user_id for row in reported}
     for row in reported:
@@ -43,7 +44,8 @@ def test_arrival_lag_quantiles(spark, data_dir):
     lags = defaultdict(list)
     for row in table_records(data_dir, "activity_request"):
         if row["request_date"] and row["received_at"]:
-            lags[row["request_date"].date()].append(round((row["received_at"] - row["request_date"]).total_seconds() * 1e6))
+            lag = row["received_at"] - row["request_date"]
+            lags[row["request_date"].date()].append(round(lag.total_seconds() * 1e6))
     for day, size, *estimates in monitoring.approx_arrival_lag(spark, data_dir).collect():
         ordered = sorted(lags.pop(day))
         assert size == len(ordered)
@@ -93,7 +95,8 @@ def test_volume_forecast_beats_the_mean(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     result = records(predictions.load_volume_forecast(spark, data_dir))
     assert len(result) == 168
-    _, [(past,)] = run_sql(data_dir, "SELECT count(*) FROM activity_request WHERE request_date < '2024-01-24 00:00:00Z'")
+    statement = "SELECT count(*) FROM activity_request WHERE request_date < '2024-01-24 00:00:00Z'"
+    _, [(past,)] = run_sql(data_dir, statement)
     naive_error = fmean(abs(row["actual_rows"] - past / (23 * 24)) for row in result)
     assert fmean(abs(row["actual_rows"] - row["forecast_rows"]) for row in result) <= 0.6 * naive_error
 

@@ -58,7 +58,8 @@ def test_costly_expressions_are_not_duplicated(spark, data_dir):
 
 
 def test_a_merge_does_not_shuffle_the_stored_rows(spark, lake, monkeypatch):
-    table, rows, written = lake.current("current", "id", buckets=4), spark.range(100).selectExpr("id", "id AS value"), []
+    table, written = lake.current("current", "id", buckets=4), []
+    rows = spark.range(100).selectExpr("id", "id AS value")
     table.publish(rows)
     monkeypatch.setattr(Table, "overwrite", lambda _, merged: written.append(merged))
     table.merge(rows, lambda old, new: new)

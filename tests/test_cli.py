@@ -22,7 +22,8 @@ def site(frame, tmp_path):
     sheet.parent.mkdir(parents=True)
     sheet.write_text(SHEET)
     (tmp_path / "club.yaml").write_text(
-        f"database: club\nschema: public\ntype: postgresql\ndataset: {dataset}\nschedule: daily\ngsheet_id: x\ntables:\n"
+        f"database: club\nschema: public\ntype: postgresql\ndataset: {dataset}\n"
+        "schedule: daily\ngsheet_id: x\ntables:\n"
         "- {name: member, encryption: true, date_col: changed}\n- {name: gone, date_col: changed}\n"
     )
     return tmp_path, dataset
@@ -38,7 +39,10 @@ def test_a_table_from_first_load_to_purge(spark, site, capsys):
         (f"rotate-keys {lake} {MEMBERS.lake_table}", "4 keys rotated"),
         (f"compact {lake} {MEMBERS.lake_table}", "3 rows kept"),
         (f"clean-keys {lake} {MEMBERS.lake_table}", "0 keys destroyed"),
-        (f"purge {lake} {MEMBERS.lake_table} --primary-key id --date-column changed --keep-from 2025-01-01", "16\t1\t1\t0"),
+        (
+            f"purge {lake} {MEMBERS.lake_table} --primary-key id --date-column changed --keep-from 2025-01-01",
+            "2024-01-16\t1\t1\t0",
+        ),
         (f"audit {lake} {MEMBERS.lake_table}", "name\t0\t0\t1\t0"),
     ]:
         assert main(command.split(), spark) == 0
@@ -51,7 +55,8 @@ def test_faults_show_in_the_exit_status(spark, site, capsys):
     inputs = f"--manifests {folder}/club.yaml --sheets {folder}/sheets"
     assert main(f"validate {inputs}".split(), spark) == 1
     assert "gone\tno_sheet" in capsys.readouterr().out
-    command = f"load-manifests {inputs} --lake {folder}/lake --folder {folder}/export --database club --run-date 2024-01-15"
+    places = f"--lake {folder}/lake --folder {folder}/export"
+    command = f"load-manifests {inputs} {places} --database club --run-date 2024-01-15"
     assert main(command.split(), spark) == 1
     assert "member\tencrypted\tloaded\tNone\t3\t2" in capsys.readouterr().out
 

@@ -64,8 +64,10 @@ def test_damage_never_stops_a_read_or_changes_the_row_count(frame):
 
 def test_a_flood_of_keys_on_a_hot_id_hides_no_value(frame):
     rows = sealed(frame, [("hot", "", "common")] * 3000, [key("hot", 1234)])
-    rows += sealed(frame, [("hot", "", "rare"), ("cold", "", "cold"), ("lost", "", "x")], map(key, ["hot", "cold", "lost"]))
-    keys = [key("cold"), *[key("hot", number) for number in range(3000)], *[key("lost", number) for number in range(1, 20)]]
+    others = [("hot", "", "rare"), ("cold", "", "cold"), ("lost", "", "x")]
+    rows += sealed(frame, others, map(key, ["hot", "cold", "lost"]))
+    keys = [key("cold"), *[key("hot", number) for number in range(3000)]]
+    keys += [key("lost", number) for number in range(1, 20)]
     rows, keys = frame(STORED, rows).checkpoint(), frame(KEYS, keys).checkpoint()
 
     opened = decrypt_columns(rows, keys, SEALING).groupBy("secret").agg(F.count("*"))

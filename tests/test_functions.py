@@ -13,7 +13,7 @@ from lakeload.functions import casts, clock, crypto
 from lakeload.functions.text import NULL_WORDS, clean_strings, clean_text
 from lakeload.plans.schedule import DAILY, Schedule, date_range, parse_label
 from tests import openssl
-from tests.compare import assert_rows, records
+from tests.compare import records
 from tests.support import at
 
 PIECES = [*"\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85   \taé🙂", "\r\n", "None", "NaT", "nan", "NaN"]
@@ -37,7 +37,8 @@ def test_cleaning_agrees_with_splitlines(apply, texts):
 
 
 def test_cleaning_examples(apply):
-    cases = {"a\r\nb": "a b", "a\n\nb": "a  b", "a\n\r": "a ", "None\n": None, "\r\n": None, " None": " None", None: None}
+    cases = {"a\r\nb": "a b", "a\n\nb": "a  b", "a\n\r": "a ", "None\n": None, "\r\n": None}
+    cases |= {" None": " None", None: None}
     assert apply(clean_text, cases) == list(cases.values())
 
 
@@ -141,7 +142,8 @@ def test_ciphertext_is_standard_gcm_with_a_fresh_nonce(apply):
     sealed = apply(lambda text: crypto.encrypt(text, F.lit(key), F.lit(None).cast("string")), texts)
     assert [openssl.decrypt(value, key, "") for value in sealed] == texts
     assert sealed[0] != sealed[1]
-    assert apply(lambda x: crypto.try_decrypt(x, F.lit(key), F.lit("other")), [sealed[0], b""], "binary") == [None, None]
+    misplaced = apply(lambda x: crypto.try_decrypt(x, F.lit(key), F.lit("other")), [sealed[0], b""], "binary")
+    assert misplaced == [None, None]
 
 
 # The secrets are made up for the test.

@@ -13,7 +13,18 @@ from lakeload.plans.drift import Drift
 from lakeload.plans.table_plan import ColumnPlan, PlanError, TablePlan
 from tests import openssl
 from tests.compare import assert_rows, records
-from tests.support import MEMBER_ROWS, MEMBER_SCHEMA, MEMBERS, PLAIN, SEALED, FixedSource, at, files_of, files_under, member_load
+from tests.support import (
+    MEMBER_ROWS,
+    MEMBER_SCHEMA,
+    MEMBERS,
+    PLAIN,
+    SEALED,
+    FixedSource,
+    at,
+    files_of,
+    files_under,
+    member_load,
+)
 
 RUN = date(2024, 1, 15)
 LOADED = [(1, "Ann Ash", 3), (2, "Bo Birch", 4), (2, "Bo Beech", 5)]
@@ -188,13 +199,15 @@ def test_each_manifest_table_has_its_own_outcome(lake, frame):
     def manifest(name, sheet_id, *entries):
         return name, "club", "public", "postgresql", name, "0 0 * * *", None, sheet_id, list(entries)
 
-    daily = [{"name": name, "date_col": "changed", "encryption": name == "flagged"} for name in ("a", "flagged", "sheetless")]
+    names = ("a", "flagged", "sheetless")
+    daily = [{"name": name, "date_col": "changed", "encryption": name == "flagged"} for name in names]
     whole = [{"name": "a", "status": "on"}, {"name": "a", "status": "on"}, {"name": "flagged", "status": "off"}]
     manifests = frame(SCHEMAS["table_manifest"], [manifest("daily", "sheet", *daily), manifest("whole", None, *whole)])
     sheets = [("public", table, 1, "id", "INT64", "FALSE", "", "", "", "") for table in ("a", "flagged")]
-    job = ManifestLoad(lake, FixedSource(frame(MEMBER_SCHEMA, MEMBER_ROWS)), frame(SCHEMAS["data_dictionary"], sheets), None)
+    source = FixedSource(frame(MEMBER_SCHEMA, MEMBER_ROWS))
+    job = ManifestLoad(lake, source, frame(SCHEMAS["data_dictionary"], sheets), None)
 
-    others = [("flagged", "failed", None), ("sheetless", "failed", None), ("flagged", "paused", None), ("a", "failed", None)]
+    others = [*[(name, "failed", None) for name in names], ("flagged", "paused", None)]
     for run_date, outcome, size in [(date(2023, 1, 1), "empty", 0), (RUN, "loaded", 5), (RUN, "loaded", 5)]:
         report = job.run(manifests, run_date).select("table_name", "outcome", "rows_stored")
         assert_rows(report, [("a", outcome, size), ("a", "loaded", 7), *others])

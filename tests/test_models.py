@@ -36,7 +36,8 @@ def test_a_rebuild_replaces_the_table_only_if_it_succeeds(lake, frame):
     with pytest.raises(Exception, match="made up"):
         build_models(lake, {"source": failing}, MODELS)
     assert_rows(lake.derived("ids").read(), [(7,)])
-    assert_rows(build_models(lake, {"source": frame("id bigint, x string", [(1, "new")])}, MODELS)["ones"], [(1, "new")])
+    rebuilt = build_models(lake, {"source": frame("id bigint, x string", [(1, "new")])}, MODELS)
+    assert_rows(rebuilt["ones"], [(1, "new")])
 
 
 def test_unknown_inputs_are_found_first(lake):

@@ -46,7 +46,8 @@ def test_barring_ids_drops_nulls_only_if_something_is_barred(frame):
 
 
 def test_latest_row_is_taken_whole(frame):
-    rows = frame(LOG, [("a", at(1), at(9), "old"), ("a", at(2), at(3), "x"), ("a", at(2), at(4), None), ("b", None, at(3), "y")])
+    log = [("a", at(1), at(9), "old"), ("a", at(2), at(3), "x"), ("a", at(2), at(4), None), ("b", None, at(3), "y")]
+    rows = frame(LOG, log)
     assert_rows(versions.latest_state(rows, VERSIONING), [("a", at(2), at(4), None), ("b", None, at(3), "y")])
 
 
@@ -69,13 +70,14 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(frame):
 def test_groups_with_a_long_chain_and_a_widely_shared_value(frame):
     chain = random.Random(3).sample(range(10_000, 20_000), 60)
     holdings = [(member, f"link {index + side}") for index, member in enumerate(chain) for side in (0, 1)]
-    holdings += [(member, "crowd") for member in range(2500)] + [(9000, None), (9001, None), (None, "crowd"), (5, "crowd")]
+    holdings += [(member, "crowd") for member in (*range(2500), 5, None)] + [(9000, None), (9001, None)]
     groups = linked_groups(frame("member bigint, held string", holdings), "member", "held")
     assert_rows(groups, connected_groups(holdings))
 
 
 def test_chains_end_in_a_root_a_gap_or_a_loop(frame):
-    links = [(0, None), *[(node, node - 1) for node in range(1, 34)], (50, 999), (51, 50), (60, 60), (70, 71), (71, 70), (72, 70)]
+    links = [(0, None), *[(node, node - 1) for node in range(1, 34)]]
+    links += [(50, 999), (51, 50), (60, 60), (70, 71), (71, 70), (72, 70)]
     assert_rows(
         chain_roots(frame("node bigint, parent bigint", links), "node", "parent"),
         [(node, 0, node, "rooted") for node in range(34)]

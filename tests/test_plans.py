@@ -55,7 +55,8 @@ def test_the_first_key_column_wins_with_a_warning(plan, caplog):
 
 
 def test_type_mapping_and_its_exceptions(frame):
-    columns = {"a": "int2", "b": "numeric", "c": "_text", "d": "bool", "e": "timestamptz", "price": "numeric", "blob": "text"}
+    columns = {"a": "int2", "b": "numeric", "c": "_text", "d": "bool", "e": "timestamptz"}
+    columns |= {"price": "numeric", "blob": "text"}
     catalog = frame(SCHEMAS["source_catalog"], [("s", "t", name, udt, 1, None) for name, udt in columns.items()])
     mapped = map_catalog(catalog, ColumnRules({"price": "NUMERIC"}, ("blob",))).select("column_name", "data_type")
     assert_rows(mapped, zip(columns, ["INT64", "FLOAT64", "STRING", "BOOL", "TIMESTAMP", "NUMERIC"], strict=False))
@@ -63,7 +64,8 @@ def test_type_mapping_and_its_exceptions(frame):
 
 def test_only_older_manifests_have_switches_and_overrides(frame):
     entries = [{"name": "t", "status": "On", "db_schema": "x", "schedule": "own"}, {"status": "on", "encryption": True}]
-    manifests = [(name, "db", "s", "pg", "lake", "base", None, sheet, entries) for name, sheet in (("new", "id"), ("old", None))]
+    sheet_ids = {"new": "id", "old": None}
+    manifests = [(name, "db", "s", "pg", "lake", "base", None, sheet, entries) for name, sheet in sheet_ids.items()]
     tasks = manifest_tasks(frame(SCHEMAS["table_manifest"], manifests))
     assert_rows(
         tasks.select("schedule", "enabled", "lake_table", "key_table"),

@@ -52,7 +52,8 @@ def test_lookup_is_a_join(frame, event_frame, how, hot):
 
 def test_timeline_agrees_with_a_plain_window(event_frame):
     timeline = Timeline.of(event_frame, "key", ["moment", "id"])
-    measures = {"before": previous_row("id"), "after": next_row("id"), "known": last_known("value"), "place": position()}
+    measures = {"before": previous_row("id"), "after": next_row("id")}
+    measures |= {"known": last_known("value"), "place": position()}
     window = Window.partitionBy("key").orderBy("moment", "id")
     known = F.last("value", True).over(window.rowsBetween(Window.unboundedPreceding, -1))
     plain = ["id", F.lag("id").over(window), F.lead("id").over(window), known, F.row_number().over(window)]
@@ -79,7 +80,8 @@ def test_as_of_join_against_binary_search(frame, events, event_frame):
         found = bisect_right(by_key[key], (moment, float("inf"))) if moment else 0
         return by_key[key][found - 1][1] if found else None
 
-    joined = as_of_join(event_frame, frame("id bigint, key bigint, since timestamp", versions), "key", "moment", "since", "id")
+    version_frame = frame("id bigint, key bigint, since timestamp", versions)
+    joined = as_of_join(event_frame, version_frame, "key", "moment", "since", "id")
     assert_rows(
         joined.select("id", "moment", F.col("version.id").alias("version")),
         [(number, moment, version_of(key, moment)) for number, key, moment, _ in events],

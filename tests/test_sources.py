@@ -31,9 +31,11 @@ def fetched(frame, bodies):
 
 
 def test_every_csv_line_is_a_record_or_has_a_problem(frame):
-    good = {'1,"a, ""b"""': (1, 'a, "b"'), '"007",5" disk': (7, '5" disk'), ',""': (None, None), "2, é\rx ": (2, " é\rx ")}
+    good = {'1,"a, ""b"""': (1, 'a, "b"'), '"007",5" disk': (7, '5" disk'), ',""': (None, None)}
+    good["2, é\rx "] = (2, " é\rx ")
     good['3,"' + 'long ""' * 20_000 + '"'] = (3, 'long "' * 20_000)
-    bad = {'1,"cut': "bad_quotes", '1,"a"b': "bad_quotes", "1": "field_count", "1,a,": "field_count", "-1,a": "bad_number"}
+    bad = {'1,"cut': "bad_quotes", '1,"a"b': "bad_quotes", "1": "field_count", "1,a,": "field_count"}
+    bad["-1,a"] = "bad_number"
     feed = fetched(frame, ["\r\n".join(good) + "\n\n" + "\n".join(bad), None, ""])
     assert_rows(downloads.csv_records(feed, RECORD), [(0, number, *row) for number, row in enumerate(good.values(), 1)])
     assert_rows(downloads.bad_csv_lines(feed, RECORD), [(0, number, *row) for number, row in enumerate(bad.items(), 7)])
@@ -56,7 +58,10 @@ def test_a_payload_must_be_exactly_one_array_of_objects(frame):
     assert_rows(downloads.bad_json_payloads(feed, RECORD), expected)
 
 
-@given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 3), st.sampled_from(['"', *"[]{},: x", ""])), min_size=150))
+EDITS = st.tuples(st.integers(0, 60), st.integers(0, 3), st.sampled_from(['"', *"[]{},: x", ""]))
+
+
+@given(st.lists(EDITS, min_size=150))
 def test_mangled_payloads_are_judged_as_python_judges_them(frame, edits):
     sound = '[{"rank": 1, "name": "a", "more": [{"x": null}]}, {"rank": 22}]'
     bodies = [sound[:place] + text + sound[place + width :] for place, width, text in edits]
@@ -79,7 +84,8 @@ def test_record_files(spark, frame, tmp_path):
     assert_rows(read_json_records(spark, str(tmp_path / "lines"), schema), rows)
 
     (tmp_path / "array.json").write_text('[{"rank": 1},\n {"name": "b"}]')
-    assert_rows(read_json_records(spark, str(tmp_path / "array.json"), RECORD, as_arrays=True), [(1, None), (None, "b")])
+    from_array = read_json_records(spark, str(tmp_path / "array.json"), RECORD, as_arrays=True)
+    assert_rows(from_array, [(1, None), (None, "b")])
     (tmp_path / "bare.csv").write_text('1,"a ""b"""\n')
     assert_rows(read_csv(spark, str(tmp_path / "bare.csv"), RECORD), [(1, 'a "b"')])
 
@@ -106,7 +112,8 @@ def test_a_spreadsheet_export_with_windows_line_ends(spark, tmp_path, sheet_file
 
 
 def test_a_sheet_without_the_flag_header_is_an_error(spark, tmp_path, sheet_file):
-    sheet_file.write_text("Column Name,Data type,Secret,Encrypted Key,Supported Key,Required,Description\nid,INT64,,,,,\n")
+    header = "Column Name,Data type,Secret,Encrypted Key,Supported Key,Required,Description"
+    sheet_file.write_text(f"{header}\nid,INT64,,,,,\n")
     with pytest.raises(Exception, match="(?i)header|FAILED_READ_FILE"):
         read_sheets(spark, str(tmp_path)).collect()
 
@@ -114,7 +121,8 @@ def test_a_sheet_without_the_flag_header_is_an_error(spark, tmp_path, sheet_file
 def test_manifest_files_of_both_formats(spark, tmp_path):
     pytest.importorskip("yaml")
     head = "database: club\nschema: public\ntype: postgresql\ndataset: lake\nschedule: 0 17 * * *\n"
-    (tmp_path / "live.yaml").write_text(head + "gsheet_id: abc\ntables:\n- {name: a, encryption: true, date_col: changed}\n")
+    live_tail = "gsheet_id: abc\ntables:\n- {name: a, encryption: true, date_col: changed}\n"
+    (tmp_path / "live.yaml").write_text(head + live_tail)
     (tmp_path / "older.yml").write_text(head + "tables:\n- {name: b, status: on, schema: other}\n")
     live, older = records(read_manifests(spark, str(tmp_path)))
     assert (live["sheet_id"], older["sheet_id"], older["manifest_name"]) == ("abc", None, "older")

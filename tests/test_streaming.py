@@ -37,7 +37,8 @@ class Feed:
         """Go on from a copy of the checkpoint that lacks the last commit, as after a crash just before it."""
         last = max(self.checkpoint.glob("commits/[0-9]*"), key=lambda path: int(path.name)).name
         copy = self.checkpoint.with_name(self.checkpoint.name + "_")
-        shutil.copytree(self.checkpoint, copy, ignore=lambda folder, _: [last, f".{last}.crc"] * folder.endswith("commits"))
+        commit = [last, f".{last}.crc"]
+        shutil.copytree(self.checkpoint, copy, ignore=lambda folder, _: commit if folder.endswith("commits") else [])
         self.checkpoint = copy
         self.run()
         assert (copy / "commits" / last).exists()
@@ -55,7 +56,8 @@ def test_an_encrypted_stream_survives_a_crash_between_keys_and_data(lake, feed):
         if step in crashes:
             raise OSError(crashes.pop())
 
-    members = feed(partial(load_stream, writer=BatchWriter(table, SEALED, LoadOptions(on_step=crash_once))), MEMBER_SCHEMA)
+    writer = BatchWriter(table, SEALED, LoadOptions(on_step=crash_once))
+    members = feed(partial(load_stream, writer=writer), MEMBER_SCHEMA)
     with pytest.raises(Exception, match="keys_stored"):
         members.deliver(MEMBER_ROWS[:2])
     first_keys = records(table.keys.read())
@@ -90,7 +92,8 @@ def test_each_distinct_row_is_passed_on_once(lake, feed):
 
 def test_window_totals_take_very_late_rows_and_count_nothing_twice(spark, lake, feed):
     table = lake.current("sizes", "run_date", buckets=1)
-    start = partial(followers.aggregate_run_windows, date_column="changed", aggregates=[F.count("*").alias("n")], table=table)
+    size = F.count("*").alias("n")
+    start = partial(followers.aggregate_run_windows, date_column="changed", aggregates=[size], table=table)
     changes = feed(start, "changed timestamp")
     changes.deliver([(at(20),), (None,)])
     changes.deliver([(at(1),), (at(21),)])
