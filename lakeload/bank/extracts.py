@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lakeload.bank import sql
 from lakeload.bank.tables import ACCOUNT_SEALING, FIRST_DAY, REQUESTS, ROW_NAMES, RUN_DATE, SOURCES, open_tables
-from lakeload.models.project import materialize_table
+from lakeload.models.build import materialize_table
 from lakeload.operators import extract
+from lakeload.operators.capping import cap_rows
 from lakeload.operators.relational import stack_tables
 from lakeload.operators.sampling import sample_entities
 from lakeload.plans.columns import HIDDEN_COLUMNS
@@ -79,7 +80,7 @@ WHERE {sql.in_window("request_date")} AND user_id NOT IN (7534, 7934)"""
 def capped_extract(spark: SparkSession, data_dir: str, limit: int = 1_000_000) -> DataFrame:
     """The oldest ``limit`` requests, for a target that takes no more, and how many that leaves behind."""
     requests = open_tables(spark, data_dir)[REQUESTS.table].select("id", "user_id", "request_date")
-    return extract.cap_rows(requests, limit, ["request_date", "id", "user_id"])
+    return cap_rows(requests, limit, ["request_date", "id", "user_id"])
 
 
 OLDEST_REQUESTS_SQL = f"""

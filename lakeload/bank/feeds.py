@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.bank.tables import open_tables
-from lakeload.models.project import materialize_table
+from lakeload.models.build import materialize_table
 from lakeload.session import side_by_side
 from lakeload.sources import downloads
 from lakeload.sources.records import read_json_records, write_json_records

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeload.bank import sql
 from lakeload.bank.tables import (
+    ACCOUNT_SEALING,
     ACCOUNT_VERSIONS,
     ACCOUNTS,
     LAST_DAY,
@@ -20,7 +21,8 @@ from lakeload.bank.tables import (
 )
 from lakeload.functions.clock import instant
 from lakeload.functions.text import clean_strings, clean_text
-from lakeload.jobs import merges, retention
+from lakeload.jobs import merges, migrations, retention
+from lakeload.jobs.adoption import adopt_table
 from lakeload.names import LOADED_AT
 from lakeload.operators import versions
 from lakeload.operators.extract import window_filter
@@ -197,3 +199,16 @@ SELECT load_date, coalesce(sum(size) FILTER (gone), 0)::BIGINT AS rows_deleted,
        coalesce(sum(size) FILTER (NOT gone), 0)::BIGINT AS rows_kept,
        coalesce(sum(keys) FILTER (gone), 0)::BIGINT AS keys_deleted
 FROM judged LEFT JOIN (SELECT key_id, count(*) AS keys FROM lake_account_keys GROUP BY 1) USING (key_id) GROUP BY 1"""
+
+
+def retype_stored_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the history's balances from doubles into exact decimals, so that sums no longer depend on their order."""
+    accounts = Lake.scratch(spark).table(ACCOUNTS.lake_table)
+    adopt_table(accounts, open_tables(spark, data_dir)["lake_account_info"], ACCOUNT_SEALING)
+    migrations.retype_stored_column(accounts, "balance", "NUMERIC")
+    return accounts.history.read().select(LOADED_AT, "account_ref", "status", "balance", "updated_date")
+
+
+EXACT_BALANCES_SQL = f"""
+SELECT row_loaded_ts, account_ref, status, try_cast(balance::VARCHAR AS DECIMAL(38, 9)) AS balance, updated_date
+FROM {sql.ACCOUNT_HISTORY}"""

@@ -32,9 +32,13 @@ from lakeload.operators.encryption import decrypt_columns
 from lakeload.plans.manifests import TableSpec
 from lakeload.plans.schedule import DAILY
 from lakeload.plans.table_plan import plan_table
+from lakeload.sources.folder import TableFolder
 from lakeload.storage.lake import Lake
 
 MONTH_END_LOAD = DAILY.load_time(LAST_DAY)
+FIRST_MISSED_RUN = date(2024, 1, 8)
+# Catch-ups and full loads move far more rows than a night's run, so they write them only once where they can.
+BULK = LoadOptions(direct=True)
 
 
 def _new_load(spark: SparkSession, data_dir: str, spec: TableSpec, options: LoadOptions | None = None) -> TableLoad:
@@ -155,10 +159,10 @@ RESPELLED_DEVICES_SQL = _typed_devices_sql(
 
 
 def catch_up_load(
-    spark: SparkSession, data_dir: str, first_run: date = date(2024, 1, 8), last_run: date = RUN_DATE
+    spark: SparkSession, data_dir: str, first_run: date = FIRST_MISSED_RUN, last_run: date = RUN_DATE
 ) -> DataFrame:
     """Make up for a stretch of missed runs of the request log; overlapping windows land most rows twice."""
-    load = _new_load(spark, data_dir, REQUESTS)
+    load = _new_load(spark, data_dir, REQUESTS, BULK)
     load.catch_up(first_run, last_run)
     run_date = DAILY.run_date_of(F.col(LOADED_AT)).alias("run_date")
     return load.writer.history().select(run_date, LOADED_AT, "id", "user_id", "activity_type", "note", "request_date")
@@ -172,7 +176,7 @@ FROM {sql.REQUESTS} JOIN {sql.days("2024-01-08", "2024-01-15", "run_date")}
 
 
 def encrypted_catch_up(
-    spark: SparkSession, data_dir: str, first_run: date = date(2024, 1, 8), last_run: date = RUN_DATE
+    spark: SparkSession, data_dir: str, first_run: date = FIRST_MISSED_RUN, last_run: date = RUN_DATE
 ) -> DataFrame:
     """Make up for missed runs of the login records, each run under keys of its own, and read them back."""
     load = _new_load(spark, data_dir, LOGINS)
@@ -188,21 +192,34 @@ FROM {sql.LOGINS} JOIN {sql.days("2024-01-08", "2024-01-15", "run_date")} ON {sq
 WHERE user_id IS NOT NULL"""
 
 
-def _load_core_manifests(spark: SparkSession, data_dir: str, live: bool, run_date: date) -> DataFrame:
-    tables = open_tables(spark, data_dir)
-    manifests = tables["table_manifest"].where((F.col("db_name") == "core") & (F.col("sheet_id").isNotNull() == live))
-    job = ManifestLoad(Lake.scratch(spark), tables, tables["data_dictionary"], tables["source_catalog"])
-    return job.run(manifests, run_date)
+def _manifest_job(tables: TableFolder, options: LoadOptions | None = None) -> ManifestLoad:
+    lake = Lake.scratch(tables.spark)
+    return ManifestLoad(lake, tables, tables["data_dictionary"], tables["source_catalog"], options=options)
+
+
+def _core_manifests(tables: TableFolder, live: bool) -> DataFrame:
+    return tables["table_manifest"].where((F.col("db_name") == "core") & (F.col("sheet_id").isNotNull() == live))
 
 
 def manifest_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The nightly job: load a run date of every table in the core database's live manifests, and report on each."""
-    return _load_core_manifests(spark, data_dir, True, run_date).drop("table_schema", "error")
+    tables = open_tables(spark, data_dir)
+    return _manifest_job(tables).run(_core_manifests(tables, live=True), run_date).drop("table_schema", "error")
+
+
+def manifest_catch_up(
+    spark: SparkSession, data_dir: str, first_run: date = FIRST_MISSED_RUN, last_run: date = RUN_DATE
+) -> DataFrame:
+    """After an outage, make up for the nightly job's missed runs, and report on each table and run date."""
+    tables = open_tables(spark, data_dir)
+    report = _manifest_job(tables, BULK).catch_up(_core_manifests(tables, live=True), first_run, last_run)
+    return report.select("run_date", "lake_table", "route", "outcome", "rows_stored", "keys_stored")
 
 
 def older_manifest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load in full every table that the core database's older manifests have switched on, and report on each."""
-    report = _load_core_manifests(spark, data_dir, False, LAST_DAY)
+    tables = open_tables(spark, data_dir)
+    report = _manifest_job(tables, BULK).run(_core_manifests(tables, live=False), LAST_DAY)
     return report.select("table_schema", "table_name", "route", "outcome", "rows_stored", "keys_stored")
 
 
@@ -228,6 +245,21 @@ SELECT 'dl__' || db_name || '__' || db_schema || '__' || e.name || '__dev' AS la
 FROM {_CORE_ENTRIES} LEFT JOIN sizes ON sizes.table_name = e.name LEFT JOIN keys ON keys.table_name = e.name
 WHERE sheet_id IS NOT NULL"""
 
+CATCH_UP_OUTCOMES_SQL = f"""
+WITH runs AS {sql.days("2024-01-08", "2024-01-15", "run_date")},
+sizes AS (
+    SELECT run_date, table_name, count(*) AS size
+    FROM {sql.CHANGES} JOIN runs ON {sql.in_window("changed_at", "run_date")} GROUP BY ALL),
+keys AS (
+    SELECT run_date, table_name, count(DISTINCT key) AS key_count
+    FROM {_KEY_VALUES} JOIN runs ON {sql.in_window("changed_at", "run_date")} GROUP BY ALL)
+SELECT run_date, 'dl__' || db_name || '__' || db_schema || '__' || table_name || '__dev' AS lake_table, route,
+       CASE WHEN NOT found THEN 'failed' WHEN size IS NULL THEN 'empty' ELSE 'loaded' END AS outcome,
+       CASE WHEN found THEN coalesce(size, 0) END AS rows_stored,
+       CASE WHEN found THEN coalesce(key_count, 0) END AS keys_stored
+FROM (SELECT *, e.name AS table_name FROM {_CORE_ENTRIES}, runs WHERE sheet_id IS NOT NULL)
+LEFT JOIN sizes USING (run_date, table_name) LEFT JOIN keys USING (run_date, table_name)"""
+
 FULL_LOAD_OUTCOMES_SQL = f"""
 WITH sizes AS (SELECT table_name, count(*) AS size FROM {sql.CHANGES} GROUP BY 1),
 keys AS (SELECT table_name, count(DISTINCT key) AS size FROM {_KEY_VALUES} GROUP BY 1)

@@ -19,9 +19,9 @@ from lakeload.bank.tables import (
 )
 from lakeload.functions.clock import DAY, instant, midnight
 from lakeload.functions.crypto import hmac_token, mask
-from lakeload.jobs import key_upkeep
+from lakeload.jobs import key_upkeep, migrations, subject_requests
 from lakeload.jobs.adoption import adopt_keys
-from lakeload.models.project import materialize_table
+from lakeload.models.build import materialize_table
 from lakeload.names import KEY_CREATED_AT, KEY_ID, KEYSET, LOADED_AT
 from lakeload.operators.encryption import (
     CLEAR,
@@ -38,8 +38,9 @@ from lakeload.operators.versions import latest_state
 from lakeload.plans.schedule import DAILY
 from lakeload.quality import encrypted
 from lakeload.quality.leaks import leaked_contacts
-from lakeload.session import pin
+from lakeload.session import pin, working_folder
 from lakeload.sources.folder import TableFolder
+from lakeload.sources.records import read_json_records, write_json_records
 from lakeload.storage.keys import KeyTable
 from lakeload.storage.lake import Lake
 
@@ -55,6 +56,11 @@ def _current_accounts(tables: TableFolder, *columns: str) -> DataFrame:
     return latest_state(history, ACCOUNT_VERSIONS)
 
 
+def _users_now(tables: TableFolder, status: str) -> DataFrame:
+    users = latest_state(tables[LOGINS.table].select("user_id", *USER_VERSIONS.order, "status"), USER_VERSIONS)
+    return users.where(F.col("status") == status).select("user_id")
+
+
 def _key_balance(keys: KeyTable, receipts: DataFrame) -> DataFrame:
     """Per key id, the keys that were just destroyed, why, and the keys that storage still has."""
     return (
@@ -147,13 +153,12 @@ def key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_closed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destroy the account keys of every user whose login is now closed, and account for them user by user."""
     tables = open_tables(spark, data_dir)
-    users = latest_state(tables[LOGINS.table].select("user_id", *USER_VERSIONS.order, "status"), USER_VERSIONS)
-    closed = users.where(F.col("status") == "CLOSED").select("user_id")
-    owned = lookup(tables["lake_account_info"].select("user_id", "account_ref", LOADED_AT), closed, "user_id", "inner")
+    history = tables["lake_account_info"].select("user_id", "account_ref", LOADED_AT)
+    owned = subject_requests.rows_of(_users_now(tables, "CLOSED"), history)
     erased = pin(with_key_id(owned.groupBy(*owned.columns).count(), ACCOUNT_SEALING.key_column))
 
     keys = _copy_of_keys(tables)
-    receipts = key_upkeep.erase_rows(keys, erased, ACCOUNT_SEALING.key_column)
+    receipts = subject_requests.erase_rows(keys, erased, ACCOUNT_SEALING.key_column)
     return (
         erased.join(_key_balance(keys, receipts), KEY_ID, "left")
         .groupBy("user_id")
@@ -175,6 +180,16 @@ SELECT user_id, count(DISTINCT account_ref) AS accounts, sum(size)::BIGINT AS la
 FROM erased LEFT JOIN {_KEY_COUNTS} USING (key_id) GROUP BY user_id"""
 
 
+def subject_access_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before closed users are erased, write each version of their accounts, decrypted, as JSON records for them."""
+    tables = open_tables(spark, data_dir)
+    owned = subject_requests.rows_of(_users_now(tables, "CLOSED"), tables["lake_account_info"])
+    versions = subject_requests.disclose_rows(owned, tables["lake_account_keys"], ACCOUNT_SEALING)
+    folder = working_folder(spark, "disclosure")
+    write_json_records(versions, folder)
+    return read_json_records(spark, folder, versions.schema)
+
+
 def orphan_key_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the account keys of what failed and doubled loads left behind; list the ids that lost a key."""
     tables = open_tables(spark, data_dir)
@@ -190,7 +205,7 @@ def encrypt_stored_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     accounts = adopt_accounts(open_tables(spark, data_dir), Lake.scratch(spark))
     balance = SealedColumn("balance", associated_column="account_ref", plain_type="FLOAT64")
-    added_at = key_upkeep.encrypt_stored_column(accounts, ACCOUNT_SEALING.key_column, balance)
+    added_at = migrations.encrypt_stored_column(accounts, ACCOUNT_SEALING.key_column, balance)
 
     rows = with_key_id(accounts.history.read(), ACCOUNT_SEALING.key_column)
     hot = hot_keys(rows, KEY_ID)

@@ -12,7 +12,8 @@ from lakeload.bank.marts import MONEY
 from lakeload.bank.tables import ACCOUNTS, DEVICES, LOGINS, PAYMENTS, REQUESTS, ROW_NAMES, USER_VERSIONS, open_tables
 from lakeload.functions.crypto import digest
 from lakeload.functions.text import clean_text
-from lakeload.models.project import ColumnTests, materialize_table, materialize_view, require_passing, run_tests
+from lakeload.models.build import materialize_table, materialize_view
+from lakeload.models.data_tests import ColumnTests, require_passing, run_tests
 from lakeload.operators.graph import chain_roots, linked_groups
 from lakeload.operators.relational import sum_or_zero, union_all
 from lakeload.operators.sessions import sessionize

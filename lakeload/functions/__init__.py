@@ -1 +1 @@
-"""Column expressions for text, types, time and cryptography. All of them run inside the JVM."""
+"""Column expressions for text, types, time and cryptography. All but the drawing of keys run inside the JVM."""

@@ -24,6 +24,8 @@ PLAIN_TYPES: dict[str, T.DataType] = {
     "TIME": T.StringType(),
     "INTERVAL": T.StringType(),
 }
+# The first of those names for each Spark type.
+TYPE_NAMES = {data_type: name for name, data_type in reversed(PLAIN_TYPES.items())}
 
 _FIXED_POINT = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 _EXPONENT = r"(?:[eE][+-]?[0-9]+)?"

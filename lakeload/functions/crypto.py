@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,13 +28,19 @@ def key_load_time(identifier: Column) -> Column:
 
 
 def random_key() -> Column:
-    """A new 256-bit key for each row, condensed from 366 bits of the JVM's ``SecureRandom``.
+    """A new 256-bit key for each row, drawn from the operating system's secure generator a batch at a time.
 
-    ``rand`` and ``uuid`` will not do, as their seed is part of the plan. The value differs on every
+    ``rand`` and ``uuid`` will not do, as their seed is part of the plan, and SQL reaches the JVM's secure
+    generator only row by row, behind a lock that all tasks of an executor share. The value differs on every
     evaluation: store it, read it back, and only then encrypt with it.
     """
-    draws = [F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")) for _ in range(3)]
-    return digest(F.concat(*draws))
+
+    @F.arrow_udf("binary")
+    def draw_keys(rows: pa.Array) -> pa.Array:
+        material = pa.py_buffer(secrets.token_bytes(KEY_BYTES * len(rows)))
+        return pa.Array.from_buffers(pa.binary(KEY_BYTES), len(rows), [None, material]).cast(pa.binary())
+
+    return draw_keys.asNondeterministic()(F.lit(True))
 
 
 def digest(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Every Unicode line boundary: LF, VT, FF, CR, the three separators, NEL, LS and PS. CRLF counts as one.
-_BREAK_CHARACTERS = r"\n\x0B\f\r\x1C\x1D\x1E\x85 - "
+_BREAK_CHARACTERS = r"\n\x0B\f\r\x1C\x1D\x1E\x85\x{2028}\x{2029}"
 LINE_BREAK = rf"[{_BREAK_CHARACTERS}](?:(?<=\r)\n)?"
 _SINGLE_LINE = f"[ -~]*+[^{_BREAK_CHARACTERS}]*+"
 

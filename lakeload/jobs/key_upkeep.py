@@ -1,8 +1,8 @@
-"""Rotate, tidy and destroy row keys, and encrypt columns after the fact.
+"""Rotate, tidy and destroy row keys.
 
 Every job here adds keys before the data that needs them and removes keys only after the data that needed
-them, so a stop at any point loses no readable value. Files that earlier runs wrote are not removed: old keys and
-plaintext are out of storage once the operator has deleted the folders in ``Lake.leftovers``.
+them, so a stop at any point loses no readable value. Files that earlier runs wrote are not removed: old keys are
+out of storage once the operator has deleted the folders in ``Lake.leftovers``.
 """
 
 from __future__ import annotations
@@ -16,9 +16,7 @@ from lakeload.functions.clock import instant
 from lakeload.names import KEY_CREATED_AT, KEY_ID, KEYSET
 from lakeload.operators.encryption import (
     HAS_KEY,
-    SealedColumn,
     Sealing,
-    encrypt_columns,
     fingerprint,
     open_columns,
     reseal,
@@ -27,8 +25,6 @@ from lakeload.operators.encryption import (
 )
 from lakeload.operators.relational import union_all
 from lakeload.operators.skew import hot_keys, lookup
-from lakeload.plans.drift import merged_sealing
-from lakeload.plans.table_plan import PlanError
 from lakeload.quality.encrypted import key_coverage
 from lakeload.session import pin
 from lakeload.storage.keys import KeyTable
@@ -61,19 +57,10 @@ def rotate_keys(table: LakeTable) -> datetime:
     rewritten = open_columns(rekeyed, old_keys, sealing, hot).withColumns(resealed).select(*rows.columns)
     history.overwrite(history.clustered(rewritten))
 
-    keys.destroy(old_keys.join(new_keys, KEY_ID, "left_semi").withColumn("reason", F.lit("rotated")))
+    keys.destroy(lookup(old_keys, new_keys, KEY_ID, "left_semi").withColumn("reason", F.lit("rotated")))
     return rotated_at
 
 
-def erase_rows(keys: KeyTable, rows: DataFrame, key_column: str) -> DataFrame:
-    """Make the personal values of some lake ``rows`` unreadable by destroying their keys, without touching the lake.
-
-    Returns the receipts of the destroyed keys.
-    """
-    key_ids = with_key_id(rows, key_column).select(KEY_ID).distinct()
-    return keys.destroy(lookup(keys.read(), key_ids, KEY_ID, "left_semi").withColumn("reason", F.lit("erased")))
-
-
 def remove_unused_keys(keys: KeyTable, rows: DataFrame, sealing: Sealing) -> DataFrame:
     """Destroy the keys that the table's ``rows`` have no use for, and return their receipts.
 
@@ -81,36 +68,14 @@ def remove_unused_keys(keys: KeyTable, rows: DataFrame, sealing: Sealing) -> Dat
     several keys need any decryption. Run this between loads: a load in progress has keys but no rows yet.
     """
     findings = pin(key_coverage(rows, keys.read(), sealing.key_column).select(KEY_ID, "finding"))
-    suspects = lookup(keys.read(), findings, KEY_ID, "inner")
+    hot = hot_keys(keys.read(), KEY_ID)
+    suspects = lookup(keys.read(), findings, KEY_ID, "inner", hot)
     orphans = suspects.where(F.col("finding") == "orphan")
     rivals = suspects.where(F.col("finding") == "several_keys")
 
     working = pin(working_keys(rows, rivals, sealing))
-    surplus = (
-        rivals.select("*", fingerprint())
-        .join(working, KEY_ID, "left_semi")
-        .join(working, [KEY_ID, "fingerprint"], "left_anti")
-    )
+    settled = lookup(keys.read(), working.select(KEY_ID).distinct(), KEY_ID, "left_semi", hot)
+    surplus = settled.select("*", fingerprint()).join(working, [KEY_ID, "fingerprint"], "left_anti")
     return keys.destroy(
         union_all([orphans.withColumn("reason", F.lit("orphan")), surplus.withColumn("reason", F.lit("surplus"))])
     )
-
-
-def encrypt_stored_column(table: LakeTable, key_column: str, column: SealedColumn) -> datetime:
-    """Encrypt a column that was stored in the clear; return the creation stamp of the keys this added.
-
-    Rows use their existing key, and get one first if they have none. The history is rewritten beside the
-    old one, and takes its place only once it is complete.
-    """
-    history, addition = table.history, Sealing(key_column, (column,))
-    recorded = table.sealing()
-    sealing = merged_sealing(addition, recorded)
-    if sealing == recorded:
-        raise PlanError(f"{column.name} is encrypted already.")
-    if {key_column, *(sealed.associated_column for sealed in sealing.columns)} & set(sealing.names):
-        raise PlanError("Key and associated columns must stay in the clear.")
-
-    rows = history.read()
-    created_at = table.keys.issue(rows.where(F.col(column.name).isNotNull()), key_column)
-    table.rebuild(history.clustered(encrypt_columns(rows, table.keys.read(), addition)), sealing)
-    return created_at

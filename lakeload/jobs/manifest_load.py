@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
 
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from lakeload.functions.casts import convert
 from lakeload.jobs.table_load import TableLoad
 from lakeload.jobs.writer import LoadOptions, Outcome
+from lakeload.names import BATCH_ID, LOADED_AT
 from lakeload.operators.relational import union_all
 from lakeload.plans.columns import DEFAULT_RULES, ColumnRules
 from lakeload.plans.manifests import TableSpec, manifest_tasks
-from lakeload.plans.schedule import DAILY, Schedule
+from lakeload.plans.schedule import DAILY, Schedule, date_range
 from lakeload.plans.table_plan import SheetBook
 from lakeload.session import side_by_side, small_frame
 from lakeload.sources.base import Source
@@ -25,9 +27,13 @@ from lakeload.storage.lake import Lake
 log = logging.getLogger(__name__)
 
 _OUTCOME_SCHEMA = (
-    "task_no int, lake_table string, table_schema string, table_name string, route string, outcome string, error string"
+    f"task_no int, {LOADED_AT} timestamp, is_live boolean, lake_table string, table_schema string, table_name string, "
+    "route string, outcome string, error string"
 )
-_MEASURE_SCHEMA = "task_no int, is_key boolean, changed_at timestamp"
+_ITEM_SCHEMA = f"task_no int, {BATCH_ID} bigint, is_key boolean, changed_at timestamp"
+
+# What to do with the load of a table, given its manifest task.
+_Work = Callable[[TableLoad, Row], Outcome]
 
 
 @dataclass(frozen=True)
@@ -39,7 +45,12 @@ class _TaskResult:
 
 @dataclass(frozen=True)
 class ManifestLoad:
-    """Loads manifest tables into the datasets that their manifests name, ``tables_at_once`` at a time."""
+    """Loads manifest tables into the datasets that their manifests name, ``tables_at_once`` at a time.
+
+    A table that fails does not stop the others. A report has each manifest entry's route, outcome and error,
+    with row and key counts and change dates measured from storage. ``barred_ids`` holds, by table name, what
+    ``TableSpec`` calls so.
+    """
 
     lake: Lake
     source: Source
@@ -48,60 +59,63 @@ class ManifestLoad:
     schedule: Schedule = DAILY
     rules: ColumnRules = DEFAULT_RULES
     options: LoadOptions | None = None
+    barred_ids: Mapping[str, Mapping[str, Collection]] = field(default_factory=dict)
     tables_at_once: int = 8
 
     def run(self, manifests: DataFrame, run_date: date, loaded_at: datetime | None = None) -> DataFrame:
-        """Load the run date's window of each live-format table, and the whole of each older-format one.
-
-        A table that fails does not stop the others. The report has one row per manifest entry, with its
-        route, outcome and error, and with row and key counts and change dates measured from storage.
-        """
+        """Load the run date's window of each live-format table, and the whole of each older-format one."""
         loaded_at = loaded_at or self.schedule.load_time(run_date)
-        tasks = manifest_tasks(manifests).collect()
-        wanted = {task.table_name for task in tasks if task.enabled}
-        book = SheetBook.fetch(self.dictionary, self.catalog, wanted, self.rules)
 
-        by_target = {}
-        for task in tasks:
-            if task.enabled:
-                by_target.setdefault((task.dataset, task.lake_table), task)
+        def work(load: TableLoad, task: Row) -> Outcome:
+            return load.run_date(run_date, loaded_at) if task.is_live else load.whole_table(loaded_at)
+
+        return self._for_each(manifest_tasks(manifests).collect(), work, [loaded_at]).drop(LOADED_AT)
+
+    def catch_up(self, manifests: DataFrame, first_run: date, last_run: date) -> DataFrame:
+        """Make up for the missed runs of each live-format table in one scan of it; report per ``run_date``."""
+        tasks = manifest_tasks(manifests).where("is_live").collect()
+        load_times = [self.schedule.load_time(day) for day in date_range(first_run, last_run)]
+        report = self._for_each(tasks, lambda load, _: load.catch_up(first_run, last_run), load_times)
+        return report.select(self.schedule.run_date_of(F.col(LOADED_AT)).alias("run_date"), "*").drop(LOADED_AT)
+
+    def _for_each(self, tasks: list[Row], work: _Work, load_times: Sequence[datetime]) -> DataFrame:
+        enabled = [task for task in tasks if task.enabled]
+        book = SheetBook.fetch(self.dictionary, self.catalog, {task.table_name for task in enabled}, self.rules)
+        first_by_target = {(task.dataset, task.lake_table): task for task in reversed(enabled)}
 
         def attempt(task: Row) -> _TaskResult:
             if not task.enabled:
                 return _TaskResult(Outcome.PAUSED)
-            if by_target[task.dataset, task.lake_table] is not task:
+            if first_by_target[task.dataset, task.lake_table] is not task:
                 return _TaskResult(Outcome.FAILED, error="An earlier entry loads the same lake table.")
             try:
-                return self._load(task, book, run_date, loaded_at)
+                load = self._table_load(task, book)
+                outcome = work(load, task)
+                return _TaskResult(outcome, _stored_items(load, load_times) if outcome == Outcome.LOADED else None)
             except Exception as error:
                 log.error("Loading %s failed: %s", task.lake_table, error)
                 return _TaskResult(Outcome.FAILED, error=str(error))
 
         results = side_by_side(self.lake.spark, [partial(attempt, task) for task in tasks], self.tables_at_once)
-        return self._report(tasks, results)
+        return self._report(tasks, results, load_times)
 
-    def _load(self, task: Row, book: SheetBook, run_date: date, loaded_at: datetime) -> _TaskResult:
-        date_column = task.date_col if task.is_live else None
-        spec = TableSpec(task.db_name, task.table_schema, task.table_name, date_column, task.encrypted)
+    def _table_load(self, task: Row, book: SheetBook) -> TableLoad:
+        date_column, barred = task.date_col if task.is_live else None, self.barred_ids.get(task.table_name, {})
+        spec = TableSpec(task.db_name, task.table_schema, task.table_name, date_column, task.encrypted, barred)
         lake = self.lake.in_dataset(task.dataset)
-        load = TableLoad(lake, self.source, spec, book.plan(spec), self.schedule, self.options)
-        if not task.is_live:
-            load.whole_table(loaded_at)
-        elif load.run_date(run_date, loaded_at) == Outcome.EMPTY:
-            return _TaskResult(Outcome.EMPTY)
-        return _TaskResult(Outcome.LOADED, _stored_items(load, loaded_at))
-
-    def _report(self, tasks: list[Row], results: list[_TaskResult]) -> DataFrame:
-        outcomes, items = [], [small_frame(self.lake.spark, [], _MEASURE_SCHEMA)]
+        return TableLoad(lake, self.source, spec, book.plan(spec), self.schedule, self.options)
+
+    def _report(self, tasks: list[Row], results: list[_TaskResult], load_times: Sequence[datetime]) -> DataFrame:
+        outcomes, items = [], [small_frame(self.lake.spark, [], _ITEM_SCHEMA)]
         for task_no, (task, result) in enumerate(zip(tasks, results, strict=True)):
-            route = "encrypted" if task.encrypted else "plain"
             names = (task.lake_table, task.table_schema, task.table_name)
-            outcomes.append((task_no, *names, route, result.outcome.value, result.error))
+            ending = ("encrypted" if task.encrypted else "plain", result.outcome.value, result.error)
+            outcomes += [(task_no, loaded_at, task.is_live, *names, *ending) for loaded_at in load_times]
             if result.stored is not None:
                 items.append(result.stored.withColumn("task_no", F.lit(task_no)))
         measures = (
             union_all(items)
-            .groupBy("task_no")
+            .groupBy("task_no", F.timestamp_micros(BATCH_ID).alias(LOADED_AT))
             .agg(
                 F.count_if(~F.col("is_key")).alias("rows_stored"),
                 F.count_if("is_key").alias("keys_stored"),
@@ -109,22 +123,29 @@ class ManifestLoad:
                 F.max("changed_at").alias("last_change"),
             )
         )
-        nothing = F.when(F.col("outcome").isin(Outcome.EMPTY.value, Outcome.LOADED.value), 0)
+
+        has_run = F.col("outcome").isin(Outcome.EMPTY.value, Outcome.LOADED.value)
+        outcome = (
+            F.when(~has_run, F.col("outcome"))
+            .when(F.col("is_live") & F.col("rows_stored").isNull(), Outcome.EMPTY.value)
+            .otherwise(Outcome.LOADED.value)
+        )
+        counts = {name: F.when(has_run, F.zeroifnull(name)) for name in ("rows_stored", "keys_stored")}
         return (
             small_frame(self.lake.spark, outcomes, _OUTCOME_SCHEMA)
-            .join(measures, "task_no", "left")
-            .withColumns({name: F.coalesce(name, nothing) for name in ("rows_stored", "keys_stored")})
-            .drop("task_no")
+            .join(measures, ["task_no", LOADED_AT], "left")
+            .withColumns({"outcome": outcome, **counts})
+            .drop("task_no", "is_live")
         )
 
 
-def _stored_items(load: TableLoad, loaded_at: datetime) -> DataFrame:
-    """One narrow row for each row and each key that a batch left in storage."""
-    rows, date_column = load.writer.stored_rows([loaded_at]), load.spec.date_column
+def _stored_items(load: TableLoad, load_times: Sequence[datetime]) -> DataFrame:
+    """One narrow row for each row and each key that some batches left in storage."""
+    rows, date_column = load.writer.stored_rows(load_times), load.spec.date_column
     columns = [F.lit(False).alias("is_key")]
     if date_column in rows.columns:
         columns.append(convert(F.col(date_column), rows.schema[date_column].dataType, "TIMESTAMP").alias("changed_at"))
-    items = [rows.select(*columns)]
+    items = [rows.select(BATCH_ID, *columns)]
     if load.writer.plan.sealing:
-        items.append(load.table.keys.read_batches([loaded_at]).select(F.lit(True).alias("is_key")))
+        items.append(load.table.keys.read_batches(load_times).select(BATCH_ID, F.lit(True).alias("is_key")))
     return union_all(items)

@@ -13,7 +13,7 @@ from lakeload.functions.clock import instant
 from lakeload.jobs.writer import BatchWriter, LoadOptions, Outcome
 from lakeload.names import LOADED_AT, RAW_VALUES
 from lakeload.operators.conform import stored_value
-from lakeload.operators.extract import backfill_windows, exclude_ids, span_filter, stamp_load
+from lakeload.operators.extract import backfill_windows, exclude_ids, since_filter, span_filter, stamp_load
 from lakeload.plans.manifests import TableSpec
 from lakeload.plans.schedule import DAILY, Schedule, Span, date_range
 from lakeload.plans.table_plan import PlanError, TablePlan
@@ -46,6 +46,10 @@ class TableLoad:
         rows = span_filter(self._source_rows(window), self._date_column(), window)
         return self._load_batch(rows, loaded_at or self.schedule.load_time(run_date))
 
+    def since(self, start: datetime, loaded_at: datetime) -> Outcome:
+        """Load the rows changed at or after ``start``, with no upper bound; this suits a log that only grows."""
+        return self._load_batch(since_filter(self._source_rows(), self._date_column(), start), loaded_at)
+
     def whole_table(self, loaded_at: datetime) -> Outcome:
         """Load every row, whatever its change date."""
         return self._load_batch(self._source_rows(), loaded_at)

@@ -7,16 +7,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lakeload.names import BAD_COLUMNS
-from lakeload.operators.conform import accepted_rows, conform, rejected_rows
+from lakeload.operators.conform import accepted_rows, conform, may_reject, rejected_rows
 from lakeload.operators.encryption import encrypt_columns
 from lakeload.operators.relational import union_all
 from lakeload.plans.drift import Drift, check_drift, merged_sealing
 from lakeload.plans.table_plan import TablePlan
+from lakeload.session import side_by_side
 from lakeload.storage.batches import in_batch, with_batch_columns
 from lakeload.storage.lake import LakeTable
 
@@ -49,11 +51,14 @@ class LoadOptions:
 
     ``add_columns`` widens an existing table by newly planned columns, which are otherwise reported and left out.
     ``check_counts`` counts the source a second time, to confirm that lake and quarantine add up to it.
+    ``direct`` skips staging for a table that needs neither keys nor quarantine: its source is read only once
+    anyway, so this halves the writing, at the price of extracting again after a failure.
     ``on_step`` is told of each finished step, for progress reports.
     """
 
     add_columns: bool = False
     check_counts: bool = False
+    direct: bool = False
     on_step: Callable[[Step], None] | None = None
 
 
@@ -79,25 +84,28 @@ class BatchWriter:
 
     def load(self, extract: Extract, load_times: Sequence[datetime]) -> Outcome:
         """Load the batches with these load times. Nothing at all is written for an empty extract."""
-        staging = self.table.staging
         pending = self.table.history.lacking(load_times)
-        if pending and self._stage(extract, pending):
-            self.store(staging.read_batches(pending), pending)
+        conformed = self._take_in(extract, pending) if pending else None
+        if conformed is not None:
+            self.store(conformed, pending)
             if self.options.check_counts:
                 self._check_counts(extract(pending), pending)
         elif len(pending) == len(load_times):
             return Outcome.EMPTY
-        staging.clear(load_times)
+        self.table.staging.clear(load_times)
         return Outcome.LOADED
 
     def store(self, conformed: DataFrame, load_times: Sequence[datetime]) -> None:
-        """Write conformed rows that read the same every time: rejects first, then keys, and the lake last."""
-        rejected = rejected_rows(conformed, self.plan)
-        if rejected is not None:
-            self.table.quarantine.overwrite(with_batch_columns(rejected, load_times))
-        rows = accepted_rows(conformed)
+        """Write conformed rows that read the same every time: rejects and keys first, and the lake last."""
+        rows, side_writes = accepted_rows(conformed), []
+        if may_reject(conformed):
+            rejected = with_batch_columns(rejected_rows(conformed, self.plan), load_times)
+            side_writes.append(partial(self.table.quarantine.overwrite, rejected))
+        if self.plan.sealing:
+            side_writes.append(partial(self.table.keys.issue, rows, self.plan.key_column, load_times))
+        side_by_side(self.table.history.spark, side_writes)
+
         if self.plan.sealing:
-            self.table.keys.issue(rows, self.plan.key_column, load_times)
             self._report(Step.KEYS_STORED)
             rows = encrypt_columns(rows, self.table.keys.read_batches(load_times), self.plan.sealing)
         self.prepare_history()
@@ -121,20 +129,22 @@ class BatchWriter:
         rejected = self.table.quarantine.read_or_empty(StructType().add(BAD_COLUMNS, "string"))
         return union_all([self.history(), rejected]).where(in_batch(load_times))
 
-    def _stage(self, extract: Extract, load_times: Sequence[datetime]) -> bool:
-        """Read the source into staging, once; return whether any of these batches has rows there."""
+    def _take_in(self, extract: Extract, load_times: Sequence[datetime]) -> DataFrame | None:
+        """The conformed rows of these batches, read from the source once; None if there are none."""
         staging = self.table.staging
         unstaged = staging.lacking(load_times)
-        if not unstaged:
-            return True
-        rows = extract(unstaged)
-        conformed = conform(rows, self.plan)
-        if rows.isEmpty():
-            return len(unstaged) < len(load_times)
-        staging.widen(conformed.schema)
-        staging.overwrite(with_batch_columns(conformed, unstaged))
-        self._report(Step.STAGED)
-        return True
+        is_resumed = len(unstaged) < len(load_times)
+        if unstaged:
+            rows = extract(unstaged)
+            conformed = conform(rows, self.plan)
+            if rows.isEmpty():
+                return staging.read_batches(load_times) if is_resumed else None
+            if self.options.direct and not is_resumed and not may_reject(conformed):
+                return conformed
+            staging.widen(conformed.schema)
+            staging.overwrite(with_batch_columns(conformed, unstaged))
+            self._report(Step.STAGED)
+        return staging.read_batches(load_times)
 
     def _check_counts(self, extracted: DataFrame, load_times: Sequence[datetime]) -> None:
         expected, stored = extracted.count(), self.stored_rows(load_times).count()

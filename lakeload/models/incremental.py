@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.clock import DAY, midnight, utc_day
+from lakeload.functions.clock import utc_day
 from lakeload.operators.extract import span_filter
-from lakeload.plans.schedule import Span
+from lakeload.plans.schedule import spans_covering
 from lakeload.quality.profiles import SKETCH_PRECISION
 from lakeload.storage.tables import Table
 
@@ -39,8 +39,7 @@ class DailyModel:
         """
         days = sorted(date.fromisoformat(day) for (day,) in self.table.partitions_of(self._dated(new_rows)))
         if days:
-            nearby = span_filter(rows, self.date_column, Span(midnight(days[0]), midnight(days[-1] + DAY)))
-            self.build(nearby.where(utc_day(F.col(self.date_column)).isin(days)))
+            self.build(span_filter(rows, self.date_column, *spans_covering(days)))
         return days
 
     def _dated(self, rows: DataFrame) -> DataFrame:

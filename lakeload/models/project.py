@@ -1,140 +1,60 @@
-"""Build a set of models in dependency order, load seeds, and run their data tests."""
+"""A model project kept as files, so that analysts can add to it without writing Python.
 
-from __future__ import annotations
-
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
-from graphlib import TopologicalSorter
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from lakeload.operators.relational import sum_or_zero, union_all
-from lakeload.sources.records import read_csv
-from lakeload.storage.lake import Lake
-
-# Each test's number of failures, from the row ``count`` of each ``value`` of the tested column.
-_FAILURES: dict[str, Callable[[], Column]] = {
-    "unique": lambda: F.count_if(F.col("value").isNotNull() & (F.col("count") > 1)),
-    "not_null": lambda: sum_or_zero(F.when(F.col("value").isNull(), F.col("count"))),
-}
-
-
-def materialize_table(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    """Store ``rows`` as a table, in place of an earlier build, and return that table."""
-    table = lake.derived(name)
-    table.rebuild(rows)
-    return table.read()
-
-
-def materialize_view(name: str, rows: DataFrame) -> DataFrame:
-    """Give ``rows`` a name for SQL in this session, without storing them, and return that view."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
-
-
-@dataclass(frozen=True)
-class TableModel:
-    """A stored model. ``query`` is called with one DataFrame per name in ``inputs``."""
-
-    name: str
-    query: Callable[..., DataFrame]
-    inputs: Sequence[str] = ()
-
-    def build(self, lake: Lake, relations: Mapping[str, DataFrame]) -> DataFrame:
-        """Compute and store the model."""
-        return materialize_table(lake, self.name, self.query(*[relations[name] for name in self.inputs]))
+``models/<name>.sql`` holds one SELECT each, and ``project.toml`` says what differs from an untested view::
 
+    seed_folder = "hdfs:///analytics/seeds"   # default: the project's own seeds/
 
-@dataclass(frozen=True)
-class ViewModel:
-    """A lasting view over other models or seeds, which ``sql`` names as ``{input}``."""
-
-    name: str
-    sql: str
-    inputs: Sequence[str] = ()
+    [models.agency_settlement]
+    stored = true
+    tests = { agency_code = ["unique", "not_null"] }
 
-    def build(self, lake: Lake, relations: Mapping[str, DataFrame]) -> DataFrame:
-        """Create or replace the view."""
-        view = lake.data.qualify(self.name)
-        select = self.sql.format_map({name: lake.data.qualify(name) for name in self.inputs})
-        lake.data.create()
-        lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
-        return lake.spark.table(view)
+    [seeds.agency_names]                      # read from <seed_folder>/agency_names.csv
+    schema = "agency_code string, name string"
+"""
 
+from __future__ import annotations
 
-@dataclass(frozen=True)
-class Seed:
-    """A hand-kept CSV file with a header, loaded as a table under a declared schema."""
+import tomllib
+from collections.abc import Sequence
+from dataclasses import dataclass
+from pathlib import Path
 
-    name: str
-    path: str
-    schema: str
-    inputs = ()
+from pyspark.sql import DataFrame
 
-    def build(self, lake: Lake, relations: Mapping[str, DataFrame]) -> DataFrame:
-        """Load the file, in place of an earlier load."""
-        return materialize_table(lake, self.name, read_csv(lake.spark, self.path, self.schema, header=True))
+from lakeload.models.build import Seed, SqlModel, build_models
+from lakeload.models.data_tests import ColumnTests
+from lakeload.storage.lake import Lake
 
 
 @dataclass(frozen=True)
-class ColumnTests:
-    """The tests to run on one column of a model or seed."""
-
-    model: str
-    column: str
-    checks: Sequence[str] = tuple(_FAILURES)
-
-
-def build_models(
-    lake: Lake,
-    sources: Mapping[str, DataFrame],
-    models: Sequence[TableModel | ViewModel],
-    seeds: Sequence[Seed] = (),
-) -> dict[str, DataFrame]:
-    """Build each model after its inputs, then load the seeds that no model needed; return all by name."""
-    definitions = {definition.name: definition for definition in (*models, *seeds)}
-    order = [*TopologicalSorter({model.name: model.inputs for model in models}).static_order(), *definitions]
-    unknown = [name for name in order if name not in definitions and name not in sources]
-    if unknown:
-        raise ValueError(f"No source, model or seed is named {', '.join(unknown)}.")
-    built: dict[str, DataFrame] = {}
-    for name in order:
-        if name in definitions and name not in built:
-            built[name] = definitions[name].build(lake, {**sources, **built})
-    return built
-
-
-def run_tests(
-    relations: Mapping[str, DataFrame], tests: Sequence[ColumnTests], exclude: Collection[str] = ()
-) -> DataFrame:
-    """One row per test, with the model's size, the number of failures and 'pass' or 'fail'.
-
-    The tests of a column share one scan. Those of models in ``exclude`` are listed as 'skipped'.
-    """
-
-    def run(test: ColumnTests) -> DataFrame:
-        rows, skipped = relations[test.model], test.model in exclude
-        counted = (rows.groupBy() if skipped else rows.groupBy(F.col(test.column).alias("value"))).count()
-        results = [
-            F.struct(
-                F.lit(test.model).alias("model_name"),
-                F.lit(test.column).alias("column_name"),
-                F.lit(check).alias("check_name"),
-                sum_or_zero("count").alias("model_rows"),
-                (F.lit(None) if skipped else _FAILURES[check]()).cast("long").alias("failures"),
-            )
-            for check in test.checks
-        ]
-        return counted.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-    outcome = F.when(F.col("failures") == 0, "pass").when(F.col("failures") > 0, "fail").otherwise("skipped")
-    return union_all(map(run, tests)).withColumn("outcome", outcome)
-
-
-def require_passing(report: DataFrame) -> None:
-    """Raise if a report of ``run_tests`` has a failed test."""
-    failed = report.where(F.col("outcome") == "fail").collect()
-    if failed:
-        details = [f"{row.check_name} of {row.model_name}.{row.column_name} ({row.failures})" for row in failed]
-        raise RuntimeError(f"Data tests failed: {'; '.join(details)}.")
+class Project:
+    """SQL models, seeds and the tests of both."""
+
+    models: Sequence[SqlModel]
+    seeds: Sequence[Seed]
+    tests: Sequence[ColumnTests]
+
+    @classmethod
+    def read(cls, folder: Path) -> Project:
+        """Read a project that is deployed with the job. Only its seeds need to be where executors can reach them."""
+        settings = tomllib.loads((folder / "project.toml").read_text(encoding="utf-8"))
+        model_settings, seed_settings = settings.get("models", {}), settings.get("seeds", {})
+        selects = {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("models/*.sql"))}
+        if unwritten := sorted(model_settings.keys() - selects.keys()):
+            raise ValueError(f"project.toml names models that have no SQL file: {', '.join(unwritten)}.")
+
+        stored = {name for name, entry in model_settings.items() if entry.get("stored")}
+        seed_folder = settings.get("seed_folder", f"file://{folder.resolve()}/seeds")
+        return cls(
+            models=[SqlModel(name, select, name in stored) for name, select in selects.items()],
+            seeds=[Seed(name, f"{seed_folder}/{name}.csv", entry["schema"]) for name, entry in seed_settings.items()],
+            tests=[
+                ColumnTests(name, column, checks)
+                for name, entry in {**model_settings, **seed_settings}.items()
+                for column, checks in entry.get("tests", {}).items()
+            ],
+        )
+
+    def build(self, lake: Lake) -> dict[str, DataFrame]:
+        """Build all models and seeds on the tables of ``lake``, and return them by name."""
+        return build_models(lake, {}, self.models, self.seeds)

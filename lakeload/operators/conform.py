@@ -56,16 +56,19 @@ def conform(rows: DataFrame, plan: TablePlan) -> DataFrame:
     )
 
 
+def may_reject(conformed: DataFrame) -> bool:
+    """Whether a result of ``conform`` has verdict columns."""
+    return REJECT_REASON in conformed.columns
+
+
 def accepted_rows(conformed: DataFrame) -> DataFrame:
     """The sound rows of ``conform``'s result, without its verdict columns."""
-    if REJECT_REASON not in conformed.columns:
+    if not may_reject(conformed):
         return conformed
     return conformed.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON, BAD_COLUMNS, RAW_VALUES)
 
 
-def rejected_rows(conformed: DataFrame, plan: TablePlan) -> DataFrame | None:
-    """The other rows, without their personal columns; None if the plan cannot reject any."""
-    if REJECT_REASON not in conformed.columns:
-        return None
+def rejected_rows(conformed: DataFrame, plan: TablePlan) -> DataFrame:
+    """The other rows of a result that ``may_reject``, without their personal columns."""
     personal = [column.name for column in plan.columns if column.is_personal]
     return conformed.where(F.col(REJECT_REASON).isNotNull()).drop(*personal)

@@ -46,6 +46,11 @@ class Sealing:
         """Names of the encrypted columns."""
         return [column.name for column in self.columns]
 
+    @property
+    def depends_on(self) -> set[str]:
+        """The clear columns without whose exact values nothing can be decrypted."""
+        return {self.key_column, *(column.associated_column for column in self.columns)}
+
     def only(self, *names: str) -> Sealing:
         """The same sealing for some of the columns, so that the others are never opened."""
         return replace(self, columns=tuple(column for column in self.columns if column.name in names))

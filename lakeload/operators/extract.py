@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import logging
+import operator
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,9 @@ from lakeload.functions.clock import instant, utc_hour_start
 from lakeload.functions.text import clean_text
 from lakeload.names import LOADED_AT
 from lakeload.operators.relational import sum_or_zero, union_all
-from lakeload.operators.skew import Slicing
 from lakeload.plans.schedule import DAILY, Schedule, Span, date_range, label_date
 from lakeload.session import small_frame
 
-log = logging.getLogger(__name__)
-
-# The most rows that ``cap_rows`` ranks in one task; a larger slice is cut again.
-RANKED_AT_ONCE = 500_000
-
 
 def _is_zoneless(rows: DataFrame, date_column: str) -> bool:
     """Dates and zoneless timestamps are on the source's own clock already."""
@@ -55,10 +50,11 @@ def since_filter(rows: DataFrame, date_column: str, since: datetime) -> DataFram
     return rows.where(_changed_at(rows, date_column) >= _bound(rows, date_column, since))
 
 
-def span_filter(rows: DataFrame, date_column: str, span: Span) -> DataFrame:
-    """Rows changed within ``span``. Null dates never match."""
-    before_end = _changed_at(rows, date_column) < _bound(rows, date_column, span.end)
-    return since_filter(rows, date_column, span.start).where(before_end)
+def span_filter(rows: DataFrame, date_column: str, *spans: Span) -> DataFrame:
+    """Rows changed within any of ``spans``. Null dates never match."""
+    changed_at, bound = _changed_at(rows, date_column), partial(_bound, rows, date_column)
+    within = [(changed_at >= bound(span.start)) & (changed_at < bound(span.end)) for span in spans]
+    return rows.where(reduce(operator.or_, within))
 
 
 def window_filter(rows: DataFrame, date_column: str, run_date: date, schedule: Schedule = DAILY) -> DataFrame:
@@ -128,36 +124,3 @@ def hourly_run_windows(rows: DataFrame, date_column: str, schedule: Schedule = D
             F.coalesce("rows_in_window", F.lit(0)).alias("rows_in_window"),
         )
     )
-
-
-def cap_rows(rows: DataFrame, limit: int, order_by: Sequence[str]) -> DataFrame:
-    """The first ``limit`` rows in ascending order, nulls last, with the number left behind as ``rows_left``.
-
-    The table is never sorted. Its order is cut into slices and these are counted; slices below the limit
-    pass unshuffled, and only the one in which the limit falls is ranked.
-    """
-    total = rows.count()
-    rows_left = F.lit(max(total - limit, 0)).cast("long").alias("rows_left")
-    if total <= limit:
-        return rows.select("*", rows_left)
-    log.warning("The cap of %d rows leaves %d rows behind.", limit, total - limit)
-
-    null_flags = {f"_no_{name}": F.col(name).isNull() for name in order_by}
-    order = [name for pair in zip(null_flags, order_by, strict=True) for name in pair]
-    ordered = rows.withColumns({"_all": F.lit(0), **null_flags})
-    return _first_rows(ordered, total, limit, order).select(*rows.columns, rows_left)
-
-
-def _first_rows(rows: DataFrame, total: int, limit: int, order: Sequence[str]) -> DataFrame:
-    slicing = Slicing.fit(rows, "_all", order, total)
-    sizes = dict(slicing.numbered(rows, "_slice").groupBy("_slice").count().collect())
-    boundary = 0
-    while sizes.get(boundary, 0) <= limit and boundary < len(slicing.cuts):
-        limit -= sizes.get(boundary, 0)
-        boundary += 1
-    undecided = rows.where(~slicing.before_slice(boundary) & slicing.before_slice(boundary + 1))
-    if RANKED_AT_ONCE < sizes.get(boundary, 0) < total:
-        remainder = _first_rows(undecided, sizes[boundary], limit, order)
-    else:
-        remainder = undecided.orderBy(*order).limit(limit)
-    return rows.where(slicing.before_slice(boundary)).unionByName(remainder)

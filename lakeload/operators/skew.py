@@ -42,13 +42,11 @@ def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
     return [row[key] for row in frequent.collect()]
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: Sequence | None = None
-) -> DataFrame:
-    """Join ``rows`` to a ``table`` of any size that has one row per ``key``.
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: Sequence | None = None) -> DataFrame:
+    """Join ``rows`` to a ``table`` of any size that has one row, or a fixed few, per ``key``.
 
-    Rows of hot keys are not shuffled at all: they meet their table rows by broadcast, which is safe as
-    there is one such row per hot key. Unless ``hot`` is given, ``rows`` is sampled to find those keys, so
+    Rows of hot keys are not shuffled at all: they meet their table rows by broadcast, which is safe as the
+    number of hot keys is bounded. Unless ``hot`` is given, ``rows`` is sampled to find those keys, so
     it should be cheap to evaluate.
     """
     hot = hot_keys(rows, key) if hot is None else hot

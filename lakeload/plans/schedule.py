@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta, tzinfo
 
@@ -83,3 +84,11 @@ def date_range(first: date, last: date) -> list[date]:
     if last < first:
         raise ValueError(f"The last date, {last}, is before the first, {first}.")
     return [first + days * DAY for days in range((last - first).days + 1)]
+
+
+def spans_covering(days: Collection[date]) -> list[Span]:
+    """The fewest spans that cover exactly these UTC days."""
+    wanted = set(days)
+    starts = sorted(day for day in wanted if day - DAY not in wanted)
+    ends = sorted(day + DAY for day in wanted if day + DAY not in wanted)
+    return [Span(midnight(start), midnight(end)) for start, end in zip(starts, ends, strict=True)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.functions.casts import PLAIN_TYPES
+from lakeload.functions.casts import PLAIN_TYPES, TYPE_NAMES
 from lakeload.names import LOADED_AT, RESERVED, RESERVED_IF_ENCRYPTED
 from lakeload.operators.encryption import SealedColumn, Sealing
 from lakeload.plans.columns import DEFAULT_RULES, ColumnRules, resolve_columns
@@ -87,8 +87,7 @@ class TablePlan:
 
     def typed_like(self, stored: T.StructType) -> TablePlan:
         """Take the types of clear columns from an existing table, for loads that have no catalog at hand."""
-        type_names = {data_type: name for name, data_type in reversed(PLAIN_TYPES.items())}
-        known = {field.name: type_names[field.dataType] for field in stored if field.dataType in type_names}
+        known = {field.name: TYPE_NAMES[field.dataType] for field in stored if field.dataType in TYPE_NAMES}
         columns = [replace(column, plain_type=known.get(column.name, column.plain_type)) for column in self.columns]
         return replace(self, columns=tuple(columns))
 

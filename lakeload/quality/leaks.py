@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.crypto import digest
 from lakeload.operators.relational import union_all
+from lakeload.operators.skew import lookup
+from lakeload.session import pin
 
 # A token is a longest run of these characters. Only one with '@' in it, or '+' in front, can be a contact.
 _CHARACTER = "[A-Za-z0-9._+@-]"
@@ -24,10 +26,10 @@ def _tokens(rows: DataFrame, text_column: str, shape: str, *kept: Column | str)
 def leaked_contacts(texts: DataFrame, id_column: str, text_column: str, people: DataFrame) -> DataFrame:
     """Per text id and ``kind``, how many distinct values of ``people.email`` or ``people.phone`` it quotes.
 
-    Both sides reach the join through plain shuffles, so adaptive execution can split a much-quoted contact.
+    The quotations are few next to the texts, so they are checkpointed, and a much-quoted contact is found there.
     """
     known = union_all(
         _tokens(people, kind, shape, F.lit(kind).alias("kind")) for kind, shape in _CONTACT_SHAPES.items()
     )
-    quoted = _tokens(texts, text_column, "|".join(_CONTACT_SHAPES.values()), id_column)
-    return quoted.join(known, "token").groupBy(id_column, "kind").agg(F.count("*").alias("hits"))
+    quoted = pin(_tokens(texts, text_column, "|".join(_CONTACT_SHAPES.values()), id_column))
+    return lookup(quoted, known, "token", "inner").groupBy(id_column, "kind").agg(F.count("*").alias("hits"))

@@ -1,4 +1,4 @@
-"""Source tables that were exported to a folder, as ``<table>.parquet``."""
+"""Source tables that were exported to a folder as Parquet."""
 
 from __future__ import annotations
 
@@ -13,11 +13,15 @@ from lakeload.plans.schedule import Span
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder of Parquet tables. Declaring a table's schema saves the job that would infer it."""
+    """A folder of ``<table>.parquet`` or, ``by_schema``, of ``<schema>/<table>.parquet``.
+
+    Declaring a table's columns in ``schemas`` saves the job that would infer them.
+    """
 
     spark: SparkSession
     path: str
     schemas: Mapping[str, str] = field(default_factory=dict)
+    by_schema: bool = False
 
     def __getitem__(self, table: str) -> DataFrame:
         reader = self.spark.read.schema(self.schemas[table]) if table in self.schemas else self.spark.read
@@ -25,4 +29,4 @@ class TableFolder:
 
     def extract(self, spec: TableSpec, span: Span | None = None) -> DataFrame:
         """The table's rows. Files are split by size, so ``span`` is not needed."""
-        return self[spec.table]
+        return self[f"{spec.schema}/{spec.table}" if self.by_schema else spec.table]

@@ -5,13 +5,15 @@ A sheet has one row per column of its table, so it is always small enough for on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeload.plans.columns import SHEET
 
-# The header of each dictionary column in a sheet, in sheet order.
+# The header of each dictionary column in a sheet, in the usual order.
 HEADERS = {
     "column_name": "Column Name",
     "data_type": "Data type",
@@ -21,8 +23,13 @@ HEADERS = {
     "required": "Required",
     "description": "Description",
 }
+# A sheet may leave out the other columns. Guessing at the flag could leave personal data unencrypted.
+_NEEDED_HEADERS = [HEADERS[name] for name in ("column_name", "data_type", "pii")]
 
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Files are read as a grid of spreadsheet columns A to Z, whose first row says what is where.
+_GRID = tuple(string.ascii_uppercase)
+_GRID_SCHEMA = StructType([StructField(name, StringType()) for name in (*_GRID, *SHEET)])
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_sheets(dictionary: DataFrame, folder: str) -> None:
@@ -30,21 +37,32 @@ def write_sheets(dictionary: DataFrame, folder: str) -> None:
     writers = dictionary.sparkSession.sparkContext.defaultParallelism
     ordered = dictionary.repartition(writers, *SHEET).sortWithinPartitions(*SHEET, "ordinal")
     cells = ordered.select(*SHEET, *[F.col(name).alias(header) for name, header in HEADERS.items()])
-    cells.write.options(**_CSV_OPTIONS, quoteAll=True).partitionBy(*SHEET).csv(folder)
+    cells.write.options(**_CSV_OPTIONS, header=True, quoteAll=True).partitionBy(*SHEET).csv(folder)
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Read all sheets into one dictionary. Cells are kept as they are, and empty ones are ''.
 
-    ``ordinal`` is a row's position in its file. A file whose header is not ``HEADERS`` fails the read, as
-    guessing which column holds the personal-data flag could leave such data unencrypted.
+    ``ordinal`` is a row's position in its file. Columns are found by their headers, in any order, and unknown
+    ones are ignored. A file without the name, type or personal-data header fails the read.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*HEADERS.values(), *SHEET)])
-    cells = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(folder)
+    grid = spark.read.schema(_GRID_SCHEMA).options(**_CSV_OPTIONS, multiLine=True).csv(folder)
     # Multi-line files are never split, so within a file the ids rise in row order.
-    numbered = cells.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.select(
+    lines = grid.select(
+        *SHEET, "_metadata.file_path", F.array(*_GRID).alias("cells"), F.monotonically_increasing_id().alias("line")
+    )
+    in_file = Window.partitionBy(*SHEET, "file_path").orderBy("line")
+    rows = lines.withColumns({"headers": F.first("cells").over(in_file), "ordinal": F.row_number().over(in_file) - 1})
+
+    lacking = F.array_join(F.array_except(F.lit(_NEEDED_HEADERS), "headers"), ", ")
+    complaint = F.format_string("The header of %s lacks: %s.", "file_path", lacking)
+    is_entry = F.when(lacking != "", F.raise_error(complaint)).otherwise(F.col("ordinal") > 0)
+
+    def cell_under(header: str) -> Column:
+        return F.coalesce(F.get("cells", F.array_position("headers", header).cast("int") - 1), F.lit(""))
+
+    return rows.where(is_entry).select(
         *[F.coalesce(name, F.lit("")).alias(name) for name in SHEET],
-        F.row_number().over(Window.partitionBy(*SHEET).orderBy("_row")).alias("ordinal"),
-        *[F.coalesce(header, F.lit("")).alias(name) for name, header in HEADERS.items()],
+        "ordinal",
+        *[cell_under(header).alias(name) for name, header in HEADERS.items()],
     )

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from lakeload.functions.clock import EPOCH, instant, micros, utc_day
 from lakeload.names import BATCH_ID, LOAD_DATE, LOADED_AT
-from lakeload.storage import folders
 from lakeload.storage.tables import Partition, Table
 
 # A batch is numbered by its load time in epoch microseconds. History taken over from elsewhere has this number.
@@ -75,11 +74,11 @@ class StagingTable(BatchTable):
     """Where a load keeps its extract, plaintext included, until the batch is in the lake."""
 
     def clear(self, load_times: Collection[datetime]) -> None:
-        """Remove what the load of these batches staged, be it in this attempt or in the one that it resumes."""
+        """Drop these batches, and the table with its last one.
+
+        What a process that has since died had staged leaves the table too, and becomes a leftover.
+        """
         staged, finished = self.partitions(), set(map(batch_partition, load_times))
         self.drop_partitions(staged & finished)
         if staged <= finished:
             self._unregister()
-
-    def _release(self, superseded: Collection[str]) -> None:
-        folders.remove_own(self.spark, superseded)

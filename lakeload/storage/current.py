@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +16,18 @@ _REVISION = "revision"
 Resolver = Callable[[Column, Column], Column]
 
 
-@dataclass(frozen=True)
 class CurrentTable:
-    """Every change is written as a new ``revision`` partition, and readers take the newest committed one.
+    """Every change is written as a new revision, and a view called ``name`` shows the newest committed one.
 
     A failed merge therefore leaves the table as it was. The revision before is kept for readers that are
     still on it. Rows are bucketed by key, so a merge shuffles the incoming rows but never the stored ones.
+    ``buckets`` counts for a new table only: an existing one keeps its number, which its readers rely on.
     """
 
-    area: Area
-    name: str
-    key: str
-    buckets: int
-
-    @property
-    def _table(self) -> Table:
-        return Table(self.area, self.name, (_REVISION,), self.key, self.buckets)
+    def __init__(self, area: Area, name: str, key: str, buckets: int) -> None:
+        table = Table(area, f"{name}__revisions", (_REVISION,), key)
+        self.name, self.key, self.buckets = name, key, table.stored_buckets() or buckets
+        self._table = replace(table, buckets=self.buckets)
 
     def revisions(self) -> list[int]:
         """The committed revisions, oldest first."""
@@ -73,5 +69,11 @@ class CurrentTable:
         newest = max(revisions, default=-1)
         revision = newest + 1 if revision is None else revision
         if revision > newest:
-            self._table.overwrite(content(revisions).withColumn(_REVISION, F.lit(revision).cast("long")))
-            self._table.drop_partitions([(str(older),) for older in revisions[:-1]])
+            written = self._table.overwrite(content(revisions).withColumn(_REVISION, F.lit(revision).cast("long")))
+            if not written:
+                self._table.add_empty_partition((str(revision),))
+            revisions.append(revision)
+        self._table.area.define_view(
+            self.name, f"SELECT * EXCEPT ({_REVISION}) FROM {self._table.full_name} WHERE {_REVISION} = {revisions[-1]}"
+        )
+        self._table.drop_partitions([(str(older),) for older in revisions[:-2]])

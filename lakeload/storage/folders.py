@@ -54,17 +54,16 @@ def written_under(spark: SparkSession, parent: str) -> set[str]:
 
 def release(spark: SparkSession, folders: Collection[str]) -> None:
     """Let go of folders that no table reads any more: remove this run's, and leave those of earlier runs."""
-    own = [folder for folder in folders if _names_made_here.intersection(folder.split("/"))]
-    remove_own(spark, own)
+    own = [folder for folder in folders if _is_own(folder)]
+    for folder in own:
+        file_system, path = _open(spark, spark._jvm.java.net.URI(folder))
+        file_system.delete(path, True)
+        if _is_own(folder.rpartition("/")[0]) and not file_system.listStatus(path.getParent()):
+            file_system.delete(path.getParent(), False)
     if left := len(folders) - len(own):
         log.warning("%d folders of earlier runs are now unused; `lakeload leftovers` lists them.", left)
 
 
-def remove_own(spark: SparkSession, folders: Collection[str]) -> None:
-    """Remove folders that the calling job wrote, and a partition folder above one if that is then empty."""
-    for folder in folders:
-        file_system, path = _open(spark, spark._jvm.java.net.URI(folder))
-        file_system.delete(path, True)
-        parent = path.getParent()
-        if "=" in path.getName() and "=" in parent.getName() and not file_system.listStatus(parent):
-            file_system.delete(parent, False)
+def _is_own(folder: str) -> bool:
+    """Whether ``folder`` is, or lies inside, one that ``fresh`` named in this process."""
+    return not _names_made_here.isdisjoint(folder.split("/"))

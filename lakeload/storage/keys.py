@@ -56,7 +56,8 @@ class KeyTable(BatchTable):
         missing = wanted.distinct()
         if self.exists():
             stored = self.read_batches(load_times) if load_times else self.read()
-            missing = missing.join(stored.where(F.length(KEYSET) == KEY_BYTES), KEY_ID, "left_anti")
+            served = stored.where(F.length(KEYSET) == KEY_BYTES).select(KEY_ID).distinct()
+            missing = missing.join(served, KEY_ID, "left_anti")
         return self.generate(missing if load_times else self.clustered(missing))
 
     def destroy(self, doomed: DataFrame) -> DataFrame:

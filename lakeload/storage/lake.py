@@ -34,7 +34,7 @@ class LakeTable:
 
     def create(self, schema: StructType, sealing: Sealing | None) -> None:
         """Create the history unless it exists."""
-        self.history.create(partitioned_schema(schema), _as_properties(sealing) if sealing else None)
+        self.history.create(partitioned_schema(schema), _as_properties(sealing))
 
     def sealing(self) -> Sealing | None:
         """How the history is encrypted; None if it is not."""
@@ -51,9 +51,9 @@ class LakeTable:
             raise ValueError(f"{self.history.name} has no encrypted columns.")
         return sealing
 
-    def rebuild(self, rows: DataFrame, sealing: Sealing) -> None:
-        """Replace the whole history by ``rows``, which are encrypted in another way than before."""
-        self.history.rebuild(rows, _as_properties(sealing))
+    def rebuild(self, rows: DataFrame, sealing: Sealing | None) -> None:
+        """Replace the whole history by ``rows``, whose types or encryption differ from before."""
+        self.history.rebuild(self.history.clustered(rows), _as_properties(sealing))
 
     def record_sealing(self, sealing: Sealing) -> None:
         """Note that the history is now encrypted in this way."""
@@ -65,8 +65,8 @@ class LakeTable:
         return decrypt_columns(self.history.read(), self.keys.read(), sealing) if sealing else self.history.read()
 
 
-def _as_properties(sealing: Sealing) -> dict[str, str]:
-    return {_SEALING_PROPERTY: json.dumps(asdict(sealing))}
+def _as_properties(sealing: Sealing | None) -> dict[str, str]:
+    return {_SEALING_PROPERTY: json.dumps(asdict(sealing))} if sealing else {}
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ class Lake:
         return Table(self._restricted_area("_keys"), name, partition_by)
 
     def current(self, name: str, key: str, buckets: int | None = None) -> CurrentTable:
-        """A table of one row per ``key``. Keep ``buckets`` fixed, at about one per gigabyte; default: one per core."""
+        """A table of one row per ``key``. Give a new one about a bucket per gigabyte; default: one per core."""
         return CurrentTable(self.data, name, key, buckets or self.spark.sparkContext.defaultParallelism)
 
     def leftovers(self) -> list[str]:

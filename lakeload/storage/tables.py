@@ -56,6 +56,11 @@ class Area:
         """The full, quoted name of a table or view in this database."""
         return f"{_identifier(self.name)}.{_identifier(name)}"
 
+    def define_view(self, name: str, select: str) -> None:
+        """Create a lasting view in this database, or redefine it."""
+        self.create()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {select}")
+
     def leftovers(self) -> list[str]:
         """The folders here that no table reads: superseded content and failed writes. Ask between jobs."""
         catalog = self.spark.catalog
@@ -101,14 +106,26 @@ class Table:
         return self.read().drop(*self.partition_by).schema
 
     def create(self, schema: StructType, properties: Mapping[str, str] | None = None) -> None:
-        """Create the table unless it exists. ``schema`` includes the partition columns."""
-        if not self.exists():
+        """Create the table unless it exists. ``schema`` includes the partition columns.
+
+        A ``rebuild`` that stopped between dropping the old table and renaming the new one is finished instead.
+        """
+        if self.exists():
+            return
+        if self._draft.exists():
+            self._promote_draft()
+        else:
             self._register(schema, self._fresh_folder(), properties)
 
     def properties(self) -> dict[str, str]:
         """The table's properties in the catalog."""
         return {row.key: row.value for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name}").collect()}
 
+    def stored_buckets(self) -> int | None:
+        """The number of buckets that the table was created with; None if it has none or does not exist."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}").collect() if self.exists() else []
+        return next((int(row.data_type) for row in details if row.col_name == "Num Buckets"), None)
+
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Add or change table properties."""
         self.spark.sql(f"ALTER TABLE {self.full_name} SET TBLPROPERTIES ({_assignments(properties)})")
@@ -140,15 +157,17 @@ class Table:
         """Replace the whole table, schema included. The earlier one stays readable until the new one is complete."""
         folder = self._fresh_folder()
         self._write(rows, folder)
-        successor = self._draft() if self.exists() else self
+        is_replacement = self.exists()
+        successor = self._draft if is_replacement else self
+        successor._unregister()
         successor._register(rows.schema, folder, properties)
         if self.partition_by:
             successor._attach(folder)
-        if successor is not self:
+        if is_replacement:
             superseded = folders.read_by(self.read())
             self._unregister()
-            self.spark.sql(f"ALTER TABLE {successor.full_name} RENAME TO {self.full_name}")
-            self._release(superseded)
+            self._promote_draft()
+            folders.release(self.spark, superseded)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, splitting large ones, to write few and evenly sized files."""
@@ -170,24 +189,27 @@ class Table:
         paths = ["/".join(partition) for partition in partitions]
         return self.read().where(F.concat_ws("/", *self._partition_texts()).isin(paths))
 
+    def add_empty_partition(self, partition: Partition) -> None:
+        """List a new partition as committed although it has no rows."""
+        self.spark.sql(f"ALTER TABLE {self.full_name} ADD {self._clause(partition)}")
+
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Take partitions out of the table."""
         if partitions:
             superseded = self._folders_of(partitions)
             self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {', '.join(map(self._clause, partitions))}")
-            self._release(superseded)
+            folders.release(self.spark, superseded)
 
     def _fresh_folder(self) -> str:
         return folders.fresh(folders.qualified(self.spark, f"{self.area.location}/{self.name}"))
 
-    def _release(self, superseded: Collection[str]) -> None:
-        folders.release(self.spark, superseded)
-
+    @property
     def _draft(self) -> Table:
-        """A free name in the catalog for a table of the same layout."""
-        draft = replace(self, name=f"{self.name}__draft")
-        draft._unregister()
-        return draft
+        """The name in the catalog under which the table's next content is put together."""
+        return replace(self, name=f"{self.name}__draft")
+
+    def _promote_draft(self) -> None:
+        self.spark.sql(f"ALTER TABLE {self._draft.full_name} RENAME TO {self.full_name}")
 
     def _register(self, schema: StructType, folder: str, properties: Mapping[str, str] | None) -> None:
         clauses = ["USING parquet", f"LOCATION {_string(folder)}"]
@@ -212,9 +234,9 @@ class Table:
         writer = rows.write.format("parquet").partitionBy(*self.partition_by).option("path", folder)
         if self.bucket_by:
             # Spark writes buckets only for a table, so the folder is one for the duration of the write.
-            draft = self._draft()
-            writer.bucketBy(self.buckets, self.bucket_by).saveAsTable(draft.full_name)
-            draft._unregister()
+            self._draft._unregister()
+            writer.bucketBy(self.buckets, self.bucket_by).saveAsTable(self._draft.full_name)
+            self._draft._unregister()
         else:
             writer.save()
 
@@ -230,7 +252,7 @@ class Table:
             superseded = self._folders_of(replaced)
             for old in replaced:
                 self.spark.sql(f"ALTER TABLE {self.full_name} {self._clause(old)} SET LOCATION {locations[old]}")
-            self._release(superseded)
+            folders.release(self.spark, superseded)
         return set(locations)
 
     def _path_parts(self, uri: str) -> list[str]:

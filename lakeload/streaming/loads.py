@@ -14,7 +14,7 @@ from lakeload.jobs.writer import BatchWriter
 from lakeload.names import BAD_COLUMNS, LOADED_AT
 from lakeload.operators.conform import conform, fallible_columns, rejected_rows
 from lakeload.operators.relational import aggregate_per_column
-from lakeload.plans.table_plan import TablePlan
+from lakeload.plans.table_plan import PlanError, TablePlan
 from lakeload.storage.batches import BatchTable, with_batch_columns
 from lakeload.storage.current import CurrentTable
 from lakeload.streaming.runner import StreamRun
@@ -57,6 +57,8 @@ def monitor_conversions(
 ) -> StreamingQuery:
     """Keep totals of null, valid and invalid cells per converted ``column_name``, and quarantine offending rows."""
     watched = fallible_columns(stream, plan)
+    if not watched:
+        raise PlanError("No column of this stream can fail to convert, so there is nothing to monitor.")
 
     def tally(name: str) -> dict[str, Column]:
         invalid = F.count_if(F.find_in_set(F.lit(name), F.col(BAD_COLUMNS)) > 0)

@@ -7,11 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from lakeload.bank import history, loads, privacy
+from lakeload.bank import history, loads, privacy, sql
 from lakeload.functions.clock import EPOCH, micros
 from tests import openssl
 from tests.brute_force import clean
-from tests.compare import assert_rows, table_records
+from tests.compare import assert_rows, comparable, run_sql, table_records
 from tests.support import at
 
 ASSOCIATED = {"account_number": "account_ref", "holder_name": "product_code"}
@@ -88,6 +88,17 @@ def test_orphan_key_cleanup(spark, data_dir, accounts):
     assert_rows(privacy.orphan_key_cleanup(spark, data_dir), expected)
 
 
+def test_subject_access_export(spark, data_dir, accounts):
+    _, closed = run_sql(data_dir, f"SELECT user_id FROM {sql.LATEST_USERS} WHERE status = 'CLOSED'")
+    result, load_times = privacy.subject_access_export(spark, data_dir), defaultdict(list)
+    for row in accounts:
+        if (row.user_id,) in closed:
+            version = tuple(comparable(getattr(row, name)) for name in result.columns[:-2])
+            load_times[version].append(row.row_loaded_ts)
+    assert load_times
+    assert_rows(result, [(*version, min(times), max(times)) for version, times in load_times.items()])
+
+
 def test_masked_current_accounts(spark, data_dir, current):
     def published(number):
         if number is None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -40,6 +40,11 @@ PLAIN = TablePlan((ColumnPlan("id", "INT64"), ColumnPlan("name", "STRING"), *_OT
 SEALED = TablePlan((ColumnPlan("id", "INT64"), ColumnPlan("name", "STRING", "changed"), *_OTHER_COLUMNS), "id")
 
 
+def changed(plan: TablePlan, name: str, **fields) -> TablePlan:
+    """The plan with other settings for one column."""
+    return replace(plan, columns=tuple(replace(c, **fields) if c.name == name else c for c in plan.columns))
+
+
 @dataclass(frozen=True)
 class FixedSource:
     rows: DataFrame

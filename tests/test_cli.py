@@ -3,6 +3,7 @@ import uuid
 import pytest
 
 from lakeload.cli import main
+from tests.compare import assert_rows
 from tests.support import MEMBER_ROWS, MEMBER_SCHEMA, MEMBERS
 
 SHEET = """Column Name,Data type,PII,Encrypted Key,Supported Key,Required,Description
@@ -49,6 +50,50 @@ def test_a_table_from_first_load_to_purge(spark, site, capsys):
         assert printed in capsys.readouterr().out
 
 
+def test_requests_of_people_and_changes_to_columns(spark, site, capsys):
+    folder, dataset = site
+    (folder / "people.txt").write_text("1\n")
+    lake, plan = f"--lake {folder}/lake --dataset {dataset}", f"--sheets {folder}/sheets --database club"
+    table, people = f"{lake} {MEMBERS.lake_table}", f"--owner-column id --people {folder}/people.txt"
+    stream = f"stream {lake} {plan} --schema public --table member --landing {folder}/export"
+    assert main([*stream.split(), "--checkpoint", f"{folder}/progress", "--file-schema", MEMBER_SCHEMA], spark) == 0
+    for command, printed in [
+        (f"disclose {table} {people} --output {folder}/copy", ""),
+        (f"erase {table} {people}", "1 keys destroyed"),
+        (f"retype-column {table} changed DATE", "0 values could not be converted"),
+        (f"calendar {table} --primary-key id --date-column changed", "1\t3\t2\tok\t2024-01-15"),
+        (f"encrypt-column {table} changed --key-column id --associated-column id", "1 keys added"),
+        (f"decrypt-column {table} name", ""),
+    ]:
+        assert main(command.split(), spark) == 0
+        assert printed in capsys.readouterr().out
+    assert_rows(spark.read.json(f"{folder}/copy").select("name"), [("Ann Ash",)])
+    assert_rows(spark.table(f"{dataset}.{MEMBERS.lake_table}").select("name"), [(None,), ("Bo Birch",), ("Bo Beech",)])
+
+
+def test_unscheduled_loads_need_a_time_of_their_own(spark, site):
+    folder, dataset = site
+    places = f"--lake {folder}/lake --dataset {dataset} --folder {folder}/export --sheets {folder}/sheets"
+    load = f"load {places} --database club --schema public --table member --date-column changed --run-date 2024-01-20"
+    with pytest.raises(SystemExit, match="loaded-at"):
+        main(f"{load} --whole".split(), spark)
+    for scope, size in [
+        ("--whole --bar member id 2 --loaded-at 2024-01-20T08:00Z", 1),
+        ("--repair id --loaded-at 2024-01-20T09:00Z", 3),
+    ]:
+        assert main(f"{load} {scope}".split(), spark) == 0
+        assert spark.table(f"{dataset}.{MEMBERS.lake_table}").count() == size
+
+
+def test_a_failed_data_test_fails_the_build_unless_excluded(spark, site):
+    folder, dataset = site
+    (folder / "models").mkdir()
+    (folder / "models" / "ids.sql").write_text("SELECT 1 AS id UNION ALL SELECT NULL")
+    (folder / "project.toml").write_text("models.ids.tests.id = ['not_null']")
+    build = f"build --lake {folder}/lake --dataset {dataset} {folder}"
+    assert [main(command.split(), spark) for command in (build, f"{build} --exclude ids")] == [1, 0]
+
+
 def test_faults_show_in_the_exit_status(spark, site, capsys):
     pytest.importorskip("yaml")
     folder, _ = site
@@ -64,4 +109,4 @@ def test_faults_show_in_the_exit_status(spark, site, capsys):
 def test_missing_arguments_are_named(capsys):
     with pytest.raises(SystemExit):
         main(["load", "--folder", "export"])
-    assert "--database, --run-date, --schema, --table, --date-column" in capsys.readouterr().err
+    assert "--schema, --table, --database, --sheets, --run-date, --date-column" in capsys.readouterr().err

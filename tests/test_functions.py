@@ -16,7 +16,8 @@ from tests import openssl
 from tests.compare import records
 from tests.support import at
 
-PIECES = [*"\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85   \taé🙂", "\r\n", "None", "NaT", "nan", "NaN"]
+WIDE_BLANKS = "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NO-BREAK SPACE}"
+PIECES = [*"\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85 \taé🙂", *WIDE_BLANKS, "\r\n", "None", "NaT", "nan", "NaN"]
 
 
 @pytest.fixture(scope="module")

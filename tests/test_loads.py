@@ -21,6 +21,7 @@ from tests.support import (
     SEALED,
     FixedSource,
     at,
+    changed,
     files_of,
     files_under,
     member_load,
@@ -46,10 +47,6 @@ def members(load):
     return load.table.read_clear().select("id", "name", "level")
 
 
-def changed(plan, name, **fields):
-    return replace(plan, columns=tuple(replace(c, **fields) if c.name == name else c for c in plan.columns))
-
-
 def test_an_encrypted_load_leaves_ciphertext_keys_and_a_quarantine(lake):
     load = member_load(lake, check_counts=True)
     assert load.run_date(RUN) == Outcome.LOADED
@@ -115,6 +112,23 @@ def test_catching_up_equals_single_runs_and_spares_finished_ones(lake):
     assert not together.table.staging.exists()
 
 
+def test_a_direct_load_stages_only_where_keys_or_a_quarantine_need_it(lake):
+    for dataset, plan, expected in [
+        ("sure", PLAIN.without(["level"]), [Step.APPENDED]),
+        ("fallible", PLAIN, [Step.STAGED, Step.APPENDED]),
+    ]:
+        steps = []
+        load = member_load(lake.in_dataset(dataset), plan, direct=True, check_counts=True, on_step=steps.append)
+        assert [load.run_date(RUN), load.run_date(RUN)] == [Outcome.LOADED] * 2
+        assert steps == expected
+
+
+def test_a_load_since_a_moment_has_no_upper_bound(lake):
+    load = member_load(lake, PLAIN.without(["level"]))
+    load.since(at(15, 11), loaded_at=at(20))
+    assert_rows(load.table.history.read().select("id"), [(3,), (4,), (None,)])
+
+
 def test_barred_ids_count_for_neither_gate_nor_extract(lake):
     load = member_load(lake, PLAIN, spec=replace(MEMBERS, barred_ids={"id": [1, 4]}))
     assert load.run_date(date(2024, 1, 14)) == Outcome.EMPTY
@@ -211,3 +225,9 @@ def test_each_manifest_table_has_its_own_outcome(lake, frame):
     for run_date, outcome, size in [(date(2023, 1, 1), "empty", 0), (RUN, "loaded", 5), (RUN, "loaded", 5)]:
         report = job.run(manifests, run_date).select("table_name", "outcome", "rows_stored")
         assert_rows(report, [("a", outcome, size), ("a", "loaded", 7), *others])
+
+    report = replace(job, barred_ids={"a": {"id": [2]}}).catch_up(manifests, date(2024, 1, 13), date(2024, 1, 16))
+    assert_rows(
+        report.where("table_name = 'a'").select(F.day("run_date"), "outcome", "rows_stored"),
+        [(13, "empty", 0), (14, "loaded", 1), (15, "loaded", 5), (16, "loaded", 2)],
+    )

@@ -2,14 +2,16 @@ from datetime import date
 
 import pytest
 
+from lakeload.models.build import FrameModel, Seed, SqlModel, build_models
+from lakeload.models.data_tests import ColumnTests, require_passing, run_tests
 from lakeload.models.incremental import DailyModel
-from lakeload.models.project import ColumnTests, Seed, TableModel, ViewModel, build_models, require_passing, run_tests
+from lakeload.models.project import Project
 from tests.compare import assert_rows
 from tests.support import at, files_of
 
 MODELS = [
-    ViewModel("ones", "SELECT * FROM {ids} WHERE id = 1", inputs=["ids"]),
-    TableModel("ids", lambda source: source, inputs=["source"]),
+    SqlModel("ones", "SELECT * FROM {ids} WHERE id = 1"),
+    FrameModel("ids", lambda source: source, inputs=["source"]),
 ]
 
 
@@ -52,6 +54,35 @@ def test_a_seed_replaces_its_earlier_load(lake, tmp_path):
         assert_rows(build_models(lake, {}, [], [seed])["codes"], [(code, 1)])
 
 
+def test_a_project_folder_builds_on_lake_tables_and_seeds(lake, frame, tmp_path):
+    lake.derived("visits").rebuild(frame("code string", [("a",), ("a",), ("{b}",)]))
+    files = {
+        "models/named.sql": "SELECT name FROM {braced} LEFT JOIN {names} USING (code)",
+        "models/braced.sql": "-- All of them.\nSELECT * FROM {visits} WHERE code IN ('a', '{{b}}')\n",
+        "seeds/names.csv": "code,name\na,first\n",
+        "project.toml": (
+            "models.named = { stored = true, tests = { name = ['unique', 'not_null'] } }\n"
+            "seeds.names = { schema = 'code string, name string', tests = { code = ['unique'] } }\n"
+        ),
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+
+    project = Project.read(tmp_path)
+    report = run_tests(project.build(lake), project.tests).select("model_name", "check_name", "failures")
+    assert_rows(report, [("named", "unique", 1), ("named", "not_null", 1), ("names", "unique", 0)])
+    assert files_of(lake.derived("named")) and not files_of(lake.derived("braced"))
+
+
+def test_misspelled_models_and_tests_are_refused(tmp_path):
+    (tmp_path / "project.toml").write_text("models.absent = { stored = true }")
+    with pytest.raises(ValueError, match="no SQL file: absent"):
+        Project.read(tmp_path)
+    with pytest.raises(ValueError, match="some of: unique, not_null"):
+        ColumnTests("ids", "id", ["uniqe"])
+
+
 def test_an_update_rewrites_only_the_days_it_touches(lake, frame):
     model = DailyModel(lake.derived("sizes", "day"), "changed", lambda rows: rows.groupBy("day").count())
     old, new = [(at(1),), (at(2),), (at(3),)], [(at(1, 23),), (at(3),), (None,)]

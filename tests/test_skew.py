@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakeload.operators import extract
+from lakeload.operators import capping
 from lakeload.operators.skew import hot_keys, lookup
 from lakeload.operators.timeline import Timeline, as_of_join, last_known, next_row, position, previous_row
 from tests.compare import assert_rows, records
@@ -88,11 +88,11 @@ def test_as_of_join_against_binary_search(frame, events, event_frame):
     )
 
 
-@pytest.mark.parametrize("limit", [0, 1, 5000, ROWS - 10, ROWS])
+@pytest.mark.parametrize("limit", [0, 1, 4500, 5000, ROWS - 10, ROWS])
 def test_cap_takes_the_first_rows_in_order(events, event_frame, limit, monkeypatch, caplog):
-    monkeypatch.setattr(extract, "RANKED_AT_ONCE", 500)
+    monkeypatch.setattr(capping, "RANKED_AT_ONCE", 500)
     pairs = [(moment, key) for _, key, moment, _ in events]
     ordered = sorted(pairs, key=lambda pair: [(value is None, value or 0) for value in pair])
-    capped = extract.cap_rows(event_frame.select("moment", "key"), limit, ["moment", "key"])
+    capped = capping.cap_rows(event_frame.select("moment", "key"), limit, ["moment", "key"])
     assert_rows(capped, [(*pair, ROWS - limit) for pair in ordered[:limit]])
     assert ("behind" in caplog.text) == (limit < ROWS)

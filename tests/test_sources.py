@@ -16,6 +16,7 @@ from lakeload.plans.manifests import TableSpec
 from lakeload.plans.schedule import DAILY
 from lakeload.sources import downloads
 from lakeload.sources.database import Database
+from lakeload.sources.folder import TableFolder
 from lakeload.sources.manifest_files import read_manifests
 from lakeload.sources.records import read_csv, read_json_records, write_json_records
 from lakeload.sources.sheets import read_sheets, write_sheets
@@ -111,11 +112,17 @@ def test_a_spreadsheet_export_with_windows_line_ends(spark, tmp_path, sheet_file
     assert_rows(read_sheets(spark, str(tmp_path)).select("ordinal", "description"), [(1, "two\nlines"), (2, "last")])
 
 
+def test_sheet_columns_are_found_by_their_headers(spark, tmp_path, sheet_file):
+    sheet_file.write_text("PII,Owner,Data type,Column Name\nFALSE,sales,INT64,id\nTRUE\n", encoding="utf-8-sig")
+    expected = [("s", "t", 1, "id", "INT64", "FALSE", *[""] * 4), ("s", "t", 2, "", "", "TRUE", *[""] * 4)]
+    assert_rows(read_sheets(spark, str(tmp_path)), expected)
+
+
 def test_a_sheet_without_the_flag_header_is_an_error(spark, tmp_path, sheet_file):
     header = "Column Name,Data type,Secret,Encrypted Key,Supported Key,Required,Description"
     sheet_file.write_text(f"{header}\nid,INT64,,,,,\n")
-    with pytest.raises(Exception, match="(?i)header|FAILED_READ_FILE"):
-        read_sheets(spark, str(tmp_path)).collect()
+    with pytest.raises(Exception, match="sheet.csv lacks: PII"):
+        read_sheets(spark, str(tmp_path)).select("column_name").collect()
 
 
 def test_manifest_files_of_both_formats(spark, tmp_path):
@@ -164,6 +171,18 @@ def test_a_window_is_filtered_by_the_database_and_still_split(spark, database_ur
     assert "made-up-password" not in plan_text(window, "extended") + repr(database)
 
 
+def test_a_table_without_a_change_date_is_split_by_its_first_number(spark, database_url):
+    visits = Database(spark, database_url, connections=4).extract(TableSpec("db", "club", "visit"))
+    assert_rows(visits, VISITS)
+    assert visits.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_exported_tables_of_the_same_name_are_told_apart_by_schema(spark, tmp_path):
+    for size, schema in enumerate(("club", "shop"), 1):
+        spark.range(size).write.parquet(str(tmp_path / schema / "visit.parquet"))
+    assert TableFolder(spark, str(tmp_path), by_schema=True).extract(TableSpec("db", "shop", "visit")).count() == 2
+
+
 def test_unsafe_connection_settings_are_refused(spark, database_url):
     with pytest.raises(ValueError, match="password"):
         Database(spark, "jdbc:postgresql://db.example/club?password=made-up")

@@ -4,10 +4,12 @@ from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeload.jobs.writer import Step
 from lakeload.session import SHARED_FOLDER_SETTING, pin, shared_folder
 from lakeload.storage import folders
+from lakeload.storage.tables import Table
 from tests.compare import assert_rows
 from tests.support import PLAIN, files_of, member_load
 
@@ -50,7 +52,7 @@ def test_files_of_earlier_runs_are_listed_but_never_removed(lake, frame, next_ru
     assert "leftovers" in caplog.text
 
 
-def test_a_load_resumed_by_another_process_removes_its_own_staging_only(lake, next_run):
+def test_what_a_dead_process_staged_is_loaded_and_then_listed_as_a_leftover(lake, next_run):
     def stop(step):
         raise OSError(step)
 
@@ -58,9 +60,40 @@ def test_a_load_resumed_by_another_process_removes_its_own_staging_only(lake, ne
         with pytest.raises(OSError, match=Step.STAGED):
             member_load(lake, PLAIN, on_step=stop).run_date(date(2024, 1, day))
     next_run()
-    load = member_load(lake, PLAIN)
+    load = member_load(lake, PLAIN, rows=[])
     load.run_date(date(2024, 1, 14))
-    assert {Path(file).parents[1].name for file in files_of(load.table.staging)} == {"load_date=2024-01-16"}
+    assert_rows(load.table.history.read().select("id"), [(1,)])
+    assert {day for day, _ in load.table.staging.partitions()} == {"2024-01-16"}
+    assert [Path(unquote(uri)).parent.name for uri in lake.leftovers()] == ["load_date=2024-01-15"]
+
+
+def test_a_rebuild_that_stops_before_its_rename_is_finished_by_the_next_write(lake, frame, monkeypatch):
+    def crash(_):
+        raise OSError("made up for the test")
+
+    table = lake.derived("parts", "part")
+    table.overwrite(frame(SCHEMA, [(1, "old")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_promote_draft", crash)
+        table.rebuild(frame(SCHEMA, [(2, "rebuilt")]))
+    table.overwrite(frame(SCHEMA, [(3, "later")]))
+    assert_rows(table.read(), [(2, "rebuilt"), (3, "later")])
+
+
+def test_a_current_table_keeps_its_buckets_when_the_cluster_changes_size(spark, lake):
+    rows = spark.range(200).selectExpr("id", "id AS value")
+    for buckets in (3, 5, 2):
+        lake.current("current", "id", buckets).merge(rows, lambda old, new: F.coalesce(new, old))
+    table = lake.current("current", "id")
+    assert (table.buckets, table.read().count()) == (3, 200)
+
+
+def test_sql_readers_see_only_the_newest_revision_even_if_it_is_empty(spark, lake):
+    table = lake.current("current", "id", buckets=2)
+    for size in (3, 2, 0, 1):
+        table.publish(spark.range(size).selectExpr("id", "id AS value"))
+        assert_rows(spark.table(lake.data.qualify("current")), [(number, number) for number in range(size)])
+        assert table.read().count() == size
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):

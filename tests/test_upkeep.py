@@ -5,15 +5,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lakeload.jobs import key_upkeep, merges, retention
+from lakeload.jobs import key_upkeep, merges, migrations, retention, subject_requests
 from lakeload.jobs.adoption import adopt_keys, adopt_table
 from lakeload.operators.encryption import SealedColumn, decrypt_columns
 from lakeload.operators.versions import Versioning
+from lakeload.plans.drift import Drift
 from lakeload.plans.table_plan import PlanError
 from lakeload.storage.batches import BatchTable
 from lakeload.storage.keys import KeyTable
 from tests.compare import assert_rows, records
-from tests.support import MEMBER_ROWS, PLAIN, SEALED, at, files_of, member_load
+from tests.support import MEMBER_ROWS, PLAIN, SEALED, at, changed, files_of, member_load
 
 FIRST_RUN, LAST_RUN = date(2024, 1, 14), date(2024, 1, 16)
 VERSIONING = Versioning("id", "changed")
@@ -61,8 +62,8 @@ def test_rotation_keeps_exact_repeats_exact_and_other_nonces_apart(lake, table):
 def test_erasure_is_final_logged_and_leaves_the_lake_alone(lake, table):
     history, doomed = files_of(table.history), table.history.read().where("id = 1")
     material = [row["keyset"] for row in records(table.keys.read().where(F.col("key_id").startswith("1#")))]
-    assert key_upkeep.erase_rows(table.keys, doomed, "id").count() == 2
-    assert key_upkeep.erase_rows(table.keys, doomed, "id").isEmpty()
+    assert subject_requests.erase_rows(table.keys, doomed, "id").count() == 2
+    assert subject_requests.erase_rows(table.keys, doomed, "id").isEmpty()
     member_load(lake, rows=MEMBER_ROWS[:3]).catch_up(FIRST_RUN, LAST_RUN)
 
     assert_rows(names(table), [(1, None), *NAMES[1:]] * 2)
@@ -82,15 +83,51 @@ def test_cleanup_removes_keys_whose_id_names_no_load(frame, table):
 
 def test_a_stored_column_can_be_encrypted_once(lake, table):
     with pytest.raises(PlanError, match="must stay in the clear"):
-        key_upkeep.encrypt_stored_column(table, "id", SealedColumn("changed", "id", "TIMESTAMP"))
+        migrations.encrypt_stored_column(table, "id", SealedColumn("changed", "id", "TIMESTAMP"))
     level = SealedColumn("level", "id", "INT64")
-    key_upkeep.encrypt_stored_column(table, "id", level)
+    migrations.encrypt_stored_column(table, "id", level)
     assert dict(table.history.read().dtypes)["level"] == "binary"
     assert_rows(table.read_clear().select("name", "level"), [("Ann Ash", 3), ("Bo Birch", 4), ("Bo Beech", 5)] * 2)
     assert {pq.read_schema(path).field("level").type for path in files_of(table.history)} == {pa.binary()}
     assert lake.leftovers() == []
     with pytest.raises(PlanError, match="encrypted already"):
-        key_upkeep.encrypt_stored_column(table, "id", level)
+        migrations.encrypt_stored_column(table, "id", level)
+
+
+def test_a_column_can_be_stored_in_the_clear_again_but_erased_values_stay_gone(lake, table):
+    subject_requests.erase_rows(table.keys, table.history.read().where("id = 1"), "id")
+    with pytest.raises(PlanError, match="not encrypted"):
+        migrations.decrypt_stored_column(table, "level")
+    migrations.decrypt_stored_column(table, "name")
+    assert table.sealing() is None
+    assert_rows(table.history.read().select("id", "name"), [(1, None), *NAMES[1:]] * 2)
+    assert member_load(lake, PLAIN).writer.drift == Drift()
+
+
+def test_retyping_saves_what_it_cannot_convert_and_unblocks_the_load(lake):
+    as_text = changed(SEALED, "level", plain_type="STRING")
+    load = member_load(lake, as_text, [MEMBER_ROWS[1], MEMBER_ROWS[3], MEMBER_ROWS[4]])
+    load.whole_table(at(20))
+    for name in ("id", "name", "changed"):
+        with pytest.raises(PlanError, match="depend on how"):
+            migrations.retype_stored_column(load.table, name, "STRING")
+
+    unconverted = migrations.retype_stored_column(load.table, "level", "INT64")
+    assert "name" not in unconverted.columns
+    assert_rows(unconverted.select("id", "level"), [(4, "high")])
+    assert_rows(load.table.read_clear().select("name", "level"), [("Bo Birch", 4), (None, None), ("Cy Cedar", None)])
+    assert member_load(lake, SEALED).writer.drift == Drift()
+
+
+def test_a_disclosure_has_each_version_of_the_askers_once(frame, table):
+    owned = subject_requests.rows_of(frame("id bigint", [(2,), (2,), (9,), (None,)]), table.history.read())
+    assert_rows(
+        subject_requests.disclose_rows(owned, table.keys.read(), table.sealing()),
+        [
+            (2, "Bo Birch", 4, at(15, 9), at(16, 3, 5), at(17, 3, 5)),
+            (2, "Bo Beech", 5, at(15, 10), at(16, 3, 5), at(17, 3, 5)),
+        ],
+    )
 
 
 def test_compaction_keeps_first_copies_and_then_has_nothing_to_do(table):
