@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.bank import sql
 from lakeload.bank.tables import (
+    ACCOUNTS,
     ACCOUNT_SEALING,
     ACCOUNT_VERSIONS,
-    ACCOUNTS,
     LOGINS,
     REQUESTS,
     RUN_DATE,
@@ -22,18 +24,11 @@ from lakeload.functions.crypto import hmac_token, mask
 from lakeload.jobs import key_upkeep, migrations, subject_requests
 from lakeload.jobs.adoption import adopt_keys
 from lakeload.models.build import materialize_table
-from lakeload.names import KEY_CREATED_AT, KEY_ID, KEYSET, LOADED_AT
-from lakeload.operators.encryption import (
-    CLEAR,
-    HAS_KEY,
-    SealedColumn,
-    decrypt_columns,
-    fingerprint,
-    open_columns,
-    with_key_id,
-)
+from lakeload.names import KEYSET, KEY_CREATED_AT, KEY_ID, LOADED_AT
+from lakeload.operators.encryption import CLEAR, clear_values, decrypt_columns, open_with_rings
+from lakeload.operators.key_rings import RING, key_rings
 from lakeload.operators.relational import sum_or_zero, union_all
-from lakeload.operators.skew import hot_keys, lookup
+from lakeload.operators.sealing import SealedColumn, Sealing, fingerprint, with_key_id
 from lakeload.operators.versions import latest_state
 from lakeload.plans.schedule import DAILY
 from lakeload.quality import encrypted
@@ -42,7 +37,7 @@ from lakeload.session import pin, working_folder
 from lakeload.sources.folder import TableFolder
 from lakeload.sources.records import read_json_records, write_json_records
 from lakeload.storage.keys import KeyTable
-from lakeload.storage.lake import Lake
+from lakeload.storage.lake import Lake, LakeTable
 
 
 def _copy_of_keys(tables: TableFolder) -> KeyTable:
@@ -61,6 +56,12 @@ def _users_now(tables: TableFolder, status: str) -> DataFrame:
     return users.where(F.col("status") == status).select("user_id")
 
 
+def _rings_marking(table: LakeTable, sealing: Sealing, created_at: datetime) -> DataFrame:
+    """The table's key rings, with ``key_created_at`` set for the ids that got a key at that moment."""
+    marks = table.keys.created(created_at).select(KEY_ID, KEY_CREATED_AT)
+    return key_rings(table.history.read(), table.keys.read(), sealing).join(marks, KEY_ID, "left")
+
+
 def _key_balance(keys: KeyTable, receipts: DataFrame) -> DataFrame:
     """Per key id, the keys that were just destroyed, why, and the keys that storage still has."""
     return (
@@ -136,17 +137,16 @@ def key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = adopt_accounts(tables, Lake.scratch(spark))
     rotated_at = key_upkeep.rotate_keys(accounts)
 
-    rows = with_key_id(accounts.history.read(), ACCOUNT_SEALING.key_column)
-    hot = hot_keys(rows, KEY_ID)
-    marked = lookup(rows, accounts.keys.created(rotated_at).select(KEY_ID, KEY_CREATED_AT), KEY_ID, hot=hot)
-    probed = open_columns(marked, tables["lake_account_keys"], ACCOUNT_SEALING, hot)
-    probed = probed.withColumn("old_key_opens", ACCOUNT_SEALING.readable_count() > 0).drop(HAS_KEY, CLEAR)
-    return decrypt_columns(probed, accounts.keys.read(), ACCOUNT_SEALING, hot).select(
+    rows = accounts.history.read()
+    former = key_rings(rows, tables["lake_account_keys"], ACCOUNT_SEALING).withColumnRenamed(RING, "former_keys")
+    rings = _rings_marking(accounts, ACCOUNT_SEALING, rotated_at).join(former, KEY_ID, "full")
+    old_key_opens = F.exists("former_keys", lambda key: ACCOUNT_SEALING.is_opened_by(rows, key))
+    return open_with_rings(rows, rings, ACCOUNT_SEALING).select(
         LOADED_AT,
         "account_ref",
         F.col(KEY_CREATED_AT).isNotNull().alias("rotated"),
-        *ACCOUNT_SEALING.names,
-        "old_key_opens",
+        f"{CLEAR}.*",
+        old_key_opens.eqNullSafe(True).alias("old_key_opens"),
     )
 
 
@@ -207,11 +207,11 @@ def encrypt_stored_column(spark: SparkSession, data_dir: str) -> DataFrame:
     balance = SealedColumn("balance", associated_column="account_ref", plain_type="FLOAT64")
     added_at = migrations.encrypt_stored_column(accounts, ACCOUNT_SEALING.key_column, balance)
 
-    rows = with_key_id(accounts.history.read(), ACCOUNT_SEALING.key_column)
-    hot = hot_keys(rows, KEY_ID)
-    marked = lookup(rows, accounts.keys.created(added_at).select(KEY_ID, KEY_CREATED_AT), KEY_ID, hot=hot)
-    clear = decrypt_columns(marked, accounts.keys.read(), accounts.required_sealing().only("balance"), hot)
-    return clear.select(LOADED_AT, "account_ref", "balance", F.col(KEY_CREATED_AT).isNotNull().alias("key_added"))
+    sealing = accounts.required_sealing().only("balance")
+    opened = open_with_rings(accounts.history.read(), _rings_marking(accounts, sealing, added_at), sealing)
+    return opened.withColumns(clear_values(sealing)).select(
+        LOADED_AT, "account_ref", "balance", F.col(KEY_CREATED_AT).isNotNull().alias("key_added")
+    )
 
 
 RESEALED_BALANCES_SQL = f"""

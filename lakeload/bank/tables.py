@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from lakeload.jobs.adoption import adopt_table
-from lakeload.operators.encryption import SealedColumn, Sealing
+from lakeload.operators.sealing import SealedColumn, Sealing
 from lakeload.operators.versions import Versioning
 from lakeload.plans.manifests import TableSpec
 from lakeload.plans.table_plan import TablePlan, plan_table

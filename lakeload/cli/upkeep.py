@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeload.cli.common import Commands, open_lake, open_table, print_report
 from lakeload.functions.casts import PLAIN_TYPES, TYPE_NAMES
 from lakeload.jobs import key_upkeep, migrations, retention, subject_requests
-from lakeload.operators.encryption import SealedColumn
+from lakeload.operators.sealing import SealedColumn
 from lakeload.operators.versions import Versioning
 from lakeload.sources.records import read_csv, write_json_records
 from lakeload.storage.lake import LakeTable

@@ -11,8 +11,8 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from lakeload.functions.casts import ENCRYPTED_TYPE, PLAIN_TYPES
 from lakeload.functions.clock import utc_day
 from lakeload.functions.crypto import key_load_time
-from lakeload.names import BATCH_ID, KEY_CREATED_AT, KEY_ID, KEYSET, LOAD_DATE, LOADED_AT
-from lakeload.operators.encryption import Sealing
+from lakeload.names import BATCH_ID, KEYSET, KEY_CREATED_AT, KEY_ID, LOADED_AT, LOAD_DATE
+from lakeload.operators.sealing import Sealing
 from lakeload.session import side_by_side
 from lakeload.storage.batches import ADOPTED_BATCH, BatchTable
 from lakeload.storage.keys import KeyTable

@@ -13,17 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.clock import instant
-from lakeload.names import KEY_CREATED_AT, KEY_ID, KEYSET
-from lakeload.operators.encryption import (
-    HAS_KEY,
-    Sealing,
-    fingerprint,
-    open_columns,
-    reseal,
-    with_key_id,
-    working_keys,
-)
+from lakeload.names import KEYSET, KEY_CREATED_AT, KEY_ID
+from lakeload.operators.encryption import CLEAR, HAS_KEY, open_columns, open_with_rings, unreadable_count, working_keys
+from lakeload.operators.key_rings import key_rings
 from lakeload.operators.relational import union_all
+from lakeload.operators.sealing import Sealing, fingerprint, with_key_id
 from lakeload.operators.skew import hot_keys, lookup
 from lakeload.quality.encrypted import key_coverage
 from lakeload.session import pin
@@ -43,18 +37,19 @@ def rotate_keys(table: LakeTable) -> datetime:
     sound_ids = (
         open_columns(rows, keys.read(), sealing, hot)
         .groupBy(KEY_ID, *history.partition_by)
-        .agg(F.bool_and(F.col(HAS_KEY) & (sealing.unreadable_count() == 0)).alias("sound"))
+        .agg(F.bool_and(F.col(HAS_KEY) & (unreadable_count(sealing) == 0)).alias("sound"))
         .where("sound")
     )
     rotated_at = keys.generate(keys.clustered(sound_ids))
 
     old_keys = keys.read().where(~F.col(KEY_CREATED_AT).eqNullSafe(instant(rotated_at)))
     new_keys = keys.created(rotated_at).select(KEY_ID, F.col(KEYSET).alias("new_key"))
-    rekeyed = lookup(with_key_id(rows, sealing.key_column), new_keys, KEY_ID, hot=hot)
+    rings = key_rings(rows, old_keys, sealing).join(new_keys, KEY_ID)
     resealed = {
-        column.name: F.coalesce(reseal(rows, column, F.col("new_key")), column.name) for column in sealing.columns
+        column.name: F.coalesce(column.reseal(rows, F.col(CLEAR)[column.name], F.col("new_key")), column.name)
+        for column in sealing.columns
     }
-    rewritten = open_columns(rekeyed, old_keys, sealing, hot).withColumns(resealed).select(*rows.columns)
+    rewritten = open_with_rings(rows, rings, sealing, hot).withColumns(resealed).select(*rows.columns)
     history.overwrite(history.clustered(rewritten))
 
     keys.destroy(lookup(old_keys, new_keys, KEY_ID, "left_semi").withColumn("reason", F.lit("rotated")))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.casts import PLAIN_TYPES, convert
-from lakeload.operators.encryption import SealedColumn, Sealing, decrypt_columns, encrypt_columns
+from lakeload.operators.encryption import decrypt_columns, encrypt_columns
+from lakeload.operators.sealing import SealedColumn, Sealing
 from lakeload.plans.drift import merged_sealing
 from lakeload.plans.table_plan import PlanError
 from lakeload.storage.lake import LakeTable

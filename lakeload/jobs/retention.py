@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.names import KEY_ID, LOAD_DATE, LOADED_AT
-from lakeload.operators.encryption import open_columns, with_key_id
+from lakeload.names import KEY_ID, LOADED_AT, LOAD_DATE
+from lakeload.operators.encryption import open_columns, readable_count
 from lakeload.operators.relational import sum_or_zero, union_all
+from lakeload.operators.sealing import with_key_id
 from lakeload.operators.skew import lookup
 from lakeload.operators.versions import Versioning
 from lakeload.session import pin
@@ -26,7 +27,7 @@ def compact_overlaps(table: LakeTable) -> DataFrame:
     history, sealing = table.history, table.sealing()
     rows = history.read()
     if sealing:
-        scored = open_columns(rows, table.keys.read(), sealing).withColumn("readable", sealing.readable_count())
+        scored = open_columns(rows, table.keys.read(), sealing).withColumn("readable", readable_count(sealing))
     else:
         scored = rows.withColumn("readable", F.lit(0))
     content = rows.drop(LOADED_AT, *history.partition_by, *(sealing.names if sealing else ())).columns

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.names import BATCH_ID, KEY_ID, LOAD_DATE, LOADED_AT
-from lakeload.operators.encryption import Sealing, decrypt_columns, with_key_id
+from lakeload.names import BATCH_ID, KEY_ID, LOADED_AT, LOAD_DATE
+from lakeload.operators.encryption import decrypt_columns
+from lakeload.operators.sealing import Sealing, with_key_id
 from lakeload.operators.skew import lookup
 from lakeload.session import pin
 from lakeload.storage.keys import KeyTable

@@ -3,90 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions import crypto
-from lakeload.functions.casts import from_text, to_text
-from lakeload.names import KEY_ID, KEYSET, LOADED_AT
-from lakeload.operators.relational import union_all
+from lakeload.functions.casts import from_text
+from lakeload.functions.crypto import KEY_BYTES
+from lakeload.names import KEYSET, KEY_ID
+from lakeload.operators.key_rings import RING, first_opening, key_rings, sealed_values
+from lakeload.operators.sealing import Sealing, fingerprint, with_key_id
 from lakeload.operators.skew import lookup
-from lakeload.session import pin
 
+# What ``open_columns`` adds: whether a row has any key, and a struct with the text of each value that one opens.
 HAS_KEY = "_has_key"
 CLEAR = "_clear"
-_RING = "_ring"
-
-# The most keys of one id that are carried along with its rows without testing them first.
-UNTESTED_KEY_LIMIT = 8
-# About how many keys of one id a task tests.
-KEYS_PER_TRIAL = 1000
-
-
-@dataclass(frozen=True)
-class SealedColumn:
-    """A personal column. Its ciphertext opens only next to the same value of ``associated_column``."""
-
-    name: str
-    associated_column: str
-    plain_type: str = "STRING"
-
-
-@dataclass(frozen=True)
-class Sealing:
-    """How a table is encrypted: rows of one load with the same ``key_column`` value share a key."""
-
-    key_column: str
-    columns: tuple[SealedColumn, ...]
-
-    @property
-    def names(self) -> list[str]:
-        """Names of the encrypted columns."""
-        return [column.name for column in self.columns]
-
-    @property
-    def depends_on(self) -> set[str]:
-        """The clear columns without whose exact values nothing can be decrypted."""
-        return {self.key_column, *(column.associated_column for column in self.columns)}
-
-    def only(self, *names: str) -> Sealing:
-        """The same sealing for some of the columns, so that the others are never opened."""
-        return replace(self, columns=tuple(column for column in self.columns if column.name in names))
-
-    def readable_count(self) -> Column:
-        """In the result of ``open_columns``, how many of a row's values opened."""
-        return sum(F.col(CLEAR)[name].isNotNull().cast("int") for name in self.names)
-
-    def unreadable_count(self) -> Column:
-        """In the result of ``open_columns``, how many of a row's non-null values did not open."""
-        return sum(F.col(name).isNotNull().cast("int") for name in self.names) - self.readable_count()
-
-
-def _text(rows: DataFrame, name: str) -> Column:
-    return to_text(F.col(name), rows.schema[name].dataType)
-
-
-def with_key_id(rows: DataFrame, key_column: str) -> DataFrame:
-    """Add the id under which each row's key is stored, unless the rows have it already."""
-    if KEY_ID in rows.columns:
-        return rows
-    return rows.withColumn(KEY_ID, crypto.key_id(_text(rows, key_column), F.col(LOADED_AT)))
-
-
-def reseal(rows: DataFrame, column: SealedColumn, new_key: Column) -> Column:
-    """In the result of ``open_columns``, the value of ``column`` encrypted under ``new_key``.
-
-    The nonce is a hash of the old ciphertext. So it differs between values, while exact repeats stay exact.
-    """
-    nonce = F.substring(crypto.digest(F.col(column.name)), 1, crypto.NONCE_BYTES)
-    return crypto.encrypt(F.col(CLEAR)[column.name], new_key, _text(rows, column.associated_column), nonce)
-
-
-def unseal(rows: DataFrame, column: SealedColumn, key: Column) -> Column:
-    """The text in ``column`` of the current row, or null unless ``key`` opens it there."""
-    return crypto.try_decrypt(F.col(column.name), key, _text(rows, column.associated_column))
 
 
 def encrypt_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFrame:
@@ -94,110 +24,51 @@ def encrypt_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataF
 
     A value without a key fails the job, as it would otherwise silently turn into null.
     """
-    usable = keys.where(F.length(KEYSET) == crypto.KEY_BYTES).groupBy(KEY_ID).agg(F.min(KEYSET).alias(KEYSET))
+    usable = keys.where(F.length(KEYSET) == KEY_BYTES).groupBy(KEY_ID).agg(F.min(KEYSET).alias(KEYSET))
     key = F.coalesce(KEYSET, F.raise_error("A row has no stored key; keys must be written before data."))
-
-    def seal(column: SealedColumn) -> Column:
-        ciphertext = crypto.encrypt(_text(rows, column.name), key, _text(rows, column.associated_column))
-        return F.when(F.col(column.name).isNotNull(), ciphertext)
-
-    sealed = {column.name: seal(column) for column in sealing.columns}
+    sealed = {column.name: column.seal(rows, key) for column in sealing.columns}
     return lookup(with_key_id(rows, sealing.key_column), usable, KEY_ID).withColumns(sealed).select(*rows.columns)
 
 
-def fingerprint() -> Column:
-    """A hash that tells keys apart without revealing them."""
-    return crypto.digest(F.col(KEYSET)).alias("fingerprint")
-
-
-def _sealed_values(rows: DataFrame, sealing: Sealing) -> DataFrame:
-    """Just what it takes to decrypt: key id, ciphertexts and associated data."""
-    needed = [KEY_ID, *sealing.names, *(column.associated_column for column in sealing.columns)]
-    return with_key_id(rows, sealing.key_column).select(*dict.fromkeys(needed))
-
-
-def _opens_any(rows: DataFrame, sealing: Sealing, key: Column) -> Column:
-    return F.coalesce(*[unseal(rows, column, key) for column in sealing.columns]).isNotNull()
-
-
-def _open_with_ring(rows: DataFrame, sealing: Sealing) -> Column:
-    def first_opening(column: SealedColumn) -> Column:
-        unopened = F.lit(None).cast("string")
-        return F.aggregate(_RING, unopened, lambda text, key: F.coalesce(text, unseal(rows, column, key)))
-
-    return F.struct(*[first_opening(column).alias(column.name) for column in sealing.columns]).alias(CLEAR)
-
-
-def _as_rings(keys: DataFrame) -> DataFrame:
-    return keys.groupBy(KEY_ID).agg(F.collect_list(KEYSET).alias(_RING))
+def decrypt_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing, hot: Sequence | None = None) -> DataFrame:
+    """Replace ciphertext by typed values, null where unreadable, and add ``key_id`` and an ``unreadable`` count."""
+    opened = open_columns(rows, keys, sealing, hot)
+    return opened.withColumns({"unreadable": unreadable_count(sealing), **clear_values(sealing)}).drop(HAS_KEY, CLEAR)
 
 
-def _proven_keys(values: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFrame:
-    """Of the many ``keys`` of crowded ids, those that open one of the distinct ``values``.
+def open_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing, hot: Sequence | None = None) -> DataFrame:
+    """Add the key id, ``HAS_KEY`` and ``CLEAR``.
 
-    Trying every key on every value would be quadratic. But the rows of an id nearly always share one real key,
-    so all keys are tried on a single row first, and after that only on the rows that its keys leave unopened.
-    Both inputs have each id's key ``count``, by which its trials are spread over tasks.
+    The ciphertext stays, and no row is lost or multiplied, whatever the state of keys and values. Pass
+    ``hot`` if the hot key ids are known, for instance that there are none; that saves sampling the rows.
     """
-    parts = F.ceil(F.col("count") / KEYS_PER_TRIAL)
-    spread_keys = keys.select(KEY_ID, KEYSET, F.pmod(F.xxhash64(KEYSET), parts).alias("_part"))
+    return open_with_rings(rows, key_rings(rows, keys, sealing), sealing, hot)
 
-    def try_all_keys(tried: DataFrame) -> DataFrame:
-        copies = tried.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        opening = copies.join(spread_keys, [KEY_ID, "_part"]).where(_opens_any(tried, sealing, F.col(KEYSET)))
-        return opening.select(KEY_ID, fingerprint())
 
-    def keys_with(fingerprints: DataFrame) -> DataFrame:
-        return keys.select(KEY_ID, KEYSET, fingerprint()).join(fingerprints, [KEY_ID, "fingerprint"], "left_semi")
+def open_with_rings(rows: DataFrame, rings: DataFrame, sealing: Sealing, hot: Sequence | None = None) -> DataFrame:
+    """``open_columns`` for ``key_rings`` with further columns, which the rows then get from the same join."""
+    ringed = lookup(with_key_id(rows, sealing.key_column), rings, KEY_ID, hot=hot)
+    texts = [first_opening(rows, column).alias(column.name) for column in sealing.columns]
+    return ringed.withColumns({HAS_KEY: F.col(RING).isNotNull(), CLEAR: F.struct(*texts)}).drop(RING)
 
-    found_first = pin(try_all_keys(values.dropDuplicates([KEY_ID])))
-    opened = lookup(values, _as_rings(keys_with(found_first)), KEY_ID).select("*", _open_with_ring(values, sealing))
-    found_later = pin(try_all_keys(opened.where(sealing.unreadable_count() > 0).select(*values.columns)))
-    return keys_with(found_first.unionByName(found_later))
 
+def clear_values(sealing: Sealing) -> dict[str, Column]:
+    """In opened rows, each personal column's value in its original type."""
+    return {column.name: from_text(F.col(CLEAR)[column.name], column.plain_type) for column in sealing.columns}
 
-def _key_rings(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFrame:
-    """One row per key id with a short ring of keys to try.
-
-    Doubled loads leave several keys under one id. Where there are more than a few, only those proven to open
-    something go on the ring, so a flood of useless keys never ends up in one array.
-    """
-    keys = keys.select(KEY_ID, KEYSET)
-    crowded = keys.groupBy(KEY_ID).count().where(F.col("count") > UNTESTED_KEY_LIMIT)
-    if crowded.isEmpty():
-        return _as_rings(keys)
-    crowded = pin(crowded)
-    filled = _sealed_values(rows, sealing).dropna("all", subset=sealing.names)
-    values = pin(lookup(filled, crowded, KEY_ID, "inner").distinct())
-    counted = lookup(keys, crowded, KEY_ID)
-    proven = _proven_keys(values, counted.where(F.col("count").isNotNull()), sealing)
-    return _as_rings(union_all([counted.where(F.col("count").isNull()), proven, crowded]))
 
+def readable_count(sealing: Sealing) -> Column:
+    """In opened rows, how many of a row's values opened."""
+    return sum(F.col(CLEAR)[name].isNotNull().cast("int") for name in sealing.names)
 
-def open_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing, hot: Sequence | None = None) -> DataFrame:
-    """Add the key id, ``HAS_KEY`` and a struct ``CLEAR`` with the text of each value that some key opens.
 
-    The ciphertext stays, and no row is lost or multiplied, whatever the state of keys and values. Pass
-    ``hot`` if the hot key ids are known, for instance that there are none; that saves sampling the rows.
-    """
-    identified = with_key_id(rows, sealing.key_column)
-    ringed = lookup(identified, _key_rings(rows, keys, sealing), KEY_ID, hot=hot)
-    return ringed.select(*identified.columns, F.col(_RING).isNotNull().alias(HAS_KEY), _open_with_ring(rows, sealing))
+def unreadable_count(sealing: Sealing) -> Column:
+    """In opened rows, how many of a row's non-null values did not open."""
+    return sum(F.col(name).isNotNull().cast("int") for name in sealing.names) - readable_count(sealing)
 
 
 def working_keys(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFrame:
     """``key_id`` and ``fingerprint`` of those ``keys`` that open some value of their rows."""
-    ringed = lookup(_sealed_values(rows, sealing), _key_rings(rows, keys, sealing), KEY_ID, "inner")
-    opening = F.filter(_RING, lambda key: _opens_any(rows, sealing, key))
+    ringed = lookup(sealed_values(rows, sealing), key_rings(rows, keys, sealing), KEY_ID, "inner")
+    opening = F.filter(RING, lambda key: sealing.is_opened_by(rows, key))
     return ringed.select(KEY_ID, F.explode(opening).alias(KEYSET)).select(KEY_ID, fingerprint()).distinct()
-
-
-def clear_values(sealing: Sealing) -> dict[str, Column]:
-    """In the result of ``open_columns``, each personal column's value in its original type."""
-    return {column.name: from_text(F.col(CLEAR)[column.name], column.plain_type) for column in sealing.columns}
-
-
-def decrypt_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing, hot: Sequence | None = None) -> DataFrame:
-    """Replace ciphertext by typed values, null where unreadable, and add ``key_id`` and an ``unreadable`` count."""
-    opened = open_columns(rows, keys, sealing, hot)
-    return opened.withColumns({"unreadable": sealing.unreadable_count(), **clear_values(sealing)}).drop(HAS_KEY, CLEAR)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from lakeload.functions.casts import ENCRYPTED_TYPE
-from lakeload.operators.encryption import Sealing
+from lakeload.operators.sealing import Sealing
 from lakeload.plans.columns import SHEET
 from lakeload.plans.table_plan import PlanError
 

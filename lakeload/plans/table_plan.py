@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from lakeload.functions.casts import PLAIN_TYPES, TYPE_NAMES
 from lakeload.names import LOADED_AT, RESERVED, RESERVED_IF_ENCRYPTED
-from lakeload.operators.encryption import SealedColumn, Sealing
+from lakeload.operators.sealing import SealedColumn, Sealing
 from lakeload.plans.columns import DEFAULT_RULES, ColumnRules, resolve_columns
 from lakeload.plans.manifests import TableSpec
 from lakeload.plans.validation import BLOCKING_PROBLEMS, with_row_problems

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.crypto import KEY_BYTES, hmac_token
 from lakeload.names import KEY_ID, LOADED_AT
-from lakeload.operators.encryption import CLEAR, HAS_KEY, Sealing, open_columns, with_key_id
+from lakeload.operators.encryption import CLEAR, HAS_KEY, open_columns
 from lakeload.operators.relational import union_all
+from lakeload.operators.sealing import Sealing, with_key_id
 from lakeload.operators.skew import lookup
 from lakeload.session import pin
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.clock import DAY, EPOCH, HOUR, micros, utc_day, utc_hour_of_day, utc_hour_start
-from lakeload.names import LOAD_DATE, LOADED_AT
+from lakeload.names import LOADED_AT, LOAD_DATE
 from lakeload.operators.extract import span_filter
 from lakeload.operators.relational import sum_or_zero, union_all
 from lakeload.plans.schedule import Span

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.functions.clock import EPOCH, instant, micros, utc_day
-from lakeload.names import BATCH_ID, LOAD_DATE, LOADED_AT
+from lakeload.names import BATCH_ID, LOADED_AT, LOAD_DATE
 from lakeload.storage.tables import Partition, Table
 
 # A batch is numbered by its load time in epoch microseconds. History taken over from elsewhere has this number.

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from lakeload.functions.clock import instant
 from lakeload.functions.crypto import KEY_BYTES, random_key
-from lakeload.names import KEY_CREATED_AT, KEY_ID, KEYSET
-from lakeload.operators.encryption import fingerprint, with_key_id
+from lakeload.names import KEYSET, KEY_CREATED_AT, KEY_ID
+from lakeload.operators.sealing import fingerprint, with_key_id
 from lakeload.session import pin
 from lakeload.storage.batches import BatchTable, with_batch_columns
 from lakeload.storage.tables import Table

@@ -9,7 +9,8 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeload.operators.encryption import SealedColumn, Sealing, decrypt_columns
+from lakeload.operators.encryption import decrypt_columns
+from lakeload.operators.sealing import SealedColumn, Sealing
 from lakeload.plans.manifests import KEY_TABLE_SUFFIX
 from lakeload.session import working_folder
 from lakeload.storage.batches import BatchTable, StagingTable, partitioned_schema

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeload.functions.crypto import key_load_time
-from lakeload.names import KEY_ID, KEYSET, LOADED_AT
-from lakeload.operators.encryption import CLEAR, Sealing, clear_values, open_columns, with_key_id
+from lakeload.names import KEYSET, KEY_ID, LOADED_AT
+from lakeload.operators.encryption import CLEAR, clear_values, open_columns, readable_count
 from lakeload.operators.relational import evaluated_once, union_all
+from lakeload.operators.sealing import Sealing, with_key_id
 from lakeload.operators.skew import lookup
 from lakeload.storage.tables import Table
 from lakeload.streaming.runner import BATCH_NO, StreamRun, write_batch
@@ -62,5 +63,5 @@ def _newly_readable(held: DataFrame, columns: list[str], sealing: Sealing) -> Da
     candidates = held.where(~is_key).join(held.where("is_new").select(KEY_ID).distinct(), KEY_ID, "left_semi")
     one_each = candidates.select(KEY_ID, *columns).dropDuplicates([KEY_ID])
     opened = open_columns(one_each, held.where(is_key), sealing, hot=())
-    readable = opened.withColumn(CLEAR, evaluated_once(F.col(CLEAR))).where(sealing.readable_count() > 0)
+    readable = opened.withColumn(CLEAR, evaluated_once(F.col(CLEAR))).where(readable_count(sealing) > 0)
     return readable.withColumns(clear_values(sealing)).select(*columns)

@@ -4,7 +4,7 @@ import pytest
 
 from lakeload.cli import main
 from tests.compare import assert_rows
-from tests.support import MEMBER_ROWS, MEMBER_SCHEMA, MEMBERS
+from tests.support import MEMBERS, MEMBER_ROWS, MEMBER_SCHEMA
 
 SHEET = """Column Name,Data type,PII,Encrypted Key,Supported Key,Required,Description
 row_loaded_ts,TIMESTAMP,FALSE,,,,

@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lakeload.operators.encryption import SealedColumn, Sealing, decrypt_columns, encrypt_columns, working_keys
+from lakeload.operators.encryption import decrypt_columns, encrypt_columns, working_keys
+from lakeload.operators.sealing import SealedColumn, Sealing
 from lakeload.quality.encrypted import ciphertext_integrity
 from tests.compare import assert_rows, records
 from tests.support import at

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeload.jobs import key_upkeep, merges, migrations, retention, subject_requests
 from lakeload.jobs.adoption import adopt_keys, adopt_table
-from lakeload.operators.encryption import SealedColumn, decrypt_columns
+from lakeload.operators.encryption import decrypt_columns
+from lakeload.operators.sealing import SealedColumn
 from lakeload.operators.versions import Versioning
 from lakeload.plans.drift import Drift
 from lakeload.plans.table_plan import PlanError
