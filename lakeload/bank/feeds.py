@@ -35,8 +35,10 @@ def _feed(spark: SparkSession, data_dir: str, body_format: str) -> DataFrame:
 
 def csv_to_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the CSV downloads to a folder of JSON records and return these; set failures and bad lines aside."""
-    feed, lake = _feed(spark, data_dir, "csv"), Lake.scratch(spark)
-    records, folder = downloads.csv_records(feed, STADIUM), f"{lake.root}/stadium_records"
+    feed = _feed(spark, data_dir, "csv")
+    lake = Lake.scratch(spark)
+    records = downloads.csv_records(feed, STADIUM)
+    folder = f"{lake.root}/stadium_records"
     side_by_side(
         spark,
         [

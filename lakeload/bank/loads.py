@@ -144,7 +144,8 @@ def quarantine_retry(spark: SparkSession, data_dir: str) -> DataFrame:
         "storage_gb": lambda text: F.translate(F.replace(text, F.lit(" GB")), ",", "."),
         "is_rooted": lambda text: F.when(text == "yes", "true").when(text == "0", "false").otherwise(text),
     }
-    load, retried_at = _new_load(spark, data_dir, DEVICES), MONTH_END_LOAD + HOUR
+    load = _new_load(spark, data_dir, DEVICES)
+    retried_at = MONTH_END_LOAD + HOUR
     load.whole_table(MONTH_END_LOAD)
     load.retry_quarantine(fixes, retried_at)
     return load.writer.stored_rows([MONTH_END_LOAD, retried_at]).select(*load.writer.plan.names, BAD_COLUMNS)
@@ -277,7 +278,8 @@ def existing_lake_append(spark: SparkSession, data_dir: str) -> DataFrame:
     The table keeps the columns that the lake's catalog lists: the source's new one is reported and left out,
     and the one that the source has dropped stays null.
     """
-    tables, lake = open_tables(spark, data_dir), Lake.scratch(spark)
+    tables = open_tables(spark, data_dir)
+    lake = Lake.scratch(spark)
     inherited = tables["lake_account_info"].to(listed_schema(tables["lake_catalog"], ACCOUNTS.lake_table))
     accounts = lake.table(ACCOUNTS.lake_table)
     adopt_table(accounts, inherited, ACCOUNT_SEALING, tables["lake_account_keys"])
@@ -287,7 +289,8 @@ def existing_lake_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen the account history by the source's new column, append a run, and read old and new loads as one."""
-    tables, lake = open_tables(spark, data_dir), Lake.scratch(spark)
+    tables = open_tables(spark, data_dir)
+    lake = Lake.scratch(spark)
     listed = listed_schema(tables["lake_catalog"], ACCOUNTS.lake_table)
     accounts = lake.table(ACCOUNTS.lake_table)
     adopt_table(accounts, tables["lake_account_info"].to(listed), ACCOUNT_SEALING)
@@ -311,12 +314,14 @@ FROM {sql.ACCOUNTS} WHERE {sql.in_window("updated_date", "DATE '2024-01-30'")}""
 
 def lake_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just before the month's last run, load the account versions that no run took; return them decrypted."""
-    tables, lake = open_tables(spark, data_dir), Lake.scratch(spark)
+    tables = open_tables(spark, data_dir)
+    lake = Lake.scratch(spark)
     accounts = adopt_accounts(tables, lake)
     plan = plan_table(tables["data_dictionary"], None, ACCOUNTS).typed_like(accounts.history.data_schema())
     repaired_at = datetime(2024, 1, 31, 2, tzinfo=UTC)
     TableLoad(lake, tables, ACCOUNTS, plan).repair_gaps("account_ref", LAST_DAY, repaired_at)
-    repaired, keys = accounts.history.read_batches([repaired_at]), accounts.keys.read_batches([repaired_at])
+    repaired = accounts.history.read_batches([repaired_at])
+    keys = accounts.keys.read_batches([repaired_at])
     return decrypt_columns(repaired, keys, plan.sealing, hot=()).select(
         "account_ref", LOADED_AT, "account_number", "holder_name", "status", "balance", "updated_date"
     )

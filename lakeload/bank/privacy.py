@@ -82,7 +82,8 @@ def row_key_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     alone, and ``holders`` counts the ids that share a key.
     """
     requests = open_tables(spark, data_dir)[REQUESTS.table]
-    keys, loaded_at = Lake.scratch(spark).table(REQUESTS.lake_table).keys, DAILY.load_time(RUN_DATE)
+    keys = Lake.scratch(spark).table(REQUESTS.lake_table).keys
+    loaded_at = DAILY.load_time(RUN_DATE)
     batch = requests.withColumn(LOADED_AT, instant(loaded_at))
     early_part = batch.where(F.col("request_date") < instant(midnight(RUN_DATE + DAY)))
     first_attempt = keys.issue(early_part, "id", [loaded_at])
@@ -141,13 +142,10 @@ def key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     former = key_rings(rows, tables["lake_account_keys"], ACCOUNT_SEALING).withColumnRenamed(RING, "former_keys")
     rings = _rings_marking(accounts, ACCOUNT_SEALING, rotated_at).join(former, KEY_ID, "full")
     old_key_opens = F.exists("former_keys", lambda key: ACCOUNT_SEALING.is_opened_by(rows, key))
-    return open_with_rings(rows, rings, ACCOUNT_SEALING).select(
-        LOADED_AT,
-        "account_ref",
-        F.col(KEY_CREATED_AT).isNotNull().alias("rotated"),
-        f"{CLEAR}.*",
-        old_key_opens.eqNullSafe(True).alias("old_key_opens"),
+    opened = open_with_rings(rows, rings, ACCOUNT_SEALING).withColumns(
+        {"rotated": F.col(KEY_CREATED_AT).isNotNull(), "old_key_opens": old_key_opens.eqNullSafe(True)}
     )
+    return opened.select(LOADED_AT, "account_ref", "rotated", f"{CLEAR}.*", "old_key_opens")
 
 
 def erase_closed_users(spark: SparkSession, data_dir: str) -> DataFrame:

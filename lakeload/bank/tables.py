@@ -74,7 +74,8 @@ ACCOUNT_SEALING = Sealing(
 )
 
 # The days that the tables cover, and the run date that single-day jobs work on.
-FIRST_DAY, LAST_DAY = date(2024, 1, 1), date(2024, 1, 30)
+FIRST_DAY = date(2024, 1, 1)
+LAST_DAY = date(2024, 1, 30)
 RUN_DATE = date(2024, 1, 15)
 
 

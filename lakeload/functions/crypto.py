@@ -14,7 +14,8 @@ NONCE_BYTES = 12
 
 _SHA256_BLOCK_BYTES = 64
 # The two padding bytes of HMAC, from RFC 2104.
-_INNER_PAD, _OUTER_PAD = 0x36, 0x5C
+_INNER_PAD = 0x36
+_OUTER_PAD = 0x5C
 
 
 def key_id(key_text: Column, loaded_at: Column) -> Column:

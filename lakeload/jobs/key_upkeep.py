@@ -31,7 +31,9 @@ def rotate_keys(table: LakeTable) -> datetime:
     A key id is rotated only if every value under it can be read. The others keep their ciphertext and keys,
     in case the missing key or an undamaged copy turns up. Plaintext exists only inside running tasks.
     """
-    history, keys, sealing = table.history, table.keys, table.required_sealing()
+    history = table.history
+    keys = table.keys
+    sealing = table.required_sealing()
     rows = history.read()
     hot = hot_keys(with_key_id(rows, sealing.key_column), KEY_ID)
     sound_ids = (

@@ -100,13 +100,15 @@ class ManifestLoad:
         return self._report(tasks, results, load_times)
 
     def _table_load(self, task: Row, book: SheetBook) -> TableLoad:
-        date_column, barred = task.date_col if task.is_live else None, self.barred_ids.get(task.table_name, {})
+        date_column = task.date_col if task.is_live else None
+        barred = self.barred_ids.get(task.table_name, {})
         spec = TableSpec(task.db_name, task.table_schema, task.table_name, date_column, task.encrypted, barred)
         lake = self.lake.in_dataset(task.dataset)
         return TableLoad(lake, self.source, spec, book.plan(spec), self.schedule, self.options)
 
     def _report(self, tasks: list[Row], results: list[_TaskResult], load_times: Sequence[datetime]) -> DataFrame:
-        outcomes, items = [], [small_frame(self.lake.spark, [], _ITEM_SCHEMA)]
+        outcomes = []
+        items = [small_frame(self.lake.spark, [], _ITEM_SCHEMA)]
         for task_no, (task, result) in enumerate(zip(tasks, results, strict=True)):
             names = (task.lake_table, task.table_schema, task.table_name)
             ending = ("encrypted" if task.encrypted else "plain", result.outcome.value, result.error)
@@ -141,7 +143,8 @@ class ManifestLoad:
 
 def _stored_items(load: TableLoad, load_times: Sequence[datetime]) -> DataFrame:
     """One narrow row for each row and each key that some batches left in storage."""
-    rows, date_column = load.writer.stored_rows(load_times), load.spec.date_column
+    rows = load.writer.stored_rows(load_times)
+    date_column = load.spec.date_column
     columns = [F.lit(False).alias("is_key")]
     if date_column in rows.columns:
         columns.append(convert(F.col(date_column), rows.schema[date_column].dataType, "TIMESTAMP").alias("changed_at"))

@@ -25,7 +25,8 @@ def encrypt_stored_column(table: LakeTable, key_column: str, column: SealedColum
 
     Rows use their existing key, and get one first if they have none.
     """
-    history, addition = table.history, Sealing(key_column, (column,))
+    history = table.history
+    addition = Sealing(key_column, (column,))
     recorded = table.sealing()
     sealing = merged_sealing(addition, recorded)
     if sealing == recorded:
@@ -41,7 +42,8 @@ def encrypt_stored_column(table: LakeTable, key_column: str, column: SealedColum
 
 def decrypt_stored_column(table: LakeTable, name: str) -> None:
     """Store in the clear a column that is no longer counted as personal. Erased and damaged values become null."""
-    sealing, rows = table.required_sealing(), table.history.read()
+    sealing = table.required_sealing()
+    rows = table.history.read()
     if name not in sealing.names:
         raise PlanError(f"{name} is not encrypted.")
     remaining = sealing.only(*(other for other in sealing.names if other != name))
@@ -55,8 +57,10 @@ def retype_stored_column(table: LakeTable, name: str, lake_type: str) -> DataFra
     A value that has no counterpart becomes null. Its row is first saved as it was, less its personal columns,
     in the table ``<lake table>__<column>__unconverted``, which is returned.
     """
-    history, sealing = table.history, table.sealing()
-    rows, personal = history.read(), sealing.names if sealing else []
+    history = table.history
+    sealing = table.sealing()
+    rows = history.read()
+    personal = sealing.names if sealing else []
     if lake_type not in PLAIN_TYPES:
         raise PlanError(f"{lake_type!r} is not one of {', '.join(PLAIN_TYPES)}.")
     if name in personal or (sealing and name in sealing.depends_on):

@@ -36,7 +36,10 @@ class TableLoad:
         schedule: Schedule = DAILY,
         options: LoadOptions | None = None,
     ) -> None:
-        self.lake, self.source, self.spec, self.schedule = lake, source, spec, schedule
+        self.lake = lake
+        self.source = source
+        self.spec = spec
+        self.schedule = schedule
         self.table = lake.table(spec.lake_table)
         self.writer = BatchWriter(self.table, plan, options)
 
@@ -73,7 +76,8 @@ class TableLoad:
         Rows without a change date cannot be matched to a version. They are not loaded; their keys are
         stored in the table ``<lake table>__undated``.
         """
-        rows, date_column = self._source_rows(), self._date_column()
+        rows = self._source_rows()
+        date_column = self._date_column()
         undated = self.lake.derived(f"{self.spec.lake_table}__undated")
         undated.rebuild(rows.where(F.col(date_column).isNull()).select(primary_key))
         log.info("Keys of rows without a change date are in %s.", undated.full_name)
@@ -93,7 +97,8 @@ class TableLoad:
         Rows that still fail move to that batch's quarantine. As the quarantine holds no personal data, an
         encrypted table's rows have to be put right at the source instead.
         """
-        plan, quarantine = self.writer.plan, self.table.quarantine
+        plan = self.writer.plan
+        quarantine = self.table.quarantine
         if plan.sealing:
             raise PlanError(f"The quarantine of {self.spec.table} lacks the personal columns.")
         earlier = quarantine.partitions() - {batch_partition(loaded_at)}

@@ -71,7 +71,9 @@ class BatchWriter:
     """
 
     def __init__(self, table: LakeTable, plan: TablePlan, options: LoadOptions | None = None) -> None:
-        self.table, self.plan, self.options = table, plan, options or LoadOptions()
+        self.table = table
+        self.plan = plan
+        self.options = options or LoadOptions()
         self.drift = Drift()
         self._sealing = plan.sealing
         if table.history.exists():
@@ -97,10 +99,12 @@ class BatchWriter:
 
     def store(self, conformed: DataFrame, load_times: Sequence[datetime]) -> None:
         """Write conformed rows that read the same every time: rejects and keys first, and the lake last."""
-        rows, side_writes = accepted_rows(conformed), []
+        rows = accepted_rows(conformed)
+        side_writes = []
         if may_reject(conformed):
+            quarantine = self.table.quarantine
             rejected = with_batch_columns(rejected_rows(conformed, self.plan), load_times)
-            side_writes.append(partial(self.table.quarantine.overwrite, rejected))
+            side_writes.append(partial(quarantine.overwrite, quarantine.clustered(rejected)))
         if self.plan.sealing:
             side_writes.append(partial(self.table.keys.issue, rows, self.plan.key_column, load_times))
         side_by_side(self.table.history.spark, side_writes)
@@ -147,7 +151,8 @@ class BatchWriter:
         return staging.read_batches(load_times)
 
     def _check_counts(self, extracted: DataFrame, load_times: Sequence[datetime]) -> None:
-        expected, stored = extracted.count(), self.stored_rows(load_times).count()
+        expected = extracted.count()
+        stored = self.stored_rows(load_times).count()
         if stored != expected:
             raise RuntimeError(f"{self.table.history.name}: {expected} rows at the source, but {stored} stored.")
 

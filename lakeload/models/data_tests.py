@@ -39,7 +39,8 @@ def run_tests(
     """
 
     def run(test: ColumnTests) -> DataFrame:
-        rows, skipped = relations[test.model], test.model in exclude
+        rows = relations[test.model]
+        skipped = test.model in exclude
         counted = (rows.groupBy() if skipped else rows.groupBy(F.col(test.column).alias("value"))).count()
         results = [
             F.struct(

@@ -38,7 +38,8 @@ class Project:
     def read(cls, folder: Path) -> Project:
         """Read a project that is deployed with the job. Only its seeds need to be where executors can reach them."""
         settings = tomllib.loads((folder / "project.toml").read_text(encoding="utf-8"))
-        model_settings, seed_settings = settings.get("models", {}), settings.get("seeds", {})
+        model_settings = settings.get("models", {})
+        seed_settings = settings.get("seeds", {})
         selects = {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("models/*.sql"))}
         if unwritten := sorted(model_settings.keys() - selects.keys()):
             raise ValueError(f"project.toml names models that have no SQL file: {', '.join(unwritten)}.")

@@ -14,7 +14,8 @@ from lakeload.plans.table_plan import ColumnPlan, PlanError, TablePlan
 
 def stored_value(rows: DataFrame, column: ColumnPlan) -> Column:
     """A single source column as a load would store it in the clear: cleaned, then converted."""
-    value, source_type = F.col(column.name), rows.schema[column.name].dataType
+    value = F.col(column.name)
+    source_type = rows.schema[column.name].dataType
     return convert(clean_text(value) if isinstance(source_type, StringType) else value, source_type, column.plain_type)
 
 

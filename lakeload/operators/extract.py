@@ -52,7 +52,8 @@ def since_filter(rows: DataFrame, date_column: str, since: datetime) -> DataFram
 
 def span_filter(rows: DataFrame, date_column: str, *spans: Span) -> DataFrame:
     """Rows changed within any of ``spans``. Null dates never match."""
-    changed_at, bound = _changed_at(rows, date_column), partial(_bound, rows, date_column)
+    changed_at = _changed_at(rows, date_column)
+    bound = partial(_bound, rows, date_column)
     within = [(changed_at >= bound(span.start)) & (changed_at < bound(span.end)) for span in spans]
     return rows.where(reduce(operator.or_, within))
 

@@ -82,10 +82,12 @@ def chain_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
         )
     )
     is_open = F.col("outcome").isNull()
-    open_before, open_now = None, reach.where(is_open).count()
+    open_before = None
+    open_now = reach.where(is_open).count()
     while open_now not in (0, open_before):
         reach = pin(reach.where(~is_open).unionByName(_jump(reach.where(is_open), reach, open_now)))
-        open_before, open_now = open_now, reach.where(is_open).count()
+        open_before = open_now
+        open_now = reach.where(is_open).count()
     return reach.select(
         F.col("node").alias(node),
         F.when(~is_open, F.col("last")).alias("root_id"),

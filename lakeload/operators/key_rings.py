@@ -56,7 +56,8 @@ def _without_floods(values: DataFrame, keys: DataFrame, sealing: Sealing, floods
     Trying every key on every value would be quadratic. But the rows of an id nearly always share one real key,
     so all keys are tried on a single row first, and after that only on the rows that its keys leave unopened.
     """
-    is_flooded, row = F.col(KEY_ID).isin(list(floods)), F.struct(*values.columns)
+    is_flooded = F.col(KEY_ID).isin(list(floods))
+    row = F.struct(*values.columns)
     affected = values.where(is_flooded).dropna("all", subset=sealing.names)
     try_all_keys = partial(_try_all_keys, keys=keys.where(is_flooded), sealing=sealing, floods=floods)
 

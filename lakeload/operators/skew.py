@@ -103,7 +103,8 @@ class Slicing:
 
         The binary search is unrolled into one projection per step, so that it is compiled with its stage.
         """
-        cuts, position = self.cut_array(), F.struct(*self.schema.names)
+        cuts = self.cut_array()
+        position = F.struct(*self.schema.names)
         rows = rows.withColumn(name, F.when(self.is_sliced(), 0))
         for bit in reversed(range(len(self.cuts).bit_length())):
             further = F.col(name) + (1 << bit)

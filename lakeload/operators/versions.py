@@ -75,7 +75,8 @@ def version_history(rows: DataFrame, versioning: Versioning, tracked: Sequence[s
 
     Of the rows that share a change date the last one loaded counts, so reloads start no version.
     """
-    key, changed_at = versioning.key, versioning.changed_at
+    key = versioning.key
+    changed_at = versioning.changed_at
     observed = rows.groupBy(key, changed_at).agg(F.max_by(F.struct(*tracked), versioning.tie_break).alias("now"))
     starts_version = F.col("before").isNull() | fields_differ(F.col("now"), F.col("before.now"), tracked)
     versions = (
@@ -101,12 +102,15 @@ def column_changes(
 
     Old and new values are given as text, except for ``hidden`` columns, where only the fact is.
     """
-    key, changed_at, version_id = versioning.key, versioning.changed_at, versioning.tie_break
+    key = versioning.key
+    changed_at = versioning.changed_at
+    version_id = versioning.tie_break
     versions = rows.where(F.col(key).isNotNull()).select(key, *versioning.order, *tracked)
     paired = Timeline.of(versions, key, versioning.order).annotate({"before": previous_row(version_id, *tracked)})
 
     def change(name: str) -> Column:
-        old, new = F.col("before")[name], F.col(name)
+        old = F.col("before")[name]
+        new = F.col(name)
         shown = F.lit(name not in hidden)
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -150,10 +154,12 @@ def end_of_day_states(rows: DataFrame, versioning: Versioning, first_day: date,
 
 def reconcile(source: DataFrame, history: DataFrame, versioning: Versioning, compared: Sequence[str]) -> DataFrame:
     """The entities on which a source snapshot and the lake's latest state disagree, with a ``finding``."""
-    key, changed_at = versioning.key, versioning.changed_at
+    key = versioning.key
+    changed_at = versioning.changed_at
     values = F.struct(changed_at, *compared)
     current = latest_state(history.select(key, *versioning.order, *compared), versioning)
-    at_source, in_lake = F.col("at_source"), F.col("in_lake")
+    at_source = F.col("at_source")
+    in_lake = F.col("in_lake")
     finding = (
         F.when(in_lake.isNull(), "missing_in_lake")
         .when(at_source.isNull(), "deleted_at_source")

@@ -26,7 +26,8 @@ def check_drift(planned: StructType, stored: StructType) -> Drift:
     """Compare one table with its plan. A changed type or personal-data flag raises ``PlanError``."""
     conflicts = []
     for name in (name for name in planned.names if name in stored.names):
-        wanted, present = planned[name].dataType, stored[name].dataType
+        wanted = planned[name].dataType
+        present = stored[name].dataType
         if wanted != present:
             change = "personal-data flag" if BinaryType() in (wanted, present) else "type"
             conflicts.append(f"{name} changed its {change} ({present.simpleString()} to {wanted.simpleString()})")
@@ -64,7 +65,8 @@ def drift_report(tasks: DataFrame, resolved_columns: DataFrame, lake_catalog: Da
         F.col("data_type").alias("lake_type"),
         F.col("ordinal_position").alias("lake_position"),
     )
-    planned_type, stored_type = F.col("planned_type"), F.col("lake_type")
+    planned_type = F.col("planned_type")
+    stored_type = F.col("lake_type")
     drift = (
         F.when(stored_type.isNull(), "new")
         .when(planned_type.isNull(), "missing")

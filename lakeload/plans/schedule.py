@@ -37,7 +37,8 @@ class Schedule:
 
     def window(self, first_run: date, last_run: date | None = None) -> Span:
         """The change dates that one run date, or a range of them, extracts."""
-        first_day, last_day = first_run - self.lookback_days * DAY, last_run or first_run
+        first_day = first_run - self.lookback_days * DAY
+        last_day = last_run or first_run
         return Span(midnight(first_day, self.source_zone), midnight(last_day + DAY, self.source_zone))
 
     def load_time(self, run_date: date) -> datetime:

@@ -18,8 +18,10 @@ def with_row_problems(dictionary: DataFrame, rules: ColumnRules = DEFAULT_RULES)
 
     A key or associated-data column must be listed and stay in the clear, or nothing could be decrypted.
     """
-    sheet, name = Window.partitionBy(*SHEET), F.col("column_name")
-    listed, personal = F.collect_set(name).over(sheet), F.collect_set(F.when(is_personal(), name)).over(sheet)
+    sheet = Window.partitionBy(*SHEET)
+    name = F.col("column_name")
+    listed = F.collect_set(name).over(sheet)
+    personal = F.collect_set(F.when(is_personal(), name)).over(sheet)
     in_context = dictionary.withColumns(
         {
             "_clear_columns": F.array_except(listed, personal),

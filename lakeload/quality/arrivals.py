@@ -41,7 +41,8 @@ def lookback_costs(
     histogram = rows.where(F.col(date_column).isNotNull()).groupBy(delay.alias("delay")).count()
 
     def costs(lookback: int) -> Column:
-        caught, size = F.col("delay") <= lookback, F.col("count")
+        caught = F.col("delay") <= lookback
+        size = F.col("count")
         return F.struct(
             F.lit(lookback).alias("lookback_days"),
             sum_or_zero(F.when(caught, size)).alias("rows_caught"),

@@ -44,7 +44,8 @@ def ciphertext_integrity(rows: DataFrame, keys: DataFrame, sealing: Sealing) ->
     """Per load and encrypted column, how many values are null, lack a key, authenticate, or fail to."""
 
     def tally(name: str) -> Column:
-        stored, opened = F.col(name).isNotNull(), F.col(f"_opened_{name}")
+        stored = F.col(name).isNotNull()
+        opened = F.col(f"_opened_{name}")
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(~stored).alias("null_values"),

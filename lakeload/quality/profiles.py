@@ -21,7 +21,9 @@ _SHA256_HEX_LENGTH = 64
 
 def _cell(index: int, field: T.StructField) -> Column:
     """A cell in a form that is equal exactly when values are, and is short enough to shuffle."""
-    value, number, text = F.col(field.name), F.lit(None), F.lit(None)
+    value = F.col(field.name)
+    number = F.lit(None)
+    text = F.lit(None)
     if isinstance(field.dataType, T.IntegralType):
         number = value
     elif isinstance(field.dataType, T.TimestampType):

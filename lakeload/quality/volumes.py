@@ -36,7 +36,8 @@ def volume_anomalies(
     counts = hourly_counts(rows, date_column, Span(span.start - BASELINE_DAYS * DAY, span.end))
     same_hour = Window.partitionBy(utc_hour_of_day(F.col("hour_start"))).orderBy("hour_start")
     week_before = F.sort_array(F.collect_list("row_count").over(same_hour.rowsBetween(-BASELINE_DAYS, -1)))
-    count, usual = F.col("row_count"), F.col("usual")
+    count = F.col("row_count")
+    usual = F.col("usual")
     verdict = (
         F.when(usual < least_usual, "too_few")
         .when(count * factor < usual, "low")

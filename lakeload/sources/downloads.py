@@ -84,7 +84,8 @@ def _json_payloads(downloads: DataFrame, record: T.StructType) -> DataFrame:
     wrapper = T.StructType().add("values", T.ArrayType(T.ArrayType(element))).add("corrupt", T.StringType())
     wrapped = F.concat(F.lit('{"values":['), "body", F.lit(',[{"_end_mark":"'), "end_mark", F.lit('"}]]}'))
 
-    records, after = F.get("parsed.values", 0), F.get("parsed.values", 1)
+    records = F.get("parsed.values", 0)
+    after = F.get("parsed.values", 1)
     is_sound = (
         F.col("parsed.corrupt").isNull()
         & (F.get(after, 0)["_end_mark"] == F.col("end_mark"))

@@ -78,7 +78,8 @@ class StagingTable(BatchTable):
 
         What a process that has since died had staged leaves the table too, and becomes a leftover.
         """
-        staged, finished = self.partitions(), set(map(batch_partition, load_times))
+        staged = self.partitions()
+        finished = set(map(batch_partition, load_times))
         self.drop_partitions(staged & finished)
         if staged <= finished:
             self._unregister()

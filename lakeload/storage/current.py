@@ -26,7 +26,9 @@ class CurrentTable:
 
     def __init__(self, area: Area, name: str, key: str, buckets: int) -> None:
         table = Table(area, f"{name}__revisions", (_REVISION,), key)
-        self.name, self.key, self.buckets = name, key, table.stored_buckets() or buckets
+        self.name = name
+        self.key = key
+        self.buckets = table.stored_buckets() or buckets
         self._table = replace(table, buckets=self.buckets)
 
     def revisions(self) -> list[int]:

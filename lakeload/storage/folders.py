@@ -58,8 +58,10 @@ def release(spark: SparkSession, folders: Collection[str]) -> None:
     for folder in own:
         file_system, path = _open(spark, spark._jvm.java.net.URI(folder))
         file_system.delete(path, True)
-        if _is_own(folder.rpartition("/")[0]) and not file_system.listStatus(path.getParent()):
-            file_system.delete(path.getParent(), False)
+        parent = path.getParent()
+        while _is_own(parent.toString()) and not file_system.listStatus(parent):
+            file_system.delete(parent, False)
+            parent = parent.getParent()
     if left := len(folders) - len(own):
         log.warning("%d folders of earlier runs are now unused; `lakeload leftovers` lists them.", left)
 

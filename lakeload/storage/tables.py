@@ -8,6 +8,7 @@ for the operator, who finds it in ``Area.leftovers``.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote, urlsplit
@@ -22,6 +23,12 @@ from lakeload.storage import folders
 Partition = tuple[str, ...]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# It is the catalog that says which folders are complete, so a _SUCCESS file would only outlive its data.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
+# Tables are loaded side by side, and a metastore may refuse two simultaneous requests for the same database.
+_CREATING_DATABASE = threading.Lock()
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -50,7 +57,8 @@ class Area:
     def create(self) -> None:
         """Create the database unless it exists."""
         location = _string(folders.qualified(self.spark, self.location))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {location}")
+        with _CREATING_DATABASE:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {location}")
 
     def qualify(self, name: str) -> str:
         """The full, quoted name of a table or view in this database."""
@@ -231,7 +239,7 @@ class Table:
         return rows.to(self.read().schema)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.format("parquet").partitionBy(*self.partition_by).option("path", folder)
+        writer = rows.write.format("parquet").partitionBy(*self.partition_by).options(path=folder, **_NO_MARKER)
         if self.bucket_by:
             # Spark writes buckets only for a table, so the folder is one for the duration of the write.
             self._draft._unregister()
