@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from lakeload.cli.common import Commands, open_lake, open_table, print_report
+from lakeload.cli.common import Commands, add_load_days, open_lake, open_table, print_report
 from lakeload.models.data_tests import run_tests
 from lakeload.models.project import Project
 from lakeload.names import LOAD_DATE
@@ -18,6 +18,7 @@ from lakeload.quality.profiles import profile_columns
 from lakeload.quality.volumes import load_calendar
 from lakeload.sources.manifest_files import read_manifests
 from lakeload.sources.sheets import read_sheets
+from lakeload.storage.batches import on_load_days
 
 
 def register(commands: Commands) -> None:
@@ -37,7 +38,7 @@ def register(commands: Commands) -> None:
     calendar.add_argument("--primary-key", required=True)
     calendar.add_argument("--date-column", required=True)
 
-    commands.on_table("audit", _audit, "authenticate every encrypted value")
+    add_load_days(commands.on_table("audit", _audit, "authenticate every encrypted value"))
 
 
 def _validate(spark: SparkSession, args: Namespace) -> bool:
@@ -65,5 +66,7 @@ def _calendar(spark: SparkSession, args: Namespace) -> bool:
 
 def _audit(spark: SparkSession, args: Namespace) -> bool:
     table = open_table(spark, args)
-    report = ciphertext_integrity(table.history.read(), table.keys.read(), table.required_sealing())
+    rows = on_load_days(table.history.read(), args.first_day, args.last_day)
+    keys = on_load_days(table.keys.read(), args.first_day, args.last_day)
+    report = ciphertext_integrity(rows, keys, table.required_sealing())
     return not any(row.failed for row in print_report(report))

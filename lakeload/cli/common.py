@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -40,6 +41,12 @@ class Commands:
         return command
 
 
+def add_load_days(command: ArgumentParser) -> None:
+    """Let a command be limited to a range of load days."""
+    command.add_argument("--first-day", type=date.fromisoformat, help="first load day to work on (default: all)")
+    command.add_argument("--last-day", type=date.fromisoformat, help="last load day to work on (default: all)")
+
+
 def open_lake(spark: SparkSession, args: Namespace) -> Lake:
     """The lake that a command names."""
     return Lake(spark, args.lake, args.dataset, args.restricted)

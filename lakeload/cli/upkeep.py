@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.cli.common import Commands, open_lake, open_table, print_report
+from lakeload.cli.common import Commands, add_load_days, open_lake, open_table, print_report
 from lakeload.functions.casts import PLAIN_TYPES, TYPE_NAMES
 from lakeload.jobs import key_upkeep, migrations, retention, subject_requests
 from lakeload.operators.sealing import SealedColumn
@@ -18,7 +18,7 @@ from lakeload.storage.lake import LakeTable
 
 def register(commands: Commands) -> None:
     """Declare the upkeep commands."""
-    commands.on_table("rotate-keys", _rotate_keys, "re-encrypt a table under new keys")
+    add_load_days(commands.on_table("rotate-keys", _rotate_keys, "re-encrypt a table under new keys"))
     commands.on_table("clean-keys", _clean_keys, "destroy keys that no row uses")
     commands.on_table("compact", _compact, "remove the copies that overlapping loads added")
 
@@ -48,7 +48,8 @@ def register(commands: Commands) -> None:
 
 def _rotate_keys(spark: SparkSession, args: Namespace) -> bool:
     table = open_table(spark, args)
-    print(table.keys.created(key_upkeep.rotate_keys(table)).count(), "keys rotated")
+    rotated_at = key_upkeep.rotate_keys(table, args.first_day, args.last_day)
+    print(table.keys.created(rotated_at).count(), "keys rotated")
     return True
 
 

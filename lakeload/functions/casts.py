@@ -131,4 +131,7 @@ def convert(value: Column, source_type: T.DataType, lake_type: str) -> Column:
             return utc_midnight(value)
         case T.TimestampType(), "DATE":
             return utc_day(value)
+        case T.TimestampType() | T.TimestampNTZType(), "TIME":
+            # JDBC hands over a time of day as that time on 1970-01-01.
+            return F.substring_index(to_text(value, source_type), " ", -1)
     return parse_text(to_text(value, source_type), lake_type)

@@ -7,7 +7,7 @@ out of storage once the operator has deleted the folders in ``Lake.leftovers``.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,30 +21,33 @@ from lakeload.operators.sealing import Sealing, fingerprint, with_key_id
 from lakeload.operators.skew import hot_keys, lookup
 from lakeload.quality.encrypted import key_coverage
 from lakeload.session import pin
+from lakeload.storage.batches import on_load_days
 from lakeload.storage.keys import KeyTable
 from lakeload.storage.lake import LakeTable
 
 
-def rotate_keys(table: LakeTable) -> datetime:
+def rotate_keys(table: LakeTable, first_day: date | None = None, last_day: date | None = None) -> datetime:
     """Re-encrypt the history under new keys and destroy the old ones; return the new keys' creation stamp.
 
+    A long history can be worked through a range of load days at a time; other days are then not even read.
     A key id is rotated only if every value under it can be read. The others keep their ciphertext and keys,
     in case the missing key or an undamaged copy turns up. Plaintext exists only inside running tasks.
     """
     history = table.history
     keys = table.keys
     sealing = table.required_sealing()
-    rows = history.read()
+    rows = on_load_days(history.read(), first_day, last_day)
     hot = hot_keys(with_key_id(rows, sealing.key_column), KEY_ID)
     sound_ids = (
-        open_columns(rows, keys.read(), sealing, hot)
+        open_columns(rows, on_load_days(keys.read(), first_day, last_day), sealing, hot)
         .groupBy(KEY_ID, *history.partition_by)
         .agg(F.bool_and(F.col(HAS_KEY) & (unreadable_count(sealing) == 0)).alias("sound"))
         .where("sound")
     )
     rotated_at = keys.generate(keys.clustered(sound_ids))
 
-    old_keys = keys.read().where(~F.col(KEY_CREATED_AT).eqNullSafe(instant(rotated_at)))
+    is_new = F.col(KEY_CREATED_AT).eqNullSafe(instant(rotated_at))
+    old_keys = on_load_days(keys.read(), first_day, last_day).where(~is_new)
     new_keys = keys.created(rotated_at).select(KEY_ID, F.col(KEYSET).alias("new_key"))
     rings = key_rings(rows, old_keys, sealing).join(new_keys, KEY_ID)
     resealed = {

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -34,7 +35,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that every executor can reach, and make sure checkpoints are enabled.
+    """Return the folder that every executor can reach, and make sure that checkpoints go there.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
@@ -44,9 +45,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lakeload-")
-    if not context.getCheckpointDir():
+    folder = folder.rstrip("/")
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def working_folder(spark: SparkSession, purpose: str) -> str:

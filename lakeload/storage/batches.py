@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ def in_batch(load_times: Collection[datetime]) -> Column:
     return F.col(BATCH_ID).isin([micros(loaded_at - EPOCH) for loaded_at in load_times])
 
 
+def on_load_days(rows: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The rows or keys of a range of load days, which is open where no day is given. Prunes partitions."""
+    rows = rows.where(F.col(LOAD_DATE) >= first_day) if first_day else rows
+    return rows.where(F.col(LOAD_DATE) <= last_day) if last_day else rows
+
+
 def partitioned_schema(schema: StructType) -> StructType:
     """``schema`` followed by the partition columns."""
     return StructType(list(schema)).add(LOAD_DATE, "date").add(BATCH_ID, "long")

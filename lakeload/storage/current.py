@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.storage.tables import Area, Table
+from lakeload.storage.tables import Area, Partition, Table
 
 _REVISION = "revision"
+_CHANGE_ID = "change_id"
 
 # Given the stored row and the incoming one as structs, either of which may be null, the row to keep.
 Resolver = Callable[[Column, Column], Column]
@@ -25,57 +27,51 @@ class CurrentTable:
     """
 
     def __init__(self, area: Area, name: str, key: str, buckets: int) -> None:
-        table = Table(area, f"{name}__revisions", (_REVISION,), key)
+        table = Table(area, f"{name}__revisions", (_REVISION, _CHANGE_ID), key)
         self.name = name
         self.key = key
         self.buckets = table.stored_buckets() or buckets
         self._table = replace(table, buckets=self.buckets)
 
-    def revisions(self) -> list[int]:
-        """The committed revisions, oldest first."""
-        return sorted(int(revision) for (revision,) in self._table.partitions())
+    def revisions(self) -> list[Partition]:
+        """Number and change id of the committed revisions, oldest first."""
+        return sorted(self._table.partitions(), key=lambda revision: int(revision[0]))
 
     def read(self) -> DataFrame:
         """The rows of the newest revision."""
-        return self._read(self.revisions())
+        return self._table.read_partitions(self.revisions()[-1:]).drop(_REVISION, _CHANGE_ID)
 
-    def publish(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Replace the content with ``rows``, which hold each key once. See ``merge`` for ``revision``."""
-        self._commit(lambda _: rows.repartition(self.buckets, self.key), revision)
-
-    def merge(self, changes: DataFrame, resolve: Resolver, revision: int | None = None) -> None:
-        """Merge in ``changes``, which have the table's columns and hold each key once.
-
-        A caller that may be replayed, such as a stream, passes a growing ``revision``; a merge whose revision
-        the table has already reached is skipped.
-        """
-
-        def merged(revisions: list[int]) -> DataFrame:
-            incoming = changes.repartition(self.buckets, self.key)
-            if not revisions:
-                return incoming
-            stored = self._read(revisions)
+    def merge(self, changes: DataFrame, resolve: Resolver, change_id: str | None = None) -> None:
+        """Merge in ``changes``, which have the table's columns and hold each key once. See also ``publish``."""
+        rows = changes.repartition(self.buckets, self.key)
+        if self.revisions():
+            stored = self.read()
             row = F.struct(*stored.drop(self.key).columns)
-            pairs = stored.select(self.key, row.alias("old")).join(
-                incoming.select(self.key, row.alias("new")), self.key, "full"
-            )
-            return pairs.select(self.key, resolve(F.col("old"), F.col("new")).alias("row")).select(self.key, "row.*")
+            incoming = rows.select(self.key, row.alias("new"))
+            pairs = stored.select(self.key, row.alias("old")).join(incoming, self.key, "full")
+            rows = pairs.select(self.key, resolve(F.col("old"), F.col("new")).alias("row")).select(self.key, "row.*")
+        self._commit(rows, change_id)
 
-        self._commit(merged, revision)
+    def publish(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Replace the content with ``rows``, which hold each key once.
 
-    def _read(self, revisions: list[int]) -> DataFrame:
-        return self._table.read().where(F.col(_REVISION).isin(revisions[-1:])).drop(_REVISION)
+        A caller that may repeat its last change, such as a stream after a crash, gives each a ``change_id``.
+        The repeat is then skipped.
+        """
+        self._commit(rows.repartition(self.buckets, self.key), change_id)
 
-    def _commit(self, content: Callable[[list[int]], DataFrame], revision: int | None) -> None:
+    def _commit(self, rows: DataFrame, change_id: str | None) -> None:
         revisions = self.revisions()
-        newest = max(revisions, default=-1)
-        revision = newest + 1 if revision is None else revision
-        if revision > newest:
-            written = self._table.overwrite(content(revisions).withColumn(_REVISION, F.lit(revision).cast("long")))
+        newest = int(revisions[-1][0]) if revisions else 0
+        if change_id not in [committed for _, committed in revisions]:
+            newest += 1
+            change_id = change_id or uuid.uuid4().hex[:12]
+            revisions.append((str(newest), change_id))
+            marks = {_REVISION: F.lit(newest).cast("long"), _CHANGE_ID: F.lit(change_id)}
+            written = self._table.overwrite(rows.withColumns(marks))
             if not written:
-                self._table.add_empty_partition((str(revision),))
-            revisions.append(revision)
-        self._table.area.define_view(
-            self.name, f"SELECT * EXCEPT ({_REVISION}) FROM {self._table.full_name} WHERE {_REVISION} = {revisions[-1]}"
-        )
-        self._table.drop_partitions([(str(older),) for older in revisions[:-2]])
+                self._table.add_empty_partition(revisions[-1])
+
+        select = f"SELECT * EXCEPT ({_REVISION}, {_CHANGE_ID}) FROM {self._table.full_name}"
+        self._table.area.define_view(self.name, f"{select} WHERE {_REVISION} = {newest}")
+        self._table.drop_partitions(revisions[:-2])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,7 +14,7 @@ from lakeload.operators.encryption import decrypt_columns
 from lakeload.operators.sealing import SealedColumn, Sealing
 from lakeload.plans.manifests import KEY_TABLE_SUFFIX
 from lakeload.session import working_folder
-from lakeload.storage.batches import BatchTable, StagingTable, partitioned_schema
+from lakeload.storage.batches import BatchTable, StagingTable, on_load_days, partitioned_schema
 from lakeload.storage.current import CurrentTable
 from lakeload.storage.keys import KeyTable
 from lakeload.storage.tables import Area, Table
@@ -60,10 +61,14 @@ class LakeTable:
         """Note that the history is now encrypted in this way."""
         self.history.set_properties(_as_properties(sealing))
 
-    def read_clear(self) -> DataFrame:
-        """The history with its personal columns, if it has any, decrypted."""
+    def read_clear(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The history with its personal columns, if it has any, decrypted.
+
+        Name the load days that you need here rather than filtering afterwards, and only their keys are read.
+        """
+        rows = on_load_days(self.history.read(), first_day, last_day)
         sealing = self.sealing()
-        return decrypt_columns(self.history.read(), self.keys.read(), sealing) if sealing else self.history.read()
+        return decrypt_columns(rows, on_load_days(self.keys.read(), first_day, last_day), sealing) if sealing else rows
 
 
 def _as_properties(sealing: Sealing | None) -> dict[str, str]:

@@ -19,7 +19,7 @@ from lakeload.operators.versions import Versioning, latest_state
 from lakeload.plans.schedule import DAILY, Schedule
 from lakeload.storage.current import CurrentTable
 from lakeload.storage.tables import Table
-from lakeload.streaming.runner import StreamRun, write_batch
+from lakeload.streaming.runner import StreamRun, change_id, write_batch
 
 
 def upsert_stream(stream: DataFrame, versioning: Versioning, table: CurrentTable, run: StreamRun) -> StreamingQuery:
@@ -30,7 +30,7 @@ def upsert_stream(stream: DataFrame, versioning: Versioning, table: CurrentTable
         return newer_row(old, new, versioning).withField("versions", seen)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        table.merge(latest_state(batch, versioning, F.count("*").alias("versions")), resolve, revision=number)
+        table.merge(latest_state(batch, versioning, F.count("*").alias("versions")), resolve, change_id(batch, number))
 
     return run.start(stream.dropna(subset=[versioning.key]), upsert)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,26 +16,24 @@ from lakeload.operators.relational import aggregate_per_column
 from lakeload.plans.table_plan import PlanError, TablePlan
 from lakeload.storage.batches import BatchTable, with_batch_columns
 from lakeload.storage.current import CurrentTable
-from lakeload.streaming.runner import StreamRun
+from lakeload.streaming.runner import StreamRun, change_id
 
 _CELL_COUNTS = ("null_cells", "valid_cells", "invalid_cells")
 
 
-def _start_conformed(
-    stream: DataFrame, plan: TablePlan, run: StreamRun, handle: Callable[[DataFrame, int, datetime], None]
-) -> StreamingQuery:
-    """Call ``handle`` with each non-empty batch, conformed to ``plan``, its number and its load time.
+def _conformed(stream: DataFrame, plan: TablePlan) -> DataFrame:
+    """The stream in the shape of ``plan``, with each batch stamped with its load time.
 
     In a stream ``current_timestamp`` is the batch's start as the checkpoint records it, so a replayed batch
     has the load time, and therefore the partition and the key ids, of its first attempt.
     """
+    return conform(stream.withColumn(LOADED_AT, F.current_timestamp()), plan)
 
-    def handle_stamped(batch: DataFrame, number: int) -> None:
-        stamp = batch.select(F.unix_micros(LOADED_AT)).first()
-        if stamp:
-            handle(conform(batch, plan), number, EPOCH + timedelta(microseconds=stamp[0]))
 
-    return run.start(stream.select(F.current_timestamp().alias(LOADED_AT), *plan.names), handle_stamped)
+def _load_time(batch: DataFrame) -> datetime | None:
+    """The stamp that all rows of a batch share; None if it has no rows."""
+    stamp = batch.select(F.unix_micros(LOADED_AT)).first()
+    return EPOCH + timedelta(microseconds=stamp[0]) if stamp else None
 
 
 def load_stream(stream: DataFrame, writer: BatchWriter, run: StreamRun) -> StreamingQuery:
@@ -45,11 +42,12 @@ def load_stream(stream: DataFrame, writer: BatchWriter, run: StreamRun) -> Strea
     The stream can replay a batch by itself, so nothing is staged and no plaintext copy is made.
     """
 
-    def load(conformed: DataFrame, _: int, loaded_at: datetime) -> None:
-        if writer.table.history.lacking([loaded_at]):
+    def load(conformed: DataFrame, _: int) -> None:
+        loaded_at = _load_time(conformed)
+        if loaded_at and writer.table.history.lacking([loaded_at]):
             writer.store(conformed, [loaded_at])
 
-    return _start_conformed(stream, writer.plan, run, load)
+    return run.start(_conformed(stream, writer.plan), load)
 
 
 def monitor_conversions(
@@ -67,8 +65,10 @@ def monitor_conversions(
     def add(old: Column, new: Column) -> Column:
         return F.struct(*[(F.zeroifnull(old[name]) + F.zeroifnull(new[name])).alias(name) for name in _CELL_COUNTS])
 
-    def monitor(conformed: DataFrame, number: int, loaded_at: datetime) -> None:
-        quarantine.overwrite(with_batch_columns(rejected_rows(conformed, plan), [loaded_at]))
-        counts.merge(aggregate_per_column(conformed, {name: tally(name) for name in watched}), add, revision=number)
+    def monitor(conformed: DataFrame, number: int) -> None:
+        if loaded_at := _load_time(conformed):
+            quarantine.overwrite(with_batch_columns(rejected_rows(conformed, plan), [loaded_at]))
+        tallies = aggregate_per_column(conformed, {name: tally(name) for name in watched})
+        counts.merge(tallies, add, change_id(batch, number))
 
-    return _start_conformed(stream, plan, run, monitor)
+    return run.start(_conformed(stream, plan), monitor)

@@ -32,6 +32,12 @@ def arriving_files(
     return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
 
 
+def change_id(batch: DataFrame, number: int) -> str:
+    """While a batch is handled, a name for it that is the same in a replay and that no other stream's batch has."""
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream_id}-{number}"
+
+
 def write_batch(table: Table, rows: DataFrame, number: int) -> None:
     """Append a batch's rows to a table partitioned by ``BATCH_NO``. A replayed batch replaces itself."""
     table.overwrite(rows.withColumn(BATCH_NO, F.lit(number).cast("long")))
@@ -41,9 +47,9 @@ def write_batch(table: Table, rows: DataFrame, number: int) -> None:
 class StreamRun:
     """How a stream runs. Starting it again with the same ``checkpoint`` resumes it.
 
-    Without an ``interval``, such as '5 minutes', it handles what has arrived and then ends. A checkpoint and
-    the tables written under it belong together. The first start fixes ``state_partitions``; the default is one
-    per core.
+    Without an ``interval``, such as '5 minutes', it handles what has arrived and then ends. A table that is
+    partitioned by ``BATCH_NO`` belongs to one checkpoint. The first start fixes ``state_partitions``; the default
+    is one per core.
     """
 
     checkpoint: str

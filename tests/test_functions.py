@@ -84,6 +84,7 @@ def test_text_is_parsed_strictly(apply, lake_type, valid, invalid):
         ("array<string>", ['a"\n', None, "é🙂"], "STRING", '["a\\"\\n",null,"é🙂"]'),
         ("timestamp", at(5, 1), "DATE", date(2024, 1, 5)),
         ("timestamp", at(5, 1), "STRING", "2024-01-05 01:00:00"),
+        ("timestamp", at(5, 1, 2, 3), "TIME", "01:02:03"),
         ("timestamp_ntz", datetime(2024, 1, 5, 1), "TIMESTAMP", at(5, 1)),
         ("date", date(2024, 1, 5), "TIMESTAMP", at(5)),
         ("int", 1, "BOOL", None),

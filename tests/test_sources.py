@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.bank.tables import SCHEMAS
+from lakeload.functions.clock import EPOCH
 from lakeload.operators.extract import window_filter
 from lakeload.plans.manifests import TableSpec
 from lakeload.plans.schedule import DAILY
@@ -150,6 +151,7 @@ def database_url(frame):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     frame("ID bigint, CHANGED timestamp", VISITS).write.jdbc(f"{url};create=true", "club.visit")
     frame("ID bigint, CHANGED timestamp").write.jdbc(url, "club.vacant")
+    frame("ID bigint, CHANGED timestamp", [*VISITS[::-1], (-2, EPOCH)]).write.jdbc(url, "club.lopsided")
     return url
 
 
@@ -162,6 +164,11 @@ def test_any_number_of_ranges_reads_each_row_once(spark, database_url, connectio
     assert database.table("club.vacant", "changed").isEmpty()
 
 
+def test_a_far_off_date_does_not_leave_all_rows_to_one_connection(spark, database_url):
+    visits = Database(spark, database_url, connections=4).table("club.lopsided", "changed")
+    assert_rows(visits.groupBy(F.spark_partition_id().alias("range")).count(), enumerate([61, 61, 60, 61]))
+
+
 def test_a_window_is_filtered_by_the_database_and_still_split(spark, database_url):
     database, run_date = Database(spark, database_url, "reader", "made-up-password", connections=4), date(2024, 1, 15)
     visits = database.extract(TableSpec("db", "club", "visit", "changed"), DAILY.window(run_date))

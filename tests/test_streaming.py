@@ -81,6 +81,15 @@ def test_an_older_version_never_replaces_a_newer_one(lake, feed):
     assert_rows(table.read(), [(1, 1, at(9), 2), (2, 5, at(1), 2)])
 
 
+def test_a_new_stream_can_take_over_a_table_that_others_filled(spark, lake, frame, tmp_path):
+    table, schema = lake.current("current", "key", buckets=2), "key int, id int, changed timestamp"
+    table.publish(frame(f"{schema}, versions bigint", [(1, 1, at(1), 5)]))
+    start = partial(followers.upsert_stream, versioning=Versioning("key", "changed", "id"), table=table)
+    for number, folder in enumerate(("first", "second"), 2):
+        Feed(spark, frame, tmp_path / folder, start, schema).deliver([(1, number, at(number))])
+    assert_rows(table.read(), [(1, 3, at(3), 7)])
+
+
 def test_each_distinct_row_is_passed_on_once(lake, feed):
     table = lake.derived("distinct_rows", BATCH_NO)
     rows = feed(partial(followers.pass_on_once, table=table), "name string, amount double")

@@ -52,6 +52,18 @@ def test_a_stopped_rotation_loses_nothing_and_can_be_redone(table, monkeypatch,
     assert decrypt_columns(table.history.read(), old_keys, table.sealing()).where("unreadable = 0").isEmpty()
 
 
+def test_one_load_day_can_be_read_and_rotated_by_itself(table):
+    day = date(2024, 1, 17)
+    clear = table.read_clear(day, day)
+    assert all(str(day) in path for path in clear.inputFiles())
+    others = {item for item in (files_of(table.history) | files_of(table.keys)).items() if str(day) not in item[0]}
+
+    assert table.keys.created(key_upkeep.rotate_keys(table, first_day=day)).count() == 1
+    assert others <= (files_of(table.history) | files_of(table.keys)).items()
+    assert_rows(table.read_clear(day, day).select("id", "name"), NAMES[1:])
+    assert_rows(names(table), NAMES * 2)
+
+
 def test_rotation_keeps_exact_repeats_exact_and_other_nonces_apart(lake, table):
     rows, doubled = table.history.read().select(*SEALED.stored_schema.names), lake.table("doubled")
     adopt_table(doubled, rows.union(rows), SEALED.sealing, table.keys.read())
