@@ -69,6 +69,6 @@ def monitor_conversions(
         if loaded_at := _load_time(conformed):
             quarantine.overwrite(with_batch_columns(rejected_rows(conformed, plan), [loaded_at]))
         tallies = aggregate_per_column(conformed, {name: tally(name) for name in watched})
-        counts.merge(tallies, add, change_id(batch, number))
+        counts.merge(tallies, add, change_id(conformed, number))
 
     return run.start(_conformed(stream, plan), monitor)
