@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
@@ -53,13 +53,12 @@ def drift_report(tasks: DataFrame, resolved_columns: DataFrame, lake_catalog: Da
     """The ``drift`` of every column of every task's table that has both a sheet and a lake table."""
     planned = (
         tasks.select(*SHEET, "lake_table")
-        .join(lake_catalog, "lake_table", "left_semi")
         .distinct()
         .join(resolved_columns, SHEET)
         .groupBy("lake_table", "column_name")
         .agg(F.min_by("stored_type", "ordinal").alias("planned_type"))
     )
-    stored = lake_catalog.join(planned.select("lake_table").distinct(), "lake_table").select(
+    stored = lake_catalog.select(
         "lake_table",
         "column_name",
         F.col("data_type").alias("lake_type"),
@@ -74,4 +73,7 @@ def drift_report(tasks: DataFrame, resolved_columns: DataFrame, lake_catalog: Da
         .when((planned_type == ENCRYPTED_TYPE) | (stored_type == ENCRYPTED_TYPE), "pii_changed")
         .otherwise("retyped")
     )
-    return planned.join(stored, ["lake_table", "column_name"], "full").withColumn("drift", drift)
+    table = Window.partitionBy("lake_table")
+    has_both_sides = (F.count(planned_type).over(table) > 0) & (F.count(stored_type).over(table) > 0)
+    columns = planned.join(stored, ["lake_table", "column_name"], "full")
+    return columns.withColumn("drift", F.when(has_both_sides, drift)).dropna(subset=["drift"])

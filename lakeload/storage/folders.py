@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +39,12 @@ def read_by(rows: DataFrame) -> set[str]:
     return {file.rpartition("/")[0] for file in rows.inputFiles()}
 
 
+def partitions_under(spark: SparkSession, folder: str, columns: Sequence[str]) -> list[str]:
+    """The paths of the partitions that a write made in ``folder``. The files in them are not listed."""
+    file_system, pattern = _open(spark, "/".join([folder, *(f"{name}=*" for name in columns)]))
+    return [found.getPath().toString() for found in file_system.globStatus(pattern) or []]
+
+
 def written_under(spark: SparkSession, parent: str) -> set[str]:
     """The folders under ``parent``, as URIs, in which any run has left table files, unfinished writes included."""
     file_system, path = _open(spark, parent)

@@ -9,7 +9,7 @@ for the operator, who finds it in ``Area.leftovers``.
 from __future__ import annotations
 
 import threading
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from urllib.parse import unquote, urlsplit
 
@@ -42,10 +42,6 @@ def _assignments(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_string(name)} = {_string(value)}" for name, value in properties.items())
 
 
-def _partition(path_parts: Sequence[str]) -> Partition:
-    return tuple(unquote(part.partition("=")[2]) for part in path_parts)
-
-
 @dataclass(frozen=True)
 class Area:
     """A catalog database and the folder that its tables are kept in."""
@@ -185,8 +181,7 @@ class Table:
         """The committed partitions, from the catalog alone."""
         if not self.exists():
             return set()
-        paths = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()]
-        return {_partition(path.split("/")) for path in paths}
+        return {self._partition_at(path) for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall in."""
@@ -250,9 +245,8 @@ class Table:
 
     def _attach(self, folder: str) -> set[Partition]:
         """Point the catalog at each partition written under ``folder``."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        paths = map(self._path_parts, folders.read_by(files))
-        locations = {_partition(parts): _string("/".join([folder, *parts])) for parts in paths}
+        written = folders.partitions_under(self.spark, folder, self.partition_by)
+        locations = {self._partition_at(path): _string(path) for path in written}
         replaced = locations.keys() & self.partitions()
         if added := [f"{self._clause(new)} LOCATION {locations[new]}" for new in locations.keys() - replaced]:
             self.spark.sql(f"ALTER TABLE {self.full_name} ADD {' '.join(added)}")
@@ -263,12 +257,13 @@ class Table:
             folders.release(self.spark, superseded)
         return set(locations)
 
-    def _path_parts(self, uri: str) -> list[str]:
-        return unquote(uri).split("/")[-len(self.partition_by) :]
+    def _partition_at(self, path: str) -> Partition:
+        """The partition that a path ending in ``column=value`` folders stands for."""
+        return tuple(unquote(part.partition("=")[2]) for part in path.split("/")[-len(self.partition_by) :])
 
     def _folders_of(self, partitions: Collection[Partition]) -> set[str]:
         scanned = folders.read_by(self.read_partitions(partitions))
-        return {uri for uri in scanned if _partition(self._path_parts(uri)) in partitions}
+        return {uri for uri in scanned if self._partition_at(unquote(uri)) in partitions}
 
     def _clause(self, partition: Partition) -> str:
         values = ["NULL" if value == _NULL_PARTITION else _string(value) for value in partition]
