@@ -17,17 +17,17 @@ from tests.support import at
 ASSOCIATED = {"account_number": "account_ref", "holder_name": "product_code"}
 
 
-def read_keys(data_dir):
+def read_keys(bank_dir):
     keys = defaultdict(list)
-    for row in table_records(data_dir, "lake_account_keys"):
+    for row in table_records(bank_dir, "lake_account_keys"):
         keys[row["key_id"]].append(row["keyset"])
     return dict(keys)
 
 
-def read_accounts(data_dir):
+def read_accounts(bank_dir):
     """Each lake row with its keys, those of them that work, and its personal values decrypted."""
-    keys, accounts = read_keys(data_dir), []
-    for row in table_records(data_dir, "lake_account_info"):
+    keys, accounts = read_keys(bank_dir), []
+    for row in table_records(bank_dir, "lake_account_info"):
         key_id = f"{row['account_ref']}#{micros(row['row_loaded_ts'] - EPOCH)}"
         clear, working = dict.fromkeys(ASSOCIATED), set()
         for key in keys.get(key_id, []):
@@ -43,8 +43,8 @@ def read_accounts(data_dir):
 
 
 @pytest.fixture(scope="module")
-def accounts(data_dir):
-    return read_accounts(data_dir)
+def accounts(bank_dir):
+    return read_accounts(bank_dir)
 
 
 @pytest.fixture(scope="module")
@@ -57,40 +57,40 @@ def assert_fields(result, rows):
     assert_rows(result, [[getattr(row, name) for name in result.columns] for row in rows])
 
 
-def test_lake_decrypt(spark, data_dir, accounts):
-    assert_fields(privacy.lake_decrypt(spark, data_dir), accounts)
+def test_lake_decrypt(spark, bank_dir, accounts):
+    assert_fields(privacy.lake_decrypt(spark, bank_dir), accounts)
 
 
-def test_ciphertext_integrity_audit(spark, data_dir, accounts):
+def test_ciphertext_integrity_audit(spark, bank_dir, accounts):
     tallies = defaultdict(lambda: [0, 0, 0, 0])
     for row in accounts:
         for name in ASSOCIATED:
             outcomes = [row.stored[name] is None, not row.has_key, getattr(row, name) is not None, True]
             tallies[row.row_loaded_ts, name][outcomes.index(True)] += 1
-    assert_rows(privacy.ciphertext_integrity_audit(spark, data_dir), [(*key, *tally) for key, tally in tallies.items()])
+    assert_rows(privacy.ciphertext_integrity_audit(spark, bank_dir), [(*key, *tally) for key, tally in tallies.items()])
 
 
-def test_key_rotation(spark, data_dir, accounts):
+def test_key_rotation(spark, bank_dir, accounts):
     def after_rotation(row):
         rotated = row.has_key and row.unreadable == 0
         return SimpleNamespace(**vars(row), rotated=rotated, old_key_opens=not rotated and row.readable > 0)
 
-    assert_fields(privacy.key_rotation(spark, data_dir), map(after_rotation, accounts))
+    assert_fields(privacy.key_rotation(spark, bank_dir), map(after_rotation, accounts))
 
 
-def test_orphan_key_cleanup(spark, data_dir, accounts):
+def test_orphan_key_cleanup(spark, bank_dir, accounts):
     working, expected = {row.key_id: len(row.working) for row in accounts}, []
-    for key_id, keys in read_keys(data_dir).items():
+    for key_id, keys in read_keys(bank_dir).items():
         if key_id not in working:
             expected.append((key_id, "orphan", len(keys), 0))
         elif 0 < working[key_id] < len(keys):
             expected.append((key_id, "surplus", len(keys) - working[key_id], working[key_id]))
-    assert_rows(privacy.orphan_key_cleanup(spark, data_dir), expected)
+    assert_rows(privacy.orphan_key_cleanup(spark, bank_dir), expected)
 
 
-def test_subject_access_export(spark, data_dir, accounts):
-    _, closed = run_sql(data_dir, f"SELECT user_id FROM {sql.LATEST_USERS} WHERE status = 'CLOSED'")
-    result, load_times = privacy.subject_access_export(spark, data_dir), defaultdict(list)
+def test_subject_access_export(spark, bank_dir, accounts):
+    _, closed = run_sql(bank_dir, f"SELECT user_id FROM {sql.LATEST_USERS} WHERE status = 'CLOSED'")
+    result, load_times = privacy.subject_access_export(spark, bank_dir), defaultdict(list)
     for row in accounts:
         if (row.user_id,) in closed:
             version = tuple(comparable(getattr(row, name)) for name in result.columns[:-2])
@@ -99,7 +99,7 @@ def test_subject_access_export(spark, data_dir, accounts):
     assert_rows(result, [(*version, min(times), max(times)) for version, times in load_times.items()])
 
 
-def test_masked_current_accounts(spark, data_dir, current):
+def test_masked_current_accounts(spark, bank_dir, current):
     def published(number):
         if number is None:
             return None, None
@@ -107,34 +107,34 @@ def test_masked_current_accounts(spark, data_dir, current):
         return number[-4:].rjust(len(number), "*"), token
 
     expected = [(row.account_ref, *published(row.account_number), row.status, row.updated_date) for row in current]
-    assert_rows(privacy.masked_current_accounts(spark, data_dir), expected)
+    assert_rows(privacy.masked_current_accounts(spark, bank_dir), expected)
 
 
-def test_check_unique_encrypted(spark, data_dir, current):
+def test_check_unique_encrypted(spark, bank_dir, current):
     holders = defaultdict(list)
     for row in current:
         holders[row.account_number].append(row.account_ref)
     shared = [refs for number, refs in holders.items() if number is not None and len(refs) > 1]
     expected = [(ref, len(refs), min(refs)) for refs in shared for ref in refs]
-    assert_rows(privacy.check_unique_encrypted(spark, data_dir), expected)
+    assert_rows(privacy.check_unique_encrypted(spark, bank_dir), expected)
 
 
-def test_overlap_compaction(spark, data_dir, accounts):
+def test_overlap_compaction(spark, bank_dir, accounts):
     def content(row):
         return tuple(value for name, value in row.stored.items() if name not in ("row_loaded_ts", *ASSOCIATED))
 
     copies = Counter(map(content, accounts))
     worst_first = sorted(accounts, key=lambda row: (-row.readable, row.row_loaded_ts), reverse=True)
     kept = {content(row): SimpleNamespace(**vars(row), copies=copies[content(row)]) for row in worst_first}
-    assert_fields(history.overlap_compaction(spark, data_dir), kept.values())
+    assert_fields(history.overlap_compaction(spark, bank_dir), kept.values())
 
 
-def test_existing_lake_append(spark, data_dir, accounts):
+def test_existing_lake_append(spark, bank_dir, accounts):
     def as_loaded(row):
         values = {name: clean(value) if isinstance(value, str) else value for name, value in row.items()}
         values["balance"] = None if row["balance"] is None else float(row["balance"])
         return SimpleNamespace(**values, row_loaded_ts=at(31, 3, 5), branch_code=None)
 
-    source = table_records(data_dir, "account_info")
+    source = table_records(bank_dir, "account_info")
     appended = [as_loaded(row) for row in source if row["updated_date"] and at(29) <= row["updated_date"] < at(31)]
-    assert_fields(loads.existing_lake_append(spark, data_dir), accounts + appended)
+    assert_fields(loads.existing_lake_append(spark, bank_dir), accounts + appended)

@@ -18,10 +18,10 @@ def is_close(estimate, truth):
     return abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
-def test_distinct_estimates(spark, data_dir):
-    estimates = {row[:2]: row for row in checks.approx_distinct_profile(spark, data_dir).collect()}
+def test_distinct_estimates(spark, bank_dir):
+    estimates = {row[:2]: row for row in checks.approx_distinct_profile(spark, bank_dir).collect()}
     for spec in SOURCES:
-        rows = table_records(data_dir, spec.table)
+        rows = table_records(bank_dir, spec.table)
         for name in rows[0].keys() - {"tags"}:
             values, estimate = [row[name] for row in rows if row[name] is not None], estimates.pop((spec.table, name))
             assert estimate.non_null_rows == len(values)
@@ -29,10 +29,10 @@ def test_distinct_estimates(spark, data_dir):
     assert not estimates
 
 
-def test_hot_keys(spark, data_dir):
-    counts = Counter(row["user_id"] for row in table_records(data_dir, "activity_request"))
+def test_hot_keys(spark, bank_dir):
+    counts = Counter(row["user_id"] for row in table_records(bank_dir, "activity_request"))
     del counts[None]
-    total, reported = counts.total(), checks.approx_hot_keys(spark, data_dir).collect()
+    total, reported = counts.total(), checks.approx_hot_keys(spark, bank_dir).collect()
     assert {user for user, count in counts.items() if count >= total / 100} <= {row.user_id for row in reported}
     for row in reported:
         assert row.total_rows == total
@@ -40,13 +40,13 @@ def test_hot_keys(spark, data_dir):
         assert abs(row.rows_estimate - counts[row.user_id]) <= total / 200
 
 
-def test_arrival_lag_quantiles(spark, data_dir):
+def test_arrival_lag_quantiles(spark, bank_dir):
     lags = defaultdict(list)
-    for row in table_records(data_dir, "activity_request"):
+    for row in table_records(bank_dir, "activity_request"):
         if row["request_date"] and row["received_at"]:
             lag = row["received_at"] - row["request_date"]
             lags[row["request_date"].date()].append(round(lag.total_seconds() * 1e6))
-    for day, size, *estimates in monitoring.approx_arrival_lag(spark, data_dir).collect():
+    for day, size, *estimates in monitoring.approx_arrival_lag(spark, bank_dir).collect():
         ordered = sorted(lags.pop(day))
         assert size == len(ordered)
         for share, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
@@ -55,12 +55,12 @@ def test_arrival_lag_quantiles(spark, data_dir):
     assert not lags
 
 
-def test_users_per_span(spark, data_dir):
+def test_users_per_span(spark, bank_dir):
     visits = defaultdict(list)
-    for row in table_records(data_dir, "activity_request"):
+    for row in table_records(bank_dir, "activity_request"):
         if row["request_date"] and row["user_id"] is not None:
             visits[row["request_date"].date()].append(row["user_id"])
-    result = monitoring.approx_window_users(spark, data_dir).collect()
+    result = monitoring.approx_window_users(spark, bank_dir).collect()
     assert sorted(row.run_date for row in result) == sorted(visits)
     for run_date, size, *estimates in result:
         assert size == len(visits[run_date])
@@ -69,22 +69,22 @@ def test_users_per_span(spark, data_dir):
             assert is_close(estimate, len(active))
 
 
-def test_linked_user_groups(spark, data_dir):
+def test_linked_user_groups(spark, bank_dir):
     holdings = [
         (row["user_id"], clean(row[column]) and (column, clean(row[column])))
         for table, column in (("device_info", "device_ref"), ("user_login_history", "phone"))
-        for row in table_records(data_dir, table)
+        for row in table_records(bank_dir, table)
     ]
-    assert_rows(users.linked_user_groups(spark, data_dir), connected_groups(holdings))
+    assert_rows(users.linked_user_groups(spark, bank_dir), connected_groups(holdings))
 
 
-def test_flag_suggestions_on_unseen_schemas(spark, data_dir):
+def test_flag_suggestions_on_unseen_schemas(spark, bank_dir):
     flags = {
         (row["table_schema"], row["table_name"], row["ordinal"]): row["pii"]
-        for row in table_records(data_dir, "data_dictionary")
+        for row in table_records(bank_dir, "data_dictionary")
         if row["table_schema"] in ("merchant", "billing") or row["pii"] not in ("TRUE", "FALSE")
     }
-    result = predictions.pii_flag_suggestions(spark, data_dir).collect()
+    result = predictions.pii_flag_suggestions(spark, bank_dir).collect()
     assert sorted(row[:3] for row in result) == sorted(flags)
     assert all(0 <= row.score <= 1 and row.suggested == (row.score >= 0.5) for row in result)
     cases = Counter((flags[row[:3]], row.suggested) for row in result)
@@ -92,11 +92,11 @@ def test_flag_suggestions_on_unseen_schemas(spark, data_dir):
 
 
 def test_volume_forecast_beats_the_mean(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
-    result = records(predictions.load_volume_forecast(spark, data_dir))
+    bank_dir = str(data_root / "sf0.1")
+    result = records(predictions.load_volume_forecast(spark, bank_dir))
     assert len(result) == 168
     statement = "SELECT count(*) FROM activity_request WHERE request_date < '2024-01-24 00:00:00Z'"
-    _, [(past,)] = run_sql(data_dir, statement)
+    _, [(past,)] = run_sql(bank_dir, statement)
     naive_error = fmean(abs(row["actual_rows"] - past / (23 * 24)) for row in result)
     assert fmean(abs(row["actual_rows"] - row["forecast_rows"]) for row in result) <= 0.6 * naive_error
 
@@ -119,7 +119,7 @@ def test_failure_scores_rank_later_payments(spark, data_root):
     assert fmean(outranked) / (2 * len(successes)) >= 0.72
 
 
-def test_every_later_payment_is_scored_whatever_it_lacks(spark, data_dir):
-    later = [row for row in table_records(data_dir, "donation_payment") if (row["updated_date"] or at(1)) >= at(24)]
-    result = predictions.payment_failure_scores(spark, data_dir).withColumn("score", F.col("score").between(0, 1))
+def test_every_later_payment_is_scored_whatever_it_lacks(spark, bank_dir):
+    later = [row for row in table_records(bank_dir, "donation_payment") if (row["updated_date"] or at(1)) >= at(24)]
+    result = predictions.payment_failure_scores(spark, bank_dir).withColumn("score", F.col("score").between(0, 1))
     assert_rows(result, [(row["id"], {"FAILED": True, "SUCCESS": False}.get(row["status"]), True) for row in later])

@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, settings
 
 from lakeload.session import build_session, small_frame
 from lakeload.storage.lake import Lake
+from tests import small_bank
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -57,3 +58,13 @@ def data_dir(data_root) -> str:
     """The bank's tables: the copy with nulls and repeats if there is one, unless TEST_DATA_SET names another."""
     default = "odd" if (data_root / "odd").is_dir() else "sf0.01"
     return str(data_root / os.environ.get("TEST_DATA_SET", default))
+
+
+@pytest.fixture(scope="session", params=["small", "full"])
+def bank_dir(request, spark, tmp_path_factory) -> str:
+    """Runs a test twice: on a handful of awkward rows, and on the tables in ``data_dir``."""
+    if request.param == "full":
+        return request.getfixturevalue("data_dir")
+    folder = tmp_path_factory.mktemp("small_bank")
+    small_bank.write_tables(folder)
+    return str(folder)

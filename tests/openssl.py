@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import ctypes
 import ctypes.util
+import os
 from functools import cache
 
 import pytest
 
-_SET_TAG = 0x11
+_GET_TAG, _SET_TAG = 0x10, 0x11
 _NONCE, _TAG = 12, 16
 
 
@@ -22,6 +23,22 @@ def _library() -> ctypes.CDLL:
     return library
 
 
+def encrypt(text: str | None, key: bytes, associated: str | None) -> bytes | None:
+    """Nonce, body and tag for ``text``; None stays None."""
+    if text is None:
+        return None
+    ssl, clear, data, nonce = _library(), text.encode(), (associated or "").encode(), os.urandom(_NONCE)
+    context, size = ctypes.c_void_p(ssl.EVP_CIPHER_CTX_new()), ctypes.byref(ctypes.c_int())
+    body, tag = ctypes.create_string_buffer(len(clear) + _TAG), ctypes.create_string_buffer(_TAG)
+    ssl.EVP_EncryptInit_ex(context, ctypes.c_void_p(ssl.EVP_aes_256_gcm()), None, key, nonce)
+    ssl.EVP_EncryptUpdate(context, None, size, data, len(data))
+    ssl.EVP_EncryptUpdate(context, body, size, clear, len(clear))
+    ssl.EVP_EncryptFinal_ex(context, ctypes.create_string_buffer(_TAG), size)
+    ssl.EVP_CIPHER_CTX_ctrl(context, _GET_TAG, _TAG, tag)
+    ssl.EVP_CIPHER_CTX_free(context)
+    return nonce + body.raw[: len(clear)] + tag.raw
+
+
 def decrypt(sealed: bytes | None, key: bytes, associated: str | None) -> str | None:
     """The text inside nonce, body and tag; None unless it is authentic."""
     if sealed is None or len(sealed) < _NONCE + _TAG or len(key) != 32:
