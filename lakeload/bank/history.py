@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from lakeload.bank import sql
 from lakeload.bank.tables import (
-    ACCOUNTS,
     ACCOUNT_SEALING,
     ACCOUNT_VERSIONS,
+    ACCOUNTS,
     LAST_DAY,
     LOGINS,
     USER_VERSIONS,

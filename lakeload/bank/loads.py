@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lakeload.bank import sql
 from lakeload.bank.tables import (
-    ACCOUNTS,
     ACCOUNT_SEALING,
+    ACCOUNTS,
     DEVICES,
     LAST_DAY,
     LOGINS,
@@ -27,7 +27,7 @@ from lakeload.jobs.adoption import adopt_table, listed_schema
 from lakeload.jobs.manifest_load import ManifestLoad
 from lakeload.jobs.table_load import TableLoad
 from lakeload.jobs.writer import LoadOptions
-from lakeload.names import BAD_COLUMNS, BATCH_ID, KEY_ID, LOADED_AT, LOAD_DATE
+from lakeload.names import BAD_COLUMNS, BATCH_ID, KEY_ID, LOAD_DATE, LOADED_AT
 from lakeload.operators.encryption import decrypt_columns
 from lakeload.plans.manifests import TableSpec
 from lakeload.plans.schedule import DAILY

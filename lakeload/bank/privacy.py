@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lakeload.bank import sql
 from lakeload.bank.tables import (
-    ACCOUNTS,
     ACCOUNT_SEALING,
     ACCOUNT_VERSIONS,
+    ACCOUNTS,
     LOGINS,
     REQUESTS,
     RUN_DATE,
@@ -24,7 +24,7 @@ from lakeload.functions.crypto import hmac_token, mask
 from lakeload.jobs import key_upkeep, migrations, subject_requests
 from lakeload.jobs.adoption import adopt_keys
 from lakeload.models.build import materialize_table
-from lakeload.names import KEYSET, KEY_CREATED_AT, KEY_ID, LOADED_AT
+from lakeload.names import KEY_CREATED_AT, KEY_ID, KEYSET, LOADED_AT
 from lakeload.operators.encryption import CLEAR, clear_values, decrypt_columns, open_with_rings
 from lakeload.operators.key_rings import RING, key_rings
 from lakeload.operators.relational import sum_or_zero, union_all

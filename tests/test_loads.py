@@ -14,9 +14,9 @@ from lakeload.plans.table_plan import ColumnPlan, PlanError, TablePlan
 from tests import openssl
 from tests.compare import assert_rows, records
 from tests.support import (
-    MEMBERS,
     MEMBER_ROWS,
     MEMBER_SCHEMA,
+    MEMBERS,
     PLAIN,
     SEALED,
     FixedSource,

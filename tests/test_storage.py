@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakeload.jobs.writer import Step
 from lakeload.session import SHARED_FOLDER_SETTING, pin, shared_folder
 from lakeload.storage import folders
+from lakeload.storage.lake import Lake
 from lakeload.storage.tables import Table
 from tests.compare import assert_rows
 from tests.support import PLAIN, files_of, member_load
@@ -52,6 +53,14 @@ def test_files_of_earlier_runs_are_listed_but_never_removed(lake, frame, next_ru
     assert "leftovers" in caplog.text
 
 
+def test_the_live_files_of_another_lake_are_never_called_leftovers(spark, lake, frame):
+    other = Lake.scratch(spark)
+    for each in (lake, other):
+        each.derived("whole").rebuild(frame(SCHEMA, [(1, "live")]))
+    with pytest.raises(ValueError, match="The catalog keeps"):
+        replace(lake, root=other.root).leftovers()
+
+
 def test_what_a_dead_process_staged_is_loaded_and_then_listed_as_a_leftover(lake, next_run):
     def stop(step):
         raise OSError(step)
