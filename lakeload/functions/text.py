@@ -13,6 +13,7 @@ _SINGLE_LINE = f"[ -~]*+[^{_BREAK_CHARACTERS}]*+"
 
 # What exporting tools print for a missing value.
 NULL_WORDS = ("", "None", "NaT", "nan")
+_NULL_WORD_LINE = f"(?:{'|'.join(NULL_WORDS)}){LINE_BREAK}"
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -31,9 +32,13 @@ def blank_null_words(text: Column) -> Column:
 
 
 def clean_text(text: Column) -> Column:
-    """Flatten lines, then blank null words. The usual cell, with no break in it, is scanned only once."""
-    is_single_line = matches_whole(text, _SINGLE_LINE)
-    return F.when(is_single_line, blank_null_words(text)).otherwise(blank_null_words(flatten_lines(text)))
+    """Flatten lines, then blank null words.
+
+    Nesting the two functions would flatten every cell twice. Here the usual cell, with no break in it, is only
+    scanned, and the others are flattened once.
+    """
+    single_lines = F.when(matches_whole(text, _SINGLE_LINE), blank_null_words(text))
+    return single_lines.when(~matches_whole(text, _NULL_WORD_LINE), flatten_lines(text))
 
 
 def string_columns(rows: DataFrame) -> list[str]:

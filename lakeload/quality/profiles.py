@@ -105,18 +105,17 @@ def infer_text_types(rows: DataFrame) -> DataFrame:
 def cleaning_effects(rows: DataFrame) -> DataFrame:
     """Per string column, how many cells are null already and how many cleaning blanks, flattens or leaves."""
     texts = string_columns(rows)
-    compared = rows.select(
-        *[F.col(name).isNull().alias(f"{name}_null") for name in texts],
-        *[(clean_text(F.col(name)) == F.col(name)).alias(f"{name}_same") for name in texts],
+    # Null where the cleaned cell is null, else whether cleaning left it as it was.
+    compared = rows.withColumns({f"_same_{name}": clean_text(rows[name]) == rows[name] for name in texts})
+
+    def tally(name: str) -> dict[str, Column]:
+        same = f"_same_{name}"
+        return {"cells": F.count("*"), "filled": F.count(name), "kept": F.count(same), "unchanged": F.count_if(same)}
+
+    return aggregate_per_column(compared, {name: tally(name) for name in texts}).selectExpr(
+        "column_name",
+        "cells - filled AS already_null",
+        "filled - kept AS blanked",
+        "kept - unchanged AS flattened",
+        "unchanged",
     )
-
-    def effects(was_null: Column, is_same: Column) -> dict[str, Column]:
-        return {
-            "already_null": F.count_if(was_null),
-            "blanked": F.count_if(~was_null & is_same.isNull()),
-            "flattened": F.count_if(~is_same),
-            "unchanged": F.count_if(is_same),
-        }
-
-    counts = {name: effects(F.col(f"{name}_null"), F.col(f"{name}_same")) for name in texts}
-    return aggregate_per_column(compared, counts)

@@ -71,7 +71,7 @@ class Area:
         if not catalog.databaseExists(_identifier(self.name)):
             return []
         # Under any other folder than the database's, live tables would look unused.
-        registered = catalog.getDatabase(_identifier(self.name)).locationUri
+        registered = unquote(catalog.getDatabase(_identifier(self.name)).locationUri)
         if folders.qualified(self.spark, registered) != folders.qualified(self.spark, self.location):
             raise ValueError(f"The catalog keeps {self.name} in {registered}, not in {self.location}.")
         tables = [table.name for table in catalog.listTables(self.name) if table.tableType in ("EXTERNAL", "MANAGED")]
