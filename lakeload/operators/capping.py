@@ -46,7 +46,7 @@ def _first_rows(rows: DataFrame, total: int, limit: int, order: Sequence[str]) -
     size = sizes.get(boundary, 0)
     if size <= RANKED_AT_ONCE:
         remainder = undecided.orderBy(*order).limit(limit)
-    elif size < total:
+    elif size < total / 2:
         remainder = _first_rows(undecided, size, limit, order)
     else:
         remainder = _first_copies(undecided, limit, order)
@@ -54,7 +54,7 @@ def _first_rows(rows: DataFrame, total: int, limit: int, order: Sequence[str]) -
 
 
 def _first_copies(rows: DataFrame, limit: int, order: Sequence[str]) -> DataFrame:
-    """A slice that no cut divides is a heap of copies: count them, rank the counts, and spell out those that fit."""
+    """A slice that cuts barely shrink is a heap of copies: count them, rank the counts, and spell out what fits."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).orderBy(*order).limit(limit)
     earlier = F.sum("_copies").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
     fitting = counted.withColumn("_fit", F.least("_copies", limit - F.zeroifnull(earlier))).where(F.col("_fit") > 0)

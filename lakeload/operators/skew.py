@@ -19,6 +19,9 @@ MAX_SLICES = 8192
 MIN_SLICE_ROWS = 1000
 SAMPLES_PER_SLICE = 50
 
+# Cuts travel as JSON. Shortened to the default milliseconds, none could fall among the rows of one instant.
+_EXACT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+
 
 def _sample(rows: DataFrame, row_count: int | None) -> DataFrame | None:
     """About ``SAMPLES_PER_SLICE`` rows for each slice, or None if all rows fit in one slice."""
@@ -80,7 +83,7 @@ class Slicing:
             return (index > 0) & (index % SAMPLES_PER_SLICE == 0) & point[key].eqNullSafe(slice_start[key])
 
         ordered = sample.agg(F.sort_array(F.collect_list(F.struct(key, *order))).alias("points"))
-        as_json = F.to_json(F.filter("points", ends_full_slice), {"ignoreNullFields": "false"})
+        as_json = F.to_json(F.filter("points", ends_full_slice), _EXACT_JSON)
         return cls(points.schema, json.loads(ordered.select(as_json).first()[0]))
 
     def is_sliced(self) -> Column:
@@ -90,7 +93,7 @@ class Slicing:
 
     def cut_array(self) -> Column:
         """The cuts in ascending order, as a constant. Cut number n, counted from 1, opens slice n."""
-        return F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(self.schema)))
+        return F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(self.schema), _EXACT_JSON))
 
     def before_slice(self, number: int) -> Column:
         """Whether a row comes before the slice with this number."""
@@ -104,10 +107,9 @@ class Slicing:
         The binary search is unrolled into one projection per step, so that it is compiled with its stage.
         """
         cuts = self.cut_array()
-        position = F.struct(*self.schema.names)
-        rows = rows.withColumn(name, F.when(self.is_sliced(), 0))
+        rows = rows.withColumns({"_position": F.struct(*self.schema.names), name: F.when(self.is_sliced(), 0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
             further = F.col(name) + (1 << bit)
-            is_passed = F.try_element_at(cuts, further) <= position
+            is_passed = F.try_element_at(cuts, further) <= F.col("_position")
             rows = rows.withColumn(name, F.when(is_passed, further).otherwise(F.col(name)))
-        return rows.withColumn(name, F.zeroifnull(name))
+        return rows.withColumn(name, F.zeroifnull(name)).drop("_position")

@@ -68,6 +68,12 @@ def test_no_window_partition_holds_a_hot_key_whole(event_frame):
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < ROWS / 5
 
 
+def test_cuts_can_fall_among_the_rows_of_one_instant(spark):
+    rows = spark.range(ROWS).withColumns({"key": F.lit(1), "moment": F.lit(at(10, 1, 2, 3, 456789))})
+    sliced = Timeline.of(rows, "key", ["moment", "id"]).sliced_rows
+    assert sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] < ROWS / 5
+
+
 def test_as_of_join_against_binary_search(frame, events, event_frame):
     draw = random.Random(8)
     versions = [(number, draw.choice([2, None, *range(3, 9)]), at(draw.randrange(2, 25))) for number in range(200)]
