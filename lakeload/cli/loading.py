@@ -17,7 +17,7 @@ from lakeload.plans.manifests import TableSpec
 from lakeload.plans.schedule import DAILY, Schedule, parse_label
 from lakeload.plans.table_plan import plan_table
 from lakeload.sources.base import Source
-from lakeload.sources.database import Database
+from lakeload.sources.database import KEEP_ZONELESS, Database
 from lakeload.sources.folder import TableFolder
 from lakeload.sources.manifest_files import read_manifests
 from lakeload.sources.sheets import read_sheets
@@ -72,7 +72,7 @@ def _add_batch_arguments(command: ArgumentParser) -> None:
     command.add_argument("--run-date", required=True, type=_run_date, help="2024-01-15, or a label: 2024-01-15/10:00")
     command.add_argument("--loaded-at", type=_moment, help="load time with its offset (default: as scheduled)")
     command.add_argument("--lookback-days", type=int, default=DAILY.lookback_days)
-    command.add_argument("--source-zone", type=ZoneInfo, default=DAILY.source_zone)
+    command.add_argument("--source-zone", type=ZoneInfo, default=DAILY.source_zone, help="zone of the source's days")
     command.add_argument("--direct", action="store_true", help="skip staging where no keys or quarantine need it")
     command.add_argument("--check-counts", action="store_true", help="count the source again, and fail if it differs")
     command.add_argument(
@@ -108,7 +108,9 @@ def _source(spark: SparkSession, args: Namespace) -> tuple[Source, DataFrame | N
     if args.folder:
         return TableFolder(spark, args.folder, by_schema=args.by_schema), catalog
     password = os.environ.get(PASSWORD_VARIABLE)
-    database = Database(spark, args.jdbc_url, args.user, password, args.connections, clock_zone=args.source_zone)
+    database = Database(
+        spark, args.jdbc_url, args.user, password, args.connections, clock_zone=args.source_zone, options=KEEP_ZONELESS
+    )
     return database, database.catalog() if catalog is None else catalog
 
 

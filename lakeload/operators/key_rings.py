@@ -28,7 +28,7 @@ KEYS_PER_TRIAL = 1000
 
 def key_rings(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFrame:
     """One row per key id of ``keys``, with a ``RING`` on which is every key that opens a value of ``rows``."""
-    keys = keys.select(KEY_ID, KEYSET)
+    keys = keys.where(F.col(KEY_ID).isNotNull()).select(KEY_ID, KEYSET)
     counts = keys.groupBy(KEY_ID).count().where(F.col("count") > UNTESTED_KEY_LIMIT)
     # Should more ids than this be flooded, none of the others fills a task, and they simply keep all their keys.
     worst = counts.orderBy(F.desc("count")).limit(MAX_SLICES).collect()

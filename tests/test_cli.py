@@ -2,6 +2,7 @@ import uuid
 
 import pytest
 
+from lakeload.bank.tables import SCHEMAS
 from lakeload.cli import main
 from tests.compare import assert_rows
 from tests.support import MEMBER_ROWS, MEMBER_SCHEMA, MEMBERS
@@ -85,6 +86,20 @@ def test_unscheduled_loads_need_a_time_of_their_own(spark, site):
         assert spark.table(f"{dataset}.{MEMBERS.lake_table}").count() == size
 
 
+def test_a_load_straight_from_a_database(spark, frame, site):
+    folder, dataset = site
+    url = f"jdbc:derby:memory:{dataset}"
+    frame(MEMBER_SCHEMA.upper(), MEMBER_ROWS[:3]).write.jdbc(f"{url};create=true", "club.member")
+    (folder / "sheets" / "table_schema=club").symlink_to(folder / "sheets" / "table_schema=public")
+    frame(SCHEMAS["source_catalog"]).write.parquet(f"{folder}/catalog")
+
+    source = f"--jdbc-url {url} --catalog {folder}/catalog --database club --schema club --table member"
+    places = f"--lake {folder}/lake --dataset {dataset} --sheets {folder}/sheets"
+    window = "--date-column changed --run-date 2024-01-16 --lookback-days 3"
+    assert main(f"load {source} {places} {window}".split(), spark) == 0
+    assert_rows(spark.table(f"{dataset}.dl__club__club__member__dev").select("id"), [(1,), (2,), (2,)])
+
+
 def test_a_failed_data_test_fails_the_build_unless_excluded(spark, site):
     folder, dataset = site
     (folder / "models").mkdir()

@@ -56,6 +56,7 @@ def test_damage_never_stops_a_read_or_changes_the_row_count(frame):
     stored = [(name, "elsewhere" if name == "moved" else "", good[name]) for name in owners if name != "cut"]
     stored += [("cut", None, good["cut"][:size]) for size in (0, 5, 20, -1)] + [("cut", None, None)]
     keys = [key("doubled", 1), *map(key, owners[:3]), (key("short_key")[0], b"short")]
+    keys += [(None, key("nameless", number)[1]) for number in range(20)]
     result = decrypt_columns(frame(STORED, [(LOADED, *row) for row in stored]), frame(KEYS, keys), SEALING)
     assert_rows(
         result.select("owner", "secret", "unreadable"),

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 from hypothesis import given
@@ -14,9 +15,9 @@ from lakeload.bank.tables import SCHEMAS
 from lakeload.functions.clock import EPOCH
 from lakeload.operators.extract import window_filter
 from lakeload.plans.manifests import TableSpec
-from lakeload.plans.schedule import DAILY
+from lakeload.plans.schedule import DAILY, Schedule
 from lakeload.sources import downloads
-from lakeload.sources.database import Database
+from lakeload.sources.database import KEEP_ZONELESS, Database
 from lakeload.sources.folder import TableFolder
 from lakeload.sources.manifest_files import read_manifests
 from lakeload.sources.records import read_csv, read_json_records, write_json_records
@@ -178,6 +179,17 @@ def test_a_window_is_filtered_by_the_database_and_still_split(spark, database_ur
     assert "made-up-password" not in plan_text(window, "extended") + repr(database)
 
 
+def test_a_zoneless_column_is_cut_into_days_as_the_database_shows_it(spark, frame, database_url):
+    clocks = [datetime(2024, 1, 13, 23, 59), datetime(2024, 1, 14), datetime(2024, 1, 15, 23), datetime(2024, 1, 16)]
+    frame("CHANGED timestamp_ntz", zip(clocks)).write.jdbc(database_url, "club.local")
+    schedule, run_date = Schedule(source_zone=ZoneInfo("Asia/Jakarta")), date(2024, 1, 15)
+    database = Database(spark, database_url, clock_zone=schedule.source_zone, options=KEEP_ZONELESS)
+    rows = database.extract(TableSpec("db", "club", "local", "changed"), schedule.window(run_date))
+    window = window_filter(rows, "changed", run_date, schedule)
+    assert_rows(window, zip(clocks[1:3]))
+    assert "*GreaterThanOrEqual(CHANGED" in plan_text(window)
+
+
 def test_a_table_without_a_change_date_is_split_by_its_first_number(spark, database_url):
     visits = Database(spark, database_url, connections=4).extract(TableSpec("db", "club", "visit"))
     assert_rows(visits, VISITS)
