@@ -23,7 +23,7 @@ def linked_groups(holdings: DataFrame, member: str, shared_value: str) -> DataFr
     valued = held.dropna(subset=[shared_value])
     shared = valued.groupBy(shared_value).agg(F.min("node").alias("low"), F.count("*").alias("holders"))
     links = lookup(valued, shared.where(F.col("holders") > 1), shared_value, "inner")
-    stars = _as_stars(links.select(F.col("node").alias("high"), "low").where(F.col("high") > F.col("low")))
+    stars = as_stars(links.select(F.col("node").alias("high"), "low").where(F.col("high") > F.col("low")))
 
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
     linked = union_all([lookup(stars, sizes, "low"), sizes.withColumn("high", F.col("low"))])
@@ -39,7 +39,7 @@ def linked_groups(holdings: DataFrame, member: str, shared_value: str) -> DataFr
     )
 
 
-def _as_stars(edges: DataFrame) -> DataFrame:
+def as_stars(edges: DataFrame) -> DataFrame:
     """Rewire ``high > low`` edges until every node points straight at the least node of its component.
 
     These are the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and

@@ -27,6 +27,18 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a full URI, with its special characters escaped."""
+    file_system, path = _open(spark, folder)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether anything is stored under this name."""
+    file_system, path = _open(spark, folder)
+    return file_system.exists(path)
+
+
 def fresh(parent: str) -> str:
     """Name a new folder under ``parent``, and remember it as this run's."""
     name = uuid.uuid4().hex
