@@ -20,24 +20,23 @@ _MAX_ROUNDS = 200
 
 @dataclass(frozen=True)
 class LabelModel:
-    """How often each labeler is right when it votes for (row 0) and when it votes against (row 1)."""
+    """How often each labeler is right when it votes."""
 
     reliabilities: np.ndarray
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
         """Expectation-maximisation on the distinct rows of ``votes`` (1, -1, or 0 for none) and their ``counts``."""
-        cast = np.stack([votes > 0, votes < 0]) * counts[:, None]
-        model = cls(np.full((2, votes.shape[1]), _PRIOR_RELIABILITY))
+        model = cls(np.full(votes.shape[1], _PRIOR_RELIABILITY))
+        cast = counts @ (votes != 0) + _PRIOR_VOTES
         for _ in range(_MAX_ROUNDS):
-            belief = model.probabilities(votes)
-            right = np.stack([belief @ cast[0], (1 - belief) @ cast[1]]) + _PRIOR_RELIABILITY * _PRIOR_VOTES
-            earlier, model = model, cls(np.clip(right / (cast.sum(axis=1) + _PRIOR_VOTES), *_RELIABILITY_RANGE))
+            positives = counts * model.probabilities(votes)
+            right = positives @ (votes > 0) + (counts - positives) @ (votes < 0) + _PRIOR_RELIABILITY * _PRIOR_VOTES
+            earlier, model = model, cls(np.clip(right / cast, *_RELIABILITY_RANGE))
             if np.allclose(model.reliabilities, earlier.reliabilities):
                 break
         return model
 
     def probabilities(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that the true label is positive."""
-        log_odds = np.log(self.reliabilities / (1 - self.reliabilities))
-        return sigmoid((votes > 0) @ log_odds[0] - (votes < 0) @ log_odds[1])
+        return sigmoid(votes @ np.log(self.reliabilities / (1 - self.reliabilities)))

@@ -31,7 +31,9 @@ MAX_TRAINING_SPANS = 50_000
 _FEATURES = 1 << 16
 _SHAPE_CHARS = 40
 _EXAMPLES = pa.schema({"votes": pa.list_(pa.int32()), "features": pa.list_(pa.int32())})
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_(), "score": pa.float64()}))
+_SPANS = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_(), "score": pa.float64()})
+)
 _RESULT = (
     "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint, base: boolean, score: double>>, "
     "redacted string"
@@ -61,7 +63,8 @@ class PiiModel:
         sample = examples.orderBy(F.xxhash64("features")).limit(max_training_spans).toArrow()
         features = one_piece(sample["features"])
         targets = labels.probabilities(_vote_matrix(sample))
-        return cls(labels, fit_sparse(features.flatten().to_numpy(), owners_of(features.offsets.to_numpy()), targets, _FEATURES))
+        owners = owners_of(features.offsets.to_numpy())
+        return cls(labels, fit_sparse(features.flatten().to_numpy(), owners, targets, _FEATURES))
 
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, its ``spans``, and the text ``redacted`` with markers such as [EMAIL].
@@ -72,9 +75,13 @@ class PiiModel:
         ship_library(docs.sparkSession)
         return ids_and_texts(docs).mapInArrow(partial(_find, self), _RESULT)
 
+    def score(self, span: Candidate) -> float:
+        """The classifier's probability that a candidate is personal data."""
+        return float(sigmoid(self.weights[_features(span, _votes(span))].sum()))
+
     def spans(self, text: str) -> list[Span]:
         """All base spans, and the accepted candidates that overlap neither these nor a likelier one."""
-        scored = [(span, float(sigmoid(self.weights[_features(span, _votes(span))].sum()))) for span in candidates(text)]
+        scored = [(span, self.score(span)) for span in candidates(text)]
         chosen, taken = [], bytearray(len(text) if scored else 0)
         for span, score in sorted(scored, key=lambda pair: (not pair[0].is_base, -pair[1])):
             if span.is_base or score > 0.5 and taken.find(1, span.start, span.end) < 0:
@@ -120,4 +127,5 @@ def _find(model: PiiModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in bounded_batches(batches):
         texts = batch["text"].to_pylist()
         spans = [model.spans(text) for text in texts]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, _SPANS), "redacted": list(map(redacted, texts, spans))})
+        columns = [batch["doc_id"], pa.array(spans, _SPANS), list(map(redacted, texts, spans))]
+        yield pa.record_batch(columns, names=["doc_id", "spans", "redacted"])

@@ -20,7 +20,7 @@ _BASE_NUMBERS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _LOOSE_NUMBERS = {
-    "phone": re.compile(r"(?<![\w.+-])(\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{1,4}([ /-]\d{2,8}){1,4})\b"),
+    "phone": re.compile(r"(?<![\w.+-])((\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d{1,4}([ /-]\d{2,8}){1,4})\b"),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}( ?[A-Z0-9]{4}){2,7}( ?[A-Z0-9]{1,3})?\b"),
     "ssn": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     "birthdate": re.compile(r"\b((19|20)\d\d-\d\d-\d\d|\d\d?[./]\d\d?[./](19|20)\d\d)\b"),
@@ -70,7 +70,7 @@ CUES = {
     "address": _words("address deliver lives living resides ship"),
     "name": _words("dear dr frau herr madame miss monsieur mr mrs ms name patient prof señor señora signed sincerely"),
 }
-COUNTER_CUES = _words("build chapter invoice isbn item model order part published release serial sku ticket tracking version")
+COUNTER_CUES = _words("build chapter invoice isbn item model order published release serial ticket tracking version")
 
 
 class Candidate(NamedTuple):
@@ -110,9 +110,18 @@ def _matches(text: str) -> Iterator[tuple[str, int, int, bool]]:
                 for match in pattern.finditer(text, *reach):
                     if kind != "card" or 13 <= len(_digits(match[0])) <= 19:
                         yield kind, *match.span(), patterns is _BASE_NUMBERS
-    for match in _NAME.finditer(text):
-        title, _, rest = match[0].partition(" ")
-        yield "name", match.end() - len(rest if title.lower() in CUES["name"] else match[0]), match.end(), False
+    yield from (("name", _name_start(match), match.end(), False) for match in _NAME.finditer(text))
+
+
+def _name_start(capitalised: re.Match) -> int:
+    """Where the name begins in a run of capitalised words: after a title, at a given name, or else at once."""
+    start, follows_title = capitalised.start(), False
+    for word in capitalised[0].lower().split(" "):
+        is_title = word in CUES["name"]
+        if word in GIVEN_NAMES or follows_title and not is_title:
+            return start
+        start, follows_title = start + len(word) + 1, is_title
+    return capitalised.start()
 
 
 def _addresses(text: str, domain: re.Pattern) -> Iterator[tuple[int, int]]:
@@ -139,7 +148,8 @@ def is_well_formed(kind: str, value: str) -> bool | None:
         case "ip":
             return all(len(part := number.lstrip("0")) <= 3 and int(part or 0) <= 255 for number in value.split("."))
         case "card":
-            return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(_digits(value)[::-1])) % 10 == 0
+            weighted = [int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(_digits(value)))]
+            return sum(number // 10 + number % 10 for number in weighted) % 10 == 0
         case "phone":
             return 9 <= len(_digits(value)) <= 15
         case "iban":
@@ -152,7 +162,7 @@ def is_well_formed(kind: str, value: str) -> bool | None:
 
 def format_vote(span: Candidate) -> int:
     """The regex labeler: for a value that passes its kind's test, against one that fails it."""
-    return {True: 1, False: -1, None: 0}[is_well_formed(span.kind, span.value)]
+    return 0 if filler_vote(span) else {True: 1, False: -1, None: 0}[is_well_formed(span.kind, span.value)]
 
 
 def filler_vote(span: Candidate) -> int:
