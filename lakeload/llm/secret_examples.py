@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.secret_features import DICTIONARY
+from lakeload.llm.secret_features import DICTIONARY, ISSUER_PREFIXES
 
 # What stands right before a value.
 _CREDENTIAL = (
@@ -26,21 +26,23 @@ _SETTING = ("name = ", 'title: "', "Note: ", "class=", '"type": "', "path: ", "d
 _PROSE = ("see the ", "and then ", "", "\n", "use ", "la de ", "(")
 _URL = ("postgres://app:", "https://deploy:", "amqp://guest:")
 
+_AFTER = ('"\n', " and the", "\n", ". ", "")
 _PATHS = ("", "src/main.py", "web/page", "notes.txt")
 _SECRET_PATHS = (*_PATHS, *_PATHS, ".env", "config/settings.yaml", "deploy/run.sh", "tests/data.json")
 _HARMLESS_PATHS = (*_PATHS, *_PATHS, "package-lock.json", "docs/readme.md", "tests/data.json", "config/settings.yaml")
-_SYLLABLES = "an ar ble ch de eau ein en er es ge ha in ing is keit la lich ment nd on ou que re sch st th tion ung ver".split()
+_SYLLABLES = "an ar ble de eau ein en er es ge ha in ing keit la lich ment nd on ou que re sch st th tion ung".split()
 
 
 def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     """``count`` findings with ``value``, ``before``, ``after``, ``path`` and ``is_secret``; always the same ones."""
     noise = F.concat(*[F.sha2(F.concat_ws("/", "id", F.lit(part)), 512) for part in range(3)])
-    drawn = spark.range(count, numPartitions=1).withColumns({"hex": noise, "size": _pick("size", (20, 24, 32, 40, 48, 64)).cast("int")})
+    size = _pick("size", (20, 24, 32, 40, 48, 64)).cast("int")
+    drawn = spark.range(count, numPartitions=1).withColumns({"hex": noise, "size": size})
     drawn = drawn.withColumn("base64", F.regexp_replace(F.base64(F.unhex("hex")), r"\s", "")).withColumns(
         {
             "base62": F.translate("base64", "+/", ""),
-            "words": F.transform(F.sequence(F.lit(0), F.col("id") % 3 + 2), lambda place: _pick(place, DICTIONARY)),
-            "syllables": F.array_join(F.transform(F.sequence(F.lit(0), F.col("id") % 5 + 4), lambda place: _pick(place, _SYLLABLES)), ""),
+            "words": _several(DICTIONARY, 3, 5),
+            "syllables": F.array_join(_several(_SYLLABLES, 5, 9), ""),
         }
     )
     cases = [(True, *case) for case in _secrets()] + [(False, *case) for case in _look_alikes()]
@@ -49,21 +51,21 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         for is_secret, value, before in cases
     ]
     chosen = drawn.select("id", F.inline(F.slice(F.array(*findings), _draw("case", len(cases)) + 1, 1)))
-    after = F.when(F.col("before").isin(*_URL), "@db.example/app").otherwise(_pick("after", ('"\n', " and the", "\n", ". ", "")))
+    after = F.when(F.col("before").isin(*_URL), "@db.example/app").otherwise(_pick("after", _AFTER))
     path = F.when(F.col("is_secret"), _pick("path", _SECRET_PATHS)).otherwise(_pick("path", _HARMLESS_PATHS))
     return chosen.select("value", "before", after.alias("after"), path.alias("path"), "is_secret")
 
 
 def _secrets() -> list[tuple[Column, Sequence[str]]]:
     """Shapes of credentials, each with the contexts in which it is one."""
-    prefix = _pick("prefix", ("ghp_", "sk_live_", "xoxb-", "AIza", "glpat-", "sk-", "hf_", "npm_"))
-    web_token = F.format_string("eyJ%s.eyJ%s.%s", _some("base62", 17), F.substring("base62", 20, 50), F.substring("base62", 80, 43))
-    key_block = F.format_string("-----%s PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----", F.lit("BEGIN"), "base64")
+    prefix = _pick("prefix", ISSUER_PREFIXES)
+    web_token = F.regexp_replace(_some("base62", 110), "(.{17})(.{50})(.{43})", "eyJ$1.eyJ$2.$3")
+    key_block = F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----", "base64")
     password = F.concat(F.initcap(_some("syllables", 6)), _pick("sign", "!#$%*-_"), _draw("year", 10_000))
     return [
         (F.concat(prefix, _some("base62")), _CREDENTIAL + _SETTING),
-        (F.concat(prefix, _some("base62")), _PROSE),
-        (F.concat(F.lit("AKIA"), F.upper(_some("base62", 16))), _CREDENTIAL + _PROSE + _PROSE),
+        (F.concat(prefix, _some("base62")), _PROSE + _IDENTIFIER),
+        (F.concat(F.lit("AKIA"), F.upper(_some("base62", 16))), _CREDENTIAL + _PROSE + _IDENTIFIER),
         (web_token, _CREDENTIAL + _PROSE),
         (key_block, _PROSE),
         (_some("hex"), _CREDENTIAL),
@@ -79,8 +81,11 @@ def _look_alikes() -> list[tuple[Column, Sequence[str]]]:
     """What a pattern alone would mistake for a credential, each with the contexts in which it is none."""
     camel_case = F.array_join(F.transform("words", lambda word: F.initcap(word)), "")
     joined = F.regexp_replace(F.array_join("words", " "), " ", _pick("joint", "_-./"))
-    reference = F.regexp_replace(_pick("form", ("${#}", "<#>", "os.environ[#]", "#", "YOUR_#", "get(#)")), "#", F.upper(F.array_join("words", "_")))
-    stamp = F.date_format(F.timestamp_seconds(_draw("moment", 2**30) + 2**30).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH-mm-ss")
+    form = _pick("form", ("${#}", "<#>", "os.environ[#]", "#", "YOUR_#", "get(#)"))
+    variable = F.replace(form, F.lit("#"), F.upper(F.array_join("words", "_")))
+    compound = F.concat(_pick("start", ("", "Mc", "re-")), "syllables", _pick("tail", ("", "", "-2", "19")))
+    stamp = F.concat_ws("T", F.date_from_unix_date(_draw("day", 30_000)), _draw("time", 140_000) + 100_000)
+    filler = F.repeat(_pick("filler", "xX0*."), F.col("size"))
     anywhere = _CREDENTIAL + _SETTING + _PROSE
     return [
         (_some("hex"), _IDENTIFIER),
@@ -89,10 +94,11 @@ def _look_alikes() -> list[tuple[Column, Sequence[str]]]:
         (_some("base64"), _ENCODED),
         (camel_case, anywhere),
         (F.concat(joined, _pick("tail", ("", "", "2", "-v1", "_64"))), anywhere),
-        (reference, _CREDENTIAL + _URL),
-        (F.repeat(_pick("filler", ("x", "X", "0", "*", ".")), F.col("size")), _CREDENTIAL + _URL),
+        (variable, _CREDENTIAL + _URL),
+        (filler, _CREDENTIAL + _URL),
+        (F.concat(_pick("prefix", ISSUER_PREFIXES), F.when(F.col("id") % 2 == 0, filler).otherwise(joined)), anywhere),
         (F.concat(F.col("words")[0], F.col("words")[1]), _CREDENTIAL + _URL + _SETTING),
-        (F.concat(_pick("start", ("", "Mc", "SS", "re-")), F.col("syllables"), _pick("tail", ("", "", "-2", "19"))), _PROSE + _SETTING),
+        (compound, _PROSE + _SETTING),
         (F.upper("syllables"), _PROSE + _SETTING),
         (stamp, _PROSE + _SETTING + _IDENTIFIER),
     ]
@@ -106,6 +112,11 @@ def _pick(purpose: str | Column, options: Sequence) -> Column:
     return F.get(F.split(F.lit("\t".join(map(str, options))), "\t"), _draw(purpose, len(options)))
 
 
+def _several(options: Sequence, fewest: int, most: int) -> Column:
+    places = F.sequence(F.lit(1), _draw("count", most - fewest + 1) + fewest)
+    return F.transform(places, lambda place: _pick(place, options))
+
+
 def _some(alphabet: str, size: int | None = None) -> Column:
     return F.left(alphabet, F.col("size") if size is None else F.lit(size))
 

@@ -27,9 +27,11 @@ DICTIONARY = """
     response result sample secret server service session set settings source src static status store string system
     table test text this time todo token type update url user usr util value var version view with your
 """.split()
+# How well-known services begin their access tokens.
+ISSUER_PREFIXES = ("AIza", "AKIA", "ghp_", "github_pat_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-", "xoxp-")
 # Words near a candidate that speak for a secret, and for a harmless look-alike.
-SECRET_CUES = "api_?key|apikey|auth|bearer|credential|key|pass|pwd|secret|token"
-HARMLESS_CUES = "base64|build|checksum|commit|digest|etag|hash|\\bid\\b|_id|integrity|md5|public|revision|sha|uuid|version"
+SECRET_CUES = "auth|bearer|credential|key|pass|pwd|secret|token"
+HARMLESS_CUES = r"base64|checksum|commit|digest|etag|hash|\bid\b|_id|integrity|md5|public|revision|sha\d|uuid|version"
 # Parts of the paths where look-alikes abound, and of those where secrets are kept.
 SAMPLE_PATHS = "doc|example|fixture|lock|readme|sample|test|vendor"
 SETTING_PATHS = r"\.env|\.pem|conf|credential|deploy|secret|setting"
@@ -57,6 +59,7 @@ def features(finding: Column) -> dict[str, Column]:
         "hex_share": share("[0-9a-f-]+"),
         "symbol_share": share("[^A-Za-z0-9]+"),
         "dictionary_coverage": share(_DICTIONARY_WORD, F.lower(value)),
+        "issuer_prefix": value.rlike(f"^(?:{'|'.join(ISSUER_PREFIXES)})"),
         "sample_path": path.rlike(SAMPLE_PATHS),
         "setting_path": path.rlike(SETTING_PATHS),
         "secret_cue": before.rlike(rf"(?:{SECRET_CUES})\w*+(?: is)?\W*+\z"),

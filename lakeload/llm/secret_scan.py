@@ -59,7 +59,8 @@ class SecretScanner:
             placed = finding.withField("start", end - F.length(finding["value"])).withField("end", end)
             return placed.withField("score", score).withField("is_secret", score > self.threshold)
 
-        scored = self._scored(ids_and_texts(docs, _path(path))).withColumn("ends", evaluated_once(_running_sums(widths)))
+        scored = self._scored(ids_and_texts(docs, _path(path)))
+        scored = scored.withColumn("ends", evaluated_once(_running_sums(widths)))
         return scored.select("doc_id", F.transform("findings", reported).alias("candidates"), "redacted")
 
     def redact(self, docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -70,10 +71,10 @@ class SecretScanner:
         """Add the forest's ``score`` to findings, such as those of another scanner."""
         vector = _feature_array(F.struct("value", "before", "after", "path"))
         rows = findings.select(F.struct("*").alias("row"), evaluated_once(vector).alias("x"))
-        return rows.select(F.inline(F.array(F.col("row").withField("score", F.expr(self.forest)))))
+        return rows.select(F.col("row").withField("score", F.expr(self.forest)).alias("row")).select("row.*")
 
     def _scored(self, rows: DataFrame) -> DataFrame:
-        """Add the candidates' ``values``, the ``gaps`` around them, their ``findings`` and ``scores``, and ``redacted``."""
+        """Add the candidates' ``values``, the ``gaps`` around them, ``findings``, ``scores`` and ``redacted``."""
 
         def finding(value: Column, index: Column) -> Column:
             before = F.right(F.col("gaps")[index], F.lit(CONTEXT_CHARS)).alias("before")
