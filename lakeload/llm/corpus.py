@@ -47,7 +47,7 @@ def unboxed(rows: DataFrame, new_text: str) -> DataFrame:
     if "n_chars" in fields.names:
         edited = edited.withField("n_chars", F.length(new_text).cast(fields["n_chars"].dataType))
     row = F.when(F.col(new_text) == F.col("text"), F.col("row")).otherwise(edited)
-    return rows.select(F.inline(F.array(row)))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:

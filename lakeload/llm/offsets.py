@@ -25,7 +25,8 @@ def with_offsets(
     Rows are dealt into ranges of ``order`` and summed within each; only one total per range is collected.
     Rows that tie in ``order`` share a range. ``rows`` is read twice, so it should be cheap to evaluate.
     """
-    ranged = pin(rows.withColumns(dict(amounts)).repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.withColumns(dict(amounts)).repartitionByRange(*order)
+    ranged = pin(ranged.withColumn("_range", F.spark_partition_id()))
     sums = {row["_range"]: row for row in ranged.groupBy("_range").agg(*[F.sum(n).alias(n) for n in amounts]).collect()}
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

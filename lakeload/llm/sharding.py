@@ -61,10 +61,9 @@ def write_shards(docs: DataFrame, shards: int, folder: str) -> None:
     places = assign_shards(docs, shards).select(identity, "shard", "slot").withColumn("copy", copy)
     rows = boxed(docs).select("row", "doc_id", *_measures()).select("row", identity).withColumn("copy", copy)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    placed = rows.join(places, ["identity", "copy"]).select(F.inline(F.array(row)))
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(
-        folder, partitionBy="shard"
-    )
+    placed = rows.join(places, ["identity", "copy"]).select(row.alias("row")).select("row.*")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
 
 
 def _measures() -> list[Column]:
