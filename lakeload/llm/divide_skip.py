@@ -41,7 +41,7 @@ def inverted_lists(elements: np.ndarray, bounds: np.ndarray) -> list[list[Invert
     order = np.argsort(elements, kind="stable")
     holders = owners_of(bounds).astype(np.int32)[order]
     content, edges = holders.tobytes(), run_bounds(run_heads(elements[order])) * holders.itemsize
-    weights = Counter(content[start:stop] for start, stop in pairwise(edges.tolist()) if stop - start > holders.itemsize)
+    weights = Counter(content[start:end] for start, end in pairwise(edges.tolist()) if end - start > holders.itemsize)
 
     lists: list[list[InvertedList]] = [[] for _ in bounds[1:]]
     for packed in sorted(weights, key=len, reverse=True):

@@ -61,7 +61,9 @@ def log_ratios(examples: DataFrame, min_evidence: float) -> DataFrame:
     words = examples.mapInArrow(_count_words, "word string, n0 bigint, n1 bigint").transform(_added_up, "word")
     counts = pin(words.mapInArrow(_count_ngrams, "ngram bigint, n0 bigint, n1 bigint").transform(_added_up, "ngram"))
     ending = F.col("ngram").bitwiseAND(0xFFFF).alias("ending")
-    endings = np.array(counts.groupBy(ending).agg(F.count("*"), F.sum("n0"), F.sum("n1")).collect(), np.int64).reshape(-1, 4)
+    # There are at most 65,536 endings of two bytes.
+    by_ending = counts.groupBy(ending).agg(F.count("*"), F.sum("n0"), F.sum("n1")).collect()
+    endings = np.array(by_ending, np.int64).reshape(-1, 4)
     totals = endings[:, 2:].sum(axis=0)
     if not totals.all():
         return small_frame(examples.sparkSession, [], "ngram bigint, log_ratio double")
@@ -71,7 +73,6 @@ def log_ratios(examples: DataFrame, min_evidence: float) -> DataFrame:
     evidence = 2 * sum(F.zeroifnull(F.col(f"n{c}") * F.log(F.col(f"n{c}") / (pooled * shares[c]))) for c in (0, 1))
     counts = counts.select("*", ending, F.col("ngram").bitwiseAND(CONTEXT_MASK).alias("context"))
     counts = counts.withColumn("telling", evidence > min_evidence)
-    # There are at most 65,536 endings of two bytes.
     backoff = zip(endings[:, 0].tolist(), _continuation_probabilities(endings[:, 0], endings[:, 1]).tolist())
     backoff = F.broadcast(small_frame(examples.sparkSession, backoff, "ending bigint, backoff double"))
     kept = counts.join(counts.where("telling").select("context"), "context", "left_semi").join(backoff, "ending")
@@ -85,8 +86,8 @@ def log_ratios(examples: DataFrame, min_evidence: float) -> DataFrame:
         return F.zeroifnull(F.try_divide(count - taken, total)) + weight * F.col("backoff"), weight
 
     seen, unseen = (F.log(one / zero) for zero, one in zip(model(0), model(1)))
-    entries = [F.struct(F.col(key).alias("ngram"), ratio.alias("log_ratio")) for key, ratio in (("ngram", seen), ("context", unseen))]
-    return pin(kept.select(F.array(*entries).alias("entries")).select(F.inline("entries")).distinct())
+    entries = kept.select(F.create_map("ngram", seen, "context", unseen).alias("entries"))
+    return pin(entries.select(F.explode("entries").alias("ngram", "log_ratio")).distinct())
 
 
 def _added_up(counts: DataFrame, key: str) -> DataFrame:
@@ -97,7 +98,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded_batches(batches):
         texts, codes, words = distinct_words(batch["text"])
         labels = batch["label"].to_numpy()[texts]
-        yield pa.record_batch({"word": words} | {f"n{c}": np.bincount(codes[labels == c], minlength=len(words)) for c in (0, 1)})
+        counts = {f"n{label}": np.bincount(codes[labels == label], minlength=len(words)) for label in (0, 1)}
+        yield pa.record_batch({"word": words} | counts)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,4 +120,5 @@ def _continuation_probabilities(endings: np.ndarray, extensions: np.ndarray) ->
 def _discounted(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Absolute discounting along the last axis, interpolated with the distribution ``lower``."""
     taken, totals = np.minimum(counts, DISCOUNT), counts.sum(axis=-1, keepdims=True)
-    return np.where(totals > 0, (counts - taken + taken.sum(axis=-1, keepdims=True) * lower) / np.maximum(totals, 1), lower)
+    smoothed = counts - taken + taken.sum(axis=-1, keepdims=True) * lower
+    return np.where(totals > 0, smoothed / np.maximum(totals, 1), lower)

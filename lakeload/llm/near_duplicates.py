@@ -32,7 +32,10 @@ TILE_WEIGHT = 1_000_000
 _WEIGHT_PER_SET = 2_000
 
 # One row per distinct text of a chunk. ``node`` is its least id, and stands for it in the graph of links.
-_SETS = "key bigint, node bigint, doc_ids array<bigint>, size bigint, n_shared bigint, shared binary, prefix array<bigint>"
+_SETS = (
+    "key bigint, node bigint, doc_ids array<bigint>, size bigint, n_shared bigint, shared binary, prefix array<bigint>"
+)
+_EDGES = "high bigint, low bigint"
 
 
 def similar_groups(
@@ -91,16 +94,17 @@ def _describe_sets(similarity: Similarity, chunk: Chunk, count_of: CountLookup)
     kept = np.flatnonzero((counts > 1) & may_link[owners])
     shared = shingles[kept[np.argsort(owners[kept] << 32 | counts[kept], kind="stable")]].view(np.int64)
     shared_bounds = arrays.bounds_of(n_shared)
-    rows_by_text = np.argsort(chunk.text_of_row, kind="stable")
+    prefixes = shared[arrays.ranges(shared_bounds[:-1], prefix_sizes)]
+    ids_by_text = chunk.doc_ids.take(np.argsort(chunk.text_of_row, kind="stable"))
     return pa.table(
         {
             "key": (chunk.number << 32) + np.arange(len(sizes)),
             "node": chunk.text_ids,
-            "doc_ids": arrays.to_lists(chunk.doc_ids.take(rows_by_text), arrays.bounds_of(np.bincount(chunk.text_of_row))),
+            "doc_ids": arrays.to_lists(ids_by_text, arrays.bounds_of(np.bincount(chunk.text_of_row))),
             "size": sizes,
             "n_shared": n_shared,
             "shared": arrays.to_binary(shared, shared_bounds),
-            "prefix": arrays.to_lists(shared[arrays.ranges(shared_bounds[:-1], prefix_sizes)], arrays.bounds_of(prefix_sizes)),
+            "prefix": arrays.to_lists(prefixes, arrays.bounds_of(prefix_sizes)),
         }
     )
 
@@ -163,7 +167,7 @@ def _search(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     """Edges that connect the nodes of each cell just as all the links among its sets would."""
     contents = sets.where("n_shared > 0").select("key", "size", "shared")
     filled = cells.select("block", "cell", "key", "node").join(contents, "key")
-    return filled.groupBy("block", "cell").applyInArrow(lambda cell: _connect(similarity, cell), "high bigint, low bigint")
+    return filled.groupBy("block", "cell").applyInArrow(lambda cell: _connect(similarity, cell), _EDGES)
 
 
 def _connect(similarity: Similarity, cell: pa.Table) -> pa.Table:

@@ -49,7 +49,9 @@ def full_combinations(capacity: int) -> np.ndarray:
     return np.stack([capacity - short - middle, middle, short])
 
 
-def least_squares_repeats(combinations: np.ndarray, demand: np.ndarray, tolerance: float = _TOLERANCE) -> dict[int, float]:
+def least_squares_repeats(
+    combinations: np.ndarray, demand: np.ndarray, tolerance: float = _TOLERANCE
+) -> dict[int, float]:
     """The non-negative repeats, by column, whose pieces come closest to ``demand``; those of zero are left out.
 
     This is Lawson and Hanson's active-set method. At most one combination per length is in use at a time, so the

@@ -51,7 +51,8 @@ class Packing:
         """Per sequence: its ``ids``, padded to the window, and its pieces' ``doc_ids`` and ``lengths`` for masking."""
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
         padding = np.array(pad_id, ID_TYPE).tobytes()
-        ids = F.rpad(F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)), self.window * len(padding), F.lit(padding))
+        joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+        ids = F.rpad(joined, self.window * len(padding), F.lit(padding))
         columns = [F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"), ids.alias("ids")]
         return self.pieces().groupBy("sequence_id").agg(parts).select("sequence_id", *columns)
 
@@ -74,7 +75,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, window: int = 1024)
     capacity = min(window, MAX_PLANNED_LENGTHS)
     sized = stored.drop("ids").withColumn("units", F.ceil(F.col("length") * capacity / window))
     patterns = plan_windows(dict(sized.groupBy("units").count().collect()), capacity)
-    ranked, _ = with_offsets(sized, ["units", "doc_id", "start", "ids_crc32", "doc_tokens", "piece"], {"rank": F.lit(1)})
+    order = ["units", "doc_id", "start", "ids_crc32", "doc_tokens", "piece"]
+    ranked, _ = with_offsets(sized, order, {"rank": F.lit(1)})
 
     # A plan has a few patterns per length, whatever the size of the corpus.
     berths = F.broadcast(small_frame(spark, _berths(patterns), _BERTHS))

@@ -100,7 +100,7 @@ def _send_excerpts(min_bytes: int, buckets: int, crowd: int, chunk: Chunk, count
 
     content, bounds = arrays.from_binary(chunk.texts)
     raw, stops = content.tobytes(), positions + windows + min_bytes - 1
-    codes, excerpts = arrays.factorize(pa.array((raw[a:b] for a, b in zip(positions, stops)), pa.binary(), size=len(stops)))
+    codes, excerpts = arrays.factorize(pa.array([raw[start:end] for start, end in zip(positions, stops)], pa.binary()))
     doc_ids = chunk.text_ids.fill_null(_LAST_ID).to_numpy()[np.searchsorted(bounds, positions, "right") - 1]
     firsts = arrays.first_places(codes)
     singles = excerpts.filter(is_single[firsts]).to_numpy(zero_copy_only=False)
@@ -142,9 +142,12 @@ def _judge_bucket(min_bytes: int, bucket: pa.Table) -> pa.Table:
     return pa.concat_tables([settled, found])
 
 
-def _findings(chunks: np.ndarray | int, positions: np.ndarray, windows: np.ndarray, sources: np.ndarray | None = None) -> pa.Table:
+def _findings(
+    chunks: np.ndarray | int, positions: np.ndarray, windows: np.ndarray, sources: np.ndarray | None = None
+) -> pa.Table:
     sources = pa.nulls(len(positions), pa.int64()) if sources is None else sources
-    return pa.table({"chunk": np.full(len(positions), chunks), "position": positions, "windows": windows, "source": sources})
+    chunks = np.full(len(positions), chunks)
+    return pa.table({"chunk": chunks, "position": positions, "windows": windows, "source": sources})
 
 
 def _joined_findings(chunks: np.ndarray, positions: np.ndarray, windows: np.ndarray) -> pa.Table:

@@ -50,7 +50,8 @@ def write_tokens(docs: DataFrame, vocabulary: Vocabulary, folder: str, segment_b
     order = ["doc_id", F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_file, vocabulary, folders.uri(spark, folder), segment_bytes)
-    manifest, _ = with_offsets(pin(ordered.mapInArrow(write, _SEGMENTS)), ["part", "position"], {"start": F.col("n_tokens")})
+    segments = pin(ordered.mapInArrow(write, _SEGMENTS))
+    manifest, _ = with_offsets(segments, ["part", "position"], {"start": F.col("n_tokens")})
     manifest.write.parquet(f"{folder}/manifest")
 
 

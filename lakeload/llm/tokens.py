@@ -91,7 +91,8 @@ class WordEncoder:
 
         new_words = words.filter(slots < 0)
         slots[slots < 0] = len(self.words) + np.arange(len(new_words))
-        new_ids = [self._tokenize(new_words.slice(at, _WORDS_PER_CALL)) for at in range(0, len(new_words), _WORDS_PER_CALL)]
+        calls = range(0, len(new_words), _WORDS_PER_CALL)
+        new_ids = [self._tokenize(new_words.slice(start, _WORDS_PER_CALL)) for start in calls]
         self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, *new_ids])
         return self.ids.take(slots)
 

@@ -47,7 +47,8 @@ class LikelihoodRatio:
         ship_library(rows.sparkSession)
         others = rows.drop("text").schema
         if self._shipped:
-            summed = rows.mapInArrow(partial(_sum_ratios, self._shipped), _extended(others, "words bigint, total double"))
+            schema = _extended(others, "words bigint, total double")
+            summed = rows.mapInArrow(partial(_sum_ratios, self._shipped), schema)
         else:
             summed = self._joined(rows, others)
         return summed.select(*others.names, (F.col("total") / (F.col("words") + _NEUTRAL_WORDS)).alias("log_ratio"))
@@ -56,8 +57,8 @@ class LikelihoodRatio:
     def _shipped(self) -> Broadcast | None:
         if self.table.count() > self.max_broadcast:
             return None
-        table = self.table.toArrow()
-        return self.table.sparkSession.sparkContext.broadcast((table["ngram"].to_numpy(), table["log_ratio"].to_numpy()))
+        columns = self.table.select("ngram", "log_ratio").toArrow().columns
+        return self.table.sparkSession.sparkContext.broadcast([column.to_numpy() for column in columns])
 
     def _joined(self, rows: DataFrame, others: StructType) -> DataFrame:
         listed = rows.mapInArrow(_list_ngrams, _extended(others, "words bigint, ngrams array<bigint>"))
@@ -125,7 +126,8 @@ def _sum_ratios(shipped: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in arrays.bounded_batches(batches):
         texts, codes, words = kneser_ney.distinct_words(batch["text"])
         owners, ngrams = kneser_ney.ngrams_of(words)
-        seen, contexts = arrays.places_in(np.concatenate([ngrams, ngrams & kneser_ney.CONTEXT_MASK]), known).reshape(2, -1)
+        asked = np.concatenate([ngrams, ngrams & kneser_ney.CONTEXT_MASK])
+        seen, contexts = arrays.places_in(asked, known).reshape(2, -1)
         per_word = np.bincount(owners, ratios[np.where(seen >= 0, seen, contexts)], len(words))
         totals = np.bincount(texts, per_word[codes], len(batch)).astype(float)
         yield _in_place_of_text(batch, words=np.bincount(texts, minlength=len(batch)), total=totals)
