@@ -57,6 +57,19 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES)
             yield batch[part]
 
 
+def portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Some batches as tables of about ``limit`` bytes, each with whether it is the last."""
+    held, size = [], 0
+    for batch in batches:
+        for part in slices_by_weight(np.full(len(batch), batch.nbytes // len(batch)), limit):
+            if size >= limit:
+                yield pa.Table.from_batches(held), False
+                held, size = [], 0
+            held.append(batch[part])
+            size += held[-1].nbytes
+    yield pa.Table.from_batches(held), True
+
+
 def one_piece(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A table's column as a contiguous array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -7,7 +7,7 @@ answers only for those seen twice. So a fingerprint in a third of all documents
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from lakeload.llm import arrays
 from lakeload.llm.corpus import broadcast_if_small, ids_and_texts
 from lakeload.llm.workers import ship_library
-from lakeload.session import pin
+from lakeload.session import pin, shuffle_partitions
 
 CHUNK_BYTES = 4 << 20
+MAX_COUNT = 1 << 20
 
 _SMALLEST_USEFUL_CHUNK = 128 << 10
 _ROW_OVERHEAD_BYTES = 64
-_MAX_COUNT = 2**32 - 1
 _PACKETS = "bucket bigint, chunk bigint, keys binary, counts binary"
 
 CountLookup = Callable[[np.ndarray], np.ndarray]
@@ -60,7 +60,7 @@ class ChunkedCorpus:
         rows = ids_and_texts(docs).withColumn("content", F.xxhash64("text"))
         copies = pin(rows.groupBy("content").agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("bytes")))
         total, heaviest = (value or 1 for value in copies.agg(F.sum("bytes"), F.max("bytes")).first())
-        busy_tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, total // _SMALLEST_USEFUL_CHUNK)
+        busy_tasks = min(shuffle_partitions(spark) * 4, total // _SMALLEST_USEFUL_CHUNK)
         count = max(-(-total // chunk_bytes), busy_tasks)
         size = -(-total // count)
 
@@ -71,34 +71,45 @@ class ChunkedCorpus:
             key = F.xxhash64("content", F.pmod(F.xxhash64("doc_id"), "parts"))
         return cls(rows.select(F.pmod(key, count).alias("chunk"), "doc_id", "text"), count, size)
 
+    @property
+    def portion_bytes(self) -> int:
+        """How much of what the chunks send to one bucket a task should take in at a time."""
+        return 2 * self.size
+
     def apply(self, work: Callable[[Chunk, pa.Table], pa.Table], messages: DataFrame, schema: str) -> DataFrame:
         """Run ``work`` on each chunk and on the rows of ``messages`` that name it in their column ``chunk``."""
         both = self._fresh_rows().groupBy("chunk").cogroup(messages.groupBy("chunk"))
         return both.applyInArrow(lambda rows, received: work(Chunk(rows), received), schema)
 
     def apply_with_counts(
-        self, fingerprints: Callable[[Chunk], np.ndarray], work: Callable[[Chunk, CountLookup], pa.Table], schema: str
+        self,
+        fingerprints: Callable[[Chunk], np.ndarray],
+        work: Callable[[Chunk, CountLookup], pa.Table],
+        schema: str,
+        max_count: int = MAX_COUNT,
     ) -> DataFrame:
         """Count the 64-bit ``fingerprints`` of all chunks; then run ``work`` on each chunk and a way to look them up.
 
-        A fingerprint has the same count in every chunk. That count is never too low, but now and then too high,
-        since shortened fingerprints can coincide.
+        A fingerprint has the same count in every chunk, with ``max_count``, 2 or more, standing for any higher one.
+        Below that a count is never too low, but now and then too high, since shortened fingerprints can coincide.
         """
-        buckets = self.count
+        buckets, portion_bytes = self.count, self.portion_bytes
 
-        def post(rows):
+        def post(rows: pa.Table) -> pa.Table:
             chunk = Chunk(rows)
-            return _packets(chunk.number, _shortened(fingerprints(chunk), buckets))
+            keys, counts = np.unique(_shortened(fingerprints(chunk), buckets), return_counts=True)
+            return _packed(np.full(len(keys), chunk.number), keys, counts)
+
+        def answer(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _answers(arrays.portions(packets, portion_bytes), max_count)
 
         def work_with_answers(chunk: Chunk, answers: pa.Table) -> pa.Table:
-            keys, bounds = arrays.from_binary(answers["keys"], "u4")
-            known = np.repeat(answers["bucket"].to_numpy(), np.diff(bounds)) << 32 | keys
-            counts = np.append(arrays.from_binary(answers["counts"], "u4")[0], 1)
+            _, known, counts = _unpacked(answers)
+            counts = np.append(counts, 1)
             return work(chunk, lambda asked: counts[arrays.places_in(_shortened(asked, buckets), known)])
 
         packets = self._fresh_rows().groupBy("chunk").applyInArrow(post, _PACKETS)
-        answers = packets.groupBy("bucket").applyInArrow(lambda received: _answers(received), _PACKETS)
-        return self.apply(work_with_answers, answers, schema)
+        return self.apply(work_with_answers, packets.groupBy("bucket").applyInArrow(answer, _PACKETS), schema)
 
     def _fresh_rows(self) -> DataFrame:
         """The rows under new column identities, so that Spark can tell one pass over them from another."""
@@ -110,25 +121,31 @@ def _shortened(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
     return ((fingerprints >> 32) * np.uint64(buckets) >> 32 << 32 | fingerprints & 0xFFFFFFFF).view(np.int64)
 
 
-def _packets(chunk: int, keys: np.ndarray) -> pa.Table:
-    """One row per bucket, with the chunk's distinct keys for it and their counts."""
-    keys, counts = np.unique(keys, return_counts=True)
-    bounds = arrays.run_bounds(arrays.run_heads(keys >> 32))
-    buckets = keys[bounds[:-1]] >> 32
-    return _packet_table(buckets, np.full(len(buckets), chunk), keys, counts, bounds)
-
+def _answers(portions: Iterator[tuple[pa.Table, bool]], max_count: int) -> Iterator[pa.RecordBatch]:
+    """A bucket's packets with total counts, and without the keys that occur once.
 
-def _answers(packets: pa.Table) -> pa.Table:
-    """A bucket's packets with total counts, and without the keys that occur once."""
-    keys, bounds = arrays.from_binary(packets["keys"], "u4")
-    codes, _ = arrays.factorize(keys)
-    totals = np.bincount(codes, arrays.from_binary(packets["counts"], "u4")[0])[codes]
-    repeated = np.flatnonzero(totals > 1)
-    bounds = np.searchsorted(repeated, bounds)
-    answers = _packet_table(packets["bucket"], packets["chunk"], keys[repeated], totals[repeated], bounds)
-    return answers.filter(np.diff(bounds) > 0)
-
-
-def _packet_table(buckets, chunks, keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    keys, counts = (arrays.to_binary(flat.astype("u4"), bounds) for flat in (keys, np.minimum(counts, _MAX_COUNT)))
-    return pa.table({"bucket": buckets, "chunk": chunks, "keys": keys, "counts": counts})
+    A key that reaches ``max_count`` is answered at once, so the bucket never holds more of its entries than that.
+    """
+    waiting, common = np.empty((3, 0), np.int64), np.empty(0, np.int64)
+    for packets, is_last in portions:
+        chunks, keys, counts = entries = np.concatenate([waiting, _unpacked(packets)], axis=1)
+        codes, distinct = arrays.factorize(keys)
+        totals = np.where(np.isin(distinct, common), max_count, np.bincount(codes, counts).clip(max=max_count))[codes]
+        is_due = totals >= (2 if is_last else max_count)
+        yield from _packed(chunks[is_due], keys[is_due], totals[is_due]).to_batches()
+        if not is_last:
+            waiting, common = entries[:, ~is_due], np.union1d(common, keys[is_due])
+
+
+def _packed(chunks: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One packet for each run of entries with the same chunk and bucket."""
+    heads = arrays.run_heads(chunks) | arrays.run_heads(keys >> 32)
+    low_halves, counts = (arrays.to_binary(flat.astype("u4"), arrays.run_bounds(heads)) for flat in (keys, counts))
+    return pa.table({"bucket": keys[heads] >> 32, "chunk": chunks[heads], "keys": low_halves, "counts": counts})
+
+
+def _unpacked(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The arguments that ``_packed`` was given."""
+    low_halves, bounds = arrays.from_binary(packets["keys"], "u4")
+    buckets, chunks = (np.repeat(packets[name].to_numpy(), np.diff(bounds)) for name in ("bucket", "chunk"))
+    return chunks, buckets << 32 | low_halves, arrays.from_binary(packets["counts"], "u4")[0]

@@ -14,6 +14,7 @@ A chunk sends equal excerpts once, and an anchor too common for one bucket is sp
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -50,9 +51,15 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, chunk_bytes:
     if min_bytes < 2:
         raise ValueError("Passages must have at least two bytes.")
     corpus = ChunkedCorpus.of(docs, chunk_bytes)
-    send = partial(_send_excerpts, min_bytes, corpus.count * _BUCKETS_PER_CHUNK, corpus.size // (2 * min_bytes))
-    excerpts = corpus.apply_with_counts(lambda chunk: _anchor_runs(chunk.texts, min_bytes)[2], send, _EXCERPTS)
-    findings = excerpts.groupBy("bucket").applyInArrow(lambda bucket: _judge_bucket(min_bytes, bucket), _FINDINGS)
+    crowd, portion_bytes = max(corpus.size // (2 * min_bytes), 2), corpus.portion_bytes
+
+    def judge(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for findings in _judge_bucket(min_bytes, arrays.portions(bucket, portion_bytes)):
+            yield from findings.select(["chunk", "position", "windows", "source"]).to_batches()
+
+    send = partial(_send_excerpts, min_bytes, corpus.count * _BUCKETS_PER_CHUNK, crowd)
+    excerpts = corpus.apply_with_counts(lambda chunk: _anchor_runs(chunk.texts, min_bytes)[2], send, _EXCERPTS, crowd)
+    findings = excerpts.groupBy("bucket").applyInArrow(judge, _FINDINGS)
     return corpus.apply(partial(_cut_out, min_bytes), findings, _RESULT)
 
 
@@ -93,8 +100,8 @@ def _send_excerpts(min_bytes: int, buckets: int, crowd: int, chunk: Chunk, count
     """The chunk's distinct excerpts, addressed to their buckets, and the findings for its other ones."""
     positions, windows, routes = _anchor_runs(chunk.texts, min_bytes)
     counts = count_of(routes)
-    parts = np.select([counts == 1, counts > crowd], [0, windows], 1)
-    is_single = np.repeat(counts > crowd, parts)
+    parts = np.select([counts == 1, counts == crowd], [0, windows], 1)
+    is_single = np.repeat(counts == crowd, parts)
     positions, routes = arrays.ranges(positions, parts), np.repeat(routes, parts)
     windows = np.where(is_single, 1, np.repeat(windows, parts))
 
@@ -120,12 +127,27 @@ def _send_excerpts(min_bytes: int, buckets: int, crowd: int, chunk: Chunk, count
     return pa.concat_tables([sent, settled], promote_options="default")
 
 
-def _judge_bucket(min_bytes: int, bucket: pa.Table) -> pa.Table:
-    """Report the windows that a smaller id has too. Findings that are already made pass through."""
-    settled = bucket.filter(bucket["excerpt"].is_null()).select(["chunk", "position", "windows", "source"])
-    rows = bucket.filter(bucket["excerpt"].is_valid())
-    if not len(rows):
-        return settled
+def _judge_bucket(min_bytes: int, portions: Iterator[tuple[pa.Table, bool]]) -> Iterator[pa.Table]:
+    """A bucket's findings, of which those already made pass through.
+
+    An excerpt may come from every chunk. So while more is to come, only its copies with the least id are held.
+    """
+    held = []
+    for portion, is_last in portions:
+        yield portion.filter(portion["excerpt"].is_null())
+        rows = pa.concat_tables([*held, portion.filter(portion["excerpt"].is_valid())])
+        if is_last and len(rows):
+            yield _repeated_windows(min_bytes, rows)
+        else:
+            (codes, distinct), doc_ids = arrays.factorize(rows["excerpt"]), rows["doc_id"].to_numpy()
+            least = np.full(len(distinct), _LAST_ID)
+            np.minimum.at(least, codes, doc_ids)
+            yield rows.filter(doc_ids > least[codes])
+            held = [rows.filter(doc_ids == least[codes])]
+
+
+def _repeated_windows(min_bytes: int, rows: pa.Table) -> pa.Table:
+    """Findings for the windows of some excerpts that a smaller id has too."""
     content, bounds = arrays.from_binary(rows["excerpt"])
     chunks, positions, windows, doc_ids = (rows[name].to_numpy() for name in ("chunk", "position", "windows", "doc_id"))
     starts = arrays.ranges(bounds[:-1], windows)
@@ -138,8 +160,7 @@ def _judge_bucket(min_bytes: int, bucket: pa.Table) -> pa.Table:
     is_repeat[order] = holders > np.repeat(np.minimum.reduceat(holders, twins[:-1]), np.diff(twins))
 
     repeats = arrays.ranges(positions, windows)[is_repeat]
-    found = _joined_findings(np.repeat(chunks, windows)[is_repeat], repeats, np.ones_like(repeats))
-    return pa.concat_tables([settled, found])
+    return _joined_findings(np.repeat(chunks, windows)[is_repeat], repeats, np.ones_like(repeats))
 
 
 def _findings(

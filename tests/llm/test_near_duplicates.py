@@ -96,11 +96,11 @@ def test_every_chunk_learns_the_counts_of_the_whole_corpus(spark):
     def report(chunk, count_of):
         return pa.table({"number": numbers(chunk).astype(np.int64), "count": count_of(spread(chunk))})
 
-    rows = [(n, f"{int(n**0.8)} {n}") for n in range(500)]
-    counts = Counter(int(n**0.8) for n in range(500))
-    corpus = ChunkedCorpus.of(documents(spark, rows), chunk_bytes=3000)
-    reported = corpus.apply_with_counts(spread, report, "number bigint, count bigint")
-    assert_rows(reported, [(number, counts[number]) for number in counts.elements()])
+    counts = Counter(int(n**0.9) if n % 3 else 7 for n in range(500))
+    rows = [(n, f"{number} {n}") for n, number in enumerate(counts.elements())]
+    corpus = ChunkedCorpus.of(documents(spark, rows), chunk_bytes=200)
+    reported = corpus.apply_with_counts(spread, report, "number bigint, count bigint", max_count=20)
+    assert_rows(reported, [(number, min(counts[number], 20)) for number in counts.elements()])
 
 
 def test_one_row_of_each_group_stays(spark):

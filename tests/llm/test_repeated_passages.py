@@ -71,6 +71,12 @@ def test_removal_is_that_of_looking_up_every_window(spark, min_bytes, division):
     assert sorted(got, key=str) == sorted(window_by_window(rows, min_bytes), key=str)
 
 
+def test_a_passage_from_every_chunk_overfills_no_bucket(spark):
+    rows = [(n, f"{n:03}" + "|One passage." * (n % 3 == 1)) for n in range(450)]
+    kept = remove_repeated_passages(documents(spark, rows), 13, chunk_bytes=300).select("doc_id", "kept")
+    assert dict(kept.collect()) == {doc_id: rest for doc_id, _, _, rest in window_by_window(rows, 13)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_bytes(spark, rows):
     assert remove_repeated_passages(documents(spark, rows)).collect() == [(1, 0, [], b"")] * len(rows)
