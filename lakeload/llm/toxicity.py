@@ -90,11 +90,7 @@ class ToxicityModel:
         label = F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label")
         known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(label)
         labelled = ids_and_texts(docs).join(broadcast_if_small(known, labels.count()), "doc_id")
-        # One id per text is chosen by digest, so that the texts themselves need no shuffle.
-        digested = labelled.withColumn("digest", F.unhex(F.sha2("text", 256)))
-        chosen = pin(digested.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
-        examples = digested.drop("label").join(broadcast_if_small(chosen), ["doc_id", "digest"]).select("text", "label")
-
+        examples = pin(labelled.groupBy("text").agg(F.max("label").alias("label")))
         ratio = LikelihoodRatio(kneser_ney.log_ratios(examples, min_evidence))
         return cls(ratio, *_calibration(ratio.per_word(examples)))
 
