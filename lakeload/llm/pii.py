@@ -60,7 +60,9 @@ class PiiModel:
         tallies = examples.groupBy("votes").agg(F.sum("count").alias("count")).orderBy("votes").toArrow()
         labels = LabelModel.fit(_vote_matrix(tallies), tallies["count"].to_numpy())
 
-        sample = examples.orderBy(F.xxhash64("features")).limit(max_training_spans).toArrow()
+        one_in = examples.count() // max_training_spans + 1
+        drawn = examples.where(F.xxhash64("features") % one_in == 0)
+        sample = drawn.orderBy(F.hash("features")).limit(max_training_spans).toArrow()
         features = one_piece(sample["features"])
         targets = labels.probabilities(_vote_matrix(sample))
         owners = owners_of(features.offsets.to_numpy())

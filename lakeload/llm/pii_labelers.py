@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 # Well-formed spans of these kinds are personal data whatever the labelers say.
@@ -26,7 +27,7 @@ _LOOSE_NUMBERS = {
     "birthdate": re.compile(r"\b((19|20)\d\d-\d\d-\d\d|\d\d?[./]\d\d?[./](19|20)\d\d)\b"),
     "address": re.compile(r"\b\d{1,5}( [A-Z][a-z]{1,20}){2,4}\b"),
 }
-# Every number pattern matches within this many characters of a digit.
+# Every loose pattern matches within this many characters of a digit.
 _NUMBER_REACH = 100
 _NUMERIC_STRETCH = re.compile(rf"[0-9](?:[^0-9]{{0,{2 * _NUMBER_REACH}}}+[0-9])*+")
 _NAME = re.compile(r"[A-Z](?<!\w.)[a-zà-ÿ]{1,20}+(?: [A-Z]\.)?(?: [A-Z][a-zà-ÿ]{1,20}+\b)+")
@@ -103,13 +104,14 @@ def _matches(text: str) -> Iterator[tuple[str, int, int, bool]]:
     yield from (("email", *span, True) for span in _addresses(text, _EMAIL_DOMAIN))
     if "at]" in text or "at)" in text:
         yield from (("email", *span, False) for span in _addresses(text, _DISGUISED_DOMAIN))
-    for stretch in _NUMERIC_STRETCH.finditer(text):
-        reach = max(stretch.start() - _NUMBER_REACH, 0), stretch.end() + _NUMBER_REACH
-        for patterns in (_BASE_NUMBERS, _LOOSE_NUMBERS):
-            for kind, pattern in patterns.items():
-                for match in pattern.finditer(text, *reach):
-                    if kind != "card" or 13 <= len(_digits(match[0])) <= 19:
-                        yield kind, *match.span(), patterns is _BASE_NUMBERS
+    if stretches := [match.span() for match in _NUMERIC_STRETCH.finditer(text)]:
+        for kind, pattern in _BASE_NUMBERS.items():
+            for match in pattern.finditer(text):
+                if kind != "card" or 13 <= len(_digits(match[0])) <= 19:
+                    yield kind, *match.span(), True
+    for (start, end), (kind, pattern) in product(stretches, _LOOSE_NUMBERS.items()):
+        for match in pattern.finditer(text, max(start - _NUMBER_REACH, 0), end + _NUMBER_REACH):
+            yield kind, *match.span(), False
     yield from (("name", _name_start(match), match.end(), False) for match in _NAME.finditer(text))
 
 

@@ -72,7 +72,7 @@ def model(spark):
 
 def test_base_spans_are_those_of_the_plain_patterns():
     rng = random.Random(2)
-    parts = [*"0123456789..  --+()@a_é٣", "255.", "1.2.", "4111 1111", "x@y.z", "+1 ", "b" * 150]
+    parts = [*"0123456789..  --+()@a_é٣", "255.", "1.2.", "4111 1111", "x@y.z", "+1 ", "b" * 150, " " * 150]
     kinds = Counter()
     for _ in range(6000):
         text = "".join(rng.choices(rng.sample(parts, rng.randint(3, 12)), k=rng.randint(0, 40)))
