@@ -15,7 +15,7 @@ from lakeload.llm.logistic import sigmoid
 # than chance is also what tells the true labels from their opposites.
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.8, 10
 _RELIABILITY_RANGE = (0.55, 0.99)
-_MAX_ROUNDS = 200
+_MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class LabelModel:
         """Expectation-maximisation on the distinct rows of ``votes`` (1, -1, or 0 for none) and their ``counts``."""
         model = cls(np.full(votes.shape[1], _PRIOR_RELIABILITY))
         cast = counts @ (votes != 0) + _PRIOR_VOTES
-        for _ in range(_MAX_ROUNDS):
+        for _ in range(_MAX_PASSES):
             positives = counts * model.probabilities(votes)
             right = positives @ (votes > 0) + (counts - positives) @ (votes < 0) + _PRIOR_RELIABILITY * _PRIOR_VOTES
             earlier, model = model, cls(np.clip(right / cast, *_RELIABILITY_RANGE))

@@ -106,13 +106,13 @@ def _feature_array(finding: Column) -> Column:
 
 def _running_sums(amounts: Column) -> Column:
     """Inclusive prefix sums of an array, by doubling; appending sum after sum would take quadratic time."""
-    rounds = F.sequence(F.lit(0), F.log2(F.size(amounts) + 1).cast("int"))
+    passes = F.sequence(F.lit(0), F.log2(F.size(amounts) + 1).cast("int"))
 
     def doubled(sums: Column, number: Column) -> Column:
         reach = F.pow(2, number).cast("int")
         return F.transform(sums, lambda own, index: own + F.zeroifnull(F.get(sums, index - reach)))
 
-    return F.aggregate(rounds, amounts, doubled)
+    return F.aggregate(passes, amounts, doubled)
 
 
 def _tree_sql(description: str) -> str:

@@ -52,7 +52,7 @@ def odd_rows() -> list[Row]:
         (9005, twice),
         (9006, prose(rng, 55)),
         (9006, prose(rng, 65)),
-        (-(2**63), "Ünï cödé 😀 漢字 ΣΊΣΥΦΟΣ İ\x00nul\x85end"),
+        (-(2**63), "Ünï\xa0cödé 😀 漢字\N{LINE SEPARATOR}ΣΊΣΥΦΟΣ İ\x00nul\x85end"),
         (2**63 - 2, "x"),
         (9007, prose(rng, 30_000)),
         (9008, "a" * 100_000),

@@ -12,7 +12,8 @@ from lakeload.llm.token_files import decode_segment, read_tokens, write_tokens
 from lakeload.llm.tokens import WordEncoder
 from tests.llm.corpora import documents, odd_rows, prose
 
-AWKWARD = [*"ab1 \n\t.,'!é漢😀  　\u0085\x1c", "  ", "\n\n", "'s", "'ll", "<|endoftext|>", "the"]
+RARE_SPACES = map(chr, (0x1C, 0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x3000))
+AWKWARD = [*"ab1 \n\t.,'!é漢😀", *RARE_SPACES, "  ", "\n\n", "'s", "'ll", "<|endoftext|>", "the"]
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
