@@ -6,15 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.session import pin
 
-# The model keeps a weight for this many of the commonest terms.
-MAX_TERMS = 1 << 16
+# Every term counts, however many there are: each is hashed to one of this many weights.
+TERM_WEIGHTS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ def train(rows: DataFrame, features: Features, label: Column, penalty: float, it
     if examples.isEmpty():
         raise ValueError("There are no labelled rows to learn from.")
     stages = [
-        CountVectorizer(inputCol="_terms", outputCol="_term_vector", vocabSize=MAX_TERMS, binary=True),
+        HashingTF(inputCol="_terms", outputCol="_term_vector", numFeatures=TERM_WEIGHTS, binary=True),
         VectorAssembler(inputCols=["_term_vector", *list(inputs)[1:]], outputCol="_features"),
         LogisticRegression(
             featuresCol="_features",
@@ -61,6 +61,6 @@ def train(rows: DataFrame, features: Features, label: Column, penalty: float, it
 
 
 def score(model: PipelineModel, rows: DataFrame, features: Features) -> DataFrame:
-    """Add ``score``, the chance that the label is true. Terms that training never saw count for nothing."""
+    """Add ``score``, the chance that the label is true."""
     scored = model.transform(rows.withColumns(features.columns()))
     return scored.select(*rows.columns, vector_to_array(F.col("_probability"))[1].alias("score"))
