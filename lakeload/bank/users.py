@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeload.bank import sql
 from lakeload.bank.marts import MONEY
 from lakeload.bank.tables import ACCOUNTS, DEVICES, LOGINS, PAYMENTS, REQUESTS, ROW_NAMES, USER_VERSIONS, open_tables
-from lakeload.functions.crypto import digest
+from lakeload.functions.crypto import one_off_tokens
 from lakeload.functions.text import clean_text
 from lakeload.models.build import materialize_table, materialize_view
 from lakeload.models.data_tests import ColumnTests, require_passing, run_tests
@@ -146,10 +146,11 @@ FROM numbered GROUP BY ALL"""
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the users that shared devices or phones connect: likely one person, and the scope of an erasure."""
     tables = open_tables(spark, data_dir)
+    token_for = one_off_tokens()
 
     def holdings(spec: TableSpec, column: str) -> DataFrame:
-        # Hashed, as the grouping checkpoints these values; prefixed, so that a phone never equals a device.
-        value = digest(F.concat(F.lit(f"{column}:"), clean_text(F.col(column))))
+        # Hidden, as the grouping checkpoints these values; prefixed, so that a phone never equals a device.
+        value = token_for(F.concat(F.lit(f"{column}:"), clean_text(F.col(column))))
         return tables[spec.table].select("user_id", value.alias("held"))
 
     return linked_groups(union_all([holdings(DEVICES, "device_ref"), holdings(LOGINS, "phone")]), "user_id", "held")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import secrets
+from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -72,6 +74,14 @@ def hmac_token(text: Column, secret: str) -> Column:
     return F.sha2(F.concat(outer, digest(F.concat(inner, text.cast("binary")))), 256)
 
 
+def one_off_tokens() -> Callable[[Column], Column]:
+    """``hmac_token`` under a secret that nobody keeps, for comparing personal values within one job.
+
+    A plain hash will not do in a checkpoint: whoever reads it can hash all phone numbers and compare.
+    """
+    return partial(hmac_token, secret=secrets.token_hex(KEY_BYTES))
+
+
 def mask(text: Column, visible: int = 4) -> Column:
     """Replace all but the last ``visible`` characters with '*'."""
     return F.lpad(F.right(text, F.lit(visible)), F.length(text), "*")

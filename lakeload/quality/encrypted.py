@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import secrets
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.crypto import KEY_BYTES, hmac_token
+from lakeload.functions.crypto import one_off_tokens
 from lakeload.names import KEY_ID, LOADED_AT
 from lakeload.operators.encryption import CLEAR, HAS_KEY, open_columns
 from lakeload.operators.relational import union_all
@@ -71,7 +69,7 @@ def shared_secret_values(current: DataFrame, keys: DataFrame, sealing: Sealing,
     """
     entity = sealing.key_column
     opened = open_columns(current, keys, sealing.only(column), hot=())
-    token = hmac_token(F.col(CLEAR)[column], secrets.token_hex(KEY_BYTES))
+    token = one_off_tokens()(F.col(CLEAR)[column])
     tokens = pin(opened.select(entity, token.alias("token"))).dropna(subset=["token"])
     groups = tokens.groupBy("token").agg(F.count("*").alias("holders"), F.min(entity).alias("first_holder"))
     return lookup(tokens, groups.where(F.col("holders") > 1), "token", "inner").drop("token")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.crypto import digest
+from lakeload.functions.crypto import one_off_tokens
 from lakeload.operators.relational import union_all
 from lakeload.operators.skew import lookup
 from lakeload.session import pin
@@ -15,21 +15,23 @@ _CHARACTER = "[A-Za-z0-9._+@-]"
 _CONTACT_SHAPES = {"email": f"[A-Za-z0-9._+-]*+@{_CHARACTER}*+", "phone": rf"\+{_CHARACTER}*+"}
 
 
-def _tokens(rows: DataFrame, text_column: str, shape: str, *kept: Column | str) -> DataFrame:
-    """The distinct tokens of a shape, lower-cased and hashed so that no contact is shuffled in the clear."""
+def _contacts(rows: DataFrame, text_column: str, shape: str, *kept: Column | str) -> DataFrame:
+    """Each ``token`` of a shape in the texts."""
     found = F.regexp_extract_all(text_column, F.lit(f"(?<!{_CHARACTER})(?:{shape})"), 0)
     candidates = rows.where(F.col(text_column).contains("@") | F.col(text_column).contains("+"))
-    tokens = candidates.select(*kept, F.explode(found).alias("token"))
-    return tokens.withColumn("token", digest(F.lower("token"))).distinct()
+    return candidates.select(*kept, F.explode(found).alias("token"))
 
 
 def leaked_contacts(texts: DataFrame, id_column: str, text_column: str, people: DataFrame) -> DataFrame:
     """Per text id and ``kind``, how many distinct values of ``people.email`` or ``people.phone`` it quotes.
 
     The quotations are few next to the texts, so they are checkpointed, and a much-quoted contact is found there.
+    Contacts are shuffled and checkpointed only as tokens under a secret of this one call.
     """
     known = union_all(
-        _tokens(people, kind, shape, F.lit(kind).alias("kind")) for kind, shape in _CONTACT_SHAPES.items()
+        _contacts(people, kind, shape, F.lit(kind).alias("kind")) for kind, shape in _CONTACT_SHAPES.items()
     )
-    quoted = pin(_tokens(texts, text_column, "|".join(_CONTACT_SHAPES.values()), id_column))
-    return lookup(quoted, known, "token", "inner").groupBy(id_column, "kind").agg(F.count("*").alias("hits"))
+    quoted = _contacts(texts, text_column, "|".join(_CONTACT_SHAPES.values()), id_column)
+    hidden = one_off_tokens()(F.lower("token"))
+    known, quoted = (contacts.withColumn("token", hidden).distinct() for contacts in (known, quoted))
+    return lookup(pin(quoted), known, "token", "inner").groupBy(id_column, "kind").agg(F.count("*").alias("hits"))
