@@ -5,18 +5,17 @@ Doubled loads and stopped rotations leave several keys under one id. They go on
 
 from __future__ import annotations
 
-import math
 import operator
-from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.names import KEY_ID, KEYSET
+from lakeload.operators.relational import union_all
 from lakeload.operators.sealing import SealedColumn, Sealing, fingerprint, with_key_id
-from lakeload.operators.skew import MAX_SLICES
-from lakeload.session import pin, small_frame
+from lakeload.operators.skew import hot_keys, lookup
+from lakeload.session import pin
 
 RING = "_ring"
 
@@ -29,10 +28,11 @@ KEYS_PER_TRIAL = 1000
 def key_rings(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFrame:
     """One row per key id of ``keys``, with a ``RING`` on which is every key that opens a value of ``rows``."""
     keys = keys.where(F.col(KEY_ID).isNotNull()).select(KEY_ID, KEYSET)
-    counts = keys.groupBy(KEY_ID).count().where(F.col("count") > UNTESTED_KEY_LIMIT)
-    # Should more ids than this be flooded, none of the others fills a task, and they simply keep all their keys.
-    worst = counts.orderBy(F.desc("count")).limit(MAX_SLICES).collect()
-    return _as_rings(_without_floods(sealed_values(rows, sealing), keys, sealing, dict(worst)) if worst else keys)
+    parts = F.ceil(F.col("count") / KEYS_PER_TRIAL).cast("int").alias("_parts")
+    floods = keys.groupBy(KEY_ID).count().where(F.col("count") > UNTESTED_KEY_LIMIT).select(KEY_ID, parts)
+    if floods.isEmpty():
+        return _as_rings(keys)
+    return _as_rings(_without_floods(sealed_values(rows, sealing), keys, sealing, pin(floods)))
 
 
 def sealed_values(rows: DataFrame, sealing: Sealing) -> DataFrame:
@@ -50,35 +50,28 @@ def _as_rings(keys: DataFrame) -> DataFrame:
     return keys.groupBy(KEY_ID).agg(F.collect_set(KEYSET).alias(RING))
 
 
-def _without_floods(values: DataFrame, keys: DataFrame, sealing: Sealing, floods: Mapping[str, int]) -> DataFrame:
+def _without_floods(values: DataFrame, keys: DataFrame, sealing: Sealing, floods: DataFrame) -> DataFrame:
     """``keys``, with null in place of each key of a flooded id that opens none of its ``values``.
 
     Trying every key on every value would be quadratic. But the rows of an id nearly always share one real key,
     so all keys are tried on a single row first, and after that only on the rows that its keys leave unopened.
+    Each id's keys are split into ``_parts``, and tried on many tasks. Only fingerprints are checkpointed.
     """
-    is_flooded = F.col(KEY_ID).isin(list(floods))
-    row = F.struct(*values.columns)
-    affected = values.where(is_flooded).dropna("all", subset=sealing.names)
-    try_all_keys = partial(_try_all_keys, keys=keys.where(is_flooded), sealing=sealing, floods=floods)
-
-    extremes = pin(affected.groupBy(KEY_ID).agg(F.min(row).alias("_first"), F.max(row).alias("_last")))
-    # At most one key per flooded id and column. Only its hash leaves the executors.
-    found = try_all_keys(extremes.select("_first.*")).select(fingerprint()).distinct().collect()
-    is_kept = ~is_flooded | fingerprint().isin([key.fingerprint for key in found])
-    kept = keys.withColumn(KEYSET, F.when(is_kept, F.col(KEYSET)))
-    if extremes.where(F.col("_first") != F.col("_last")).isEmpty():
-        return kept
-
-    ringed = affected.distinct().join(F.broadcast(_as_rings(kept.where(is_flooded))), KEY_ID)
+    marked = lookup(keys, floods, KEY_ID)
+    part = F.pmod(F.hash(KEYSET), "_parts").alias("_part")
+    suspects = marked.dropna(subset="_parts").select(KEY_ID, KEYSET, fingerprint(), part)
+    hot = hot_keys(values, KEY_ID)
+    affected = lookup(values.dropna("all", subset=sealing.names), floods, KEY_ID, "inner", hot).distinct()
+
+    def keys_opening(tried: DataFrame) -> DataFrame:
+        copies = tried.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        trials = copies.join(suspects.hint("merge"), [KEY_ID, "_part"])
+        found = pin(trials.where(sealing.is_opened_by(values, F.col(KEYSET))).select(KEY_ID, "fingerprint").distinct())
+        return suspects.join(found, [KEY_ID, "fingerprint"], "left_semi").select(KEY_ID, KEYSET)
+
+    usual = keys_opening(affected.groupBy(KEY_ID).agg(F.min(F.struct("*")).alias("_row")).select("_row.*"))
+    ringed = lookup(affected, _as_rings(usual), KEY_ID, hot=hot)
     unopened = [F.col(column.name).isNotNull() & first_opening(values, column).isNull() for column in sealing.columns]
-    return kept.unionByName(try_all_keys(ringed.where(reduce(operator.or_, unopened)).drop(RING)))
-
-
-def _try_all_keys(values: DataFrame, keys: DataFrame, sealing: Sealing, floods: Mapping[str, int]) -> DataFrame:
-    """The ``keys`` that open one of ``values``. Each id's keys are split into parts, and tried on many tasks."""
-    part_counts = [(key_id, math.ceil(size / KEYS_PER_TRIAL)) for key_id, size in floods.items()]
-    parts = F.broadcast(small_frame(keys.sparkSession, part_counts, f"{KEY_ID} string, _parts int"))
-    split_keys = keys.join(parts, KEY_ID).select(KEY_ID, KEYSET, F.pmod(F.hash(KEYSET), "_parts").alias("_part"))
-    copies = values.join(parts, KEY_ID).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    trials = copies.join(split_keys.hint("merge"), [KEY_ID, "_part"])
-    return trials.where(sealing.is_opened_by(values, F.col(KEYSET))).select(KEY_ID, KEYSET)
+    unusual = keys_opening(ringed.where(reduce(operator.or_, unopened)).drop(RING))
+    untested = marked.select(KEY_ID, F.when(F.col("_parts").isNull(), F.col(KEYSET)).alias(KEYSET))
+    return union_all([untested, usual, unusual])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.operators.encryption import decrypt_columns, encrypt_columns, working_keys
+from lakeload.operators.key_rings import RING, key_rings
 from lakeload.operators.sealing import SealedColumn, Sealing
 from lakeload.quality.encrypted import ciphertext_integrity
 from tests.compare import assert_rows, records
@@ -76,3 +77,11 @@ def test_a_flood_of_keys_on_a_hot_id_hides_no_value(frame):
     assert_rows(opened, [("common", 3000), ("rare", 1), ("cold", 1), (None, 1)])
     assert_rows(ciphertext_integrity(rows, keys, SEALING), [(LOADED, "secret", 0, 0, 3002, 1)])
     assert working_keys(rows, keys, SEALING).count() == 3
+
+
+def test_any_number_of_flooded_ids_get_short_rings(frame):
+    owners = [str(number) for number in range(9000)]
+    rows = frame(STORED, sealed(frame, [(name, "", name) for name in owners[::100]], map(key, owners[::100])))
+    keys = frame(KEYS, [key(name, number) for name in owners for number in range(9)]).checkpoint()
+    sizes = key_rings(rows, keys, SEALING).groupBy(F.size(RING)).count()
+    assert_rows(sizes, [(1, 90), (0, 8910)])
