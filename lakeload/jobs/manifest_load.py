@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -48,8 +48,8 @@ class ManifestLoad:
     """Loads manifest tables into the datasets that their manifests name, ``tables_at_once`` at a time.
 
     A table that fails does not stop the others. A report has each manifest entry's route, outcome and error,
-    with row and key counts and change dates measured from storage. ``barred_ids`` holds, by table name, what
-    ``TableSpec`` calls so.
+    with row and key counts and change dates measured from storage. ``barred_ids`` and ``split_columns`` hold, by
+    table name, what ``TableSpec`` calls so.
     """
 
     lake: Lake
@@ -60,6 +60,7 @@ class ManifestLoad:
     rules: ColumnRules = DEFAULT_RULES
     options: LoadOptions | None = None
     barred_ids: Mapping[str, Mapping[str, Collection]] = field(default_factory=dict)
+    split_columns: Mapping[str, str] = field(default_factory=dict)
     tables_at_once: int = 8
 
     def run(self, manifests: DataFrame, run_date: date, loaded_at: datetime | None = None) -> DataFrame:
@@ -103,6 +104,7 @@ class ManifestLoad:
         date_column = task.date_col if task.is_live else None
         barred = self.barred_ids.get(task.table_name, {})
         spec = TableSpec(task.db_name, task.table_schema, task.table_name, date_column, task.encrypted, barred)
+        spec = replace(spec, split_column=self.split_columns.get(task.table_name))
         lake = self.lake.in_dataset(task.dataset)
         return TableLoad(lake, self.source, spec, book.plan(spec), self.schedule, self.options)
 

@@ -24,7 +24,9 @@ class TableSpec:
     """A source table and how to load it. Without a ``date_column`` it is loaded whole.
 
     ``encrypted`` is checked against the table's sheet; None leaves the choice to the sheet. ``barred_ids``
-    maps a column to the values of it that must never be loaded.
+    maps a column to the values of it that must never be loaded. With an ``arrival_column``, a load takes only
+    the rows that were visible by its load time, however late it really runs. A database divides the table by
+    ``split_column``, if given, in place of the change date.
     """
 
     database: str
@@ -33,6 +35,8 @@ class TableSpec:
     date_column: str | None = None
     encrypted: bool | None = None
     barred_ids: Mapping[str, Collection] = field(default_factory=dict, hash=False)
+    arrival_column: str | None = None
+    split_column: str | None = None
 
     def __post_init__(self) -> None:
         missing = [name for name in ("database", "schema", "table") if not getattr(self, name)]

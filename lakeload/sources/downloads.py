@@ -74,13 +74,12 @@ def bad_csv_lines(downloads: DataFrame, record: T.StructType) -> DataFrame:
 
 
 def _json_payloads(downloads: DataFrame, record: T.StructType) -> DataFrame:
-    """Each body with its ``records``, which is null unless the body is exactly one array of objects.
+    """Each body with the text fields of its ``records``; null unless the body is exactly one array of objects.
 
     Spark stops reading after the first JSON value. To catch whatever follows it, the body is parsed as one
     element of an array that must go on with an end mark, and which the body itself cannot imitate.
     """
-    fields = [T.StructField(f.name, T.VariantType() if _is_count(f) else f.dataType) for f in record]
-    element = T.StructType(fields).add("_end_mark", T.StringType())
+    element = T.StructType([field for field in record if not _is_count(field)]).add("_end_mark", T.StringType())
     wrapper = T.StructType().add("values", T.ArrayType(T.ArrayType(element))).add("corrupt", T.StringType())
     wrapped = F.concat(F.lit('{"values":['), "body", F.lit(',[{"_end_mark":"'), "end_mark", F.lit('"}]]}'))
 
@@ -106,17 +105,18 @@ def json_records(downloads: DataFrame, record: T.StructType, first: int | None =
     integer in range; such a flaw does not affect the record's other fields.
     """
     records = F.col("records") if first is None else F.slice("records", 1, first)
+    # The numbers are parsed apart, as the parser takes a value of another type for a flaw of the whole body.
+    count_fields = T.StructType([field for field in record if _is_count(field)])
+    counts = evaluated_once(F.from_json("body", T.ArrayType(count_fields)))
     elements = _json_payloads(downloads, record).select(
-        "fetch_id", F.array_size("records").alias("total_records"), records.alias("records")
+        "fetch_id", F.array_size("records").alias("total_records"), records.alias("records"), counts.alias("counts")
     )
 
     def value(field: T.StructField) -> Column:
-        raw = F.col("record")[field.name]
-        if _is_count(field):
-            return F.when(F.schema_of_variant(raw) == "BIGINT", raw.try_cast("long")).alias(field.name)
-        return raw.alias(field.name)
+        parsed = F.get("counts", F.col("index")) if _is_count(field) else F.col("record")
+        return parsed[field.name].alias(field.name)
 
-    return elements.select("fetch_id", "total_records", F.posexplode("records").alias("index", "record")).select(
+    return elements.select("*", F.posexplode("records").alias("index", "record")).select(
         "fetch_id", (F.col("index") + 1).alias("record_no"), *map(value, record), "total_records"
     )
 

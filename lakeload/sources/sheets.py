@@ -5,7 +5,7 @@ A sheet has one row per column of its table, so it is always small enough for on
 
 from __future__ import annotations
 
-import string
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +26,8 @@ HEADERS = {
 # A sheet may leave out the other columns. Guessing at the flag could leave personal data unencrypted.
 _NEEDED_HEADERS = [HEADERS[name] for name in ("column_name", "data_type", "pii")]
 
-# Files are read as a grid of spreadsheet columns A to Z, whose first row says what is where.
-_GRID = tuple(string.ascii_uppercase)
-_GRID_SCHEMA = StructType([StructField(name, StringType()) for name in (*_GRID, *SHEET)])
+_CELL = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
+_FIRST_ROW = r"\A[\x{FEFF}\s]*+" + f"({_CELL}(?:,{_CELL})*+)"
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -46,10 +45,12 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     ``ordinal`` is a row's position in its file. Columns are found by their headers, in any order, and unknown
     ones are ignored. A file without the name, type or personal-data header fails the read.
     """
-    grid = spark.read.schema(_GRID_SCHEMA).options(**_CSV_OPTIONS, multiLine=True).csv(folder)
+    # Files are read as a grid, as wide as the widest of them, whose first row says what is where.
+    cells = [f"cell_{index}" for index in range(_widest_header(spark, folder))]
+    grid = spark.read.schema(_all_text(*cells, *SHEET)).options(**_CSV_OPTIONS, multiLine=True).csv(folder)
     # Multi-line files are never split, so within a file the ids rise in row order.
     lines = grid.select(
-        *SHEET, "_metadata.file_path", F.array(*_GRID).alias("cells"), F.monotonically_increasing_id().alias("line")
+        *SHEET, "_metadata.file_path", F.array(*cells).alias("cells"), F.monotonically_increasing_id().alias("line")
     )
     in_file = Window.partitionBy(*SHEET, "file_path").orderBy("line")
     rows = lines.withColumns({"headers": F.first("cells").over(in_file), "ordinal": F.row_number().over(in_file) - 1})
@@ -66,3 +67,19 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
         "ordinal",
         *[cell_under(header).alias(name) for name, header in HEADERS.items()],
     )
+
+
+def _all_text(*names: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _widest_header(spark: SparkSession, folder: str) -> int:
+    """A number of cells that no file's header exceeds. A blank file, which no CSV reader reports, is an error."""
+    files = spark.read.schema(_all_text("value", *SHEET)).text(folder, wholetext=True)
+    header = F.regexp_extract("value", _FIRST_ROW, 1)
+    widths = dict(files.where(header != "").select("_metadata.file_path", F.size(F.split(header, ","))).collect())
+    written = {urlsplit(file).path for file in widths}
+    for file in files.inputFiles():
+        if urlsplit(file).path not in written:
+            raise ValueError(f"The header of {file} lacks: {', '.join(_NEEDED_HEADERS)}.")
+    return max(widths.values(), default=1)

@@ -17,7 +17,7 @@ from lakeload.operators.extract import window_filter
 from lakeload.plans.manifests import TableSpec
 from lakeload.plans.schedule import DAILY, Schedule
 from lakeload.sources import downloads
-from lakeload.sources.database import KEEP_ZONELESS, Database
+from lakeload.sources.database import HASH_FUNCTIONS, KEEP_ZONELESS, Database
 from lakeload.sources.folder import TableFolder
 from lakeload.sources.manifest_files import read_manifests
 from lakeload.sources.records import read_csv, read_json_records, write_json_records
@@ -46,9 +46,9 @@ def test_every_csv_line_is_a_record_or_has_a_problem(frame):
 
 
 def test_only_json_integers_in_range_are_numbers(frame):
-    ranks = ["-5", '"5"', "5.0", "5e0", "true", "[5]", str(2**63), "null"]
+    ranks = ["-5", '"5"', "5.0", "5e0", "true", "[5]", str(2**63), "null", '{"a": 1, "a": 2}', '""']
     body = "[" + ",".join(f'{{"rank": {rank}, "Name": "no", "name": "a\\u00e9"}}' for rank in ranks) + ", {}]"
-    expected = [(-5, "aé"), *[(None, "aé")] * 7, (None, None)]
+    expected = [(-5, "aé"), *[(None, "aé")] * 9, (None, None)]
     assert_rows(downloads.json_records(fetched(frame, [body]), RECORD).select("rank", "name"), expected)
 
 
@@ -127,6 +127,20 @@ def test_a_sheet_without_the_flag_header_is_an_error(spark, tmp_path, sheet_file
         read_sheets(spark, str(tmp_path)).select("column_name").collect()
 
 
+def test_a_sheet_may_have_any_number_of_columns(spark, tmp_path, sheet_file):
+    header = ['"two\nlines"', *(f"Note {n}" for n in range(34)), "Column Name,Data type,PII,Required,Description"]
+    sheet_file.write_text(",".join(header) + "\n" + "," * 35 + "id,INT64,FALSE,REQUIRED,The number\n")
+    assert_rows(read_sheets(spark, str(tmp_path)).select("required", "description"), [("REQUIRED", "The number")])
+
+
+@pytest.mark.parametrize("content", ["", "\n", " \r\n\n"])
+def test_a_blank_sheet_is_an_error(spark, tmp_path, sheet_file, content):
+    sheet_file.with_name("sound.csv").write_text("Column Name,Data type,PII\n")
+    sheet_file.write_text(content)
+    with pytest.raises(ValueError, match="sheet.csv lacks: .*PII"):
+        read_sheets(spark, str(tmp_path))
+
+
 def test_manifest_files_of_both_formats(spark, tmp_path):
     pytest.importorskip("yaml")
     head = "database: club\nschema: public\ntype: postgresql\ndataset: lake\nschedule: 0 17 * * *\n"
@@ -196,6 +210,42 @@ def test_a_table_without_a_change_date_is_split_by_its_first_number(spark, datab
     assert visits.select(F.spark_partition_id()).distinct().count() == 4
 
 
+@pytest.fixture
+def statements(monkeypatch):
+    """The statements that ``Database.query`` sends."""
+    sent, send = [], Database.query
+    monkeypatch.setattr(Database, "query", lambda database, sql: sent.append(sql) or send(database, sql))
+    return sent
+
+
+def test_a_window_is_split_by_a_chosen_column_without_a_sort(spark, database_url, statements):
+    run_date, spec = date(2024, 1, 15), TableSpec("db", "club", "visit", "changed", split_column="id")
+    visits = Database(spark, database_url, connections=4).extract(spec, DAILY.window(run_date))
+    parts = window_filter(visits, "changed", run_date).groupBy(F.spark_partition_id().alias("range"))
+    assert_rows(parts.agg(F.min("id"), F.count("*")), [(number, 96 + 12 * number, 12) for number in range(4)])
+    assert "MIN(id)" in statements[0] and not any("ORDER BY" in sql for sql in statements)
+
+
+def test_a_window_that_the_database_counts_as_empty_is_not_read(spark, database_url, statements):
+    spec = TableSpec("db", "club", "visit", "changed")
+    visits = Database(spark, database_url).extract(spec, DAILY.window(date(2023, 1, 1)))
+    assert len(statements) == 1 and "JDBC" not in plan_text(visits) and visits.columns == ["id", "changed"]
+
+
+def test_a_table_of_texts_is_split_by_hash(spark, frame, database_url, monkeypatch):
+    monkeypatch.setitem(HASH_FUNCTIONS, "derby", "LENGTH({})")
+    codes = [("x" * size,) for size in range(12)] + [(None,)]
+    frame("CODE string", codes).write.jdbc(database_url, "club.code")
+    rows = Database(spark, database_url, connections=3).extract(TableSpec("db", "club", "code"))
+    assert_rows(rows, codes)
+    assert rows.select(F.spark_partition_id()).distinct().count() == 3
+
+
+def test_the_connect_timeout_is_given_in_each_dialects_own_unit(spark):
+    for dialect, expected in [("postgresql", 5), ("mysql", 5000)]:
+        assert Database(spark, f"jdbc:{dialect}://db.example/club").connection_options()["connectTimeout"] == expected
+
+
 def test_exported_tables_of_the_same_name_are_told_apart_by_schema(spark, tmp_path):
     for size, schema in enumerate(("club", "shop"), 1):
         spark.range(size).write.parquet(str(tmp_path / schema / "visit.parquet"))
