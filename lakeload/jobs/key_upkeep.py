@@ -7,14 +7,14 @@ out of storage once the operator has deleted the folders in ``Lake.leftovers``.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.clock import instant
 from lakeload.names import KEY_CREATED_AT, KEY_ID, KEYSET
-from lakeload.operators.encryption import CLEAR, HAS_KEY, open_columns, open_with_rings, unreadable_count, working_keys
+from lakeload.operators.encryption import CLEAR, HAS_KEY, open_with_rings, unreadable_count, working_keys
 from lakeload.operators.key_rings import key_rings
 from lakeload.operators.relational import union_all
 from lakeload.operators.sealing import Sealing, fingerprint, with_key_id
@@ -37,25 +37,26 @@ def rotate_keys(table: LakeTable, first_day: date | None = None, last_day: date
     keys = table.keys
     sealing = table.required_sealing()
     rows = on_load_days(history.read(), first_day, last_day)
+    rotated_at = datetime.now(UTC)
+    is_new = F.col(KEY_CREATED_AT).eqNullSafe(instant(rotated_at))
+    old_keys = on_load_days(keys.read(), first_day, last_day).where(~is_new)
+    rings = key_rings(rows, old_keys, sealing)
     hot = hot_keys(with_key_id(rows, sealing.key_column), KEY_ID)
     sound_ids = (
-        open_columns(rows, on_load_days(keys.read(), first_day, last_day), sealing, hot)
+        open_with_rings(rows, rings, sealing, hot)
         .groupBy(KEY_ID, *history.partition_by)
         .agg(F.bool_and(F.col(HAS_KEY) & (unreadable_count(sealing) == 0)).alias("sound"))
         .where("sound")
     )
-    rotated_at = keys.generate(keys.clustered(sound_ids))
+    keys.generate(keys.clustered(sound_ids), rotated_at)
 
-    is_new = F.col(KEY_CREATED_AT).eqNullSafe(instant(rotated_at))
-    old_keys = on_load_days(keys.read(), first_day, last_day).where(~is_new)
     new_keys = keys.created(rotated_at).select(KEY_ID, F.col(KEYSET).alias("new_key"))
-    rings = key_rings(rows, old_keys, sealing).join(new_keys, KEY_ID)
     resealed = {
         column.name: F.coalesce(column.reseal(rows, F.col(CLEAR)[column.name], F.col("new_key")), column.name)
         for column in sealing.columns
     }
-    rewritten = open_with_rings(rows, rings, sealing, hot).withColumns(resealed).select(*rows.columns)
-    history.overwrite(history.clustered(rewritten))
+    rewritten = open_with_rings(rows, rings.join(new_keys, KEY_ID), sealing, hot).withColumns(resealed)
+    history.overwrite(history.clustered(rewritten.select(*rows.columns)))
 
     keys.destroy(lookup(old_keys, new_keys, KEY_ID, "left_semi").withColumn("reason", F.lit("rotated")))
     return rotated_at

@@ -13,15 +13,10 @@ from lakeload.operators.versions import Versioning, latest_state
 from lakeload.storage.current import CurrentTable
 
 
-def newer_row(old: Column, new: Column, versioning: Versioning) -> Column:
-    """The incoming row if there is no stored one or it is strictly newer; else the stored row."""
-    return F.when(old.isNull() | (versioning.recency(new) > versioning.recency(old)), new).otherwise(old)
-
-
 def upsert_versions(table: CurrentTable, versions: DataFrame, versioning: Versioning) -> None:
     """Merge row versions, so that the table ends up with the newest of each key in any order or replay."""
     newest = latest_state(versions.dropna(subset=[versioning.key]), versioning)
-    table.merge(newest, lambda old, new: newer_row(old, new, versioning))
+    table.upsert(newest, versioning.order)
 
 
 def _marked(rows: DataFrame, action: str) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.casts import PLAIN_TYPES, convert
+from lakeload.functions.casts import PLAIN_TYPES, TYPE_NAMES, convert
 from lakeload.operators.encryption import decrypt_columns, encrypt_columns
 from lakeload.operators.sealing import SealedColumn, Sealing
 from lakeload.plans.drift import merged_sealing
@@ -54,8 +54,9 @@ def decrypt_stored_column(table: LakeTable, name: str) -> None:
 def retype_stored_column(table: LakeTable, name: str, lake_type: str) -> DataFrame:
     """Convert a clear column to another type, by the rules of a load. Needs no key, as no ciphertext changes.
 
-    A value that has no counterpart becomes null. Its row is first saved as it was, less its personal columns,
-    in the table ``<lake table>__<column>__unconverted``, which is returned.
+    A value may be rounded or respelled, and one that has no counterpart becomes null. Every row whose value
+    does not convert back to what it was is first saved, less its personal columns, in the
+    table ``<lake table>__<column>__unconverted``, which is returned.
     """
     history = table.history
     sealing = table.sealing()
@@ -68,8 +69,13 @@ def retype_stored_column(table: LakeTable, name: str, lake_type: str) -> DataFra
     if rows.schema[name].dataType == PLAIN_TYPES[lake_type]:
         raise PlanError(f"{name} is stored as {lake_type} already.")
 
-    converted = convert(F.col(name), rows.schema[name].dataType, lake_type)
+    stored_type = rows.schema[name].dataType
+    converted = convert(F.col(name), stored_type, lake_type)
+    if stored_type in TYPE_NAMES:
+        restored = convert(converted, PLAIN_TYPES[lake_type], TYPE_NAMES[stored_type])
+    else:
+        restored = converted.try_cast(stored_type)
     unconverted = Table(history.area, f"{history.name}__{name}__unconverted")
-    unconverted.rebuild(rows.where(F.col(name).isNotNull() & converted.isNull()).drop(*personal))
+    unconverted.rebuild(rows.where(~restored.eqNullSafe(F.col(name))).drop(*personal))
     table.rebuild(rows.withColumn(name, converted), sealing)
     return unconverted.read()

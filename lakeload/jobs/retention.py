@@ -1,19 +1,22 @@
-"""Shrink a lake table: fold away reloaded copies, and expire old versions. Keys go last."""
+"""Shrink a lake table: fold away reloaded copies, expire old versions, withdraw restated runs. Keys go last."""
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.names import KEY_ID, LOAD_DATE, LOADED_AT
+from lakeload.functions.clock import EPOCH
+from lakeload.names import BATCH_ID, KEY_ID, LOAD_DATE, LOADED_AT
 from lakeload.operators.encryption import open_columns, readable_count
 from lakeload.operators.relational import sum_or_zero, union_all
-from lakeload.operators.sealing import with_key_id
+from lakeload.operators.sealing import Sealing, with_key_id
 from lakeload.operators.skew import lookup
 from lakeload.operators.versions import Versioning
 from lakeload.session import pin
+from lakeload.storage.batches import ADOPTED_BATCH
 from lakeload.storage.lake import LakeTable
 from lakeload.storage.tables import Partition
 
@@ -21,22 +24,35 @@ from lakeload.storage.tables import Partition
 def compact_overlaps(table: LakeTable) -> DataFrame:
     """Keep one of each group of rows that differ only in load time and ciphertext, and drop the others' keys.
 
-    The survivor is the row with the most readable values, then the earliest. Returns the survivors, each
-    with the ``copies`` it stands for and its number of ``readable`` values.
+    The survivor is the row with the most readable values, then the earliest. Only partitions that lose a row are
+    rewritten. Returns the survivors, each with the ``copies`` it stands for and its number of ``readable`` values.
     """
     history = table.history
     sealing = table.sealing()
-    rows = history.read()
-    if sealing:
-        scored = open_columns(rows, table.keys.read(), sealing).withColumn("readable", readable_count(sealing))
-    else:
-        scored = rows.withColumn("readable", F.lit(0))
-    content = rows.drop(LOADED_AT, *history.partition_by, *(sealing.names if sealing else ())).columns
-    best = F.min_by(F.struct(*rows.columns, "readable"), F.struct(-F.col("readable"), LOADED_AT))
-    groups = scored.groupBy(*content).agg(best.alias("_best"), F.count("*").alias("copies"))
-    survivors = pin(groups.select("_best.*", "copies"))
-    _keep_only(table, history.partitions(), survivors.select(*rows.columns), "compacted")
-    return survivors
+    columns = history.read().columns
+    compared = history.read().drop(LOADED_AT, *history.partition_by, *(sealing.names if sealing else ())).columns
+    content = F.struct(*compared).alias("_content")
+    place = F.struct(*history.partition_by)
+
+    def scored_rows() -> DataFrame:
+        rows = history.read().select("*", content)
+        if sealing is None:
+            return rows.withColumn("readable", F.lit(0))
+        return open_columns(rows, table.keys.read(), sealing).withColumn("readable", readable_count(sealing))
+
+    groups = scored_rows().groupBy("_content").agg(
+        F.min_by(F.struct(*columns), F.struct(-F.col("readable"), LOADED_AT)).alias("_best"),
+        F.count("*").alias("copies"),
+        F.collect_set(place).alias("_places"),
+    )
+    winners = pin(groups.where("copies > 1").select("_best.*", "_content", "copies", "_places"))
+    losing = F.when(F.col("copies") > F.size("_places"), F.col("_places")).otherwise(F.array_remove("_places", place))
+    if shrinking := history.partitions_of(winners.select(F.inline(losing))):
+        unique = history.read_partitions(shrinking).select("*", content).join(winners, "_content", "left_anti")
+        survivors = unique.select(*columns).union(winners.where(history.is_in(shrinking)).select(*columns))
+        _keep_only(table, shrinking, survivors, "compacted")
+    kept = scored_rows().join(winners.select("_content", "copies"), "_content", "left")
+    return kept.select(*columns, "readable", F.coalesce("copies", F.lit(1)).alias("copies"))
 
 
 def purge_expired(table: LakeTable, versioning: Versioning, keep_from: date) -> DataFrame:
@@ -69,18 +85,61 @@ def purge_expired(table: LakeTable, versioning: Versioning, keep_from: date) ->
     )
 
 
+def expire_loads(table: LakeTable, keep_from: date) -> None:
+    """Drop everything that was loaded before ``keep_from``: rows and quarantine, and then the keys."""
+    for store in (table.history, table.quarantine):
+        expired = {(day, batch) for day, batch in store.partitions() if day < keep_from.isoformat()}
+        _enter_in_ledger(table, expired)
+        store.drop_partitions(expired)
+    table.keys.destroy(table.keys.read().where(F.col(LOAD_DATE) < keep_from).withColumn("reason", F.lit("expired")))
+
+
+def withdraw_superseded(table: LakeTable, batches: Collection[int]) -> None:
+    """Drop what some restated batches have on other days than that of their last extract; then the unused keys."""
+    latest = table.ledger.latest_stamps()
+    last_days = {str(batch): _day_of(latest[batch]) for batch in batches}
+    for store in (table.history, table.quarantine):
+        store.drop_partitions({(day, batch) for day, batch in store.partitions() if last_days.get(batch, day) != day})
+    if table.history.exists() and (sealing := table.sealing()):
+        stamps = {*batches, *(int(stamp) for batch, stamp in table.ledger.partitions() if batch in last_days)}
+        in_use = _key_ids_in_use(table, sealing, set(map(_day_of, stamps)))
+        unused = lookup(table.keys.read().where(F.col(BATCH_ID).isin(stamps)), in_use, KEY_ID, "left_anti")
+        table.keys.destroy(unused.withColumn("reason", F.lit("restated")))
+
+
 def _keep_only(table: LakeTable, partitions: set[Partition], survivors: DataFrame, reason: str) -> DataFrame | None:
     """Reduce some partitions to ``survivors``, then destroy the keys that only the removed rows used."""
+    _enter_in_ledger(table, partitions)
     sealing = table.sealing()
     if sealing is None:
         table.history.rewrite(partitions, survivors)
         return None
 
-    def key_ids_in_use() -> DataFrame:
-        return with_key_id(table.history.read_partitions(partitions), sealing.key_column).select(KEY_ID).distinct()
-
-    used_before = pin(key_ids_in_use())
+    days = {day for day, _ in partitions}
+    used_before = pin(_key_ids_in_use(table, sealing, days))
     table.history.rewrite(partitions, survivors)
-    retired = used_before.join(key_ids_in_use(), KEY_ID, "left_anti")
-    doomed = lookup(table.keys.read_partitions(partitions), retired, KEY_ID, "left_semi")
+    retired = used_before.join(_key_ids_in_use(table, sealing, days), KEY_ID, "left_anti")
+    doomed = lookup(table.keys.read().where(_on_days(days)), retired, KEY_ID, "left_semi")
     return table.keys.destroy(doomed.withColumn("reason", F.lit(reason)))
+
+
+def _enter_in_ledger(table: LakeTable, partitions: set[Partition]) -> None:
+    """Make sure that the loads in some partitions, adopted ones too, count as finished when their rows are gone."""
+    adopted = {(day, batch) for day, batch in partitions if int(batch) == ADOPTED_BATCH}
+    batches = {int(batch) for _, batch in partitions - adopted}
+    if adopted:
+        stamps = table.history.read_partitions(adopted).select(F.unix_micros(LOADED_AT)).dropna().distinct()
+        batches |= {stamp for (stamp,) in stamps.collect()}
+    table.ledger.record({batch: batch for batch in batches})
+
+
+def _key_ids_in_use(table: LakeTable, sealing: Sealing, days: set[str]) -> DataFrame:
+    return with_key_id(table.history.read().where(_on_days(days)), sealing.key_column).select(KEY_ID).distinct()
+
+
+def _on_days(days: set[str]) -> Column:
+    return F.col(LOAD_DATE).cast("string").isin(days)
+
+
+def _day_of(stamp: int) -> str:
+    return (EPOCH + timedelta(microseconds=stamp)).date().isoformat()

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lakeload.operators.sealing import Sealing, with_key_id
 from lakeload.operators.skew import lookup
 from lakeload.session import pin
 from lakeload.storage.keys import KeyTable
+from lakeload.storage.lake import LakeTable
 
 
 def rows_of(people: DataFrame, rows: DataFrame) -> DataFrame:
@@ -34,11 +37,24 @@ def disclose_rows(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFra
     )
 
 
+def erase_people(table: LakeTable, people: DataFrame, key_copies: Sequence[KeyTable] = ()) -> DataFrame:
+    """Bar ``people`` from later loads of a table, then destroy the keys of their rows; return the keys' receipts.
+
+    ``key_copies`` are other tables with the same keys, such as a decrypting stream's. The erasure is final once
+    ``table.remnants()`` is empty, and the leftovers of those copies are.
+    """
+    key_column = table.required_sealing().key_column
+    rows = rows_of(people, table.history.read())
+    table.erased.add(people)
+    for copy in key_copies:
+        erase_rows(copy, rows, key_column)
+    return erase_rows(table.keys, rows, key_column)
+
+
 def erase_rows(keys: KeyTable, rows: DataFrame, key_column: str) -> DataFrame:
     """Make the personal values of some lake ``rows`` unreadable by destroying their keys, without touching the lake.
 
-    Returns the receipts of the destroyed keys. Unless the source forgets these people too, or their ids are
-    barred, a later load brings their current rows in again under new keys.
+    Returns the receipts of the destroyed keys. Unlike ``erase_people``, this has no effect on later loads.
     """
     return keys.destroy(_keys_of(rows, keys.read(), key_column).withColumn("reason", F.lit("erased")))
 

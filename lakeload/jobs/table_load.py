@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.clock import instant
-from lakeload.jobs.writer import BatchWriter, LoadOptions, Outcome
-from lakeload.names import LOADED_AT, RAW_VALUES
+from lakeload.jobs.retention import withdraw_superseded
+from lakeload.jobs.writer import BatchWriter, Extract, LoadOptions, Outcome
+from lakeload.names import BATCH_ID, LOADED_AT, RAW_VALUES
 from lakeload.operators.conform import stored_value
 from lakeload.operators.extract import backfill_windows, exclude_ids, since_filter, span_filter, stamp_load
 from lakeload.plans.manifests import TableSpec
 from lakeload.plans.schedule import DAILY, Schedule, Span, date_range
 from lakeload.plans.table_plan import PlanError, TablePlan
+from lakeload.session import small_frame
 from lakeload.sources.base import Source
-from lakeload.storage.batches import batch_partition
+from lakeload.storage.batches import batch_number, batch_partition, in_batch
 from lakeload.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -59,16 +61,29 @@ class TableLoad:
 
     def catch_up(self, first_run: date, last_run: date) -> Outcome:
         """Load the run dates of a range that the lake lacks, as if one by one, but in one scan of the source."""
-        date_column = self._date_column()
-        run_dates = {self.schedule.load_time(day): day for day in date_range(first_run, last_run)}
+        return self.writer.load(*self._runs(date_range(first_run, last_run), F.col(LOADED_AT)))
 
-        def extract(load_times: Sequence[datetime]) -> DataFrame:
-            days = [run_dates[loaded_at] for loaded_at in load_times]
-            rows = self._source_rows(self.schedule.window(min(days), max(days)))
-            runs = backfill_windows(rows, date_column, days, self.schedule, "_run_date")
-            return runs.withColumn(LOADED_AT, self.schedule.load_time_of(F.col("_run_date")))
+    def restate(self, run_dates: Sequence[date], loaded_at: datetime) -> DataFrame:
+        """Replace all that some scheduled runs stored by fresh extracts, stamped ``loaded_at``.
 
-        return self.writer.load(extract, list(run_dates))
+        A run's old rows, and then their keys, go only once its new ones are stored. No other run is touched, nor
+        one that was already restated at or after that time. Returns ``rows_before`` and ``rows_after`` per run.
+        """
+        extract, load_times = self._runs(run_dates, instant(loaded_at))
+        if loaded_at <= max(load_times):
+            raise ValueError("A restatement must be stamped later than the runs that it replaces.")
+        before = self._batch_sizes(load_times)
+        stamps = self.table.ledger.latest_stamps()
+        stale = [time for time in load_times if stamps.get(batch_number(time), 0) < batch_number(loaded_at)]
+        if stale:
+            self.writer.reload(extract, stale, loaded_at)
+        self.table.staging.clear(load_times)
+        withdraw_superseded(self.table, [batch_number(time) for time in load_times])
+
+        after = self._batch_sizes(load_times)
+        batches = {day: batch_number(self.schedule.load_time(day)) for day in run_dates}
+        report = [(day, before.get(batch, 0), after.get(batch, 0)) for day, batch in batches.items()]
+        return small_frame(self.lake.spark, report, "run_date date, rows_before bigint, rows_after bigint")
 
     def repair_gaps(self, primary_key: str, next_run: date, loaded_at: datetime) -> Outcome:
         """Load the source rows whose version is not in the lake and is too old for the next run to take.
@@ -112,9 +127,31 @@ class TableLoad:
         return outcome
 
     def _load_batch(self, rows: DataFrame, loaded_at: datetime) -> Outcome:
-        stamped = stamp_load(rows, loaded_at)
+        stamped = stamp_load(self._arrived(rows, instant(loaded_at)), loaded_at)
         return self.writer.load(lambda _: stamped, [loaded_at])
 
+    def _runs(self, run_dates: Sequence[date], seen_at: Column) -> tuple[Extract, list[datetime]]:
+        """How to extract any of some scheduled runs in one scan, as the source was ``seen_at``; and their times."""
+        date_column = self._date_column()
+        due = {self.schedule.load_time(day): day for day in run_dates}
+
+        def extract(load_times: Sequence[datetime]) -> DataFrame:
+            days = [due[loaded_at] for loaded_at in load_times]
+            rows = self._source_rows(self.schedule.window(min(days), max(days)))
+            runs = backfill_windows(rows, date_column, days, self.schedule, "_run_date")
+            return self._arrived(runs.withColumn(LOADED_AT, self.schedule.load_time_of(F.col("_run_date"))), seen_at)
+
+        return extract, list(due)
+
+    def _arrived(self, rows: DataFrame, seen_at: Column) -> DataFrame:
+        if not self.spec.arrival_column:
+            return rows
+        arrived_at = F.col(self.spec.arrival_column)
+        return rows.where(arrived_at.isNull() | (arrived_at <= seen_at))
+
+    def _batch_sizes(self, load_times: Sequence[datetime]) -> dict[int, int]:
+        return dict(self.writer.history().where(in_batch(load_times)).groupBy(BATCH_ID).count().collect())
+
     def _source_rows(self, span: Span | None = None) -> DataFrame:
         rows = self.source.extract(self.spec, span)
         for id_column, barred in self.spec.barred_ids.items():

@@ -8,19 +8,25 @@ from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeload.names import BAD_COLUMNS
+from lakeload.functions.clock import instant, utc_day
+from lakeload.names import BAD_COLUMNS, BATCH_ID, KEY_ID, LOAD_DATE, LOADED_AT
 from lakeload.operators.conform import accepted_rows, conform, may_reject, rejected_rows
 from lakeload.operators.encryption import encrypt_columns
 from lakeload.operators.relational import union_all
+from lakeload.operators.sealing import with_key_id
+from lakeload.operators.skew import hot_keys
 from lakeload.plans.drift import Drift, check_drift, merged_sealing
 from lakeload.plans.table_plan import TablePlan
 from lakeload.session import side_by_side
-from lakeload.storage.batches import in_batch, with_batch_columns
+from lakeload.storage.batches import batch_number, batch_partition, in_batch, with_batch_columns
 from lakeload.storage.lake import LakeTable
+from lakeload.storage.tables import Partition
 
 log = logging.getLogger(__name__)
 
@@ -62,12 +68,19 @@ class LoadOptions:
     on_step: Callable[[Step], None] | None = None
 
 
+class _Written(NamedTuple):
+    """The partitions that a write filled in the history and in the quarantine."""
+
+    loaded: set[Partition]
+    rejected: set[Partition]
+
+
 class BatchWriter:
     """Appends batches to one lake table, so that a load can be stopped anywhere and simply run again.
 
-    A batch is known by its load time. One that is in the lake is left alone; one that is staged is resumed
-    from there, with the rows seen at the time; keys stored for it are reused. Creating the writer compares
-    the plan with the existing table, and raises ``PlanError`` before anything is written.
+    A batch is known by its load time. One that was ever finished is left alone; one that is staged is resumed
+    from there, with the rows seen at the time; keys stored for it are reused. Rows of erased people are left out.
+    Creating the writer compares the plan with the existing table, and raises ``PlanError`` before any write.
     """
 
     def __init__(self, table: LakeTable, plan: TablePlan, options: LoadOptions | None = None) -> None:
@@ -86,7 +99,7 @@ class BatchWriter:
 
     def load(self, extract: Extract, load_times: Sequence[datetime]) -> Outcome:
         """Load the batches with these load times. Nothing at all is written for an empty extract."""
-        pending = self.table.history.lacking(load_times)
+        pending = self.table.lacking(load_times)
         conformed = self._take_in(extract, pending) if pending else None
         if conformed is not None:
             self.store(conformed, pending)
@@ -98,27 +111,31 @@ class BatchWriter:
         return Outcome.LOADED
 
     def store(self, conformed: DataFrame, load_times: Sequence[datetime]) -> None:
-        """Write conformed rows that read the same every time: rejects and keys first, and the lake last."""
-        rows = accepted_rows(conformed)
-        side_writes = []
-        if may_reject(conformed):
-            quarantine = self.table.quarantine
-            rejected = with_batch_columns(rejected_rows(conformed, self.plan), load_times)
-            side_writes.append(partial(quarantine.overwrite, quarantine.clustered(rejected)))
-        if self.plan.sealing:
-            side_writes.append(partial(self.table.keys.issue, rows, self.plan.key_column, load_times))
-        side_by_side(self.table.history.spark, side_writes)
+        """Write conformed rows that read the same every time, and enter their batches in the ledger."""
+        written = self._write(conformed, load_times, partial(with_batch_columns, load_times=load_times))
+        self.table.ledger.record({int(batch): int(batch) for _, batch in written.loaded | written.rejected})
+        self._report(Step.APPENDED)
 
-        if self.plan.sealing:
-            self._report(Step.KEYS_STORED)
-            rows = encrypt_columns(rows, self.table.keys.read_batches(load_times), self.plan.sealing)
-        self.prepare_history()
-        self.table.history.overwrite(with_batch_columns(rows, load_times))
+    def reload(self, extract: Extract, load_times: Sequence[datetime], loaded_at: datetime) -> None:
+        """Extract some batches afresh and store them, under their old numbers, on the day of their new stamp."""
+        day, _ = batch_partition(loaded_at)
+        stamp = instant(loaded_at)
+        self.table.staging.clear(load_times)
+        written = _Written(set(), set())
+        if (conformed := self._take_in(extract, load_times)) is not None:
+            marks = {BATCH_ID: F.unix_micros(LOADED_AT), LOADED_AT: stamp, LOAD_DATE: utc_day(stamp)}
+            written = self._write(conformed.withColumns(marks), [loaded_at], lambda placed: placed)
+
+        # What an earlier extract of the same day left must go even where the new one has nothing in its place.
+        targets = {(day, str(batch_number(time))) for time in load_times}
+        for table, filled in ((self.table.history, written.loaded), (self.table.quarantine, written.rejected)):
+            table.drop_partitions((targets - filled) & table.partitions())
+        self.table.ledger.record({batch_number(time): batch_number(loaded_at) for time in load_times})
         self._report(Step.APPENDED)
 
     def prepare_history(self) -> None:
         """Create the lake table if it is absent, and widen it if the options ask for that."""
-        self.table.create(self.plan.stored_schema, self._sealing)
+        self.table.create(self.plan.stored_schema, self._sealing, self.plan.documentation)
         if self.drift.new and self.options.add_columns:
             if self._sealing:
                 self.table.record_sealing(self._sealing)
@@ -133,6 +150,28 @@ class BatchWriter:
         rejected = self.table.quarantine.read_or_empty(StructType().add(BAD_COLUMNS, "string"))
         return union_all([self.history(), rejected]).where(in_batch(load_times))
 
+    def _write(
+        self, conformed: DataFrame, stamps: Sequence[datetime], placed: Callable[[DataFrame], DataFrame]
+    ) -> _Written:
+        """Write rejects and keys first, and the lake last. ``placed`` gives rows their partition columns."""
+        table = self.table
+        conformed = table.erased.leave_out(conformed)
+        rows = accepted_rows(conformed)
+        preparations = {}
+        if may_reject(conformed):
+            rejected = table.quarantine.clustered(placed(rejected_rows(conformed, self.plan)))
+            preparations["rejected"] = partial(table.quarantine.overwrite, rejected)
+        if self.plan.sealing:
+            preparations["keys"] = partial(table.keys.issue, rows, self.plan.key_column, stamps)
+            preparations["hot"] = partial(hot_keys, with_key_id(rows, self.plan.key_column), KEY_ID)
+        prepared = dict(zip(preparations, side_by_side(table.history.spark, preparations.values()), strict=True))
+
+        if self.plan.sealing:
+            self._report(Step.KEYS_STORED)
+            rows = encrypt_columns(rows, table.keys.read_batches(stamps), self.plan.sealing, prepared["hot"])
+        self.prepare_history()
+        return _Written(table.history.overwrite(placed(rows)), prepared.get("rejected", set()))
+
     def _take_in(self, extract: Extract, load_times: Sequence[datetime]) -> DataFrame | None:
         """The conformed rows of these batches, read from the source once; None if there are none."""
         staging = self.table.staging
@@ -146,12 +185,12 @@ class BatchWriter:
             if self.options.direct and not is_resumed and not may_reject(conformed):
                 return conformed
             staging.widen(conformed.schema)
-            staging.overwrite(with_batch_columns(conformed, unstaged))
+            staging.overwrite(with_batch_columns(self.table.erased.leave_out(conformed), unstaged))
             self._report(Step.STAGED)
         return staging.read_batches(load_times)
 
     def _check_counts(self, extracted: DataFrame, load_times: Sequence[datetime]) -> None:
-        expected = extracted.count()
+        expected = self.table.erased.leave_out(conform(extracted, self.plan)).count()
         stored = self.stored_rows(load_times).count()
         if stored != expected:
             raise RuntimeError(f"{self.table.history.name}: {expected} rows at the source, but {stored} stored.")

@@ -9,14 +9,19 @@ from string import Formatter
 
 from pyspark.sql import DataFrame
 
+from lakeload.plans.documentation import Documentation
 from lakeload.sources.records import read_csv
 from lakeload.storage.lake import Lake
 
 
-def materialize_table(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
+def materialize_table(
+    lake: Lake, name: str, rows: DataFrame, documentation: Documentation = Documentation()
+) -> DataFrame:
     """Store ``rows`` as a table, in place of an earlier build, and return that table."""
     table = lake.derived(name)
-    table.rebuild(rows)
+    for note in documentation.columns:
+        rows = rows.withMetadata(note.name, {"comment": note.description}) if note.description else rows
+    table.rebuild(rows, documentation.as_properties())
     return table.read()
 
 
@@ -33,10 +38,12 @@ class FrameModel:
     name: str
     query: Callable[..., DataFrame]
     inputs: Sequence[str] = ()
+    documentation: Documentation = Documentation()
 
     def build(self, lake: Lake, relations: Mapping[str, DataFrame]) -> DataFrame:
         """Compute and store the model."""
-        return materialize_table(lake, self.name, self.query(*[relations[name] for name in self.inputs]))
+        rows = self.query(*[relations[name] for name in self.inputs])
+        return materialize_table(lake, self.name, rows, self.documentation)
 
 
 @dataclass(frozen=True)
@@ -49,6 +56,7 @@ class SqlModel:
     name: str
     sql: str
     stored: bool = False
+    documentation: Documentation = Documentation()
 
     @property
     def inputs(self) -> list[str]:
@@ -59,8 +67,8 @@ class SqlModel:
         """Store the model, or create or replace its view."""
         select = self.sql.format_map({name: lake.data.qualify(name) for name in self.inputs})
         if self.stored:
-            return materialize_table(lake, self.name, lake.spark.sql(select))
-        lake.data.define_view(self.name, select)
+            return materialize_table(lake, self.name, lake.spark.sql(select), self.documentation)
+        lake.data.define_view(self.name, select, self.documentation.as_properties())
         return lake.derived(self.name).read()
 
 

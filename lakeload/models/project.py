@@ -2,10 +2,12 @@
 
 ``models/<name>.sql`` holds one SELECT each, and ``project.toml`` says what differs from an untested view::
 
-    seed_folder = "hdfs:///analytics/seeds"   # default: the project's own seeds/
+    seed_folder = "hdfs:///analytics/seeds"   # on a single machine, the default is the project's own seeds/
 
     [models.agency_settlement]
     stored = true
+    description = "What each agency is owed"
+    columns = { payable = "Received less refunded" }
     tests = { agency_code = ["unique", "not_null"] }
 
     [seeds.agency_names]                      # read from <seed_folder>/agency_names.csv
@@ -15,7 +17,7 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -23,6 +25,8 @@ from pyspark.sql import DataFrame
 
 from lakeload.models.build import Seed, SqlModel, build_models
 from lakeload.models.data_tests import ColumnTests
+from lakeload.plans.documentation import ColumnNote, Documentation
+from lakeload.session import is_single_machine
 from lakeload.storage.lake import Lake
 
 
@@ -33,6 +37,7 @@ class Project:
     models: Sequence[SqlModel]
     seeds: Sequence[Seed]
     tests: Sequence[ColumnTests]
+    has_local_seeds: bool = False
 
     @classmethod
     def read(cls, folder: Path) -> Project:
@@ -44,18 +49,28 @@ class Project:
         if unwritten := sorted(model_settings.keys() - selects.keys()):
             raise ValueError(f"project.toml names models that have no SQL file: {', '.join(unwritten)}.")
 
-        stored = {name for name, entry in model_settings.items() if entry.get("stored")}
         seed_folder = settings.get("seed_folder", f"file://{folder.resolve()}/seeds")
         return cls(
-            models=[SqlModel(name, select, name in stored) for name, select in selects.items()],
+            models=[_model(name, select, model_settings.get(name, {})) for name, select in selects.items()],
             seeds=[Seed(name, f"{seed_folder}/{name}.csv", entry["schema"]) for name, entry in seed_settings.items()],
             tests=[
                 ColumnTests(name, column, checks)
                 for name, entry in {**model_settings, **seed_settings}.items()
                 for column, checks in entry.get("tests", {}).items()
             ],
+            has_local_seeds=bool(seed_settings) and "seed_folder" not in settings,
         )
 
     def build(self, lake: Lake) -> dict[str, DataFrame]:
         """Build all models and seeds on the tables of ``lake``, and return them by name."""
+        if self.has_local_seeds and not is_single_machine(lake.spark):
+            raise ValueError("On a cluster, project.toml must name a seed_folder that all executors can read.")
         return build_models(lake, {}, self.models, self.seeds)
+
+
+def _model(name: str, select: str, settings: Mapping) -> SqlModel:
+    """A model as its settings describe it. A column that is tested for nulls counts as required."""
+    described, tested = settings.get("columns", {}), settings.get("tests", {})
+    notes = [ColumnNote(c, described.get(c), "not_null" in tested.get(c, ())) for c in {**described, **tested}]
+    documentation = Documentation(tuple(notes), settings.get("description"))
+    return SqlModel(name, select, settings.get("stored", False), documentation)

@@ -19,7 +19,7 @@ HAS_KEY = "_has_key"
 CLEAR = "_clear"
 
 
-def encrypt_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataFrame:
+def encrypt_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing, hot: Sequence | None = None) -> DataFrame:
     """Replace the personal columns by ciphertext, using stored ``keys``. Nulls stay null.
 
     A value without a key fails the job, as it would otherwise silently turn into null.
@@ -27,7 +27,8 @@ def encrypt_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing) -> DataF
     usable = keys.where(F.length(KEYSET) == KEY_BYTES).groupBy(KEY_ID).agg(F.min(KEYSET).alias(KEYSET))
     key = F.coalesce(KEYSET, F.raise_error("A row has no stored key; keys must be written before data."))
     sealed = {column.name: column.seal(rows, key) for column in sealing.columns}
-    return lookup(with_key_id(rows, sealing.key_column), usable, KEY_ID).withColumns(sealed).select(*rows.columns)
+    keyed = lookup(with_key_id(rows, sealing.key_column), usable, KEY_ID, hot=hot)
+    return keyed.withColumns(sealed).select(*rows.columns)
 
 
 def decrypt_columns(rows: DataFrame, keys: DataFrame, sealing: Sealing, hot: Sequence | None = None) -> DataFrame:

@@ -69,12 +69,16 @@ def map_catalog(catalog: DataFrame, rules: ColumnRules = DEFAULT_RULES) -> DataF
 
 
 def resolve_columns(dictionary: DataFrame, catalog: DataFrame | None, rules: ColumnRules = DEFAULT_RULES) -> DataFrame:
-    """Add to each sheet row its clear and stored type, the type's origin and its encryption settings."""
+    """Add to each sheet row its clear and stored type, the type's origin and its encryption settings.
+
+    The catalog's comment, unless it is empty, replaces the sheet's ``description``.
+    """
+    from_catalog = {"catalog_type": "data_type", "catalog_comment": "description"}
     if catalog is None:
-        typed = dictionary.withColumn("catalog_type", F.lit(None).cast("string"))
+        typed = dictionary.withColumns(dict.fromkeys(from_catalog, F.lit(None).cast("string")))
     else:
-        catalog_type = F.nullif("data_type", F.lit("")).alias("catalog_type")
-        typed = dictionary.join(map_catalog(catalog, rules).select(*SHEET_COLUMN, catalog_type), SHEET_COLUMN, "left")
+        known = [F.nullif(column, F.lit("")).alias(name) for name, column in from_catalog.items()]
+        typed = dictionary.join(map_catalog(catalog, rules).select(*SHEET_COLUMN, *known), SHEET_COLUMN, "left")
     plain_type = F.coalesce("catalog_type", "data_type")
     return typed.withColumns(
         {
@@ -83,8 +87,9 @@ def resolve_columns(dictionary: DataFrame, catalog: DataFrame | None, rules: Col
             "stored_type": F.when(is_personal(), ENCRYPTED_TYPE).otherwise(plain_type),
             "key_column": F.when(is_personal(), table_key()),
             "associated_column": F.when(is_personal(), F.col("supported_key")),
+            "description": F.coalesce("catalog_comment", "description"),
         }
-    ).drop("catalog_type")
+    ).drop(*from_catalog)
 
 
 def key_columns(dictionary: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from lakeload.functions.casts import PLAIN_TYPES, TYPE_NAMES
 from lakeload.names import LOADED_AT, RESERVED, RESERVED_IF_ENCRYPTED
 from lakeload.operators.sealing import SealedColumn, Sealing
 from lakeload.plans.columns import DEFAULT_RULES, ColumnRules, resolve_columns
+from lakeload.plans.documentation import ColumnNote, Documentation
 from lakeload.plans.manifests import TableSpec
 from lakeload.plans.validation import BLOCKING_PROBLEMS, with_row_problems
 
@@ -52,6 +53,7 @@ class TablePlan:
 
     columns: tuple[ColumnPlan, ...]
     key_column: str | None = None
+    documentation: Documentation = Documentation()
 
     @property
     def names(self) -> list[str]:
@@ -83,7 +85,7 @@ class TablePlan:
         needed = {name for c in kept if c.is_personal for name in (self.key_column, c.associated_column)}
         if needed & set(names):
             raise PlanError(f"Encrypted values depend on {', '.join(sorted(needed & set(names)))}.")
-        return TablePlan(kept, self.key_column if needed else None)
+        return replace(self, columns=kept, key_column=self.key_column if needed else None)
 
     def typed_like(self, stored: T.StructType) -> TablePlan:
         """Take the types of clear columns from an existing table, for loads that have no catalog at hand."""
@@ -116,7 +118,8 @@ class SheetBook:
     def plan(self, spec: TableSpec) -> TablePlan:
         """The table's plan. Raises ``PlanError`` with every fault that would break its load."""
         title = f"{spec.schema}.{spec.table}"
-        rows = [row for row in self.sheets.get((spec.schema, spec.table), []) if row.column_name != LOADED_AT]
+        sheet = self.sheets.get((spec.schema, spec.table), [])
+        rows = [row for row in sheet if row.column_name != LOADED_AT]
         if not rows:
             raise PlanError(f"{title} has no dictionary sheet.")
         columns = [
@@ -128,7 +131,9 @@ class SheetBook:
             )
             for row in rows
         ]
-        plan = TablePlan(tuple(columns), next((row.key_column for row in rows if row.key_column), None))
+        key_column = next((row.key_column for row in rows if row.key_column), None)
+        notes = tuple(ColumnNote(row.column_name, row.description or None, row.required == "REQUIRED") for row in sheet)
+        plan = TablePlan(tuple(columns), key_column, Documentation(notes, source_table=spec.table))
 
         faults = [f"unsupported type {c.plain_type!r} of {c.name}" for c in columns if c.plain_type not in PLAIN_TYPES]
         reserved = RESERVED_IF_ENCRYPTED if plan.sealing else RESERVED

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -18,14 +18,19 @@ from lakeload.storage.tables import Partition, Table
 ADOPTED_BATCH = 0
 
 
+def batch_number(loaded_at: datetime) -> int:
+    """The number of the batch stamped ``loaded_at``."""
+    return micros(loaded_at - EPOCH)
+
+
 def batch_partition(loaded_at: datetime) -> Partition:
     """The partition of the batch stamped ``loaded_at``."""
-    return loaded_at.astimezone(UTC).date().isoformat(), str(micros(loaded_at - EPOCH))
+    return loaded_at.astimezone(UTC).date().isoformat(), str(batch_number(loaded_at))
 
 
 def in_batch(load_times: Collection[datetime]) -> Column:
     """The partition filter for the batches with these load times."""
-    return F.col(BATCH_ID).isin([micros(loaded_at - EPOCH) for loaded_at in load_times])
+    return F.col(BATCH_ID).isin([batch_number(loaded_at) for loaded_at in load_times])
 
 
 def on_load_days(rows: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
@@ -89,3 +94,24 @@ class StagingTable(BatchTable):
         self.drop_partitions(staged & finished)
         if staged <= finished:
             self._unregister()
+
+
+@dataclass(frozen=True)
+class Ledger(Table):
+    """The batches that were ever finished. Upkeep leaves it alone, so what it removes is not loaded again.
+
+    An entry is an empty partition, named by the batch's number and by the stamp that its rows were given. The two
+    differ only for a restated batch. So reading and writing the ledger needs nothing but the catalog.
+    """
+
+    partition_by: tuple[str, ...] = (BATCH_ID, "stamp")
+
+    def record(self, stamps: Mapping[int, int]) -> None:
+        """Note that the batches with these numbers are stored under these stamps, in epoch microseconds."""
+        if stamps:
+            self.create(StructType().add("note", "string").add(BATCH_ID, "long").add("stamp", "long"))
+            self.add_empty_partitions([(str(batch), str(stamp)) for batch, stamp in stamps.items()])
+
+    def latest_stamps(self) -> dict[int, int]:
+        """For each finished batch, the stamp of its last extract."""
+        return dict(sorted((int(batch), int(stamp)) for batch, stamp in self.partitions()))

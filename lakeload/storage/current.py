@@ -1,48 +1,91 @@
-"""Tables with one row per key that change as a whole, one merge at a time."""
+"""Tables with one row per key, which change one revision at a time."""
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.storage.tables import Area, Partition, Table
+from lakeload.storage.tables import Area, Table, quoted
 
-_REVISION = "revision"
-_CHANGE_ID = "change_id"
+# Readers resolve at most this many deltas; the upsert after that folds them into a whole revision.
+MAX_DELTAS = 16
+
+_MARKS = ("revision", "base_revision", "change_id")
+_RULE_PROPERTY = "lakeload.delta_rule"
 
 # Given the stored row and the incoming one as structs, either of which may be null, the row to keep.
 Resolver = Callable[[Column, Column], Column]
 
 
+class Revision(NamedTuple):
+    """A stored change. It is the whole table if it is its own ``base``, and otherwise a delta on top of that."""
+
+    number: int
+    base: int
+    change_id: str
+
+
 class CurrentTable:
     """Every change is written as a new revision, and a view called ``name`` shows the newest committed one.
 
-    A failed merge therefore leaves the table as it was. The revision before is kept for readers that are
-    still on it. Rows are bucketed by key, so a merge shuffles the incoming rows but never the stored ones.
+    A failed change therefore leaves the table as it was. What the view showed before is kept for readers that
+    are still on it. Rows are bucketed by key, so neither a merge nor the view shuffles the stored ones.
     ``buckets`` counts for a new table only: an existing one keeps its number, which its readers rely on.
+
+    A caller that may repeat its last change, such as a stream after a crash, gives each a ``change_id``.
+    The repeat is then skipped. Incoming rows have the table's columns and hold each key once.
     """
 
     def __init__(self, area: Area, name: str, key: str, buckets: int) -> None:
-        table = Table(area, f"{name}__revisions", (_REVISION, _CHANGE_ID), key)
+        table = Table(area, f"{name}__revisions", _MARKS, key)
         self.name = name
         self.key = key
         self.buckets = table.stored_buckets() or buckets
         self._table = replace(table, buckets=self.buckets)
 
-    def revisions(self) -> list[Partition]:
-        """Number and change id of the committed revisions, oldest first."""
-        return sorted(self._table.partitions(), key=lambda revision: int(revision[0]))
+    def revisions(self) -> list[Revision]:
+        """The committed revisions, oldest first."""
+        return sorted(Revision(int(number), int(base), change) for number, base, change in self._table.partitions())
 
     def read(self) -> DataFrame:
-        """The rows of the newest revision."""
-        return self._table.read_partitions(self.revisions()[-1:]).drop(_REVISION, _CHANGE_ID)
+        """The rows as of the newest revision."""
+        return self._table.spark.sql(self._select(self.revisions()[-1]))
+
+    def publish(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Replace the content with ``rows``."""
+        self._commit(rows.repartition(self.buckets, self.key), change_id)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        order: Sequence[str],
+        summed: Sequence[str] = (),
+        change_id: str | None = None,
+        max_deltas: int = MAX_DELTAS,
+    ) -> None:
+        """Store ``changes`` as a delta, neither reading nor writing any other row.
+
+        A change replaces its key's row if it is strictly greater by ``order``; the ``summed`` columns add up
+        either way.
+        """
+        rule = json.dumps({"order": list(order), "summed": list(summed)})
+        revisions = self.revisions()
+        if revisions and change_id not in [revision.change_id for revision in revisions]:
+            is_same_rule = self._table.properties().get(_RULE_PROPERTY) == rule
+            if revisions[-1].number - revisions[-1].base >= (max_deltas if is_same_rule else 1):
+                self._commit(self.read(), None)
+            if not is_same_rule:
+                self._table.set_properties({_RULE_PROPERTY: rule})
+        self._commit(changes.repartition(self.buckets, self.key), change_id, is_delta=bool(revisions))
 
     def merge(self, changes: DataFrame, resolve: Resolver, change_id: str | None = None) -> None:
-        """Merge in ``changes``, which have the table's columns and hold each key once. See also ``publish``."""
+        """Rewrite the table with every key resolved anew. This suits changes as large as the table, like snapshots."""
         rows = changes.repartition(self.buckets, self.key)
         if self.revisions():
             stored = self.read()
@@ -52,26 +95,31 @@ class CurrentTable:
             rows = pairs.select(self.key, resolve(F.col("old"), F.col("new")).alias("row")).select(self.key, "row.*")
         self._commit(rows, change_id)
 
-    def publish(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Replace the content with ``rows``, which hold each key once.
-
-        A caller that may repeat its last change, such as a stream after a crash, gives each a ``change_id``.
-        The repeat is then skipped.
-        """
-        self._commit(rows.repartition(self.buckets, self.key), change_id)
-
-    def _commit(self, rows: DataFrame, change_id: str | None) -> None:
+    def _commit(self, rows: DataFrame, change_id: str | None, is_delta: bool = False) -> None:
         revisions = self.revisions()
-        newest = int(revisions[-1][0]) if revisions else 0
-        if change_id not in [committed for _, committed in revisions]:
-            newest += 1
-            change_id = change_id or uuid.uuid4().hex[:12]
-            revisions.append((str(newest), change_id))
-            marks = {_REVISION: F.lit(newest).cast("long"), _CHANGE_ID: F.lit(change_id)}
-            written = self._table.overwrite(rows.withColumns(marks))
-            if not written:
-                self._table.add_empty_partition(revisions[-1])
-
-        select = f"SELECT * EXCEPT ({_REVISION}, {_CHANGE_ID}) FROM {self._table.full_name}"
-        self._table.area.define_view(self.name, f"{select} WHERE {_REVISION} = {newest}")
-        self._table.drop_partitions(revisions[:-2])
+        if change_id not in [revision.change_id for revision in revisions]:
+            number = revisions[-1].number + 1 if revisions else 1
+            added = Revision(number, revisions[-1].base if is_delta else number, change_id or uuid.uuid4().hex[:12])
+            marks = (F.lit(added.number).cast("long"), F.lit(added.base).cast("long"), F.lit(added.change_id))
+            if not self._table.overwrite(rows.withColumns(dict(zip(_MARKS, marks, strict=True)))):
+                self._table.add_empty_partitions([tuple(map(str, added))])
+            revisions.append(added)
+
+        self._table.area.define_view(self.name, self._select(revisions[-1]))
+        oldest_needed = revisions[-2:][0].base
+        self._table.drop_partitions([tuple(map(str, old)) for old in revisions if old.number < oldest_needed])
+
+    def _select(self, newest: Revision) -> str:
+        """SQL for the table's rows as of a revision."""
+        columns = self._table.data_schema().names
+        stored = f"FROM {self._table.full_name} WHERE revision BETWEEN {newest.base} AND {newest.number}"
+        if newest.number == newest.base:
+            return f"SELECT {', '.join(map(quoted, columns))} {stored}"
+
+        rule = json.loads(self._table.properties()[_RULE_PROPERTY])
+        recency = f"struct({', '.join(map(quoted, rule['order']))}, -revision)"
+        winner = f"max_by(struct({', '.join(map(quoted, columns))}), {recency})"
+        values = {name: f"{winner}.{quoted(name)}" for name in columns}
+        values |= {name: f"sum({quoted(name)})" for name in rule["summed"]} | {self.key: quoted(self.key)}
+        select_list = ", ".join(f"{value} AS {quoted(name)}" for name, value in values.items())
+        return f"SELECT {select_list} {stored} GROUP BY {quoted(self.key)}"

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-import re
 import uuid
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-_FRESH_NAME = re.compile("/[0-9a-f]{32}(/|$)")
+_ANY_FRESH_NAME = "[0-9a-f]" * 32
 _names_made_here: set[str] = set()
 
 
@@ -46,28 +46,30 @@ def fresh(parent: str) -> str:
     return f"{parent}/{name}"
 
 
-def read_by(rows: DataFrame) -> set[str]:
-    """The folders, as URIs, whose files a scan would read."""
-    return {file.rpartition("/")[0] for file in rows.inputFiles()}
-
-
 def partitions_under(spark: SparkSession, folder: str, columns: Sequence[str]) -> list[str]:
     """The paths of the partitions that a write made in ``folder``. The files in them are not listed."""
     file_system, pattern = _open(spark, "/".join([folder, *(f"{name}=*" for name in columns)]))
     return [found.getPath().toString() for found in file_system.globStatus(pattern) or []]
 
 
-def written_under(spark: SparkSession, parent: str) -> set[str]:
-    """The folders under ``parent``, as URIs, in which any run has left table files, unfinished writes included."""
-    file_system, path = _open(spark, parent)
-    found = set()
-    if file_system.exists(path):
-        files = file_system.listFiles(path, True)
-        while files.hasNext():
-            folder, _, name = files.next().getPath().toUri().toString().rpartition("/")
-            if name.endswith(".parquet") and _FRESH_NAME.search(folder):
-                found.add(folder)
-    return found
+def unused_under(spark: SparkSession, parent: str, in_use: Collection[str]) -> list[str]:
+    """The folders, as URIs, where any run left files in a fresh folder of ``parent``, other than those ``in_use``.
+
+    ``parent`` may be a pattern. Unfinished writes are included. Only the names of folders are fetched.
+    """
+
+    def matching(pattern: str) -> Sequence:
+        file_system, path = _open(spark, pattern)
+        return file_system.globStatus(path) or []
+
+    live = {unquote(urlsplit(folder).path).rstrip("/") for folder in in_use}
+    level = f"{parent}/{_ANY_FRESH_NAME}"
+    unused = [status.getPath() for status in matching(f"{level}/{{_temporary,.spark-staging-*}}")]
+    while found := [status.getPath() for status in matching(level)]:
+        unlisted = [path for path in found if path.toUri().getPath() not in live]
+        unused += [path for path in unlisted if matching(f"{path.toString()}/*.parquet")]
+        level += "/*=*"
+    return sorted(path.toUri().toString() for path in unused)
 
 
 def release(spark: SparkSession, folders: Collection[str]) -> None:

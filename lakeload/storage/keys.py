@@ -38,9 +38,9 @@ class KeyTable(BatchTable):
         """The keys that one call of ``generate`` or ``issue`` stored."""
         return self.read().where(F.col(KEY_CREATED_AT) == instant(created_at))
 
-    def generate(self, key_ids: DataFrame) -> datetime:
+    def generate(self, key_ids: DataFrame, created_at: datetime | None = None) -> datetime:
         """Store a new key for each row of key id and partition columns; return their creation stamp."""
-        created_at = datetime.now(UTC)
+        created_at = created_at or datetime.now(UTC)
         keys = [random_key().alias(KEYSET), instant(created_at).alias(KEY_CREATED_AT)]
         self.append(key_ids.select(KEY_ID, *keys, *self.partition_by))
         return created_at

@@ -4,22 +4,30 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeload.operators.encryption import decrypt_columns
 from lakeload.operators.sealing import SealedColumn, Sealing
+from lakeload.plans.documentation import Documentation
 from lakeload.plans.manifests import KEY_TABLE_SUFFIX
-from lakeload.session import working_folder
-from lakeload.storage.batches import BatchTable, StagingTable, on_load_days, partitioned_schema
+from lakeload.session import shuffle_partitions, small_frame, working_folder
+from lakeload.storage.batches import BatchTable, Ledger, StagingTable, batch_number, on_load_days, partitioned_schema
 from lakeload.storage.current import CurrentTable
+from lakeload.storage.erasures import ErasedPeople
 from lakeload.storage.keys import KeyTable
 from lakeload.storage.tables import Area, Table
 
+_OWN_PROPERTIES = "lakeload."
 _SEALING_PROPERTY = "lakeload.sealing"
+_DOCUMENTATION_SCHEMA = (
+    "lake_table string, table_name string, column_name string, position int, description string, "
+    "is_required boolean, is_encrypted boolean, table_description string"
+)
 
 
 @dataclass(frozen=True)
@@ -33,18 +41,31 @@ class LakeTable:
     keys: KeyTable
     quarantine: BatchTable
     staging: StagingTable
-
-    def create(self, schema: StructType, sealing: Sealing | None) -> None:
-        """Create the history unless it exists."""
-        self.history.create(partitioned_schema(schema), _as_properties(sealing))
+    ledger: Ledger
+    erased: ErasedPeople
+
+    def create(
+        self, schema: StructType, sealing: Sealing | None, documentation: Documentation = Documentation()
+    ) -> None:
+        """Create the history unless it exists, and bring its documentation up to date."""
+        notes = documentation.as_properties()
+        if not self.history.exists():
+            self.history.create(partitioned_schema(schema), notes | _as_properties(sealing))
+        elif not notes.items() <= self.history.properties().items():
+            self.history.set_properties(notes)
+
+    def lacking(self, load_times: Sequence[datetime]) -> list[datetime]:
+        """Those of ``load_times`` whose batch was never finished, whatever has become of its rows since."""
+        finished = self.ledger.latest_stamps()
+        return self.history.lacking([loaded_at for loaded_at in load_times if batch_number(loaded_at) not in finished])
+
+    def remnants(self) -> list[str]:
+        """The unused folders that may still hold destroyed keys or staged plaintext. Ask between jobs."""
+        return self.keys.leftovers() + self.staging.leftovers()
 
     def sealing(self) -> Sealing | None:
         """How the history is encrypted; None if it is not."""
-        recorded = self.history.properties().get(_SEALING_PROPERTY)
-        if recorded is None:
-            return None
-        fields = json.loads(recorded)
-        return Sealing(fields["key_column"], tuple(SealedColumn(**column) for column in fields["columns"]))
+        return _recorded_sealing(self.history.properties())
 
     def required_sealing(self) -> Sealing:
         """``sealing``, for jobs that make no sense on a table without encrypted columns."""
@@ -54,8 +75,12 @@ class LakeTable:
         return sealing
 
     def rebuild(self, rows: DataFrame, sealing: Sealing | None) -> None:
-        """Replace the whole history by ``rows``, whose types or encryption differ from before."""
-        self.history.rebuild(self.history.clustered(rows), _as_properties(sealing))
+        """Replace the whole history by ``rows``, whose types or encryption differ. Its documentation stays."""
+        kept = {name: value for name, value in self.history.properties().items() if name.startswith(_OWN_PROPERTIES)}
+        kept.pop(_SEALING_PROPERTY, None)
+        earlier = self.history.read().schema
+        commented = rows.select(*[rows[name].alias(name, metadata=earlier[name].metadata) for name in rows.columns])
+        self.history.rebuild(self.history.clustered(commented), kept | _as_properties(sealing))
 
     def record_sealing(self, sealing: Sealing) -> None:
         """Note that the history is now encrypted in this way."""
@@ -71,6 +96,13 @@ class LakeTable:
         return decrypt_columns(rows, on_load_days(self.keys.read(), first_day, last_day), sealing) if sealing else rows
 
 
+def _recorded_sealing(properties: Mapping[str, str]) -> Sealing | None:
+    if _SEALING_PROPERTY not in properties:
+        return None
+    fields = json.loads(properties[_SEALING_PROPERTY])
+    return Sealing(fields["key_column"], tuple(SealedColumn(**column) for column in fields["columns"]))
+
+
 def _as_properties(sealing: Sealing | None) -> dict[str, str]:
     return {_SEALING_PROPERTY: json.dumps(asdict(sealing))} if sealing else {}
 
@@ -110,6 +142,8 @@ class Lake:
             keys=KeyTable(self._restricted_area("_keys"), name + KEY_TABLE_SUFFIX),
             quarantine=BatchTable(self.data, f"{name}__quarantine"),
             staging=StagingTable(self._restricted_area("_staging"), f"{name}__temp"),
+            ledger=Ledger(self.data, f"{name}__loads"),
+            erased=ErasedPeople(self._restricted_area("_keys"), f"{name}__erased"),
         )
 
     def derived(self, name: str, *partition_by: str) -> Table:
@@ -121,8 +155,24 @@ class Lake:
         return Table(self._restricted_area("_keys"), name, partition_by)
 
     def current(self, name: str, key: str, buckets: int | None = None) -> CurrentTable:
-        """A table of one row per ``key``. Give a new one about a bucket per gigabyte; default: one per core."""
-        return CurrentTable(self.data, name, key, buckets or self.spark.sparkContext.defaultParallelism)
+        """A table of one row per ``key``. A new one needs about a bucket per gigabyte; default: as in a shuffle."""
+        return CurrentTable(self.data, name, key, buckets or shuffle_partitions(self.spark))
+
+    def documentation(self) -> DataFrame:
+        """One row per documented column of the dataset's tables and views, from the catalog alone.
+
+        ``table_name`` is the source's name for a loaded table, and the lake's for any other.
+        """
+        rows = []
+        for table in self.data.tables():
+            properties = table.properties()
+            about, sealing = Documentation.from_properties(properties), _recorded_sealing(properties)
+            stored = table.read().columns if about.columns else []
+            names = (table.name, about.source_table or table.name)
+            for position, note in enumerate((note for note in about.columns if note.name in stored), 1):
+                marks = (note.required, sealing is not None and note.name in sealing.names)
+                rows.append((*names, note.name, position, note.description, *marks, about.description))
+        return small_frame(self.spark, rows, _DOCUMENTATION_SCHEMA)
 
     def leftovers(self) -> list[str]:
         """The dataset's folders that no table reads any more. Destroyed keys are gone for good once these are."""

@@ -11,11 +11,11 @@ from __future__ import annotations
 import threading
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lakeload.storage import folders
 
@@ -30,16 +30,29 @@ _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 _CREATING_DATABASE = threading.Lock()
 
 
-def _identifier(name: str) -> str:
+def quoted(name: str) -> str:
+    """A name as an SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def _string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """An SQL literal. A dollar sign is escaped too, or Spark would substitute variables for it."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
-def _assignments(properties: Mapping[str, str]) -> str:
-    return ", ".join(f"{_string(name)} = {_string(value)}" for name, value in properties.items())
+def _column_list(schema: StructType) -> str:
+    """Column definitions, all nullable, with their comments."""
+
+    def defined(field: StructField) -> str:
+        comment = f" COMMENT {_string(field.metadata['comment'])}" if "comment" in field.metadata else ""
+        return StructType().add(field.name, field.dataType).toNullable().toDDL() + comment
+
+    return ", ".join(map(defined, schema))
+
+
+def _property_clause(properties: Mapping[str, str] | None) -> str:
+    assignments = [f"{_string(name)} = {_string(value)}" for name, value in (properties or {}).items()]
+    return f"TBLPROPERTIES ({', '.join(assignments)})" if assignments else ""
 
 
 @dataclass(frozen=True)
@@ -54,31 +67,39 @@ class Area:
         """Create the database unless it exists."""
         location = _string(folders.qualified(self.spark, self.location))
         with _CREATING_DATABASE:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {location}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
 
     def qualify(self, name: str) -> str:
         """The full, quoted name of a table or view in this database."""
-        return f"{_identifier(self.name)}.{_identifier(name)}"
+        return f"{quoted(self.name)}.{quoted(name)}"
 
-    def define_view(self, name: str, select: str) -> None:
+    def define_view(self, name: str, select: str, properties: Mapping[str, str] | None = None) -> None:
         """Create a lasting view in this database, or redefine it."""
         self.create()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {select}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} {_property_clause(properties)} AS {select}")
+
+    def tables(self, views: bool = True) -> list[Table]:
+        """The tables, and lasting views, that the catalog lists in this database."""
+        catalog = self.spark.catalog
+        listed = catalog.listTables(self.name) if catalog.databaseExists(quoted(self.name)) else []
+        kinds = ("EXTERNAL", "MANAGED", "VIEW") if views else ("EXTERNAL", "MANAGED")
+        return [Table(self, table.name) for table in listed if table.tableType in kinds]
 
     def leftovers(self) -> list[str]:
         """The folders here that no table reads: superseded content and failed writes. Ask between jobs."""
+        return self.unused_folders("*", self.tables(views=False))
+
+    def unused_folders(self, table_names: str, readers: Collection[Table]) -> list[str]:
+        """The folders written for the tables that match a pattern, less those that ``readers`` use."""
         catalog = self.spark.catalog
-        if not catalog.databaseExists(_identifier(self.name)):
+        if not catalog.databaseExists(quoted(self.name)):
             return []
         # Under any other folder than the database's, live tables would look unused.
-        registered = unquote(catalog.getDatabase(_identifier(self.name)).locationUri)
+        registered = unquote(catalog.getDatabase(quoted(self.name)).locationUri)
         if folders.qualified(self.spark, registered) != folders.qualified(self.spark, self.location):
             raise ValueError(f"The catalog keeps {self.name} in {registered}, not in {self.location}.")
-        tables = [table.name for table in catalog.listTables(self.name) if table.tableType in ("EXTERNAL", "MANAGED")]
-        scans = [self.spark.table(self.qualify(name)) for name in tables]
-        in_use = {urlsplit(uri).path for scan in scans for uri in folders.read_by(scan)}
-        written = folders.written_under(self.spark, self.location)
-        return sorted(uri for uri in written if urlsplit(uri).path not in in_use)
+        in_use = [folder for table in readers for folder in table.locations()]
+        return folders.unused_under(self.spark, f"{self.location}/{table_names}", in_use)
 
 
 @dataclass(frozen=True)
@@ -126,8 +147,22 @@ class Table:
             self._register(schema, self._fresh_folder(), properties)
 
     def properties(self) -> dict[str, str]:
-        """The table's properties in the catalog."""
-        return {row.key: row.value for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name}").collect()}
+        """The table's properties in the catalog. SQL would hide any that mention a token, a password or a URL."""
+        catalog, identifier = self._catalog_entry()
+        return dict(self._as_java(catalog.getTableMetadata(identifier).properties()))
+
+    def locations(self) -> set[str]:
+        """The folders, as URIs, that the table is read from. The catalog knows them, so no file is listed."""
+        catalog, identifier = self._catalog_entry()
+        metadata = catalog.getTableMetadata(identifier)
+        if metadata.partitionColumnNames().isEmpty():
+            return {metadata.location().toString()}
+        partitions = self._as_java(catalog.listPartitions(identifier, self.spark._jvm.scala.Option.empty()))
+        return {partitions.get(index).location().toString() for index in range(len(partitions))}
+
+    def leftovers(self) -> list[str]:
+        """This table's share of ``Area.leftovers``."""
+        return self.area.unused_folders(self.name, [table for table in (self, self._draft) if table.exists()])
 
     def stored_buckets(self) -> int | None:
         """The number of buckets that the table was created with; None if it has none or does not exist."""
@@ -136,14 +171,14 @@ class Table:
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Add or change table properties."""
-        self.spark.sql(f"ALTER TABLE {self.full_name} SET TBLPROPERTIES ({_assignments(properties)})")
+        self.spark.sql(f"ALTER TABLE {self.full_name} SET {_property_clause(properties)}")
 
     def widen(self, schema: StructType) -> None:
         """Add the columns of ``schema`` that an existing table lacks. No file is touched; old rows read as null."""
         present = self.read().columns if self.exists() else schema.names
-        added = StructType([field for field in schema.toNullable() if field.name not in present])
+        added = StructType([field for field in schema if field.name not in present])
         if added.names:
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({added.toDDL()})")
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({_column_list(added)})")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -172,7 +207,7 @@ class Table:
         if self.partition_by:
             successor._attach(folder)
         if is_replacement:
-            superseded = folders.read_by(self.read())
+            superseded = self.locations()
             self._unregister()
             self._promote_draft()
             folders.release(self.spark, superseded)
@@ -193,20 +228,36 @@ class Table:
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions; the files of the others are not even listed."""
-        paths = ["/".join(partition) for partition in partitions]
-        return self.read().where(F.concat_ws("/", *self._partition_texts()).isin(paths))
+        return self.read().where(self.is_in(partitions))
 
-    def add_empty_partition(self, partition: Partition) -> None:
-        """List a new partition as committed although it has no rows."""
-        self.spark.sql(f"ALTER TABLE {self.full_name} ADD {self._clause(partition)}")
+    def is_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row falls in one of ``partitions``."""
+        return F.concat_ws("/", *self._partition_texts()).isin(["/".join(partition) for partition in partitions])
+
+    def add_empty_partitions(self, partitions: Collection[Partition]) -> None:
+        """List partitions as committed although they have no rows."""
+        self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(map(self._clause, partitions))}")
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        """Take partitions out of the table."""
+        """Take partitions out of the table for good.
+
+        An append puts a new partition into the table's own folder, and would list again whatever an earlier
+        run left there. So the table is first given a fresh one; its other partitions stay where they are.
+        """
         if partitions:
             superseded = self._folders_of(partitions)
+            self.spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION {_string(self._fresh_folder())}")
             self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {', '.join(map(self._clause, partitions))}")
             folders.release(self.spark, superseded)
 
+    def _catalog_entry(self) -> tuple:
+        """The JVM's catalog, and this table's identifier in it."""
+        state = self.spark._jsparkSession.sessionState()
+        return state.catalog(), state.sqlParser().parseTableIdentifier(self.full_name)
+
+    def _as_java(self, scala_collection):
+        return self.spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(scala_collection)
+
     def _fresh_folder(self) -> str:
         return folders.fresh(folders.qualified(self.spark, f"{self.area.location}/{self.name}"))
 
@@ -219,15 +270,13 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self._draft.full_name} RENAME TO {self.full_name}")
 
     def _register(self, schema: StructType, folder: str, properties: Mapping[str, str] | None) -> None:
-        clauses = ["USING parquet", f"LOCATION {_string(folder)}"]
+        clauses = ["USING parquet", f"LOCATION {_string(folder)}", _property_clause(properties)]
         if self.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, self.partition_by))})")
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})")
         if self.bucket_by:
-            clauses.append(f"CLUSTERED BY ({_identifier(self.bucket_by)}) INTO {self.buckets} BUCKETS")
-        if properties:
-            clauses.append(f"TBLPROPERTIES ({_assignments(properties)})")
+            clauses.append(f"CLUSTERED BY ({quoted(self.bucket_by)}) INTO {self.buckets} BUCKETS")
         self.area.create()
-        self.spark.sql(f"CREATE TABLE {self.full_name} ({schema.toNullable().toDDL()}) {' '.join(clauses)}")
+        self.spark.sql(f"CREATE TABLE {self.full_name} ({_column_list(schema)}) {' '.join(clauses)}")
 
     def _unregister(self) -> None:
         """Forget the table. As it is external, its files stay."""
@@ -266,12 +315,11 @@ class Table:
         return tuple(unquote(part.partition("=")[2]) for part in path.split("/")[-len(self.partition_by) :])
 
     def _folders_of(self, partitions: Collection[Partition]) -> set[str]:
-        scanned = folders.read_by(self.read_partitions(partitions))
-        return {uri for uri in scanned if self._partition_at(unquote(uri)) in partitions}
+        return {uri for uri in self.locations() if self._partition_at(unquote(uri)) in partitions}
 
     def _clause(self, partition: Partition) -> str:
         values = ["NULL" if value == _NULL_PARTITION else _string(value) for value in partition]
-        pairs = zip(map(_identifier, self.partition_by), values, strict=True)
+        pairs = zip(map(quoted, self.partition_by), values, strict=True)
         return f"PARTITION ({', '.join(f'{name} = {value}' for name, value in pairs)})"
 
     def _partition_texts(self) -> list[Column]:

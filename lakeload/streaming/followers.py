@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeload.jobs.merges import newer_row
 from lakeload.operators.extract import source_day
 from lakeload.operators.versions import Versioning, latest_state
 from lakeload.plans.schedule import DAILY, Schedule
@@ -25,12 +24,9 @@ from lakeload.streaming.runner import StreamRun, change_id, write_batch
 def upsert_stream(stream: DataFrame, versioning: Versioning, table: CurrentTable, run: StreamRun) -> StreamingQuery:
     """Keep each key's newest version, and a count of its ``versions``, from a stream in any order."""
 
-    def resolve(old: Column, new: Column) -> Column:
-        seen = F.zeroifnull(old["versions"]) + F.zeroifnull(new["versions"])
-        return newer_row(old, new, versioning).withField("versions", seen)
-
     def upsert(batch: DataFrame, number: int) -> None:
-        table.merge(latest_state(batch, versioning, F.count("*").alias("versions")), resolve, change_id(batch, number))
+        newest = latest_state(batch, versioning, F.count("*").alias("versions"))
+        table.upsert(newest, versioning.order, summed=["versions"], change_id=change_id(batch, number))
 
     return run.start(stream.dropna(subset=[versioning.key]), upsert)
 

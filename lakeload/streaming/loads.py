@@ -44,7 +44,7 @@ def load_stream(stream: DataFrame, writer: BatchWriter, run: StreamRun) -> Strea
 
     def load(conformed: DataFrame, _: int) -> None:
         loaded_at = _load_time(conformed)
-        if loaded_at and writer.table.history.lacking([loaded_at]):
+        if loaded_at and writer.table.lacking([loaded_at]):
             writer.store(conformed, [loaded_at])
 
     return run.start(_conformed(stream, writer.plan), load)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.jobs.table_load import TableLoad
 from lakeload.jobs.writer import LoadOptions
@@ -70,3 +72,14 @@ def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+def jobs_run_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs some work starts; each shuffle and each broadcast is one."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.bank.tables import SCHEMAS
+from lakeload.jobs import migrations
 from lakeload.jobs.adoption import adopt_table
 from lakeload.jobs.manifest_load import ManifestLoad
+from lakeload.jobs.table_load import TableLoad
 from lakeload.jobs.writer import Outcome, Step
+from lakeload.operators.sealing import SealedColumn
 from lakeload.plans.drift import Drift
-from lakeload.plans.table_plan import ColumnPlan, PlanError, TablePlan
+from lakeload.plans.table_plan import ColumnPlan, PlanError, TablePlan, plan_table
 from tests import openssl
 from tests.compare import assert_rows, records
 from tests.support import (
@@ -201,6 +204,84 @@ def test_quarantined_rows_can_be_fixed_and_retried(lake):
         assert_rows(load.table.quarantine.read().select("id", "row_loaded_ts"), [(6, at(20))])
 
 
+def test_a_batch_that_went_wholly_to_quarantine_is_not_loaded_again(lake):
+    load = member_load(lake, PLAIN, rows=[MEMBER_ROWS[4]])
+    load.run_date(RUN)
+    load.retry_quarantine({"level": lambda _: F.lit("9")}, at(20))
+    before = files_under(lake.root)
+    assert load.catch_up(RUN, RUN) == Outcome.LOADED
+    assert files_under(lake.root) == before
+
+
+@pytest.mark.parametrize("step", list(Step))
+def test_a_stopped_restatement_is_finished_without_doubled_rows_or_stale_keys(lake, step):
+    first = member_load(lake, rows=[*MEMBER_ROWS[:2], MEMBER_ROWS[3]])
+    first.catch_up(date(2024, 1, 14), date(2024, 1, 16))
+    spared = {path: content for path, content in files_of(first.table.history).items() if "2024-01-17" in path}
+    restated = [date(2024, 1, 14), RUN]
+    with pytest.raises(Stopped):
+        member_load(lake, on_step=stop_after(step)).restate(restated, at(17, 9))
+    assert first.table.history.read().count() >= 5
+
+    load = member_load(lake)
+    assert_rows(load.restate(restated, at(17, 9)).drop("rows_before"), zip(restated, (1, 3)))
+    assert_rows(members(load), [LOADED[0], *LOADED, LOADED[1], (3, None, None)])
+    assert spared.items() <= files_of(load.table.history).items()
+    assert {row.load_date.day for row in load.table.keys.read().collect()} == {17}
+    finished = files_under(lake.root)
+    assert_rows(member_load(lake, rows=[]).restate(restated, at(17, 9)), zip(restated, (1, 3), (1, 3)))
+    assert files_under(lake.root) == finished
+
+
+def test_a_restatement_takes_in_the_rows_that_arrived_meanwhile(lake, frame):
+    rows = [(1, at(15), None), (2, at(15), at(16, 3, 5)), (3, at(15), at(17)), (4, at(15), at(19))]
+    source = FixedSource(frame("id bigint, changed timestamp, came timestamp", rows))
+    load = TableLoad(lake, source, replace(MEMBERS, arrival_column="came"), PLAIN.without(["name", "level"]))
+    load.run_date(RUN)
+    assert_rows(load.restate([RUN], at(18)), [(RUN, 2, 3)])
+
+
+def test_a_run_can_be_restated_on_its_own_load_day_even_to_nothing(lake):
+    member_load(lake, rows=MEMBER_ROWS[:1]).run_date(RUN)
+    assert_rows(member_load(lake).restate([RUN], at(16, 9)), [(RUN, 1, 3)])
+    load = member_load(lake, rows=[])
+    assert_rows(members(load), LOADED)
+    assert_rows(load.restate([RUN], at(16, 10)), [(RUN, 3, 0)])
+    assert load.table.keys.read().isEmpty() and load.table.quarantine.read().isEmpty()
+    with pytest.raises(ValueError, match="stamped later"):
+        load.restate([RUN], at(16))
+
+
+def test_descriptions_and_marks_survive_appends_and_rewrites(lake, frame):
+    awkward = "The member's \\n token,\nor ${env:HOME}"
+    cells = [
+        ("id", "INT64", "FALSE", "", "", "REQUIRED", "From the sheet"),
+        ("row_loaded_ts", "TIMESTAMP", "FALSE", "", "", "", "Load time"),
+        ("name", "STRING", "TRUE", "id", "id", "REQUIRED", awkward),
+        ("level", "STRING", "FALSE", "", "", "required", ""),
+    ]
+    sheet = frame(SCHEMAS["data_dictionary"], [("public", "member", 3 * n, *row) for n, row in enumerate(cells)])
+    comments = [("id", "int8", 1, "From the catalog"), ("name", "text", 2, "")]
+    catalog = frame(SCHEMAS["source_catalog"], [("public", "member", *row) for row in comments])
+    load = member_load(lake, plan_table(sheet, catalog, MEMBERS))
+    load.run_date(RUN)
+    load.run_date(date(2024, 1, 17))
+    migrations.encrypt_stored_column(load.table, "id", SealedColumn("level", "id"))
+    migrations.decrypt_stored_column(load.table, "name")
+
+    assert_rows(
+        lake.documentation().drop("lake_table", "table_description"),
+        [
+            ("member", "id", 1, "From the catalog", True, False),
+            ("member", "row_loaded_ts", 2, "Load time", False, False),
+            ("member", "name", 3, awkward, True, False),
+            ("member", "level", 4, None, False, True),
+        ],
+    )
+    stored = load.table.history.read()
+    assert stored.schema["name"].metadata["comment"] == awkward and stored.where("name IS NULL").count() == 1
+
+
 def test_keys_and_staging_can_live_apart(lake, tmp_path):
     load = member_load(replace(lake, restricted_root=str(tmp_path)), on_step=stop_after(Step.APPENDED))
     with pytest.raises(Stopped):

@@ -54,7 +54,7 @@ def test_a_seed_replaces_its_earlier_load(lake, tmp_path):
         assert_rows(build_models(lake, {}, [], [seed])["codes"], [(code, 1)])
 
 
-def test_a_project_folder_builds_on_lake_tables_and_seeds(lake, frame, tmp_path):
+def test_a_project_folder_builds_on_lake_tables_and_seeds(lake, frame, tmp_path, monkeypatch):
     lake.derived("visits").rebuild(frame("code string", [("a",), ("a",), ("{b}",)]))
     files = {
         "models/named.sql": "SELECT name FROM {braced} LEFT JOIN {names} USING (code)",
@@ -62,6 +62,7 @@ def test_a_project_folder_builds_on_lake_tables_and_seeds(lake, frame, tmp_path)
         "seeds/names.csv": "code,name\na,first\n",
         "project.toml": (
             "models.named = { stored = true, tests = { name = ['unique', 'not_null'] } }\n"
+            "models.braced = { description = 'All visits', columns = { code = 'Where to' } }\n"
             "seeds.names = { schema = 'code string, name string', tests = { code = ['unique'] } }\n"
         ),
     }
@@ -73,6 +74,14 @@ def test_a_project_folder_builds_on_lake_tables_and_seeds(lake, frame, tmp_path)
     report = run_tests(project.build(lake), project.tests).select("model_name", "check_name", "failures")
     assert_rows(report, [("named", "unique", 1), ("named", "not_null", 1), ("names", "unique", 0)])
     assert files_of(lake.derived("named")) and not files_of(lake.derived("braced"))
+    assert_rows(
+        lake.documentation().select("table_name", "column_name", "description", "is_required", "table_description"),
+        [("braced", "code", "Where to", False, "All visits"), ("named", "name", None, True, None)],
+    )
+
+    monkeypatch.setattr(lake.spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="seed_folder"):
+        project.build(lake)
 
 
 def test_misspelled_models_and_tests_are_refused(tmp_path):

@@ -4,6 +4,7 @@ import pytest
 
 from lakeload.bank.tables import SCHEMAS
 from lakeload.plans.columns import ColumnRules, map_catalog
+from lakeload.plans.documentation import ColumnNote, Documentation
 from lakeload.plans.manifests import TableSpec, manifest_tasks
 from lakeload.plans.table_plan import ColumnPlan, PlanError, TablePlan, plan_table
 from tests.compare import assert_rows
@@ -26,7 +27,8 @@ def plan(frame):
 
 
 def test_the_sheet_chooses_columns_and_the_catalog_their_types(plan):
-    assert plan(ID, NAME) == TablePlan((ColumnPlan("id", "INT64"), ColumnPlan("name", "STRING", "id")), "id")
+    notes = Documentation((ColumnNote("id"), ColumnNote("name")), source_table="member")
+    assert plan(ID, NAME) == TablePlan((ColumnPlan("id", "INT64"), ColumnPlan("name", "STRING", "id")), "id", notes)
     assert plan(ID, source_type="").columns == (ColumnPlan("id", "STRING"),)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lakeload.jobs.writer import Step
 from lakeload.session import SHARED_FOLDER_SETTING, pin, shared_folder
-from lakeload.storage import folders
 from lakeload.storage.lake import Lake
 from lakeload.storage.tables import Table
 from tests.compare import assert_rows
@@ -18,12 +17,6 @@ SCHEMA = "value int, part string"
 AWKWARD = "a b/c'd=%20"
 
 
-@pytest.fixture
-def next_run(monkeypatch):
-    """Call it to go on as a new process would, knowing nothing of what was written so far."""
-    return lambda: monkeypatch.setattr(folders, "_names_made_here", set())
-
-
 def test_a_rewrite_replaces_drops_and_spares_partitions(lake, frame, tmp_path):
     lake = replace(lake, root=str(tmp_path / "my lake"))
     table = lake.derived("parts", "part")
@@ -53,6 +46,42 @@ def test_files_of_earlier_runs_are_listed_but_never_removed(lake, frame, next_ru
     assert "leftovers" in caplog.text
 
 
+def test_an_append_does_not_list_again_what_an_earlier_run_dropped(lake, frame, next_run):
+    table = lake.derived("parts", "part")
+    table.append(frame(SCHEMA, [(1, "dropped"), (2, "kept")]))
+    next_run()
+    table.drop_partitions([("dropped",)])
+    table.append(frame(SCHEMA, [(3, "dropped"), (4, "kept")]))
+    assert_rows(table.read(), [(2, "kept"), (3, "dropped"), (4, "kept")])
+    assert [Path(uri).name for uri in table.leftovers()] == ["part=dropped"]
+
+
+def test_properties_come_back_as_they_were_set(lake, frame):
+    properties = {"note": "a token's password, \\n and ${env:HOME}", "url": "here"}
+    table = lake.derived("whole")
+    table.rebuild(frame(SCHEMA), properties)
+    assert properties.items() <= table.properties().items()
+
+
+def test_an_upsert_writes_only_its_own_rows_until_deltas_are_folded(spark, lake):
+    table, stored = lake.current("current", "id", buckets=2), lake.derived("current__revisions")
+
+    def upsert(version, size):
+        rows = spark.range(size).selectExpr("id", f"{version} AS version", "1L AS seen", f"{size} AS batch")
+        table.upsert(rows, ["version"], summed=["seen"], max_deltas=3)
+
+    upsert(5, 1000)
+    first_files = files_of(stored)
+    for version, size in [(6, 1), (5, 2), (4, 3)]:
+        upsert(version, size)
+    assert first_files.items() <= files_of(stored).items() and stored.read().count() == 1006
+    assert_rows(table.read().where("id < 3"), [(0, 6, 4, 1), (1, 5, 3, 1000), (2, 5, 2, 1000)])
+
+    upsert(7, 1)
+    assert [revision[:2] for revision in table.revisions()] == [(5, 5), (6, 5)]
+    assert_rows(spark.table(lake.data.qualify("current")).where("id < 2"), [(0, 7, 5, 1), (1, 5, 3, 1000)])
+
+
 def test_the_live_files_of_another_lake_are_never_called_leftovers(spark, lake, frame):
     other = Lake.scratch(spark)
     for each in (lake, other):

@@ -15,7 +15,7 @@ from lakeload.plans.table_plan import PlanError
 from lakeload.storage.batches import BatchTable
 from lakeload.storage.keys import KeyTable
 from tests.compare import assert_rows, records
-from tests.support import MEMBER_ROWS, PLAIN, SEALED, at, changed, files_of, member_load
+from tests.support import MEMBER_ROWS, PLAIN, SEALED, at, changed, files_of, jobs_run_by, member_load
 
 FIRST_RUN, LAST_RUN = date(2024, 1, 14), date(2024, 1, 16)
 VERSIONING = Versioning("id", "changed")
@@ -127,11 +127,77 @@ def test_retyping_saves_what_it_cannot_convert_and_unblocks_the_load(lake):
 
     unconverted = migrations.retype_stored_column(load.table, "level", "INT64")
     assert "name" not in unconverted.columns
-    assert_rows(unconverted.select("id", "level"), [(4, "high")])
+    assert_rows(unconverted.select("id", "level"), [(2, "4.0"), (4, "high")])
     assert_rows(load.table.read_clear().select("name", "level"), [("Bo Birch", 4), (None, None), ("Cy Cedar", None)])
     assert member_load(lake, SEALED).writer.drift == Drift()
 
 
+def test_retyping_saves_the_values_that_lose_digits(lake):
+    amounts = ["1e-12", "0.1234567891234", "0.5", None]
+    load = member_load(lake, changed(PLAIN, "level", plain_type="FLOAT64"), [(1, "", text, None) for text in amounts])
+    load.whole_table(at(20))
+    saved = migrations.retype_stored_column(load.table, "level", "NUMERIC")
+    assert_rows(saved.select("level"), [(1e-12,), (0.1234567891234,)])
+
+
+def test_erasure_outlasts_all_later_jobs(lake, frame, table, next_run):
+    next_run()
+    subject_requests.erase_people(table, frame("id bigint", [(1,)]))
+    holding_erased_keys = set(table.remnants())
+    assert len(holding_erased_keys) == 2
+
+    changed_again = [*MEMBER_ROWS[:3], (1, "Ann Alder", "3", at(18)), (6, "Fe Fir", "1", at(18))]
+    for job in (
+        lambda: migrations.encrypt_stored_column(table, "id", SealedColumn("level", "id", "INT64")),
+        lambda: key_upkeep.rotate_keys(table),
+        lambda: member_load(lake, SEALED.without(["level"]), changed_again).catch_up(FIRST_RUN, date(2024, 1, 18)),
+    ):
+        next_run()
+        job()
+        assert_rows(names(table).where("id < 6"), [(1, None), *NAMES[1:]] * 2)
+        assert holding_erased_keys <= set(table.remnants()) <= set(lake.leftovers())
+    assert_rows(names(table).where("id = 6"), [(6, "Fe Fir")])
+
+
+@pytest.mark.parametrize("adopted", [False, True])
+@pytest.mark.parametrize(
+    "shrink",
+    [
+        retention.compact_overlaps,
+        lambda table: retention.purge_expired(table, VERSIONING, date(2025, 1, 1)),
+        lambda table: retention.expire_loads(table, date(2024, 1, 17)),
+    ],
+    ids=["compaction", "purge", "expiry"],
+)
+def test_a_catch_up_does_not_undo_upkeep(lake, table, next_run, shrink, adopted):
+    if adopted:
+        rows, keys = table.history.read().select(*SEALED.stored_schema.names), table.keys.read()
+        lake = lake.in_dataset("heir")
+        adopt_table(table := lake.table(table.history.name), rows, SEALED.sealing, keys)
+    next_run()
+    shrink(table)
+    assert table.history.read().count() <= 3 and table.keys.read().count() <= 2
+    before = files_of(table.history) | files_of(table.keys)
+    member_load(lake, rows=MEMBER_ROWS[:3]).catch_up(FIRST_RUN, LAST_RUN)
+    assert files_of(table.history) | files_of(table.keys) == before
+
+
+def test_compaction_leaves_alone_the_days_that_lose_nothing(table):
+    first_day = {path: content for path, content in files_of(table.history).items() if "2024-01-15" in path}
+    retention.compact_overlaps(table)
+    compacted = files_of(table.history)
+    assert first_day.items() <= compacted.items()
+    retention.compact_overlaps(table)
+    assert files_of(table.history) == compacted
+
+
+def test_a_load_and_a_rotation_take_few_jobs_and_list_no_files(spark, lake, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", crash)
+    load = member_load(lake)
+    assert jobs_run_by(spark, lambda: load.run_date(date(2024, 1, 15))) <= 12
+    assert jobs_run_by(spark, lambda: key_upkeep.rotate_keys(load.table)) <= 30
+
+
 def test_a_disclosure_has_each_version_of_the_askers_once(frame, table):
     owned = subject_requests.rows_of(frame("id bigint", [(2,), (2,), (9,), (None,)]), table.history.read())
     assert_rows(
@@ -185,7 +251,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(lake, frame):
     for row in [(1, at(1), at(9)), (2, None, at(9)), (None, at(1), at(9))]:
         merges.upsert_versions(current, frame(schema, [row]), VERSIONING)
     assert_rows(current.read(), [(1, at(2), at(3)), (2, None, at(9))])
-    assert len(current.revisions()) == 2
+    assert [revision.base for revision in current.revisions()] == [1] * 4
 
 
 def test_snapshots_mark_deletes_once_and_revive_returning_rows(lake, frame):
