@@ -12,6 +12,7 @@ from lakeload.names import LOADED_AT
 from lakeload.plans.table_plan import ColumnPlan, TablePlan
 from lakeload.storage.batches import BatchTable
 from lakeload.storage.current import CurrentTable
+from lakeload.storage.lake import LakeTable
 from lakeload.storage.tables import Table
 from lakeload.streaming import followers
 from lakeload.streaming.decryption import decrypt_stream
@@ -55,11 +56,11 @@ def follow_window_sizes(requests: DataFrame, table: CurrentTable, run: StreamRun
 
 
 def follow_account_numbers(
-    history: DataFrame, keys: DataFrame, delivered: Table, waiting: Table, run: StreamRun
+    history: DataFrame, keys: DataFrame, delivered: Table, backlog: LakeTable, run: StreamRun
 ) -> StreamingQuery:
     """Hand a live consumer each loaded account's number as soon as both the row and its key have come."""
     rows = history.select("account_ref", LOADED_AT, "account_number", "updated_date")
-    return decrypt_stream(rows, keys, ACCOUNT_SEALING.only("account_number"), delivered, waiting, run)
+    return decrypt_stream(rows, keys, ACCOUNT_SEALING.only("account_number"), ["account_ref"], delivered, backlog, run)
 
 
 def watch_device_export(

@@ -1,67 +1,78 @@
 """Decrypt rows for a live consumer while rows and keys arrive on separate streams, in either order.
 
-A stream-stream join without a watermark would keep every row and every raw key in its state for ever, and
-would send all copies of a row to one task. Here only the unmatched backlog is kept, in a table, and each
-batch is decrypted by the same skew-proof operator as a whole table is.
+A stream-stream join without a watermark would keep every row and every raw key in a state that no erasure can
+reach, and would send all copies of a row to one task. Here both wait in ordinary tables, partitioned by load day.
+A batch only adds to these, and reads only the load days that it has rows or keys of.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeload.functions.clock import utc_day
 from lakeload.functions.crypto import key_load_time
-from lakeload.names import KEY_ID, KEYSET, LOADED_AT
+from lakeload.names import BATCH_ID, KEY_CREATED_AT, KEY_ID, KEYSET, LOAD_DATE, LOADED_AT
 from lakeload.operators.encryption import CLEAR, clear_values, open_columns, readable_count
 from lakeload.operators.relational import evaluated_once, union_all
 from lakeload.operators.sealing import Sealing, with_key_id
-from lakeload.operators.skew import lookup
+from lakeload.session import pin
+from lakeload.storage.lake import LakeTable
 from lakeload.storage.tables import Table
 from lakeload.streaming.runner import BATCH_NO, StreamRun, write_batch
 
+DELIVERY_PARTITIONS = (BATCH_NO, LOAD_DATE)
+
 
 def decrypt_stream(
-    rows: DataFrame, keys: DataFrame, sealing: Sealing, delivered: Table, waiting: Table, run: StreamRun
+    rows: DataFrame,
+    keys: DataFrame,
+    sealing: Sealing,
+    row_key: Sequence[str],
+    delivered: Table,
+    backlog: LakeTable,
+    run: StreamRun,
 ) -> StreamingQuery:
     """Append a row to ``delivered``, in the clear, in the first batch in which a key opens a value of it.
 
-    The key column must identify a row within its load; rows with the same key id are copies, and are
-    delivered once. Both tables are partitioned by ``BATCH_NO`` and belong in a restricted place.
+    The clear columns ``row_key`` identify a row within its load; its copies are delivered once. ``delivered`` has
+    the ``DELIVERY_PARTITIONS`` and belongs in a restricted place. Rows that came before their key are kept,
+    encrypted, in ``backlog.history``. Every key is kept in ``backlog.keys``, as a late row may need it; so give
+    that table to ``erase_people``.
     """
     filled = with_key_id(rows.dropna("all", subset=sealing.names), sealing.key_column)
     arrivals = union_all([filled, keys.select(KEY_ID, KEYSET).dropna()])
+    arrivals = arrivals.withColumn(LOAD_DATE, utc_day(key_load_time(F.col(KEY_ID)))).dropna(subset=[LOAD_DATE])
+    row_columns = [*rows.columns, LOAD_DATE]
+    identity = F.struct(LOADED_AT, *row_key).alias("_identity")
 
     def deliver(batch: DataFrame, number: int) -> None:
-        earlier = sorted(int(batch_no) for (batch_no,) in waiting.partitions() if int(batch_no) < number)
-        backlog = batch.withColumn("is_new", F.lit(True))
-        if earlier:
-            left_over = waiting.read().where(F.col(BATCH_NO) == earlier[-1]).select(*batch.columns)
-            done = _delivered_ids(delivered, sealing, batch, earlier[-1], number)
-            backlog = lookup(union_all([backlog, left_over]), done, KEY_ID, "left_anti")
-        write_batch(waiting, backlog.groupBy(*batch.columns).agg(F.bool_or("is_new").alias("is_new")), number)
-
-        held = waiting.read().where(F.col(BATCH_NO) == number)
-        write_batch(delivered, _newly_readable(held, rows.columns, sealing), number)
-        waiting.drop_partitions([(str(batch_no),) for batch_no in earlier[:-1]])
+        on_its_days = F.col(LOAD_DATE).isin([day for (day,) in batch.select(LOAD_DATE).distinct().collect()])
 
-    return run.start(arrivals, deliver)
+        def hold(table: Table, additions: DataFrame) -> None:
+            table.overwrite(table.clustered(additions.withColumn(BATCH_ID, F.lit(number).cast("long"))))
 
+        def undelivered(candidates: DataFrame, first_batch: int, last_batch: int) -> DataFrame:
+            done = delivered.read().where(on_its_days & F.col(BATCH_NO).between(first_batch, last_batch))
+            return candidates.join(done.select(identity), "_identity", "left_anti")
 
-def _delivered_ids(delivered: Table, sealing: Sealing, batch: DataFrame, since: int, number: int) -> DataFrame:
-    """Of the key ids delivered before batch ``number``, the latest ones and those of the loads that it touches."""
-    load_time = F.unix_micros(key_load_time(F.col(KEY_ID)))
-    extremes = batch.agg(F.min(load_time), F.max(load_time)).first()
-    bounds = [F.timestamp_micros(F.lit(extreme).cast("long")) for extreme in extremes]
-    relevant = (F.col(BATCH_NO) < number) & ((F.col(BATCH_NO) >= since) | F.col(LOADED_AT).between(*bounds))
-    return with_key_id(delivered.read().where(relevant), sealing.key_column).select(KEY_ID)
+        new_keys = batch.dropna(subset=[KEYSET]).select(KEY_ID, KEYSET, LOAD_DATE)
+        hold(backlog.keys, new_keys.withColumn(KEY_CREATED_AT, F.lit(None).cast("timestamp")))
 
+        due = batch.where(F.col(KEYSET).isNull()).select(*row_columns, KEY_ID, F.lit(True).alias("_is_new"))
+        if backlog.history.exists():
+            waiting = backlog.history.read().where(on_its_days & (F.col(BATCH_ID) < number)).select(*row_columns)
+            served = with_key_id(waiting, sealing.key_column).join(new_keys.select(KEY_ID).distinct(), KEY_ID)
+            due = due.unionByName(served.withColumn("_is_new", F.lit(False)))
+        due = due.groupBy(identity).agg(F.min_by(F.struct("*"), "_is_new").alias("_row")).select("_identity", "_row.*")
+        due = pin(undelivered(due, 0, number - 1) if delivered.exists() else due)
 
-def _newly_readable(held: DataFrame, columns: list[str], sealing: Sealing) -> DataFrame:
-    """Decrypt the held rows that are new or have a new key, and keep those that open."""
-    is_key = F.col(KEYSET).isNotNull()
-    candidates = held.where(~is_key).join(held.where("is_new").select(KEY_ID).distinct(), KEY_ID, "left_semi")
-    one_each = candidates.select(KEY_ID, *columns).dropDuplicates([KEY_ID])
-    opened = open_columns(one_each, held.where(is_key), sealing, hot=())
-    readable = opened.withColumn(CLEAR, evaluated_once(F.col(CLEAR))).where(readable_count(sealing) > 0)
-    return readable.withColumns(clear_values(sealing)).select(*columns)
+        opened = open_columns(due, backlog.keys.read().where(on_its_days), sealing)
+        readable = opened.withColumn(CLEAR, evaluated_once(F.col(CLEAR))).where(readable_count(sealing) > 0)
+        write_batch(delivered, readable.withColumns(clear_values(sealing)).select(*row_columns), number)
+        hold(backlog.history, undelivered(due.where("_is_new"), number, number).select(*row_columns))
+
+    return run.start(arrivals, deliver)

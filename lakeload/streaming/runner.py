@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lakeload.session import session_settings
+from lakeload.session import session_settings, shuffle_partitions
 from lakeload.storage.tables import Table
 
 # The partition column of tables that a stream appends to.
@@ -49,7 +49,7 @@ class StreamRun:
 
     Without an ``interval``, such as '5 minutes', it handles what has arrived and then ends. A table that is
     partitioned by ``BATCH_NO`` belongs to one checkpoint. The first start fixes ``state_partitions``; the default
-    is one per core.
+    is the session's number of shuffle partitions.
     """
 
     checkpoint: str
@@ -63,6 +63,6 @@ class StreamRun:
         spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        partitions = self.state_partitions or shuffle_partitions(spark)
         with session_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.option("checkpointLocation", self.checkpoint).start()

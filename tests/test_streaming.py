@@ -6,14 +6,16 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from lakeload.jobs.subject_requests import erase_people
 from lakeload.jobs.writer import BatchWriter, LoadOptions, Step
 from lakeload.operators.versions import Versioning
+from lakeload.session import session_settings
 from lakeload.streaming import followers
-from lakeload.streaming.decryption import decrypt_stream
+from lakeload.streaming.decryption import DELIVERY_PARTITIONS, decrypt_stream
 from lakeload.streaming.loads import load_stream, monitor_conversions
 from lakeload.streaming.runner import BATCH_NO, StreamRun, arriving_files
 from tests.compare import assert_rows, records
-from tests.support import MEMBER_ROWS, MEMBER_SCHEMA, PLAIN, SEALED, at, member_load
+from tests.support import MEMBER_ROWS, MEMBER_SCHEMA, PLAIN, SEALED, at, files_of, member_load
 
 
 class Feed:
@@ -121,19 +123,34 @@ def test_conversion_totals_and_quarantine_ignore_a_replay(lake, feed):
     assert_rows(quarantine.read().select("id"), [(4,)])
 
 
-def test_rows_and_keys_wait_for_each_other_and_are_then_let_go(lake, feed):
-    load = member_load(lake, rows=[(number, f"name {number}", "1", at(1)) for number in range(1, 5)])
+def test_a_stream_takes_the_sessions_number_of_partitions(spark, frame, tmp_path):
+    frame("id int", [(1,)]).write.parquet(str(tmp_path / "landing"))
+    counts, seen = arriving_files(spark, str(tmp_path / "landing"), "id int").groupBy("id").count(), []
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        run = StreamRun(str(tmp_path / "progress"))
+        run.start(counts, lambda batch, _: seen.extend(batch.collect()), "update").awaitTermination()
+    assert seen == [(1, 1)] and len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 3
+
+
+def test_rows_and_keys_wait_for_each_other_in_tables_that_only_grow(lake, frame, feed):
+    load = member_load(lake, rows=[(number % 4, f"name {number}", str(number), at(1)) for number in range(6)])
     load.whole_table(at(2))
-    stored = load.table.history.read().select(*SEALED.stored_schema.names).orderBy("id")
+    stored = load.table.history.read().select(*SEALED.stored_schema.names).orderBy("level")
     rows = [tuple(row.values()) for row in records(stored)]
     keys = [(key["key_id"], key["keyset"]) for key in records(load.table.keys.read().orderBy("key_id"))]
 
-    delivered, waiting = lake.restricted("delivered", BATCH_NO), lake.restricted("waiting", BATCH_NO)
-    start = partial(decrypt_stream, sealing=SEALED.sealing, delivered=delivered, waiting=waiting)
+    delivered, backlog = lake.restricted("delivered", *DELIVERY_PARTITIONS), lake.table("backlog")
+    start = partial(decrypt_stream, sealing=SEALED.sealing, row_key=["level"], delivered=delivered, backlog=backlog)
     both = feed(start, stored.schema.toDDL(), "key_id string, keyset binary")
-    both.deliver([rows[0], rows[0], rows[1], rows[3]], [keys[0], keys[2], (keys[1][0], bytes(32))])
+    both.deliver([rows[0], rows[0], rows[1], rows[3], rows[5]], [keys[0], keys[2], (keys[1][0], bytes(32))])
+    first_files = files_of(backlog.history) | files_of(backlog.keys)
     both.deliver([rows[2]], [keys[1]])
     both.replay_last_batch()
-    both.deliver([rows[0]], [keys[0]])
-    assert_rows(delivered.read().select("name", BATCH_NO), [("name 1", 0), ("name 2", 1), ("name 3", 1)])
-    assert_rows(waiting.read().where(F.col(BATCH_NO) == 2).select("id"), [(4,)])
+    both.deliver([rows[0], rows[1], rows[4]], [])
+    assert_rows(delivered.read().select("level", BATCH_NO), [(0, 0), (1, 1), (2, 1), (5, 1), (4, 2)])
+    assert all(row.name == f"name {row.level}" for row in delivered.read().collect())
+    assert_rows(backlog.history.read().select("level"), [(1,), (3,), (5,)])
+    assert first_files.items() <= (files_of(backlog.history) | files_of(backlog.keys)).items()
+
+    erase_people(load.table, frame("id bigint", [(0,), (1,)]), key_copies=[backlog.keys])
+    assert_rows(backlog.keys.read().select("key_id", "keyset"), [keys[2]])
