@@ -1,4 +1,8 @@
-"""The command line, for a scheduler to call. The exit status is 1 if a table failed or a check found faults."""
+"""The command line, for a scheduler to call.
+
+The exit status is 1 if a table failed or a check found faults, and 3 if the work is done but not final, because
+destroyed keys or plaintext are still in folders that an earlier run wrote.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lakeload.cli import checking, loading, upkeep
-from lakeload.cli.common import Commands
+from lakeload.cli.common import Commands, NotFinal
 from lakeload.session import build_session
 
+NOT_FINAL = 3
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeload", description=__doc__)
@@ -27,4 +33,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakeload").setLevel(logging.INFO)
     spark = spark or build_session(settings={"spark.sql.catalogImplementation": "hive"})
-    return 0 if args.run(spark, args) else 1
+    try:
+        return 0 if args.run(spark, args) else 1
+    except NotFinal as remaining:
+        print("Not final until these folders, which may hold keys or plaintext, are deleted:")
+        print(*remaining.args, sep="\n")
+        return NOT_FINAL

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,6 +14,17 @@ from lakeload.storage.lake import Lake, LakeTable
 Run = Callable[[SparkSession, Namespace], bool]
 
 
+class NotFinal(Exception):
+    """A command is done, but the folders given as arguments still hold what it was meant to destroy."""
+
+
+def require_gone(folders: Sequence[str]) -> bool:
+    """End a command well if there are no such ``folders``, and as ``NotFinal`` otherwise."""
+    if folders:
+        raise NotFinal(*folders)
+    return True
+
+
 class Commands:
     """Declares subcommands. Each method returns the new one's parser, for its further arguments."""
 

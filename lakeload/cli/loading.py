@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import os
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
+from dataclasses import replace
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.cli.common import Commands, open_lake, print_report
+from lakeload.cli.common import Commands, open_lake, print_report, require_gone
 from lakeload.jobs.manifest_load import ManifestLoad
 from lakeload.jobs.table_load import TableLoad
 from lakeload.jobs.writer import BatchWriter, LoadOptions, Outcome
 from lakeload.plans.manifests import TableSpec
-from lakeload.plans.schedule import DAILY, Schedule, parse_label
+from lakeload.plans.schedule import DAILY, Schedule, date_range, parse_label
 from lakeload.plans.table_plan import plan_table
 from lakeload.sources.base import Source
 from lakeload.sources.database import KEEP_ZONELESS, Database
@@ -25,6 +26,7 @@ from lakeload.streaming.loads import load_stream
 from lakeload.streaming.runner import StreamRun, arriving_files
 
 PASSWORD_VARIABLE = "LAKELOAD_DB_PASSWORD"
+STREAM_BATCH_BYTES = 64 << 30
 
 
 def register(commands: Commands) -> None:
@@ -33,11 +35,13 @@ def register(commands: Commands) -> None:
     _add_table_arguments(load)
     _add_batch_arguments(load)
     load.add_argument("--date-column", required=True)
+    load.add_argument("--arrival-column", help="take only the rows that this column shows as there by the load time")
     scope = load.add_mutually_exclusive_group()
     scope.add_argument("--since", type=_run_date, help="also catch up the missed run dates from this one on")
     scope.add_argument("--changed-from", type=parse_label, help="take all rows from this label on, not a window")
     scope.add_argument("--whole", action="store_true", help="take all rows, not a window")
     scope.add_argument("--repair", metavar="PRIMARY_KEY", help="take the rows before the window that the lake lacks")
+    scope.add_argument("--restate-from", type=_run_date, help="replace the runs from this one on by fresh extracts")
 
     manifests = commands.on_lake("load-manifests", _load_manifests, "load all tables of a database's manifests")
     _add_batch_arguments(manifests)
@@ -52,6 +56,7 @@ def register(commands: Commands) -> None:
     stream.add_argument("--file-schema", required=True, help="the files' columns, as in 'id bigint, name string'")
     stream.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
     stream.add_argument("--interval", help="keep running, with a batch every, say, '5 minutes' (default: stop)")
+    stream.add_argument("--batch-bytes", type=int, default=STREAM_BATCH_BYTES, help="bytes of files to take per batch")
 
 
 def _add_table_arguments(command: ArgumentParser) -> None:
@@ -85,6 +90,9 @@ def _add_batch_arguments(command: ArgumentParser) -> None:
     command.add_argument("--by-schema", action="store_true", help="the folder holds <schema>/<table>.parquet")
     command.add_argument("--user")
     command.add_argument("--connections", type=int, default=Database.connections, help="connections per table")
+    command.add_argument("--connect-timeout", type=int, default=Database.connect_timeout, help="in seconds")
+    split_help = "divide a table by a column that never changes, so that a row updated meanwhile is read once"
+    command.add_argument("--split", nargs=2, action="append", default=[], metavar=("TABLE", "COLUMN"), help=split_help)
 
 
 def _run_date(text: str) -> date:
@@ -107,9 +115,15 @@ def _source(spark: SparkSession, args: Namespace) -> tuple[Source, DataFrame | N
     catalog = _exported_catalog(spark, args)
     if args.folder:
         return TableFolder(spark, args.folder, by_schema=args.by_schema), catalog
-    password = os.environ.get(PASSWORD_VARIABLE)
     database = Database(
-        spark, args.jdbc_url, args.user, password, args.connections, clock_zone=args.source_zone, options=KEEP_ZONELESS
+        spark,
+        args.jdbc_url,
+        args.user,
+        os.environ.get(PASSWORD_VARIABLE),
+        args.connections,
+        connect_timeout=args.connect_timeout,
+        clock_zone=args.source_zone,
+        options=KEEP_ZONELESS,
     )
     return database, database.catalog() if catalog is None else catalog
 
@@ -130,14 +144,18 @@ def _barred_ids(args: Namespace) -> dict[str, dict[str, list[str]]]:
 
 
 def _load(spark: SparkSession, args: Namespace) -> bool:
-    if (args.changed_from or args.whole or args.repair) and not args.loaded_at:
+    if (args.changed_from or args.whole or args.repair or args.restate_from) and not args.loaded_at:
         raise SystemExit("A load other than the scheduled one needs its own --loaded-at, to tell the two apart.")
     barred = _barred_ids(args).get(args.table, {})
     spec = TableSpec(args.database, args.schema, args.table, args.date_column, args.encrypted, barred)
+    spec = replace(spec, arrival_column=args.arrival_column, split_column=dict(args.split).get(args.table))
     source, catalog = _source(spark, args)
     plan = plan_table(read_sheets(spark, args.sheets), catalog, spec)
     load = TableLoad(open_lake(spark, args), source, spec, plan, _schedule(args), _options(args))
-    if args.since:
+    if args.restate_from:
+        print_report(load.restate(date_range(args.restate_from, args.run_date), args.loaded_at))
+        outcome = Outcome.LOADED
+    elif args.since:
         outcome = load.catch_up(args.since, args.run_date)
     elif args.changed_from:
         outcome = load.since(args.changed_from, args.loaded_at)
@@ -148,7 +166,7 @@ def _load(spark: SparkSession, args: Namespace) -> bool:
     else:
         outcome = load.run_date(args.run_date, args.loaded_at)
     print(spec.lake_table, outcome)
-    return True
+    return require_gone(load.table.staging.leftovers())
 
 
 def _load_manifests(spark: SparkSession, args: Namespace) -> bool:
@@ -161,6 +179,7 @@ def _load_manifests(spark: SparkSession, args: Namespace) -> bool:
         _schedule(args),
         options=_options(args),
         barred_ids=_barred_ids(args),
+        split_columns=dict(args.split),
         tables_at_once=args.tables_at_once,
     )
     manifests = read_manifests(spark, args.manifests)
@@ -176,6 +195,6 @@ def _stream(spark: SparkSession, args: Namespace) -> bool:
     spec = TableSpec(args.database, args.schema, args.table, encrypted=args.encrypted)
     plan = plan_table(read_sheets(spark, args.sheets), _exported_catalog(spark, args), spec)
     writer = BatchWriter(open_lake(spark, args).table(spec.lake_table), plan, LoadOptions(args.add_columns))
-    files = arriving_files(spark, args.landing, args.file_schema)
+    files = arriving_files(spark, args.landing, args.file_schema, args.batch_bytes)
     load_stream(files, writer, StreamRun(args.checkpoint, args.interval)).awaitTermination()
     return True

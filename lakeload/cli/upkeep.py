@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.cli.common import Commands, add_load_days, open_lake, open_table, print_report
+from lakeload.cli.common import Commands, add_load_days, open_lake, open_table, print_report, require_gone
 from lakeload.functions.casts import PLAIN_TYPES, TYPE_NAMES
 from lakeload.jobs import key_upkeep, migrations, retention, subject_requests
 from lakeload.operators.sealing import SealedColumn
@@ -25,11 +25,13 @@ def register(commands: Commands) -> None:
     purge = commands.on_table("purge", _purge, "expire old versions and their keys")
     purge.add_argument("--primary-key", required=True)
     purge.add_argument("--date-column", required=True)
-    purge.add_argument("--keep-from", required=True, type=date.fromisoformat, help="first load day to keep whole")
+    expire = commands.on_table("expire", _expire, "drop old loads altogether, with their keys")
+    for command in (purge, expire):
+        command.add_argument("--keep-from", required=True, type=date.fromisoformat, help="first load day to keep whole")
 
     disclose = commands.on_table("disclose", _disclose, "write some people's rows, decrypted, as JSON records")
     disclose.add_argument("--output", required=True, help="a new folder")
-    erase = commands.on_table("erase", _erase, "destroy the keys of some people's rows")
+    erase = commands.on_table("erase", _erase, "destroy the keys of some people's rows, and never load them again")
     for command in (disclose, erase):
         command.add_argument("--owner-column", required=True, help="the clear column that says whose a row is")
         command.add_argument("--people", required=True, help="file with one value of that column per line")
@@ -43,6 +45,7 @@ def register(commands: Commands) -> None:
     encrypt.add_argument("--associated-column", required=True)
     retype.add_argument("type", choices=PLAIN_TYPES)
 
+    commands.on_lake("describe", _describe, "list the documented columns of all tables and models")
     commands.on_lake("leftovers", _leftovers, "list the folders that no table reads any more")
 
 
@@ -50,45 +53,55 @@ def _rotate_keys(spark: SparkSession, args: Namespace) -> bool:
     table = open_table(spark, args)
     rotated_at = key_upkeep.rotate_keys(table, args.first_day, args.last_day)
     print(table.keys.created(rotated_at).count(), "keys rotated")
-    return True
+    return require_gone(table.remnants())
 
 
 def _clean_keys(spark: SparkSession, args: Namespace) -> bool:
     table = open_table(spark, args)
     receipts = key_upkeep.remove_unused_keys(table.keys, table.history.read(), table.required_sealing())
-    print(receipts.count(), "keys destroyed")
-    return True
+    return _report_destroyed(table, receipts)
+
+
+def _report_destroyed(table: LakeTable, receipts: DataFrame) -> bool:
+    remnants = table.remnants()
+    print(receipts.count(), "keys taken out of use" if remnants else "keys destroyed")
+    return require_gone(remnants)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> bool:
-    print(retention.compact_overlaps(open_table(spark, args)).count(), "rows kept")
-    return True
+    table = open_table(spark, args)
+    retention.compact_overlaps(table)
+    print(table.history.read().count(), "rows kept")
+    return require_gone(table.remnants())
 
 
 def _purge(spark: SparkSession, args: Namespace) -> bool:
-    versioning = Versioning(args.primary_key, args.date_column)
-    print_report(retention.purge_expired(open_table(spark, args), versioning, args.keep_from))
-    return True
+    table = open_table(spark, args)
+    print_report(retention.purge_expired(table, Versioning(args.primary_key, args.date_column), args.keep_from))
+    return require_gone(table.remnants())
 
 
-def _requested_rows(table: LakeTable, args: Namespace) -> DataFrame:
-    rows = table.history.read()
-    people = read_csv(rows.sparkSession, args.people, rows.select(args.owner_column).schema)
-    return subject_requests.rows_of(people, rows)
+def _expire(spark: SparkSession, args: Namespace) -> bool:
+    table = open_table(spark, args)
+    retention.expire_loads(table, args.keep_from)
+    return require_gone(table.remnants())
+
+
+def _people(table: LakeTable, args: Namespace) -> DataFrame:
+    return read_csv(table.history.spark, args.people, table.history.read().select(args.owner_column).schema)
 
 
 def _disclose(spark: SparkSession, args: Namespace) -> bool:
     table = open_table(spark, args)
-    versions = subject_requests.disclose_rows(_requested_rows(table, args), table.keys.read(), table.required_sealing())
+    owned = subject_requests.rows_of(_people(table, args), table.history.read())
+    versions = subject_requests.disclose_rows(owned, table.keys.read(), table.required_sealing())
     write_json_records(versions, args.output)
     return True
 
 
 def _erase(spark: SparkSession, args: Namespace) -> bool:
     table = open_table(spark, args)
-    key_column = table.required_sealing().key_column
-    print(subject_requests.erase_rows(table.keys, _requested_rows(table, args), key_column).count(), "keys destroyed")
-    return True
+    return _report_destroyed(table, subject_requests.erase_people(table, _people(table, args)))
 
 
 def _encrypt_column(spark: SparkSession, args: Namespace) -> bool:
@@ -99,7 +112,7 @@ def _encrypt_column(spark: SparkSession, args: Namespace) -> bool:
     column = SealedColumn(args.column, args.associated_column, TYPE_NAMES[stored_type])
     added_at = migrations.encrypt_stored_column(table, args.key_column, column)
     print(table.keys.created(added_at).count(), "keys added")
-    return True
+    return require_gone(table.history.leftovers() + table.remnants())
 
 
 def _decrypt_column(spark: SparkSession, args: Namespace) -> bool:
@@ -109,7 +122,12 @@ def _decrypt_column(spark: SparkSession, args: Namespace) -> bool:
 
 def _retype_column(spark: SparkSession, args: Namespace) -> bool:
     unconverted = migrations.retype_stored_column(open_table(spark, args), args.column, args.type)
-    print(unconverted.count(), "values could not be converted")
+    print(unconverted.count(), "values could not be converted without loss")
+    return True
+
+
+def _describe(spark: SparkSession, args: Namespace) -> bool:
+    print_report(open_lake(spark, args).documentation())
     return True
 
 

@@ -3,7 +3,7 @@ import uuid
 import pytest
 
 from lakeload.bank.tables import SCHEMAS
-from lakeload.cli import main
+from lakeload.cli import NOT_FINAL, main
 from tests.compare import assert_rows
 from tests.support import MEMBER_ROWS, MEMBER_SCHEMA, MEMBERS
 
@@ -61,7 +61,7 @@ def test_requests_of_people_and_changes_to_columns(spark, site, capsys):
     for command, printed in [
         (f"disclose {table} {people} --output {folder}/copy", ""),
         (f"erase {table} {people}", "1 keys destroyed"),
-        (f"retype-column {table} changed DATE", "0 values could not be converted"),
+        (f"retype-column {table} changed DATE", "3 values could not be converted without loss"),
         (f"calendar {table} --primary-key id --date-column changed", "1\t3\t2\tok\t2024-01-15"),
         (f"encrypt-column {table} changed --key-column id --associated-column id", "1 keys added"),
         (f"decrypt-column {table} name", ""),
@@ -72,6 +72,27 @@ def test_requests_of_people_and_changes_to_columns(spark, site, capsys):
     assert_rows(spark.table(f"{dataset}.{MEMBERS.lake_table}").select("name"), [(None,), ("Bo Birch",), ("Bo Beech",)])
 
 
+def test_commands_say_when_destroyed_keys_are_still_in_storage(spark, site, capsys, next_run):
+    folder, dataset = site
+    (folder / "people.txt").write_text("1\n")
+    lake = f"--lake {folder}/lake --dataset {dataset}"
+    source = f"--folder {folder}/export --sheets {folder}/sheets --database club --schema public --table member"
+    load = f"load {lake} {source} --date-column changed --run-date 2024-01-15"
+    for command, printed in [
+        (load, "loaded"),
+        (f"{load} --restate-from 2024-01-15 --loaded-at 2024-01-17T09:00Z", "2024-01-15\t3\t3"),
+        (f"describe {lake}", "member\tid\t2\tThe member's number\tTrue\tFalse"),
+    ]:
+        assert main(command.split(), spark) == 0
+        assert printed in capsys.readouterr().out
+
+    for command in (f"erase --owner-column id --people {folder}/people.txt", "expire --keep-from 2025-01-01"):
+        next_run()
+        assert main(f"{command} {lake} {MEMBERS.lake_table}".split(), spark) == NOT_FINAL
+        printed = capsys.readouterr().out
+        assert "destroyed" not in printed and f"{MEMBERS.lake_table}_keys/" in printed
+
+
 def test_unscheduled_loads_need_a_time_of_their_own(spark, site):
     folder, dataset = site
     places = f"--lake {folder}/lake --dataset {dataset} --folder {folder}/export --sheets {folder}/sheets"
