@@ -42,7 +42,9 @@ def _account_history(spark: SparkSession, data_dir: str, *columns: str) -> DataF
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account as the lake last saw it, and in how many ``loads`` it came."""
     history = _account_history(spark, data_dir, "user_id", "status", "product_code", "balance", "branch_code")
-    return versions.latest_state(history, ACCOUNT_VERSIONS, F.count_distinct(LOADED_AT).alias("loads"))
+    # The set has one entry per load at most, and unlike a distinct count it needs no shuffle of its own.
+    loads = F.size(F.collect_set(LOADED_AT)).cast("long")
+    return versions.latest_state(history, ACCOUNT_VERSIONS, loads.alias("loads"))
 
 
 LATEST_STATE_SQL = f"""

@@ -193,19 +193,21 @@ FROM {sql.LOGINS} JOIN {sql.days("2024-01-08", "2024-01-15", "run_date")} ON {sq
 WHERE user_id IS NOT NULL"""
 
 
-def _manifest_job(tables: TableFolder, options: LoadOptions | None = None) -> ManifestLoad:
+def manifest_job(tables: TableFolder, options: LoadOptions | None = None) -> ManifestLoad:
+    """A job that loads manifests into a new lake, by the bank's sheets and catalog."""
     lake = Lake.scratch(tables.spark)
     return ManifestLoad(lake, tables, tables["data_dictionary"], tables["source_catalog"], options=options)
 
 
-def _core_manifests(tables: TableFolder, live: bool) -> DataFrame:
+def core_manifests(tables: TableFolder, live: bool) -> DataFrame:
+    """The core database's manifests of the live format, or of the older one."""
     return tables["table_manifest"].where((F.col("db_name") == "core") & (F.col("sheet_id").isNotNull() == live))
 
 
 def manifest_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The nightly job: load a run date of every table in the core database's live manifests, and report on each."""
     tables = open_tables(spark, data_dir)
-    return _manifest_job(tables).run(_core_manifests(tables, live=True), run_date).drop("table_schema", "error")
+    return manifest_job(tables).run(core_manifests(tables, live=True), run_date).drop("table_schema", "error")
 
 
 def manifest_catch_up(
@@ -213,14 +215,14 @@ def manifest_catch_up(
 ) -> DataFrame:
     """After an outage, make up for the nightly job's missed runs, and report on each table and run date."""
     tables = open_tables(spark, data_dir)
-    report = _manifest_job(tables, BULK).catch_up(_core_manifests(tables, live=True), first_run, last_run)
+    report = manifest_job(tables, BULK).catch_up(core_manifests(tables, live=True), first_run, last_run)
     return report.select("run_date", "lake_table", "route", "outcome", "rows_stored", "keys_stored")
 
 
 def older_manifest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load in full every table that the core database's older manifests have switched on, and report on each."""
     tables = open_tables(spark, data_dir)
-    report = _manifest_job(tables, BULK).run(_core_manifests(tables, live=False), LAST_DAY)
+    report = manifest_job(tables, BULK).run(core_manifests(tables, live=False), LAST_DAY)
     return report.select("table_schema", "table_name", "route", "outcome", "rows_stored", "keys_stored")
 
 

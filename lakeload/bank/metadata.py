@@ -38,16 +38,17 @@ def catalog_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.map_catalog(open_tables(spark, data_dir)["source_catalog"])
 
 
-_BY_NAME = ", ".join(map(repr, columns.NAME_OVERRIDES.items()))
-_BY_TYPE = ", ".join(repr((name, target)) for target, names in columns.SOURCE_TYPES.items() for name in names)
-
-MAPPED_CATALOG_SQL = f"""
+# The lake types by column name and by source type are spelled out again, so that this checks the job's own lists.
+MAPPED_CATALOG_SQL = """
 SELECT table_schema, table_name, column_name, ordinal_position,
        coalesce(by_name.target, by_type.target, upper(udt_name)) AS data_type, description
 FROM source_catalog
-LEFT JOIN (VALUES {_BY_NAME}) by_name(column_name, target) USING (column_name)
-LEFT JOIN (VALUES {_BY_TYPE}) by_type(udt_name, target) USING (udt_name)
-WHERE column_name NOT IN {columns.HIDDEN_COLUMNS}"""
+LEFT JOIN (VALUES ('logo_web', 'STRING'), ('bni_trx_id_va', 'NUMERIC')) by_name(column_name, target) USING (column_name)
+LEFT JOIN (VALUES ('INT64', ['int2', 'int4', 'int8', 'bigserial']),
+                  ('STRING', ['bytea', 'varchar', 'text', 'bpchar', 'json', 'jsonb', 'uuid', 'UUID', '_text']),
+                  ('FLOAT64', ['float4', 'float8', 'numeric']),
+                  ('TIMESTAMP', ['timestamp', 'timestamptz'])) by_type(target, names) ON list_contains(names, udt_name)
+WHERE column_name NOT IN ('log_data', 'call_to_action')"""
 
 
 def new_table_column_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def _current_accounts(tables: TableFolder, *columns: str) -> DataFrame:
     return latest_state(history, ACCOUNT_VERSIONS)
 
 
-def _users_now(tables: TableFolder, status: str) -> DataFrame:
+def users_with_status(tables: TableFolder, status: str) -> DataFrame:
+    """The ids of the users whose latest login record has this status."""
     users = latest_state(tables[LOGINS.table].select("user_id", *USER_VERSIONS.order, "status"), USER_VERSIONS)
     return users.where(F.col("status") == status).select("user_id")
 
@@ -152,7 +153,7 @@ def erase_closed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destroy the account keys of every user whose login is now closed, and account for them user by user."""
     tables = open_tables(spark, data_dir)
     history = tables["lake_account_info"].select("user_id", "account_ref", LOADED_AT)
-    owned = subject_requests.rows_of(_users_now(tables, "CLOSED"), history)
+    owned = subject_requests.rows_of(users_with_status(tables, "CLOSED"), history)
     erased = pin(with_key_id(owned.groupBy(*owned.columns).count(), ACCOUNT_SEALING.key_column))
 
     keys = _copy_of_keys(tables)
@@ -181,7 +182,7 @@ FROM erased LEFT JOIN {_KEY_COUNTS} USING (key_id) GROUP BY user_id"""
 def subject_access_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before closed users are erased, write each version of their accounts, decrypted, as JSON records for them."""
     tables = open_tables(spark, data_dir)
-    owned = subject_requests.rows_of(_users_now(tables, "CLOSED"), tables["lake_account_info"])
+    owned = subject_requests.rows_of(users_with_status(tables, "CLOSED"), tables["lake_account_info"])
     versions = subject_requests.disclose_rows(owned, tables["lake_account_keys"], ACCOUNT_SEALING)
     folder = working_folder(spark, "disclosure")
     write_json_records(versions, folder)

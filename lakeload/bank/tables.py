@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from lakeload.jobs.adoption import adopt_table
 from lakeload.operators.sealing import SealedColumn, Sealing
 from lakeload.operators.versions import Versioning
+from lakeload.plans.columns import DEFAULT_RULES, ColumnRules
 from lakeload.plans.manifests import TableSpec
 from lakeload.plans.table_plan import TablePlan, plan_table
 from lakeload.sources.folder import TableFolder
@@ -84,9 +85,9 @@ def open_tables(spark: SparkSession, data_dir: str) -> TableFolder:
     return TableFolder(spark, data_dir, SCHEMAS)
 
 
-def plan_of(tables: TableFolder, spec: TableSpec) -> TablePlan:
+def plan_of(tables: TableFolder, spec: TableSpec, rules: ColumnRules = DEFAULT_RULES) -> TablePlan:
     """A source table's plan, from the bank's sheets and catalog."""
-    return plan_table(tables["data_dictionary"], tables["source_catalog"], spec)
+    return plan_table(tables["data_dictionary"], tables["source_catalog"], spec, rules)
 
 
 def adopt_accounts(tables: TableFolder, lake: Lake) -> LakeTable:
