@@ -12,6 +12,8 @@ from lakeload.operators.relational import union_all
 from lakeload.operators.skew import hot_keys, lookup
 from lakeload.session import pin
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def linked_groups(holdings: DataFrame, member: str, shared_value: str) -> DataFrame:
     """Group the members that are connected, directly or not, by holding the same non-null value.
@@ -46,14 +48,19 @@ def as_stars(edges: DataFrame) -> DataFrame:
     Beyond" (2014), with each neighbourhood's minimum taken by an aggregate instead of from a list.
     """
     edges = pin(edges.distinct())
+    # No step adds an edge, so one count sizes the tasks and the samples of all passes.
+    count = edges.count()
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, count // _EDGES_PER_TASK)
+    edges = edges.coalesce(tasks)
     while not _is_star_forest(edges):
         lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-        edges = pin(lookup(edges, lowest, "low").select("high", F.coalesce("lowest", "low").alias("low")))
+        joined = lookup(edges, lowest, "low", hot=hot_keys(edges, "low", count))
+        edges = pin(joined.select("high", F.coalesce("lowest", "low").alias("low")).coalesce(tasks))
 
         lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+        joined = lookup(edges, lowest, "high", hot=hot_keys(edges, "high", count))
         moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        rewired = lookup(edges, lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low"))
-        edges = pin(rewired.distinct())
+        edges = pin(joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct().coalesce(tasks))
     return edges
 
 
