@@ -29,7 +29,7 @@ from lakeload.session import pin
 
 # The shingles that one task indexes at a time. Each set counts as some more, which bounds the number of sets too.
 TILE_WEIGHT = 1_000_000
-_WEIGHT_PER_SET = 2_000
+_WEIGHT_PER_SET = 10_000
 
 # One row per distinct text of a chunk. ``node`` is its least id, and stands for it in the graph of links.
 _SETS = (
