@@ -94,6 +94,8 @@ class WordEncoder:
         calls = range(0, len(new_words), _WORDS_PER_CALL)
         new_ids = [self._tokenize(new_words.slice(start, _WORDS_PER_CALL)) for start in calls]
         self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, *new_ids])
+        # The cache has just moved to a larger block, and Arrow would keep the old ones.
+        pa.default_memory_pool().release_unused()
         return self.ids.take(slots)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
