@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.bank.tables import FIRST_DAY, LAST_DAY, PAYMENTS, REQUESTS, open_tables
@@ -38,8 +38,8 @@ def load_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_hours(counts, LEARN_UNTIL).withColumnRenamed("row_count", "actual_rows")
 
 
-def _payment_features() -> classifier.Features:
-    """What is known before a payment is tried: agency, method, time of day, and size on a log scale."""
+def _payment_terms() -> Column:
+    """What is known before a payment is tried: agency, method, time of day, and the sizes that it reaches."""
     hour = utc_hour_of_day(F.col("updated_date"))
     terms = F.array(
         F.format_string("agency:%s", "agency_code"),
@@ -47,7 +47,9 @@ def _payment_features() -> classifier.Features:
         F.format_string("hour:%d", hour),
         F.format_string("watch:%d", F.floor(hour / 4)),
     )
-    return classifier.Features(terms, (F.zeroifnull(F.round(F.log1p(F.abs("amount")), 1)), F.col("amount").isNull()))
+    doublings = F.sequence(F.lit(0), F.log2(F.abs("amount") + 1).cast("int"))
+    sizes = F.transform(doublings, lambda step: F.format_string("size:%d", step))
+    return F.concat(terms, F.coalesce(sizes, F.array(F.lit("size:unknown"))))
 
 
 def payment_failure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def payment_failure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     is_past = F.col("updated_date") < instant(LEARN_UNTIL)
 
     folder = working_folder(spark, "payment-failure-model")
-    model = classifier.train(payments.where(is_past), _payment_features(), F.col("failed"), penalty=1e-3, iterations=20)
+    model = classifier.train(payments.where(is_past), _payment_terms(), F.col("failed"), penalty=1e-3, iterations=20)
     model.save(folder)
-    scored = classifier.score(PipelineModel.load(folder), payments.where(~is_past), _payment_features())
+    scored = classifier.score(PipelineModel.load(folder), payments.where(~is_past), _payment_terms())
     return scored.select("id", "failed", "score")

@@ -1,12 +1,10 @@
-"""The yes-or-no classifier behind the learned helpers: logistic regression over named features."""
+"""The yes-or-no classifier behind the learned helpers: logistic regression over hashed terms."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,33 +15,18 @@ from lakeload.session import pin
 TERM_WEIGHTS = 1 << 18
 
 
-@dataclass(frozen=True)
-class Features:
-    """What a row is judged by: an array of ``terms`` that it has, and some non-null ``numbers``."""
-
-    terms: Column
-    numbers: tuple[Column, ...] = ()
-
-    def columns(self) -> dict[str, Column]:
-        """The features under the names that a trained model expects."""
-        numbers = {f"_number_{index}": number.cast("double") for index, number in enumerate(self.numbers)}
-        return {"_terms": self.terms, **numbers}
-
-
-def train(rows: DataFrame, features: Features, label: Column, penalty: float, iterations: int) -> PipelineModel:
-    """Fit on the rows whose boolean ``label`` is not null.
+def train(rows: DataFrame, terms: Column, label: Column, penalty: float, iterations: int) -> PipelineModel:
+    """Fit on the rows whose boolean ``label`` is not null, each described by an array of ``terms``.
 
     Rows that are alike are folded into one weighted example first, so the repeated passes of training read
     the distinct examples rather than the table.
     """
-    inputs = features.columns()
-    labelled = rows.where(label.isNotNull()).withColumns({**inputs, "_label": label.cast("double")})
-    examples = pin(labelled.groupBy(*inputs, "_label").agg(F.count("*").alias("_weight")))
+    labelled = rows.where(label.isNotNull()).withColumns({"_terms": terms, "_label": label.cast("double")})
+    examples = pin(labelled.groupBy("_terms", "_label").agg(F.count("*").alias("_weight")))
     if examples.isEmpty():
         raise ValueError("There are no labelled rows to learn from.")
     stages = [
-        HashingTF(inputCol="_terms", outputCol="_term_vector", numFeatures=TERM_WEIGHTS, binary=True),
-        VectorAssembler(inputCols=["_term_vector", *list(inputs)[1:]], outputCol="_features"),
+        HashingTF(inputCol="_terms", outputCol="_features", numFeatures=TERM_WEIGHTS, binary=True),
         LogisticRegression(
             featuresCol="_features",
             labelCol="_label",
@@ -60,7 +43,7 @@ def train(rows: DataFrame, features: Features, label: Column, penalty: float, it
     return Pipeline(stages=stages).fit(examples)
 
 
-def score(model: PipelineModel, rows: DataFrame, features: Features) -> DataFrame:
+def score(model: PipelineModel, rows: DataFrame, terms: Column) -> DataFrame:
     """Add ``score``, the chance that the label is true."""
-    scored = model.transform(rows.withColumns(features.columns()))
+    scored = model.transform(rows.withColumn("_terms", terms))
     return scored.select(*rows.columns, vector_to_array(F.col("_probability"))[1].alias("score"))

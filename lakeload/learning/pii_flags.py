@@ -13,7 +13,7 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _features() -> classifier.Features:
+def _terms() -> Column:
     """Words of name and description, and the type. The key cells are left out, as they give the flag away.
 
     The end of a name says what a column is, 'owner_phone' as against 'phone_verified', so it counts apart.
@@ -21,18 +21,16 @@ def _features() -> classifier.Features:
     name_words = _words("column_name")
     backwards = F.reverse(name_words)
     endings = [F.concat(F.lit("end:"), F.array_join(F.slice(backwards, 1, size), " ")) for size in (1, 2)]
-    return classifier.Features(
-        F.concat(
-            F.array(*endings, F.concat(F.lit("type:"), F.upper("data_type"))),
-            F.transform(name_words, lambda word: F.concat(F.lit("name:"), word)),
-            _words("description"),
-        )
+    return F.concat(
+        F.array(*endings, F.concat(F.lit("type:"), F.upper("data_type"))),
+        F.transform(name_words, lambda word: F.concat(F.lit("name:"), word)),
+        _words("description"),
     )
 
 
 def suggest_flags(dictionary: DataFrame, held_out: Column) -> DataFrame:
     """Add ``score`` and ``suggested`` to the rows that have no clear flag or are ``held_out``; learn from the rest."""
     is_example = F.col("pii").isin("TRUE", "FALSE") & ~held_out
-    model = classifier.train(dictionary.where(is_example), _features(), is_personal(), penalty=1e-4, iterations=20)
-    scored = classifier.score(model, dictionary.where(~is_example), _features())
+    model = classifier.train(dictionary.where(is_example), _terms(), is_personal(), penalty=1e-4, iterations=20)
+    scored = classifier.score(model, dictionary.where(~is_example), _terms())
     return scored.withColumn("suggested", F.col("score") >= 0.5)

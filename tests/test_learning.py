@@ -7,7 +7,6 @@ def test_a_rare_term_counts_among_very_many_commoner_ones(spark):
     filler = F.transform(F.sequence(F.lit(0), F.lit(999)), lambda n: (n + F.col("id") % 70 * 1000).cast("string"))
     rare = F.array(F.concat(F.lit("rare "), "id"))
     rows = spark.range(150).withColumn("terms", F.when(F.col("id") < 140, filler).otherwise(rare))
-    features, label = classifier.Features(F.col("terms")), F.col("id").between(70, 144)
-    model = classifier.train(rows, features, label, penalty=1e-4, iterations=20)
-    scored = classifier.score(model, rows.where("id >= 140"), features).collect()
+    model = classifier.train(rows, F.col("terms"), F.col("id").between(70, 144), penalty=1e-4, iterations=20)
+    scored = classifier.score(model, rows.where("id >= 140"), F.col("terms")).collect()
     assert all(row.score > 0.8 if row.id <= 144 else row.score < 0.2 for row in scored)
