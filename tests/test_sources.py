@@ -223,7 +223,7 @@ def test_a_window_is_split_by_a_chosen_column_without_a_sort(spark, database_url
     visits = Database(spark, database_url, connections=4).extract(spec, DAILY.window(run_date))
     parts = window_filter(visits, "changed", run_date).groupBy(F.spark_partition_id().alias("range"))
     assert_rows(parts.agg(F.min("id"), F.count("*")), [(number, 96 + 12 * number, 12) for number in range(4)])
-    assert "MIN(id)" in statements[0] and not any("ORDER BY" in sql for sql in statements)
+    assert "MIN(id)" in statements[1] and not any("ORDER BY" in sql for sql in statements)
 
 
 def test_a_window_that_the_database_counts_as_empty_is_not_read(spark, database_url, statements):
