@@ -36,6 +36,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         return 0 if args.run(spark, args) else 1
     except NotFinal as remaining:
-        print("Not final until these folders, which may hold keys or plaintext, are deleted:")
+        print("Not final. Finish any stopped load, then delete what remains of these folders of keys or plaintext:")
         print(*remaining.args, sep="\n")
         return NOT_FINAL

@@ -100,7 +100,13 @@ def withdraw_superseded(table: LakeTable, batches: Collection[int]) -> None:
     last_days = {str(batch): _day_of(latest[batch]) for batch in batches}
     for store in (table.history, table.quarantine):
         store.drop_partitions({(day, batch) for day, batch in store.partitions() if last_days.get(batch, day) != day})
-    if table.history.exists() and (sealing := table.sealing()):
+    if not table.history.exists():
+        return
+    is_superseded = F.unix_micros(LOADED_AT).isin(list(batches))
+    on_due_days = {(_day_of(batch), str(ADOPTED_BATCH)) for batch in batches} & table.history.partitions()
+    if adopted := table.history.partitions_of(table.history.read_partitions(on_due_days).where(is_superseded)):
+        _keep_only(table, adopted, table.history.read_partitions(adopted).where(~is_superseded), "restated")
+    if sealing := table.sealing():
         stamps = {*batches, *(int(stamp) for batch, stamp in table.ledger.partitions() if batch in last_days)}
         in_use = _key_ids_in_use(table, sealing, set(map(_day_of, stamps)))
         unused = lookup(table.keys.read().where(F.col(BATCH_ID).isin(stamps)), in_use, KEY_ID, "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.clock import instant
 from lakeload.jobs.retention import withdraw_superseded
 from lakeload.jobs.writer import BatchWriter, Extract, LoadOptions, Outcome
-from lakeload.names import BATCH_ID, LOADED_AT, RAW_VALUES
+from lakeload.names import BATCH_ID, LOAD_DATE, LOADED_AT, RAW_VALUES
 from lakeload.operators.conform import stored_value
 from lakeload.operators.extract import backfill_windows, exclude_ids, since_filter, span_filter, stamp_load
 from lakeload.plans.manifests import TableSpec
@@ -20,7 +20,7 @@ from lakeload.plans.schedule import DAILY, Schedule, Span, date_range
 from lakeload.plans.table_plan import PlanError, TablePlan
 from lakeload.session import small_frame
 from lakeload.sources.base import Source
-from lakeload.storage.batches import batch_number, batch_partition, in_batch
+from lakeload.storage.batches import ADOPTED_BATCH, batch_number, batch_partition, in_batch
 from lakeload.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -150,7 +150,10 @@ class TableLoad:
         return rows.where(arrived_at.isNull() | (arrived_at <= seen_at))
 
     def _batch_sizes(self, load_times: Sequence[datetime]) -> dict[int, int]:
-        return dict(self.writer.history().where(in_batch(load_times)).groupBy(BATCH_ID).count().collect())
+        due_days = [day for day, _ in map(batch_partition, load_times)]
+        is_adopted = (F.col(BATCH_ID) == ADOPTED_BATCH) & F.col(LOAD_DATE).cast("string").isin(due_days)
+        batch = F.when(is_adopted, F.unix_micros(LOADED_AT)).otherwise(F.col(BATCH_ID))
+        return dict(self.writer.history().where(in_batch(load_times) | is_adopted).groupBy(batch).count().collect())
 
     def _source_rows(self, span: Span | None = None) -> DataFrame:
         rows = self.source.extract(self.spec, span)

@@ -60,8 +60,8 @@ class LakeTable:
         return self.history.lacking([loaded_at for loaded_at in load_times if batch_number(loaded_at) not in finished])
 
     def remnants(self) -> list[str]:
-        """The unused folders that may still hold destroyed keys or staged plaintext. Ask between jobs."""
-        return self.keys.leftovers() + self.staging.leftovers()
+        """The folders that may still hold destroyed keys, and all that hold staged plaintext. Ask between jobs."""
+        return self.keys.leftovers() + self.staging.area.unused_folders(self.staging.name, readers=[])
 
     def sealing(self) -> Sealing | None:
         """How the history is encrypted; None if it is not."""

@@ -173,7 +173,7 @@ def test_new_columns_are_left_out_until_asked_for(lake):
     assert earlier.items() <= files_of(widened.table.history).items()
 
 
-def test_an_adopted_batch_is_not_loaded_again(lake):
+def test_an_adopted_batch_is_not_loaded_again_but_can_be_restated(lake):
     original = member_load(lake, PLAIN)
     original.run_date(RUN)
     heir = lake.in_dataset("heir")
@@ -183,6 +183,8 @@ def test_an_adopted_batch_is_not_loaded_again(lake):
     assert load.table.history.read().count() == 4
     load.run_date(RUN, loaded_at=at(16, 9))
     assert load.table.history.read().count() == 8
+    assert_rows(member_load(heir, PLAIN, MEMBER_ROWS[:1]).restate([RUN], at(20)), [(RUN, 4, 1)])
+    assert load.table.history.read().count() == 5
 
 
 def test_a_repair_loads_only_what_is_missing(lake):
