@@ -33,10 +33,10 @@ _ORDER = 8
 _WORD_EDGE = ord(" ")
 
 
-def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For every distinct lower-case word of every text: the text's number and the word's; and the words."""
-    per_text = [list(dict.fromkeys(_WORD.findall(text.lower()))) for text in texts.to_pylist()]
-    words = pa.array(per_text, pa.list_(pa.string()))
+def words_of(texts: pa.Array, once_per_text: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For every lower-case word of every text: the text's number and the word's; and the distinct words."""
+    per_text = (_WORD.findall(text.lower()) for text in texts.to_pylist())
+    words = pa.array([list(set(own)) if once_per_text else own for own in per_text], pa.list_(pa.string()))
     return arrays.owners_of(words.offsets.to_numpy()), *arrays.factorize(words.flatten())
 
 
@@ -96,7 +96,7 @@ def _added_up(counts: DataFrame, key: str) -> DataFrame:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded_batches(batches):
-        texts, codes, words = distinct_words(batch["text"])
+        texts, codes, words = words_of(batch["text"], once_per_text=True)
         labels = batch["label"].to_numpy()[texts]
         counts = {f"n{label}": np.bincount(codes[labels == label], minlength=len(words)) for label in (0, 1)}
         yield pa.record_batch({"word": words} | counts)

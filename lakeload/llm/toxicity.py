@@ -40,7 +40,7 @@ class LikelihoodRatio:
     max_broadcast: int = MAX_BROADCAST_NGRAMS
 
     def per_word(self, rows: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``log_ratio``: the log-likelihood ratio of its distinct words, divided by their number.
+        """Replace ``text`` by ``log_ratio``: the log-likelihood ratio of its words, divided by their number.
 
         A table of up to ``max_broadcast`` n-grams is broadcast; a larger one is joined, with the same result.
         """
@@ -120,7 +120,7 @@ def _sum_ratios(shipped: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
     known, ratios = shipped.value
     ratios = np.append(ratios, 0.0)
     for batch in arrays.bounded_batches(batches):
-        texts, codes, words = kneser_ney.distinct_words(batch["text"])
+        texts, codes, words = kneser_ney.words_of(batch["text"])
         owners, ngrams = kneser_ney.ngrams_of(words)
         asked = np.concatenate([ngrams, ngrams & kneser_ney.CONTEXT_MASK])
         seen, contexts = arrays.places_in(asked, known).reshape(2, -1)
@@ -131,7 +131,7 @@ def _sum_ratios(shipped: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded_batches(batches):
-        texts, codes, words = kneser_ney.distinct_words(batch["text"])
+        texts, codes, words = kneser_ney.words_of(batch["text"])
         owners, ngrams = kneser_ney.ngrams_of(words.take(codes))
         per_text = arrays.to_lists(ngrams, arrays.bounds_of(np.bincount(texts[owners], minlength=len(batch))))
         yield _in_place_of_text(batch, words=np.bincount(texts, minlength=len(batch)), ngrams=per_text)

@@ -24,14 +24,16 @@ def labelled_texts(count):
         yield number, " ".join([*words(rng, rng.randint(20, 120)), *insults]), int(is_toxic)
 
 
-def ngrams(text):
-    spelled = [b" %s " % word.encode() for word in set(text.split())]
+def ngrams(some_words):
+    spelled = [b" %s " % word.encode() for word in some_words]
     return [word[max(end - 8, 0) : end] for word in spelled for end in range(2, len(word) + 1)]
 
 
 def textbook_models(examples, min_evidence):
     """P(n-gram, class), straight from the formulas."""
-    own = [Counter(gram for text, label in examples if label == wanted for gram in ngrams(text)) for wanted in (0, 1)]
+    own = [Counter(), Counter()]
+    for text, label in examples:
+        own[label].update(ngrams(set(text.split())))
     pooled = own[0] + own[1]
     shares = [counts.total() / pooled.total() for counts in own]
     pairs = Counter(gram[-2:] for gram in pooled)
@@ -65,14 +67,14 @@ def test_ratios_are_those_of_two_proper_models(frame, max_broadcast):
     ratio = LikelihoodRatio(log_ratios(frame("text string, label int", examples), 10), max_broadcast)
     found = dict(ratio.per_word(frame("number int, text string", enumerate(texts))).collect())
     for number, text in enumerate(texts):
-        total = sum(math.log(probability(gram, 1) / probability(gram, 0)) for gram in ngrams(text))
-        assert found[number] == pytest.approx(total / (len(set(text.split())) + 10))
+        total = sum(math.log(probability(gram, 1) / probability(gram, 0)) for gram in ngrams(text.split()))
+        assert found[number] == pytest.approx(total / (len(text.split()) + 10))
 
 
 def test_held_out_texts_are_classified_and_odd_ones_scored(spark, frame):
     examples = list(labelled_texts(800))
-    late_insults = prose(random.Random(2), 150) + " Snarkxx, BLORPyy and grumblzz!"
-    rows = [(number, text) for number, text, _ in examples] + [(800, late_insults)] + odd_rows()
+    long_rant = " ".join(prose(random.Random(seed), 150) + " Snarkxx, BLORPyy and grumblzz!" for seed in range(100))
+    rows = [(number, text) for number, text, _ in examples] + [(800, long_rant)] + odd_rows()
     labels = [(number, label) for number, _, label in examples[:600] * 2] + [(None, 1), (9001, 0), (9002, None)]
     docs = documents(spark, rows)
     scored = ToxicityModel.fit(docs, frame(LABELS, labels)).score(docs).collect()
