@@ -6,8 +6,9 @@ window's capacity, not on the size of the corpus.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -26,20 +27,28 @@ class Pattern(NamedTuple):
 
 
 def plan_windows(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold exactly the pieces in ``histogram``, which counts them by length."""
-    left = np.zeros(capacity + 1, np.int64)
-    left[list(histogram)] = list(histogram.values())
+    """Patterns that hold exactly the pieces in ``histogram``, which counts them by length.
+
+    Repeats are rounded to the nearest or downwards, whichever ends in fewer windows. Where counts are small,
+    rounding up can spend the short pieces that the residual long ones would need as partners.
+    """
+    demand = np.zeros(capacity + 1, np.int64)
+    demand[list(histogram)] = list(histogram.values())
     combinations = full_combinations(capacity)
-    solution = least_squares_repeats(combinations, left)
-
-    patterns = []
-    for index in sorted(solution, key=solution.get, reverse=True):
-        contents = Counter(length for length in combinations[:, index].tolist() if length)
-        repeats = min(round(solution[index]), *(int(left[length]) // count for length, count in contents.items()))
-        if repeats:
-            patterns.append(Pattern(contents, repeats))
-            left[list(contents)] -= repeats * np.array(list(contents.values()))
-    return patterns + best_fit(left.tolist(), capacity)
+    solution = least_squares_repeats(combinations, demand)
+
+    def completed(rounded: Callable[[float], int]) -> list[Pattern]:
+        patterns, left = [], demand.tolist()
+        for index in sorted(solution, key=solution.get, reverse=True):
+            contents = Counter(length for length in combinations[:, index].tolist() if length)
+            available = min(left[length] // count for length, count in contents.items())
+            if repeats := min(rounded(solution[index] + _NEGLIGIBLE), available):
+                patterns.append(Pattern(contents, repeats))
+                for length, count in contents.items():
+                    left[length] -= repeats * count
+        return patterns + best_fit(left, capacity)
+
+    return min(map(completed, (round, math.floor)), key=lambda plan: sum(pattern.repeats for pattern in plan))
 
 
 def full_combinations(capacity: int) -> np.ndarray:
