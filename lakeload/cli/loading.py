@@ -188,7 +188,10 @@ def _load_manifests(spark: SparkSession, args: Namespace) -> bool:
         report = job.catch_up(chosen, args.since, args.run_date)
     else:
         report = job.run(chosen, args.run_date, args.loaded_at)
-    return all(row.outcome != Outcome.FAILED for row in print_report(report))
+    if any(row.outcome == Outcome.FAILED for row in print_report(report)):
+        return False
+    datasets = [job.lake.in_dataset(name) for (name,) in chosen.select("dataset").distinct().collect()]
+    return require_gone([folder for dataset in datasets for folder in dataset.staging.leftovers()])
 
 
 def _stream(spark: SparkSession, args: Namespace) -> bool:

@@ -13,6 +13,7 @@ from lakeload.jobs import key_upkeep, migrations, retention, subject_requests
 from lakeload.operators.sealing import SealedColumn
 from lakeload.operators.versions import Versioning
 from lakeload.sources.records import read_csv, write_json_records
+from lakeload.storage.keys import KeyTable
 from lakeload.storage.lake import LakeTable
 
 
@@ -32,6 +33,7 @@ def register(commands: Commands) -> None:
     disclose = commands.on_table("disclose", _disclose, "write some people's rows, decrypted, as JSON records")
     disclose.add_argument("--output", required=True, help="a new folder")
     erase = commands.on_table("erase", _erase, "destroy the keys of some people's rows, and never load them again")
+    erase.add_argument("--backlog", action="append", default=[], help="a decrypting stream's backlog, to erase in too")
     for command in (disclose, erase):
         command.add_argument("--owner-column", required=True, help="the clear column that says whose a row is")
         command.add_argument("--people", required=True, help="file with one value of that column per line")
@@ -62,8 +64,8 @@ def _clean_keys(spark: SparkSession, args: Namespace) -> bool:
     return _report_destroyed(table, receipts)
 
 
-def _report_destroyed(table: LakeTable, receipts: DataFrame) -> bool:
-    remnants = table.remnants()
+def _report_destroyed(table: LakeTable, receipts: DataFrame, *key_copies: KeyTable) -> bool:
+    remnants = table.remnants() + [folder for copy in key_copies for folder in copy.leftovers()]
     print(receipts.count(), "keys taken out of use" if remnants else "keys destroyed")
     return require_gone(remnants)
 
@@ -101,7 +103,8 @@ def _disclose(spark: SparkSession, args: Namespace) -> bool:
 
 def _erase(spark: SparkSession, args: Namespace) -> bool:
     table = open_table(spark, args)
-    return _report_destroyed(table, subject_requests.erase_people(table, _people(table, args)))
+    copies = [open_lake(spark, args).table(name).keys for name in args.backlog]
+    return _report_destroyed(table, subject_requests.erase_people(table, _people(table, args), copies), *copies)
 
 
 def _encrypt_column(spark: SparkSession, args: Namespace) -> bool:

@@ -46,6 +46,7 @@ def compact_overlaps(table: LakeTable) -> DataFrame:
         F.collect_set(place).alias("_places"),
     )
     winners = pin(groups.where("copies > 1").select("_best.*", "_content", "copies", "_places"))
+    # Unless each of its partitions holds just one copy, a group may lose a row in the winner's own partition too.
     losing = F.when(F.col("copies") > F.size("_places"), F.col("_places")).otherwise(F.array_remove("_places", place))
     if shrinking := history.partitions_of(winners.select(F.inline(losing))):
         unique = history.read_partitions(shrinking).select("*", content).join(winners, "_content", "left_anti")

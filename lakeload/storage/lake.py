@@ -135,13 +135,18 @@ class Lake:
         """The database that analysts read."""
         return self._area("", self.root)
 
+    @property
+    def staging(self) -> Area:
+        """The database in which loads keep their plaintext extracts."""
+        return self._restricted_area("_staging")
+
     def table(self, name: str) -> LakeTable:
         """A loaded table, whether or not it exists yet."""
         return LakeTable(
             history=BatchTable(self.data, name),
             keys=KeyTable(self._restricted_area("_keys"), name + KEY_TABLE_SUFFIX),
             quarantine=BatchTable(self.data, f"{name}__quarantine"),
-            staging=StagingTable(self._restricted_area("_staging"), f"{name}__temp"),
+            staging=StagingTable(self.staging, f"{name}__temp"),
             ledger=Ledger(self.data, f"{name}__loads"),
             erased=ErasedPeople(self._restricted_area("_keys"), f"{name}__erased"),
         )
@@ -176,7 +181,7 @@ class Lake:
 
     def leftovers(self) -> list[str]:
         """The dataset's folders that no table reads any more. Destroyed keys are gone for good once these are."""
-        areas = (self.data, self._restricted_area("_keys"), self._restricted_area("_staging"))
+        areas = (self.data, self._restricted_area("_keys"), self.staging)
         return [folder for area in areas for folder in area.leftovers()]
 
     def _restricted_area(self, suffix: str) -> Area:

@@ -52,16 +52,14 @@ def decrypt_stream(
     def deliver(batch: DataFrame, number: int) -> None:
         on_its_days = F.col(LOAD_DATE).isin([day for (day,) in batch.select(LOAD_DATE).distinct().collect()])
 
-        def hold(table: Table, additions: DataFrame) -> None:
-            table.overwrite(table.clustered(additions.withColumn(BATCH_ID, F.lit(number).cast("long"))))
-
         def undelivered(candidates: DataFrame, first_batch: int, last_batch: int) -> DataFrame:
             done = delivered.read().where(on_its_days & F.col(BATCH_NO).between(first_batch, last_batch))
             return candidates.join(done.select(identity), "_identity", "left_anti")
 
         new_keys = batch.dropna(subset=[KEYSET]).select(KEY_ID, KEYSET, LOAD_DATE)
-        hold(backlog.keys, new_keys.withColumn(KEY_CREATED_AT, F.lit(None).cast("timestamp")))
+        _hold(backlog.keys, new_keys.withColumn(KEY_CREATED_AT, F.lit(None).cast("timestamp")), number)
 
+        # Due are the new rows and the waiting ones that got a key.
         due = batch.where(F.col(KEYSET).isNull()).select(*row_columns, KEY_ID, F.lit(True).alias("_is_new"))
         if backlog.history.exists():
             waiting = backlog.history.read().where(on_its_days & (F.col(BATCH_ID) < number)).select(*row_columns)
@@ -73,6 +71,11 @@ def decrypt_stream(
         opened = open_columns(due, backlog.keys.read().where(on_its_days), sealing)
         readable = opened.withColumn(CLEAR, evaluated_once(F.col(CLEAR))).where(readable_count(sealing) > 0)
         write_batch(delivered, readable.withColumns(clear_values(sealing)).select(*row_columns), number)
-        hold(backlog.history, undelivered(due.where("_is_new"), number, number).select(*row_columns))
+        _hold(backlog.history, undelivered(due.where("_is_new"), number, number).select(*row_columns), number)
 
     return run.start(arrivals, deliver)
+
+
+def _hold(table: Table, additions: DataFrame, number: int) -> None:
+    """Add a partition per load day to a backlog table. A replayed batch replaces its own."""
+    table.overwrite(table.clustered(additions.withColumn(BATCH_ID, F.lit(number).cast("long"))))

@@ -86,7 +86,8 @@ def test_commands_say_when_destroyed_keys_are_still_in_storage(spark, site, caps
         assert main(command.split(), spark) == 0
         assert printed in capsys.readouterr().out
 
-    for command in (f"erase --owner-column id --people {folder}/people.txt", "expire --keep-from 2025-01-01"):
+    erase = f"erase --owner-column id --people {folder}/people.txt --backlog unmatched"
+    for command in (erase, "expire --keep-from 2025-01-01"):
         next_run()
         assert main(f"{command} {lake} {MEMBERS.lake_table}".split(), spark) == NOT_FINAL
         printed = capsys.readouterr().out

@@ -23,6 +23,12 @@ def test_window_edges(frame):
     assert_rows(extract.window_filter(rows, "changed", RUN), zip(inside))
 
 
+def test_each_row_counts_for_two_run_dates_and_empty_windows_are_listed(frame):
+    rows = frame("changed timestamp", zip([at(11), at(14), at(14), at(16) - TICK, at(17), None]))
+    counts = extract.window_counts(rows, "changed", date(2024, 1, 12), date(2024, 1, 16))
+    assert_rows(counts, [(date(2024, 1, day), size) for day, size in enumerate([1, 0, 2, 3, 1], 12)])
+
+
 @pytest.mark.parametrize(
     ("data_type", "inside", "outside"),
     [
