@@ -1,4 +1,4 @@
-"""The n-gram Jaccard self-join: group the documents that are linked, directly or not, by similar shingle sets.
+"""The n-gram Jaccard self-join: the pairs of texts with similar shingle sets, or the groups that such links form.
 
 1. Every shingle is counted over the corpus. A set keeps only those that occur elsewhere, rarest first.
 2. Two linked sets must share a shingle among the first few of each. The holders of such a shingle form a
@@ -7,20 +7,25 @@
    connected are skipped, so n near copies cost about n searches and give n links.
 4. A block too large for a task is searched in overlapping *tiles*. Whatever that leaves outside the block's main
    component is then searched against all of the block's tiles, so no link is lost.
+
+That is the way of ``similar_groups``. ``similar_pairs`` lists every link, so it skips no connected sets and
+searches every two tiles of a block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakeload.llm import arrays
 from lakeload.llm.chunks import CHUNK_BYTES, Chunk, ChunkedCorpus, CountLookup
-from lakeload.llm.corpus import boxed, broadcast_if_small
+from lakeload.llm.corpus import boxed, broadcast_if_small, ids_and_texts
 from lakeload.llm.divide_skip import divide_skip, inverted_lists
 from lakeload.llm.shingles import Similarity
 from lakeload.operators.graph import as_stars
@@ -36,6 +41,47 @@ _SETS = (
     "key bigint, node bigint, doc_ids array<bigint>, size bigint, n_shared bigint, shared binary, prefix array<bigint>"
 )
 _EDGES = "high bigint, low bigint"
+_PAIR_COLUMNS = ("left_id", "right_id", "n_common", "n_union")
+_SMALLEST_FIRST = [("size", "ascending"), ("key", "ascending")]
+
+
+class SimilarPairs(NamedTuple):
+    """The links between different texts, each of which is represented by the least id that it has.
+
+    ``pairs`` has ``left_id``, the lesser, ``right_id``, and the shingle counts ``n_common`` and ``n_union``.
+    ``membership`` has ``doc_id`` and ``representative_id`` for every input row.
+    """
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    chunk_bytes: int = CHUNK_BYTES,
+    tile_weight: int = TILE_WEIGHT,
+) -> SimilarPairs:
+    """Every link once. Exact copies add no pairs, but n different texts that are all alike have n(n - 1) / 2.
+
+    Null texts are empty, and texts without words are in no pair. Neither is a text that occurs only without an
+    id; its representative is null. An id that has several texts can represent each of them.
+    """
+    rows = ids_and_texts(docs)
+    texts = pin(rows.groupBy("text").agg(F.min("doc_id").alias("doc_id")))
+    sets = _shingle_sets(texts, similarity, chunk_bytes)
+    members = _block_members(sets, similarity, tile_weight)
+    spread = members.withColumn("own", _tile("tiles", 1)).withColumn("other", _every_tile("tiles"))
+    cell = F.least("own", "other") * F.col("tiles") + F.greatest("own", "other")
+    # The sets of one tile are compared with each other only where that tile is alone.
+    side = F.when(F.col("own") == F.col("other"), F.col("key")).otherwise(F.col("own"))
+    cells = _filled(spread.select("block", cell.alias("cell"), "key", "node", side.alias("side")), sets)
+    schema = ", ".join(f"{name} bigint" for name in (*_PAIR_COLUMNS, "key", "other_key"))
+    pairs = cells.applyInArrow(lambda cell: _list_pairs(similarity, cell), schema).distinct().select(*_PAIR_COLUMNS)
+
+    digest = F.sha2("text", 256).alias("digest")
+    representatives = texts.select(digest, F.col("doc_id").alias("representative_id"))
+    return SimilarPairs(pairs, lookup(pin(rows.select("doc_id", digest)), representatives, "digest").drop("digest"))
 
 
 def similar_groups(
@@ -49,9 +95,7 @@ def similar_groups(
     A text without words, or null, has no shingles and is linked with nothing. Rows with the same id count as
     linked. A row without an id takes no part and has a null component. The last two arguments only divide the work.
     """
-    corpus = ChunkedCorpus.of(docs, chunk_bytes)
-    describe = partial(_describe_sets, similarity)
-    sets = pin(corpus.apply_with_counts(lambda chunk: similarity.shingle_sets(chunk.texts)[0], describe, _SETS))
+    sets = _shingle_sets(docs, similarity, chunk_bytes)
     members = pin(_block_members(sets, similarity, tile_weight))
     rows = sets.select(F.explode("doc_ids").alias("doc_id"), "node", "size")
     copies = rows.where("size > 0 AND doc_id > node").select(F.col("doc_id").alias("high"), F.col("node").alias("low"))
@@ -82,6 +126,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*")
 
 
+def _shingle_sets(docs: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
+    corpus = ChunkedCorpus.of(docs, chunk_bytes)
+    describe = partial(_describe_sets, similarity)
+    return pin(corpus.apply_with_counts(lambda chunk: similarity.shingle_sets(chunk.texts)[0], describe, _SETS))
+
+
 def _describe_sets(similarity: Similarity, chunk: Chunk, count_of: CountLookup) -> pa.Table:
     """The chunk's rows of ``_SETS``. A set with too few shared shingles to have any link keeps none."""
     shingles, bounds = similarity.shingle_sets(chunk.texts)
@@ -138,6 +188,10 @@ def _tile(count: str, draw: int) -> Column:
     return F.pmod(F.xxhash64("block", "key", F.lit(draw)), count)
 
 
+def _every_tile(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
 def _unsettled_cells(members: DataFrame, stars: DataFrame, tile_weight: int) -> DataFrame | None:
     """Pair every tile of a large block with every tile of its strays, the members outside its main component."""
     tiled = members.where("tiles > 1")
@@ -156,36 +210,57 @@ def _unsettled_cells(members: DataFrame, stars: DataFrame, tile_weight: int) ->
         spread = lookup(rows, stray_tiles, "block", "inner").withColumn("row", stray_tile).withColumn("column", tile)
         return spread.select("block", (F.col("row") * F.col("tiles") + F.col("column")).alias("cell"), "key", "node")
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    queries = in_cells(strays, _tile("stray_tiles", 3), _every_tile("tiles"))
+    return queries.union(in_cells(tiled, _every_tile("stray_tiles"), _tile("tiles", 4)))
 
-    queries = in_cells(strays, _tile("stray_tiles", 3), every("tiles"))
-    return queries.union(in_cells(tiled, every("stray_tiles"), _tile("tiles", 4)))
+
+def _filled(cells: DataFrame, sets: DataFrame) -> GroupedData:
+    """The members of each cell, with their shingles."""
+    contents = sets.where("n_shared > 0").select("key", "size", "shared")
+    return cells.join(contents, "key").groupBy("block", "cell")
 
 
 def _search(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect the nodes of each cell just as all the links among its sets would."""
-    contents = sets.where("n_shared > 0").select("key", "size", "shared")
-    filled = cells.select("block", "cell", "key", "node").join(contents, "key")
-    return filled.groupBy("block", "cell").applyInArrow(lambda cell: _connect(similarity, cell), _EDGES)
+    filled = _filled(cells.select("block", "cell", "key", "node"), sets)
+    return filled.applyInArrow(lambda cell: _connect(similarity, cell), _EDGES)
 
 
 def _connect(similarity: Similarity, cell: pa.Table) -> pa.Table:
-    """Query each set against the smaller ones that it is not yet connected to; point each node at its least."""
-    cell = cell.sort_by([("size", "ascending"), ("key", "ascending")])
-    shingles, bounds = arrays.from_binary(cell["shared"], "i8")
-    nodes, sizes, n_shared = cell["node"].to_numpy(), cell["size"].to_numpy(), np.diff(bounds)
+    """Point each node at the least one that it is connected to. Connected sets are not compared again."""
+    cell = cell.sort_by(_SMALLEST_FIRST)
+    nodes = cell["node"].to_numpy()
     least = nodes.copy()
-    wanted = bytearray(len(nodes))
+    for found, query, _ in _links(similarity, cell, least):
+        low, high = sorted((least[found], least[query]))
+        least[least == high] = low
+    return pa.table({"high": nodes[nodes > least], "low": least[nodes > least]})
+
+
+def _list_pairs(similarity: Similarity, cell: pa.Table) -> pa.Table:
+    """All links between the sides of a cell, with the keys that identify them in any other block."""
+    cell = cell.sort_by(_SMALLEST_FIRST)
+    nodes, keys, sizes, sides = (cell[name].to_numpy() for name in ("node", "key", "size", "side"))
+    found, query, common = np.array(list(_links(similarity, cell, sides)), np.int64).reshape(-1, 3).T
+    pairs = *np.sort([nodes[found], nodes[query]], axis=0), common, sizes[found] + sizes[query] - common
+    return pa.table(dict(zip(_PAIR_COLUMNS, pairs), key=keys[found], other_key=keys[query]))
+
+
+def _links(similarity: Similarity, cell: pa.Table, sides: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Query each set against the earlier ones of other sides; yield the rows of each link, and their overlap.
+
+    The caller may merge ``sides`` between results.
+    """
+    shingles, bounds = arrays.from_binary(cell["shared"], "i8")
+    sizes, n_shared = cell["size"].to_numpy(), np.diff(bounds)
+    wanted = bytearray(len(sizes))
     is_wanted = np.frombuffer(wanted, bool)
 
     for query, lists in enumerate(inverted_lists(shingles, bounds)):
         required = similarity.required_overlap(sizes, sizes[query])
-        is_wanted[:query] = ((least != least[query]) & (required <= np.minimum(n_shared, n_shared[query])))[:query]
+        is_wanted[:query] = ((sides != sides[query]) & (required <= np.minimum(n_shared, n_shared[query])))[:query]
         if is_wanted.any():
             for found, overlap in divide_skip(lists, int(required[is_wanted].min()), wanted):
                 if overlap >= required[found]:
-                    low, high = sorted((least[found], least[query]))
-                    least[least == high] = low
-                    is_wanted &= least != low
-    return pa.table({"high": nodes[nodes > least], "low": least[nodes > least]})
+                    yield found, query, overlap
+                    is_wanted &= sides != sides[query]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeload.llm.arrays import bounds_of
 from lakeload.llm.chunks import ChunkedCorpus
 from lakeload.llm.divide_skip import divide_skip, inverted_lists
-from lakeload.llm.near_duplicates import drop_near_duplicates, similar_groups
+from lakeload.llm.near_duplicates import drop_near_duplicates, similar_groups, similar_pairs
 from lakeload.llm.shingles import Similarity
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, reworded, words
@@ -72,6 +72,17 @@ def test_groups_are_those_of_comparing_all_pairs(spark, similarity, division):
     assert_rows(similar_groups(documents(spark, rows), similarity, **division), all_pairs_groups(rows, similarity))
 
 
+@pytest.mark.parametrize("division", [{}, {"chunk_bytes": 8000, "tile_weight": 80_000}])
+def test_pairs_are_those_of_comparing_all_texts(spark, division):
+    rows = [(doc_id, text or "") for doc_id, text in tangled_corpus()]
+    least = {text: doc_id for doc_id, text in sorted((row for row in rows if row[0] is not None), reverse=True)}
+    sets = [(doc_id, shingles(text, 5)) for text, doc_id in least.items()]
+    counted = [(*sorted((a, b)), len(x & y), len(x) + len(y) - len(x & y)) for (a, x), (b, y) in combinations(sets, 2)]
+    pairs, membership = similar_pairs(documents(spark, tangled_corpus()), **division)
+    assert_rows(pairs, [(a, b, common, union) for a, b, common, union in counted if 4 * common >= 3 * union > 0])
+    assert_rows(membership, [(doc_id, least.get(text)) for doc_id, text in rows])
+
+
 def test_huge_families_of_copies_and_near_copies(spark):
     rng = random.Random(3)
     copied, edited = prose(rng, 80), prose(rng, 80)
@@ -115,3 +126,6 @@ def test_one_row_of_each_group_stays(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, rows):
     assert_rows(similar_groups(documents(spark, rows)), [(1, 0, 1)] * len(rows))
+    pairs, membership = similar_pairs(documents(spark, rows))
+    assert pairs.isEmpty()
+    assert_rows(membership, [(1, 1)] * len(rows))
