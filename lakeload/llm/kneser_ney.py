@@ -7,9 +7,11 @@ same integer with that byte cleared. For class c,
     P(byte | context) = (max(count(c, n-gram) - D, 0) + freed(c, context) * backoff(byte)) / total(c, context)
 
 where ``freed`` is what the discount D took. Rare expressions are smoothed by shared counts in two ways. Both classes
-back off to the same continuation counts. And an n-gram has counts of its own in each class only if a G-test shows
-that the classes use it differently; otherwise both take the pooled count. The two models therefore differ only in
-the contexts of such n-grams, and only those are kept.
+back off to the same continuation counts. And only a *telling* word, one with an n-gram that the classes clearly use
+at different rates, is counted in each class by itself; every other word gives both its pooled count. Whole words
+are pooled, not single n-grams, so that an insult does not change the odds of the everyday words that begin like it.
+In a context that one class has never seen, it follows the other, so a known ending weighs no more than a new one.
+The two models differ only in some contexts of telling words, and only those are kept.
 """
 
 from __future__ import annotations
@@ -23,14 +25,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm import arrays
+from lakeload.llm.corpus import broadcast_if_small
 from lakeload.session import pin, small_frame
 
 DISCOUNT = 0.75
 CONTEXT_MASK = ~0xFF
+# How many times as often one class must use a telling n-gram. Smaller gaps come from the mix of languages and topics.
+MIN_RATE_RATIO = 4
 
 _WORD = re.compile(r"\w+")
 _ORDER = 8
 _WORD_EDGE = ord(" ")
+_WORD_COUNTS = "word string, n0 bigint, n1 bigint"
 
 
 def words_of(texts: pa.Array, once_per_text: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -58,8 +64,8 @@ def log_ratios(examples: DataFrame, min_evidence: float) -> DataFrame:
     Returns ``log_ratio``, the log of class 1's probability over class 0's, per ``ngram``. A context stands for
     its unseen n-grams. In contexts that are not listed, the classes agree.
     """
-    words = examples.mapInArrow(_count_words, "word string, n0 bigint, n1 bigint").transform(_added_up, "word")
-    counts = pin(words.mapInArrow(_count_ngrams, "ngram bigint, n0 bigint, n1 bigint").transform(_added_up, "ngram"))
+    words = pin(_added_up(examples.mapInArrow(_count_words, _WORD_COUNTS), "word"))
+    counts = pin(_ngram_counts(words))
     ending = F.col("ngram").bitwiseAND(0xFFFF).alias("ending")
     # There are at most 65,536 endings of two bytes.
     by_ending = counts.groupBy(ending).agg(F.count("*"), F.sum("n0"), F.sum("n1")).collect()
@@ -69,25 +75,46 @@ def log_ratios(examples: DataFrame, min_evidence: float) -> DataFrame:
         return small_frame(examples.sparkSession, [], "ngram bigint, log_ratio double")
 
     shares = (totals / totals.sum()).tolist()
-    pooled = F.col("n0") + F.col("n1")
-    evidence = 2 * sum(F.zeroifnull(F.col(f"n{c}") * F.log(F.col(f"n{c}") / (pooled * shares[c]))) for c in (0, 1))
-    counts = counts.select("*", ending, F.col("ngram").bitwiseAND(CONTEXT_MASK).alias("context"))
-    counts = counts.withColumn("telling", evidence > min_evidence)
+    telling = _words_with(words, pin(_telling_ngrams(counts, shares, min_evidence)))
+    own = pin(_ngram_counts(telling).toDF("ngram", "own0", "own1"))
+    context = F.col("ngram").bitwiseAND(CONTEXT_MASK).alias("context")
+    kept = counts.select("*", ending, context).join(broadcast_if_small(own.select(context)), "context", "left_semi")
     backoff = zip(endings[:, 0].tolist(), _continuation_probabilities(endings[:, 0], endings[:, 1]).tolist())
     backoff = F.broadcast(small_frame(examples.sparkSession, backoff, "ending bigint, backoff double"))
-    kept = counts.join(counts.where("telling").select("context"), "context", "left_semi").join(backoff, "ending")
+    kept = kept.join(own, "ngram", "left").fillna(0, ["own0", "own1"]).join(backoff, "ending")
+    pooled = F.col("n0") + F.col("n1") - F.col("own0") - F.col("own1")
 
-    def model(label: int) -> tuple[Column, Column]:
-        """A seen n-gram's probability, and the weight of the backoff in its context."""
-        count = F.when(F.col("telling"), F.col(f"n{label}") / shares[label]).otherwise(pooled)
+    def model(label: int) -> Column:
+        """The probability of a ``seen`` n-gram and the backoff's weight for ``unseen`` ones; null in a new context."""
+        count = pooled + F.col(f"own{label}") / shares[label]
         taken = F.least(count, F.lit(DISCOUNT))
         total, freed = (F.sum(amount).over(Window.partitionBy("context")) for amount in (count, taken))
-        weight = F.coalesce(F.try_divide(freed, total), F.lit(1.0))
-        return F.zeroifnull(F.try_divide(count - taken, total)) + weight * F.col("backoff"), weight
+        seen = F.try_divide(count - taken + freed * F.col("backoff"), total)
+        return F.struct(seen.alias("seen"), F.try_divide(freed, total).alias("unseen"))
 
-    seen, unseen = (F.log(one / zero) for zero, one in zip(model(0), model(1)))
+    seen, unseen = (F.log(model(1)[part] / model(0)[part]) for part in ("seen", "unseen"))
     entries = kept.select(F.create_map("ngram", seen, "context", unseen).alias("entries"))
-    return pin(entries.select(F.explode("entries").alias("ngram", "log_ratio")).distinct())
+    return pin(entries.select(F.explode("entries").alias("ngram", "log_ratio")).dropna().distinct())
+
+
+def _telling_ngrams(counts: DataFrame, shares: list[float], min_evidence: float) -> DataFrame:
+    """The n-grams whose rates differ by ``MIN_RATE_RATIO``, and by a G statistic above ``min_evidence``."""
+    pooled = F.col("n0") + F.col("n1")
+    rates = [F.col(f"n{label}") / share for label, share in enumerate(shares)]
+    evidence = 2 * sum(F.zeroifnull(F.col(f"n{label}") * F.log(rate / pooled)) for label, rate in enumerate(rates))
+    is_lopsided = F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates)
+    return counts.where(is_lopsided & (evidence > min_evidence)).select("ngram")
+
+
+def _words_with(words: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """The rows of ``words`` that are spelled with any of the ``ngrams``."""
+    spelled = words.mapInArrow(_spell, f"{_WORD_COUNTS}, ngrams array<bigint>")
+    uses = spelled.select(*words.columns, F.explode("ngrams").alias("ngram"))
+    return uses.join(broadcast_if_small(ngrams), "ngram", "left_semi").select(*words.columns).distinct()
+
+
+def _ngram_counts(words: DataFrame) -> DataFrame:
+    return _added_up(words.mapInArrow(_count_ngrams, "ngram bigint, n0 bigint, n1 bigint"), "ngram")
 
 
 def _added_up(counts: DataFrame, key: str) -> DataFrame:
@@ -102,6 +129,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words} | counts)
 
 
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, ngrams = ngrams_of(batch["word"])
+        yield batch.append_column("ngrams", arrays.to_lists(ngrams, arrays.bounds_of(np.bincount(words))))
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, ngrams = ngrams_of(batch["word"])

@@ -1,12 +1,13 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeload.llm.kneser_ney import DISCOUNT, log_ratios
+from lakeload.llm.kneser_ney import DISCOUNT, MIN_RATE_RATIO, log_ratios
 from lakeload.llm.toxicity import LikelihoodRatio, ToxicityModel
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, words
@@ -39,10 +40,19 @@ def textbook_models(examples, min_evidence):
     pairs = Counter(gram[-2:] for gram in pooled)
     singles = Counter(pair[-1:] for pair in pairs)
 
-    def class_count(gram, label):
+    def is_telling(gram):
+        low, high = sorted(counts[gram] / share for counts, share in zip(own, shares))
         terms = [(counts[gram], pooled[gram] * share) for counts, share in zip(own, shares) if counts[gram]]
-        telling = 2 * sum(seen * math.log(seen / expected) for seen, expected in terms) > min_evidence
-        return own[label][gram] / shares[label] if telling else pooled[gram]
+        evidence = 2 * sum(seen * math.log(seen / expected) for seen, expected in terms)
+        return high >= MIN_RATE_RATIO * low and evidence > min_evidence
+
+    telling = set(filter(is_telling, pooled))
+    class_counts = [Counter(), Counter()]
+    for text, label in examples:
+        for spelling in (ngrams([word]) for word in set(text.split())):
+            weights = {label: 1 / shares[label]} if telling.intersection(spelling) else {0: 1, 1: 1}
+            for gram, (taker, weight) in product(spelling, weights.items()):
+                class_counts[taker][gram] += weight
 
     def interpolated(count_of, gram, lower):
         counts = [count_of(gram[:-1] + bytes([byte])) for byte in range(256)]
@@ -51,7 +61,8 @@ def textbook_models(examples, min_evidence):
 
     def probability(gram, label):
         backoff = interpolated(pairs.__getitem__, gram[-2:], interpolated(singles.__getitem__, gram[-1:], 1 / 256))
-        return interpolated(lambda other: class_count(other, label), gram, backoff)
+        knows_context = any(class_counts[label][gram[:-1] + bytes([byte])] for byte in range(256))
+        return interpolated(class_counts[label if knows_context else 1 - label].__getitem__, gram, backoff)
 
     return probability
 
@@ -71,6 +82,13 @@ def test_ratios_are_those_of_two_proper_models(frame, max_broadcast):
         assert found[number] == pytest.approx(total / (len(text.split()) + 10))
 
 
+def test_an_insult_leaves_words_that_begin_like_it_neutral(frame):
+    examples = [(f"{text} snare", label) for _, text, label in labelled_texts(400)]
+    ratio = LikelihoodRatio(log_ratios(frame("text string, label int", examples), 100))
+    found = dict(ratio.per_word(frame("word string, text string", [("snare",) * 2, ("snarkba",) * 2])).collect())
+    assert abs(found["snare"]) < found["snarkba"] / 50
+
+
 def test_held_out_texts_are_classified_and_odd_ones_scored(spark, frame):
     examples = list(labelled_texts(800))
     long_rant = " ".join(prose(random.Random(seed), 150) + " Snarkxx, BLORPyy and grumblzz!" for seed in range(100))
