@@ -10,8 +10,8 @@ where ``freed`` is what the discount D took. Rare expressions are smoothed by sh
 back off to the same continuation counts. And only a *telling* word, one with an n-gram that the classes clearly use
 at different rates, is counted in each class by itself; every other word gives both its pooled count. Whole words
 are pooled, not single n-grams, so that an insult does not change the odds of the everyday words that begin like it.
-In a context that one class has never seen, it follows the other, so a known ending weighs no more than a new one.
-The two models differ only in some contexts of telling words, and only those are kept.
+In a context that one class has never seen and that has no such n-gram, it follows the other class, so a known
+ending weighs no more than a new one. The models differ only in contexts of telling words, and only those are kept.
 """
 
 from __future__ import annotations
@@ -75,7 +75,8 @@ def log_ratios(examples: DataFrame, min_evidence: float) -> DataFrame:
         return small_frame(examples.sparkSession, [], "ngram bigint, log_ratio double")
 
     shares = (totals / totals.sum()).tolist()
-    telling = _words_with(words, pin(_telling_ngrams(counts, shares, min_evidence)))
+    is_telling = _is_telling(shares, min_evidence)
+    telling = _words_with(words, pin(counts.where(is_telling).select("ngram")))
     own = pin(_ngram_counts(telling).toDF("ngram", "own0", "own1"))
     context = F.col("ngram").bitwiseAND(CONTEXT_MASK).alias("context")
     kept = counts.select("*", ending, context).join(broadcast_if_small(own.select(context)), "context", "left_semi")
@@ -85,25 +86,26 @@ def log_ratios(examples: DataFrame, min_evidence: float) -> DataFrame:
     pooled = F.col("n0") + F.col("n1") - F.col("own0") - F.col("own1")
 
     def model(label: int) -> Column:
-        """The probability of a ``seen`` n-gram and the backoff's weight for ``unseen`` ones; null in a new context."""
+        """A ``seen`` n-gram's probability and the backoff's weight for ``unseen`` ones; null if the class follows."""
         count = pooled + F.col(f"own{label}") / shares[label]
-        taken = F.least(count, F.lit(DISCOUNT))
-        total, freed = (F.sum(amount).over(Window.partitionBy("context")) for amount in (count, taken))
-        seen = F.try_divide(count - taken + freed * F.col("backoff"), total)
-        return F.struct(seen.alias("seen"), F.try_divide(freed, total).alias("unseen"))
+        taken, siblings = F.least(count, F.lit(DISCOUNT)), Window.partitionBy("context")
+        total, freed = (F.sum(amount).over(siblings) for amount in (count, taken))
+        weight = F.coalesce(F.try_divide(freed, total), F.when(F.bool_or(is_telling).over(siblings), 1.0))
+        seen = F.zeroifnull(F.try_divide(count - taken, total)) + weight * F.col("backoff")
+        return F.struct(seen.alias("seen"), weight.alias("unseen"))
 
     seen, unseen = (F.log(model(1)[part] / model(0)[part]) for part in ("seen", "unseen"))
     entries = kept.select(F.create_map("ngram", seen, "context", unseen).alias("entries"))
     return pin(entries.select(F.explode("entries").alias("ngram", "log_ratio")).dropna().distinct())
 
 
-def _telling_ngrams(counts: DataFrame, shares: list[float], min_evidence: float) -> DataFrame:
-    """The n-grams whose rates differ by ``MIN_RATE_RATIO``, and by a G statistic above ``min_evidence``."""
+def _is_telling(shares: list[float], min_evidence: float) -> Column:
+    """Whether an n-gram's rates differ by ``MIN_RATE_RATIO``, and by a G statistic above ``min_evidence``."""
     pooled = F.col("n0") + F.col("n1")
     rates = [F.col(f"n{label}") / share for label, share in enumerate(shares)]
     evidence = 2 * sum(F.zeroifnull(F.col(f"n{label}") * F.log(rate / pooled)) for label, rate in enumerate(rates))
     is_lopsided = F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates)
-    return counts.where(is_lopsided & (evidence > min_evidence)).select("ngram")
+    return is_lopsided & (evidence > min_evidence)
 
 
 def _words_with(words: DataFrame, ngrams: DataFrame) -> DataFrame:

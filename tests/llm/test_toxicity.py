@@ -61,8 +61,9 @@ def textbook_models(examples, min_evidence):
 
     def probability(gram, label):
         backoff = interpolated(pairs.__getitem__, gram[-2:], interpolated(singles.__getitem__, gram[-1:], 1 / 256))
-        knows_context = any(class_counts[label][gram[:-1] + bytes([byte])] for byte in range(256))
-        return interpolated(class_counts[label if knows_context else 1 - label].__getitem__, gram, backoff)
+        siblings = [gram[:-1] + bytes([byte]) for byte in range(256)]
+        follows = not any(class_counts[label][other] or other in telling for other in siblings)
+        return interpolated(class_counts[1 - label if follows else label].__getitem__, gram, backoff)
 
     return probability
 
