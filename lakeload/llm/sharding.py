@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeload.llm.corpus import boxed, ids_and_texts
+from lakeload.llm.corpus import ids_and_texts
 from lakeload.llm.offsets import long_array, with_offsets
 from lakeload.operators.skew import lookup
 from lakeload.session import pin
@@ -39,9 +39,24 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     capacity has a shard to itself, and shards stay empty only when there are fewer groups than shards. Null ids
     sort first, and repeated rows get neighbouring slots.
     """
+    return _assigned(docs, shards)
+
+
+def write_shards(docs: DataFrame, shards: int, folder: str) -> None:
+    """Write the rows with their ``slot`` under ``folder/shard=<n>``; the two replace columns of the same names."""
+    rows = pin(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    places = _assigned(rows.select("row.doc_id", "row.text", "number"), shards, "number")
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    placed = rows.join(places, "number").select(row.alias("row")).select("row.*")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
+def _assigned(docs: DataFrame, shards: int, *carried: str) -> DataFrame:
+    """The result of ``assign_shards``, followed by the input columns ``carried``."""
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    placed, end = _in_group_order(docs)
+    placed, end = _in_group_order(docs, carried)
     boundaries = placed.where("opens_group").select(*Boundary._fields)
 
     def read(numbers: Sequence[int]) -> list[Boundary]:
@@ -51,19 +66,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     first_rows = [start.rows for start in CutSearch(read, end, shards).shard_starts()]
     sharded = placed.withColumn("shard", _shard_of(F.col("rows"), first_rows))
     slot = F.col("rows") - F.get(long_array(first_rows), F.col("shard"))
-    return sharded.select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"))
-
-
-def write_shards(docs: DataFrame, shards: int, folder: str) -> None:
-    """Write the rows with their ``slot`` under ``folder/shard=<n>``; the two replace columns of the same names."""
-    identity = F.struct("doc_id", "size", "text_crc32").alias("identity")
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    places = assign_shards(docs, shards).select(identity, "shard", "slot").withColumn("copy", copy)
-    rows = boxed(docs).select("row", "doc_id", *_measures()).select("row", identity).withColumn("copy", copy)
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    placed = rows.join(places, ["identity", "copy"]).select(row.alias("row")).select("row.*")
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    return sharded.select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"), *carried)
 
 
 def _measures() -> list[Column]:
@@ -71,11 +74,11 @@ def _measures() -> list[Column]:
     return [(F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")]
 
 
-def _in_group_order(docs: DataFrame) -> tuple[DataFrame, Boundary]:
+def _in_group_order(docs: DataFrame, carried: Sequence[str]) -> tuple[DataFrame, Boundary]:
     """Each row, without its text, with the groups, bytes and rows that come before it; and the end of all."""
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     place = F.struct("doc_id", F.monotonically_increasing_id().alias("arrival")).alias("place")
-    rows = pin(ids_and_texts(docs).select("doc_id", *_measures(), digest, place))
+    rows = pin(ids_and_texts(docs, *map(F.col, carried)).select("doc_id", *_measures(), digest, place, *carried))
     grouped = lookup(rows, rows.groupBy("digest").agg(F.min("place").alias("first")), "digest", "inner").select(
         *rows.columns, F.col("first.doc_id").alias("first_id"), (F.col("place") == F.col("first")).alias("opens_group")
     )

@@ -80,6 +80,15 @@ def test_written_shards_hold_all_rows_in_slot_order(spark, tmp_path):
     assert slots == list(range(len(slots)))
 
 
+def test_written_repeats_stay_together_even_if_their_checksums_collide(spark, tmp_path):
+    texts = ("plumless", "buckeroo")
+    assert len({zlib.crc32(text.encode()) for text in texts}) == 1
+    write_shards(documents(spark, [(None, text) for text in texts * 1500]), 2, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    per_shard = written.groupBy("shard", "text").agg(F.count_distinct("slot"), F.max("slot")).drop("shard")
+    assert_rows(per_shard, [(text, 1500, 1499) for text in texts])
+
+
 def test_offsets_run_across_partitions(spark):
     summed, totals = with_offsets(spark.range(1000).repartition(5), ["id"], {"before": F.col("id")})
     assert_rows(summed, [(n, n * (n - 1) // 2) for n in range(1000)])
