@@ -50,7 +50,6 @@ def unboxed(rows: DataFrame, new_text: str) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a table of short, fixed-width rows for broadcast if it has few enough; else Spark shuffles the join."""
-    row_count = rows.count() if row_count is None else row_count
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from lakeload.llm import myers
 from lakeload.llm.arrays import bounded_batches, bounds_of, ranges, slices_by_weight
-from lakeload.llm.corpus import boxed, broadcast_if_small, ids_and_texts, whole_text
+from lakeload.llm.corpus import boxed, ids_and_texts, whole_text
+from lakeload.llm.sieve import Sieve
 from lakeload.llm.workers import ship_library
 from lakeload.operators.relational import union_all
 from lakeload.session import pin
@@ -72,7 +73,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows in which no item occurs, with all their columns. Rows are judged by their text alone."""
     tainted = pin(_matches(docs, benchmark, tolerance, BLOCK_CHARS).select("digest").distinct())
-    return boxed(docs, _digest()).join(broadcast_if_small(tainted), "digest", "left_anti").select("row.*")
+    return Sieve(tainted, "digest").unmatched(boxed(docs, _digest())).select("row.*")
 
 
 def normalized(text: str) -> str:

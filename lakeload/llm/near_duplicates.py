@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from lakeload.llm import arrays
 from lakeload.llm.chunks import CHUNK_BYTES, Chunk, ChunkedCorpus, CountLookup
-from lakeload.llm.corpus import boxed, broadcast_if_small, ids_and_texts
+from lakeload.llm.corpus import boxed, ids_and_texts
 from lakeload.llm.divide_skip import divide_skip, inverted_lists
 from lakeload.llm.shingles import Similarity
+from lakeload.llm.sieve import Sieve
 from lakeload.operators.graph import as_stars
 from lakeload.operators.skew import lookup
 from lakeload.session import pin
@@ -118,10 +119,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     groups = similar_groups(docs, similarity).dropna(subset="doc_id").groupBy("doc_id", "component_id").count()
     contested = pin(groups.where("doc_id != component_id OR count > 1"))
     rows = boxed(docs)
-    kept = rows.join(broadcast_if_small(contested.select("doc_id")), "doc_id", "left_anti").select("row")
-    repeated = contested.where("doc_id = component_id").select("doc_id")
-    if count := repeated.count():
-        rivals = rows.join(broadcast_if_small(repeated, count), "doc_id", "left_semi")
+    kept = Sieve(contested.select("doc_id"), "doc_id").unmatched(rows).select("row")
+    repeated = Sieve(contested.where("doc_id = component_id").select("doc_id"), "doc_id")
+    if repeated.size:
+        rivals = repeated.matched(rows)
         kept = kept.union(rivals.groupBy("doc_id").agg(F.min_by("row", "text").alias("row")).select("row"))
     return kept.select("row.*")
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.llm import arrays, kneser_ney
-from lakeload.llm.corpus import broadcast_if_small, ids_and_texts
+from lakeload.llm.corpus import ids_and_texts
 from lakeload.llm.logistic import fit_curve
+from lakeload.llm.sieve import Sieve
 from lakeload.llm.workers import ship_library
 from lakeload.operators.skew import lookup
 from lakeload.session import pin
@@ -88,8 +89,8 @@ class ToxicityModel:
         """
         ship_library(docs.sparkSession)
         label = F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label")
-        known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(label)
-        labelled = ids_and_texts(docs).join(broadcast_if_small(known, labels.count()), "doc_id")
+        known = pin(labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(label))
+        labelled = Sieve(known, "doc_id").matched(ids_and_texts(docs))
         examples = pin(labelled.groupBy("text").agg(F.max("label").alias("label")))
         ratio = LikelihoodRatio(kneser_ney.log_ratios(examples, min_evidence))
         return cls(ratio, *_calibration(ratio.per_word(examples)))
