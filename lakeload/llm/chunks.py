@@ -3,10 +3,15 @@
 Most fingerprints of a text occur nowhere else, and finding that out is the bulk of any search for repeats. Here
 a chunk sends each of its distinct fingerprints once, as four bytes, to a bucket that adds up the counts and
 answers only for those seen twice. So a fingerprint in a third of all documents costs one entry per chunk.
+
+Entries travel in packets. With very many chunks and buckets, each pair of them would exchange a single entry, which
+is far smaller than the row around it. Packets then go by way of *relays*, each of which serves some neighbouring
+chunks and as many neighbouring buckets, so that one of n chunks sends √n well-filled packets in place of n.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,10 +27,11 @@ from lakeload.session import pin, shuffle_partitions
 
 CHUNK_BYTES = 4 << 20
 MAX_COUNT = 1 << 20
+# With more chunks than this, a direct packet has under some twenty entries, and relays are used.
+MAX_DIRECT_CHUNKS = 1 << 15
 
 _SMALLEST_USEFUL_CHUNK = 128 << 10
 _ROW_OVERHEAD_BYTES = 64
-_PACKETS = "bucket bigint, chunk bigint, keys binary, counts binary"
 
 CountLookup = Callable[[np.ndarray], np.ndarray]
 
@@ -94,58 +100,102 @@ class ChunkedCorpus:
         Below that a count is never too low, but now and then too high, since shortened fingerprints can coincide.
         """
         buckets, portion_bytes = self.count, self.portion_bytes
+        span = math.isqrt(buckets) if buckets > MAX_DIRECT_CHUNKS else 1
+        at_chunks, at_buckets = _Packets(bucket_span=span), _Packets(chunk_span=span)
 
         def post(rows: pa.Table) -> pa.Table:
             chunk = Chunk(rows)
             keys, counts = np.unique(_shortened(fingerprints(chunk), buckets), return_counts=True)
-            return _packed(np.full(len(keys), chunk.number), keys, counts)
+            return at_chunks.packed(np.full(len(keys), chunk.number), keys, counts)
 
         def answer(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _answers(arrays.portions(packets, portion_bytes), max_count)
+            return _answers(arrays.portions(packets, portion_bytes), at_buckets, max_count)
 
         def work_with_answers(chunk: Chunk, answers: pa.Table) -> pa.Table:
-            _, known, counts = _unpacked(answers)
+            _, known, counts = at_chunks.unpacked(answers)
             counts = np.append(counts, 1)
             return work(chunk, lambda asked: counts[arrays.places_in(_shortened(asked, buckets), known)])
 
-        packets = self._fresh_rows().groupBy("chunk").applyInArrow(post, _PACKETS)
-        return self.apply(work_with_answers, packets.groupBy("bucket").applyInArrow(answer, _PACKETS), schema)
+        posted = self._fresh_rows().groupBy("chunk").applyInArrow(post, at_chunks.schema)
+        answered = _relayed(posted, at_chunks, at_buckets).groupBy("bucket").applyInArrow(answer, at_buckets.schema)
+        return self.apply(work_with_answers, _relayed(answered, at_buckets, at_chunks), schema)
 
     def _fresh_rows(self) -> DataFrame:
         """The rows under new column identities, so that Spark can tell one pass over them from another."""
         return self.rows.toDF(*self.rows.columns)
 
 
+@dataclass(frozen=True)
+class _Packets:
+    """A form of packet: the entries of ``chunk_span`` neighbouring chunks in ``bucket_span`` neighbouring buckets.
+
+    At most one of the spans exceeds 1. A packet names its first chunk and bucket, and each entry its ``steps``
+    from there along that span.
+    """
+
+    chunk_span: int = 1
+    bucket_span: int = 1
+
+    @property
+    def span(self) -> int:
+        return max(self.chunk_span, self.bucket_span)
+
+    @property
+    def schema(self) -> str:
+        return "bucket bigint, chunk bigint, keys binary, counts binary" + (", steps binary" if self.span > 1 else "")
+
+    def packed(self, chunks: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """One packet for each run of entries that may share one."""
+        buckets, contents = keys >> 32, {"keys": keys.astype("u4"), "counts": counts.astype("u4")}
+        if self.span > 1:
+            chunk_steps, bucket_steps = chunks % self.chunk_span, buckets % self.bucket_span
+            chunks, buckets = chunks - chunk_steps, buckets - bucket_steps
+            contents["steps"] = (chunk_steps + bucket_steps).astype("u2")
+        heads = arrays.run_heads(chunks) | arrays.run_heads(buckets)
+        contents = {name: arrays.to_binary(flat, arrays.run_bounds(heads)) for name, flat in contents.items()}
+        return pa.table({"bucket": buckets[heads], "chunk": chunks[heads]} | contents)
+
+    def unpacked(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The arguments that ``packed`` was given."""
+        low_halves, bounds = arrays.from_binary(packets["keys"], "u4")
+        buckets, chunks = (np.repeat(packets[name].to_numpy(), np.diff(bounds)) for name in ("bucket", "chunk"))
+        if self.chunk_span > 1:
+            chunks += arrays.from_binary(packets["steps"], "u2")[0]
+        if self.bucket_span > 1:
+            buckets += arrays.from_binary(packets["steps"], "u2")[0]
+        return chunks, buckets << 32 | low_halves, arrays.from_binary(packets["counts"], "u4")[0]
+
+
+def _relayed(packets: DataFrame, given: _Packets, wanted: _Packets) -> DataFrame:
+    """The same entries in the other form of packet. A relay holds about as many as one chunk sends."""
+    if given == wanted:
+        return packets
+
+    def repack(received: pa.Table) -> pa.Table:
+        chunks, keys, counts = given.unpacked(received)
+        order = np.argsort(keys if wanted.chunk_span > 1 else chunks)
+        return wanted.packed(chunks[order], keys[order], counts[order])
+
+    relay = {f"{side}s": F.floor(F.col(side) / given.span) for side in ("chunk", "bucket")}
+    return packets.withColumns(relay).groupBy(*relay).applyInArrow(repack, wanted.schema)
+
+
 def _shortened(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
     """A bucket number in the high half, and the fingerprint's own low half."""
     return ((fingerprints >> 32) * np.uint64(buckets) >> 32 << 32 | fingerprints & 0xFFFFFFFF).view(np.int64)
 
 
-def _answers(portions: Iterator[tuple[pa.Table, bool]], max_count: int) -> Iterator[pa.RecordBatch]:
+def _answers(portions: Iterator[tuple[pa.Table, bool]], form: _Packets, max_count: int) -> Iterator[pa.RecordBatch]:
     """A bucket's packets with total counts, and without the keys that occur once.
 
     A key that reaches ``max_count`` is answered at once, so the bucket never holds more of its entries than that.
     """
     waiting, common = np.empty((3, 0), np.int64), np.empty(0, np.int64)
     for packets, is_last in portions:
-        chunks, keys, counts = entries = np.concatenate([waiting, _unpacked(packets)], axis=1)
+        chunks, keys, counts = entries = np.concatenate([waiting, form.unpacked(packets)], axis=1)
         codes, distinct = arrays.factorize(keys)
         totals = np.where(np.isin(distinct, common), max_count, np.bincount(codes, counts).clip(max=max_count))[codes]
         is_due = totals >= (2 if is_last else max_count)
-        yield from _packed(chunks[is_due], keys[is_due], totals[is_due]).to_batches()
+        yield from form.packed(chunks[is_due], keys[is_due], totals[is_due]).to_batches()
         if not is_last:
             waiting, common = entries[:, ~is_due], np.union1d(common, keys[is_due])
-
-
-def _packed(chunks: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One packet for each run of entries with the same chunk and bucket."""
-    heads = arrays.run_heads(chunks) | arrays.run_heads(keys >> 32)
-    low_halves, counts = (arrays.to_binary(flat.astype("u4"), arrays.run_bounds(heads)) for flat in (keys, counts))
-    return pa.table({"bucket": keys[heads] >> 32, "chunk": chunks[heads], "keys": low_halves, "counts": counts})
-
-
-def _unpacked(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The arguments that ``_packed`` was given."""
-    low_halves, bounds = arrays.from_binary(packets["keys"], "u4")
-    buckets, chunks = (np.repeat(packets[name].to_numpy(), np.diff(bounds)) for name in ("bucket", "chunk"))
-    return chunks, buckets << 32 | low_halves, arrays.from_binary(packets["counts"], "u4")[0]
