@@ -64,17 +64,24 @@ class ChunkedCorpus:
         spark = docs.sparkSession
         ship_library(spark)
         rows = ids_and_texts(docs).withColumn("content", F.xxhash64("text"))
-        copies = pin(rows.groupBy("content").agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("bytes")))
-        total, heaviest = (value or 1 for value in copies.agg(F.sum("bytes"), F.max("bytes")).first())
+        weight = F.octet_length("text") + _ROW_OVERHEAD_BYTES
+        repeats = rows.groupBy("content", "doc_id").agg(F.sum(weight).alias("bytes"))
+        copies = pin(repeats.groupBy("content").agg(F.sum("bytes").alias("bytes"), F.max("bytes").alias("of_one_id")))
+        sizes = copies.agg(F.sum("bytes"), F.max("bytes"), F.max("of_one_id")).first()
+        total, heaviest, most_repeated = (value or 1 for value in sizes)
         busy_tasks = min(shuffle_partitions(spark) * 4, total // _SMALLEST_USEFUL_CHUNK)
         count = max(-(-total // chunk_bytes), busy_tasks)
         size = -(-total // count)
 
         key = F.col("content")
         if heaviest > size:
-            heavy = copies.where(F.col("bytes") > size).select("content", F.ceil(F.col("bytes") / size).alias("parts"))
+            heavy = copies.where(F.col("bytes") > size).withColumn("parts", F.ceil(F.col("bytes") / size))
             rows = rows.join(broadcast_if_small(heavy), "content", "left")
-            key = F.xxhash64("content", F.pmod(F.xxhash64("doc_id"), "parts"))
+            rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+            if most_repeated > size:
+                is_flooded = F.zeroifnull("of_one_id") > size
+                rows = rows.where(~is_flooded).union(_dealt_in_turn(rows.where(is_flooded)))
+            key = F.xxhash64("content", "part")
         return cls(rows.select(F.pmod(key, count).alias("chunk"), "doc_id", "text"), count, size)
 
     @property
@@ -125,6 +132,19 @@ class ChunkedCorpus:
         return self.rows.toDF(*self.rows.columns)
 
 
+def _dealt_in_turn(rows: DataFrame) -> DataFrame:
+    """The same rows, with the repeats of each dealt round its ``parts``, starting from its own ``part``.
+
+    Nothing tells repeats apart, and a random part would change when a lost task runs again. So they are counted,
+    and each part makes its share of them anew.
+    """
+    turns = F.sequence(F.lit(0).cast("long"), F.least("count", "parts") - 1)
+    shares = rows.groupBy(*rows.columns).count().withColumn("turn", F.explode(turns))
+    shares = shares.withColumn("part", (F.col("part") + F.col("turn")) % F.col("parts"))
+    spread = shares.repartition(shuffle_partitions(rows.sparkSession), "content", "part")
+    return spread.withColumn("repeat", F.explode(F.sequence("turn", F.col("count") - 1, "parts"))).select(rows.columns)
+
+
 @dataclass(frozen=True)
 class _Packets:
     """A form of packet: the entries of ``chunk_span`` neighbouring chunks in ``bucket_span`` neighbouring buckets.

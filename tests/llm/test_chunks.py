@@ -1,4 +1,4 @@
-"""Chunks learn the same corpus-wide counts whether their packets go directly or by way of relays."""
+"""Chunks stay small, and learn the same corpus-wide counts whether their packets go directly or by relay."""
 
 import random
 from collections import Counter
@@ -11,6 +11,7 @@ from lakeload.llm import chunks
 from lakeload.llm.near_duplicates import similar_groups
 from lakeload.llm.repeated_passages import remove_repeated_passages
 from lakeload.session import small_frame
+from tests.compare import assert_rows
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -49,3 +50,18 @@ def test_near_copies_and_passages_are_found_by_way_of_relays(spark, monkeypatch)
     assert [row.component_id for row in groups] == [*range(20), *range(20), 40, 41]
     rests = remove_repeated_passages(docs, chunk_bytes=1000).sort("doc_id").collect()
     assert [row.kept.decode() for row in rests] == [*originals, *[" end"] * 20, "", ""]
+
+
+def test_floods_of_one_row_are_spread_and_stay_whole(spark):
+    common, nameless, other = (numbers(seed, 20, 10**6) for seed in range(3))
+    rows = [(5, common)] * 700 + [(9, common), (1, other)] + [(None, nameless)] * 501
+    docs, chunk_bytes = small_frame(spark, rows, DOCUMENTS), 8000
+
+    placed = chunks.ChunkedCorpus.of(docs, chunk_bytes).rows.collect()
+    assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
+    assert max(Counter(row.chunk for row in placed).values()) < 250
+
+    groups = [(5, 16, 5)] * 700 + [(9, 16, 5), (1, 16, 1)] + [(None, 16, None)] * 501
+    assert_rows(similar_groups(docs, chunk_bytes=chunk_bytes), groups)
+    rests = remove_repeated_passages(docs, chunk_bytes=chunk_bytes).select("doc_id", "kept")
+    assert_rows(rests, [(doc_id, b"" if doc_id == 9 else text.encode()) for doc_id, text in rows])
