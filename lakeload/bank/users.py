Shuffle ordinary users' requests once in user_sessions

Symptom: user_sessions wrote and read 52.9 MB of shuffle data for a 38 MB request log.
Evidence: Three exchanges moved 22, 21 and 10 MB. Dropping repeats scattered each user's rows, so the time slot aggregate still sent on 946,335 of 1,465,597 rows.
Fix: sessionize can now drop repeats itself, in the same shuffle and sort that find a user's pauses. Hot users are still spread over tasks and reduced to time slots first. Results are unchanged.
Effect: at 1 GB of input CPU 232 -> 215 s, shuffle 0.59 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 562 -> 404 s, shuffle 3.68 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 2.36 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 212 -> 208 s, shuffle 0.55 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 67 MB.

@@ -128,8 +128,8 @@ FROM {sql.REQUESTS} r LEFT JOIN versions v
 
 def user_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each user's visits: runs of distinct requests with no pause longer than ``gap``, midnight or not."""
-    requests = open_tables(spark, data_dir)[REQUESTS.table].select("id", "user_id", "request_date").distinct()
-    return sessionize(requests, "user_id", "request_date", gap).withColumnRenamed("events", "requests")
+    requests = open_tables(spark, data_dir)[REQUESTS.table].select("id", "user_id", "request_date")
+    return sessionize(requests, "user_id", "request_date", gap, distinct=True).withColumnRenamed("events", "requests")
 
 
 SESSIONS_SQL = f"""

@@ -8,25 +8,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.clock import period_number, shifted
+from lakeload.operators.skew import hot_keys
 
+# A window holds a second copy of its key's rows, so keys are judged hot as if the table were this many times smaller.
+HOT_KEY_MARGIN = 4
 
-def sessionize(events: DataFrame, key: str, time_column: str, gap: timedelta) -> DataFrame:
+
+def sessionize(events: DataFrame, key: str, time_column: str, gap: timedelta, distinct: bool = False) -> DataFrame:
     """One row per session: a run of a key's events with no pause longer than ``gap``.
 
-    No session can end inside a time slot as long as the gap, so events are first reduced to one row per key
-    and slot. The window then grows with the calendar, not with how busy a key is.
+    With ``distinct``, rows that are equal in every column count as one event. An ordinary key's rows are then
+    shuffled once, and one sort finds both their repeats and their pauses. A hot key is too large for that, so its
+    repeats are dropped over many tasks, and only its time slots meet in one. ``events`` is counted and sampled to
+    find the hot keys and read again for their rows, so it should be cheap to evaluate and the same each time.
+    """
+    timed = events.dropna(subset=[key, time_column])
+    if not distinct:
+        return _cut_at_pauses(_slot_steps(timed, key, time_column, gap), key, gap)
+    busiest = hot_keys(events, key, events.count() // HOT_KEY_MARGIN)
+    is_hot = F.col(key).isin([value for value in busiest if value is not None])
+    ordinary = _distinct_event_steps(timed.where(~is_hot), key, time_column)
+    hot = _slot_steps(timed.where(is_hot).distinct(), key, time_column, gap)
+    # Each side is cut before the union, while it is still partitioned and sorted.
+    return _cut_at_pauses(ordinary, key, gap).unionByName(_cut_at_pauses(hot, key, gap))
+
+
+def _distinct_event_steps(events: DataFrame, key: str, time_column: str) -> DataFrame:
+    """One step per row. Equal rows share a rank, so a repeat adds nothing to the count."""
+    in_order = Window.partitionBy(key).orderBy(time_column, *events.drop(key, time_column).columns)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return events.select(
+        key,
+        F.min(time_column).over(so_far).alias("earliest"),
+        time_column,
+        F.lead(time_column).over(in_order).alias("next"),
+        F.dense_rank().over(in_order).cast("long").alias("events_so_far"),
+    ).withColumnRenamed(time_column, "last")
+
+
+def _slot_steps(events: DataFrame, key: str, time_column: str, gap: timedelta) -> DataFrame:
+    """One step per key and time slot as long as the gap, as no session can end inside such a slot.
+
+    The window then grows with the calendar, not with how busy a key is.
     """
-    slots = (
-        events.dropna(subset=[key, time_column])
-        .groupBy(key, period_number(F.col(time_column), gap).alias("slot"))
-        .agg(F.min(time_column).alias("first"), F.max(time_column).alias("last"), F.count("*").alias("events"))
+    slots = events.groupBy(key, period_number(F.col(time_column), gap).alias("slot")).agg(
+        F.min(time_column).alias("first"), F.max(time_column).alias("last"), F.count("*").alias("events")
+    )
+    in_order = Window.partitionBy(key).orderBy("last")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return slots.select(
+        key,
+        F.min("first").over(so_far).alias("earliest"),
+        "last",
+        F.lead("first").over(in_order).alias("next"),
+        F.sum("events").over(so_far).alias("events_so_far"),
     )
-    in_order = Window.partitionBy(key).orderBy("slot")
-    after_pause = F.col("first") > shifted(F.lag("last").over(in_order), gap)
-    pauses_so_far = F.count_if("after_pause").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        slots.withColumn("after_pause", after_pause)
-        .withColumn("session_no", (pauses_so_far + 1).cast("int"))
-        .groupBy(key, "session_no")
-        .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("events").alias("events"))
+
+
+def _cut_at_pauses(steps: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """Keep the steps that end a session; each session is what happened since the end before it.
+
+    A step has the times of its key's ``earliest`` event, of its own ``last`` one and of the ``next`` one after it,
+    and the number of the key's ``events_so_far``.
+    """
+    ends = steps.where(F.col("next").isNull() | (F.col("next") > shifted(F.col("last"), gap)))
+    in_order = Window.partitionBy(key).orderBy("last")
+    return ends.select(
+        key,
+        F.row_number().over(in_order).alias("session_no"),
+        F.coalesce(F.lag("next").over(in_order), "earliest").alias("started_at"),
+        F.col("last").alias("ended_at"),
+        (F.col("events_so_far") - F.lag("events_so_far", default=0).over(in_order)).alias("events"),
     )
